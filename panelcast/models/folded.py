@@ -6,6 +6,7 @@ from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelcast.models.moments import Moments, collect_moments
 from panelcast.operators.folds import Folds
@@ -39,26 +40,29 @@ class FoldedMatrix:
     def scored_rows(self, fold: int) -> DataFrame:
         return self._as_seen_by(fold).where(self.folds.scores(fold))
 
+    def columns_of(self, names: Sequence[str], fold: int) -> list[str]:
+        """The columns that hold the named inputs in this fold."""
+        stored = set(self.rows.columns)
+        return [fold_column(name, fold) if fold_column(name, fold) in stored else name for name in names]
+
     def medians(self, inputs: Sequence[str], folds: Sequence[int]) -> dict[int, list[float]]:
         """Per fold, the exact median of each input over its training rows. All folds share two scans."""
-        sources = self._sources(inputs, folds)
-        blocks = Expanding("block", len(self.folds.starts))
-        rows = self.rows.withColumn(blocks.column, self.folds.block())
-        found = exact_quantiles(rows, _distinct(sources), [0.5], expanding=blocks).collect()
-        median = {(row.block, row.column_name): row.quantile for row in found}
-        return {
-            fold: [median.get((self.folds.last_training_block(fold), name), DEFAULT_FILL) for name in names]
-            for fold, names in sources.items()
-        }
+        sources = {fold: self.columns_of(inputs, fold) for fold in folds}
+        return self._medians(sources, _distinct(sources))
 
     def filled_moments(self, columns: Sequence[str], folds: Sequence[int]) -> dict[int, Moments]:
         """Per fold, the moments of its training rows with their medians in place of nulls."""
-        sources = self._sources(columns, folds)
+        sources = {fold: self.columns_of(columns, fold) for fold in folds}
         stored = _distinct(sources)
-        medians, blocks = in_parallel(
-            self.rows.sparkSession,
-            [partial(self.medians, columns, folds), partial(collect_moments, self.rows, stored, self.folds.block())],
-        )
+        summarize = partial(collect_moments, self.rows, stored, self.folds.block())
+        if REFIT in folds:
+            medians, blocks = in_parallel(self.rows.sparkSession, [partial(self._medians, sources, stored), summarize])
+        else:
+            # A fold's model scores only rows of this matrix, so a column without nulls needs no median.
+            blocks = summarize()
+            sparse = [name for i, name in enumerate(stored) if any(block.has_gaps[i] for block in blocks.values())]
+            medians = self._medians(sources, sparse)
+
         moments = {}
         for fold, names in sources.items():
             training = [blocks[block] for block in sorted(blocks) if block <= self.folds.last_training_block(fold)]
@@ -68,16 +72,21 @@ class FoldedMatrix:
             moments[fold] = own_columns.refilled(np.array(medians[fold]))
         return moments
 
-    def _overrides(self, fold: int) -> dict[str, str]:
-        stored = self.rows.columns
-        return {name: fold_column(name, fold) for name in stored if fold_column(name, fold) in stored}
-
-    def _sources(self, names: Sequence[str], folds: Sequence[int]) -> dict[int, list[str]]:
-        overrides = {fold: self._overrides(fold) for fold in folds}
-        return {fold: [own.get(name, name) for name in names] for fold, own in overrides.items()}
+    def _medians(self, sources: dict[int, list[str]], needed: Sequence[str]) -> dict[int, list[float]]:
+        last_blocks = {fold: self.folds.last_training_block(fold) for fold in sources}
+        # The blocks that every fold trains on count as one, and those that none trains on are left out.
+        first, last = min(last_blocks.values()), max(last_blocks.values())
+        rows = self.rows.withColumn("block", F.greatest(self.folds.block(), F.lit(first))).where(f"block <= {last}")
+        found = exact_quantiles(rows, needed, [0.5], expanding=Expanding("block", last)).collect() if needed else []
+        median = {(row.block, row.column_name): row.quantile for row in found}
+        return {
+            fold: [median.get((last_blocks[fold], name), DEFAULT_FILL) for name in names]
+            for fold, names in sources.items()
+        }
 
     def _as_seen_by(self, fold: int) -> DataFrame:
-        return self.rows.withColumns({name: self.rows[source] for name, source in self._overrides(fold).items()})
+        sources = zip(self.rows.columns, self.columns_of(self.rows.columns, fold), strict=True)
+        return self.rows.withColumns({name: F.col(source) for name, source in sources if source != name})
 
 
 def _distinct(sources: dict[int, list[str]]) -> list[str]:

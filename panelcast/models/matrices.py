@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.columns import KEY
 from panelcast.models.folded import FoldedMatrix, fold_column
 from panelcast.operators.features import (
     MODEL_INPUTS,
@@ -14,6 +15,7 @@ from panelcast.operators.features import (
     numeric_features,
     training_matrix,
     unfilled_features,
+    with_stored_sales,
 )
 from panelcast.operators.folds import N_SPLITS, before_holdout, folds_by_date, folds_by_position
 from panelcast.operators.series import labelled, series_stat_fields
@@ -42,6 +44,7 @@ def stored_features(inputs: SalesInputs) -> tuple[DataFrame, dict[str, float]]:
 
     The medians are found while the features are written, and applied as those are read.
     """
+    inputs = with_stored_sales(inputs)
     features, medians = in_parallel(
         inputs.sales.sparkSession,
         [
@@ -78,11 +81,18 @@ def walk_forward_matrix(
         for fold in only_folds or folds.numbers
         for name, column in series_stat_fields(folds.trains(fold)).items()
     }
-    return FoldedMatrix(materialize(training_matrix(unfilled_features(inputs, windows=learned))), folds)
+    return FoldedMatrix(_unfilled_matrix(inputs, learned), folds)
 
 
-def holdout_split(inputs: SalesInputs) -> tuple[DataFrame, DataFrame]:
-    """The training and scored rows of the last walk-forward fold. Too few dates leave nothing to score."""
+def holdout_matrix(inputs: SalesInputs) -> tuple[DataFrame, Column]:
+    """The matrix as the last walk-forward fold sees it, and the condition that picks its training rows.
+
+    The other rows are the holdout. With fewer than six dates there are none.
+    """
     is_training = before_holdout(labelled(inputs.sales))
-    rows = materialize(training_matrix(unfilled_features(inputs, windows=series_stat_fields(is_training))))
-    return rows.where(is_training), rows.where(~is_training)
+    return _unfilled_matrix(inputs, series_stat_fields(is_training)), is_training
+
+
+def _unfilled_matrix(inputs: SalesInputs, windows: dict[str, Column]) -> DataFrame:
+    distinct = inputs._replace(sales=inputs.sales.dropDuplicates(KEY))
+    return materialize(training_matrix(unfilled_features(distinct, windows=windows)))

@@ -88,6 +88,10 @@ class Moments(NamedTuple):
         bounds = self.low[values], self.high[values]
         return Moments(self.n_rows, self.fill[values], *bounds, self.mean[both], self.scatter[np.ix_(both, both)])
 
+    @property
+    def has_gaps(self) -> np.ndarray:
+        return self.mean[len(self.fill) :] > 0
+
     @property
     def varies(self) -> np.ndarray:
         """Whether each column has two different values. A median never adds a second one."""

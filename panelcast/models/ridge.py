@@ -4,9 +4,11 @@ It minimizes the *summed* squared error plus ``alpha`` times the summed squared
 leaves the intercept unpenalized. The solution is exact and comes from the moments of the rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from panelcast.models.folded import FoldedMatrix
 from panelcast.models.moments import Moments
 from panelcast.models.preparation import FoldEstimator, ScalesInputs, sql_double
 from panelcast.operators.features import MODEL_INPUTS
+from panelcast.operators.folds import REFIT
 from panelcast.sources.tables import small_table
 
 ALPHA = 1.0
@@ -30,16 +33,23 @@ class RidgeModel(ScalesInputs):
     intercept = Param(Params._dummy(), "intercept", "the mean training label", TypeConverters.toFloat)
 
     def prediction(self) -> Column:
-        terms = zip(self._centered(), self.getOrDefault(self.coefficients), self.getOrDefault(self.scales), strict=True)
-        products = [f"{value} * {sql_double(weight / scale)}" for value, weight, scale in terms if weight]
-        return F.expr(" + ".join([sql_double(self.getOrDefault(self.intercept)), *products]))
+        _, _, weights, intercept = self.terms()
+        products = (f"{value} * {sql_double(weight)}" for value, weight in zip(self._centered(), weights, strict=True))
+        return F.expr(" + ".join([sql_double(intercept), *products]))
+
+    def terms(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        """The fill values, the centers, the weights of the centered inputs, and the intercept."""
+        fill, center, scale, coefficients = (np.array(values) for values in self._per_input())
+        return fill, center, coefficients / scale, self.getOrDefault(self.intercept)
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per input with its preparation and coefficient, and one for the intercept."""
-        learned = map(self.getOrDefault, (self.fillValues, self.centers, self.scales, self.coefficients))
         intercept = ("intercept", None, None, None, self.getOrDefault(self.intercept))
         schema = "feature string, fill_value double, center_value double, scale_value double, coefficient double"
-        return small_table(spark, [*zip(self.getInputCols(), *learned, strict=True), intercept], schema)
+        return small_table(spark, [*zip(self.getInputCols(), *self._per_input(), strict=True), intercept], schema)
+
+    def _per_input(self) -> list[list[float]]:
+        return [self.getOrDefault(param) for param in (self.fillValues, self.centers, self.scales, self.coefficients)]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn(PREDICTION, self.prediction())
@@ -87,3 +97,35 @@ class Ridge(FoldEstimator):
     def fit_folds(self, matrix: FoldedMatrix, folds: Sequence[int]) -> dict[int, RidgeModel]:
         problems = ridge_problems(matrix, self.getInputCols(), folds)
         return {fold: problem.solve(self.getOrDefault(self.alpha)) for fold, problem in problems.items()}
+
+
+def predict_variants(
+    matrix: FoldedMatrix, variants: Mapping[int, Sequence[RidgeModel]], keep: Sequence[str]
+) -> DataFrame:
+    """Predict each fold's rows with each of that fold's models, in one scan of the matrix.
+
+    Returns the ``keep`` columns, ``fold``, ``variant`` (the model's place in its list) and ``prediction``.
+    As column expressions, dozens of models would be more code than the JVM compiles, so NumPy multiplies.
+    """
+    scorers = [
+        (fold, fold == REFIT, variant, matrix.columns_of(model.getInputCols(), fold), model.terms())
+        for fold, models in variants.items()
+        for variant, model in enumerate(models)
+    ]
+    keep = list(keep)
+    output = [*keep, "fold", "variant", PREDICTION]
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = batch["block"].to_numpy()
+            cells = {name: batch[name].to_numpy(zero_copy_only=False) for name in used}
+            for fold, scores_all, variant, columns, (fill, center, weights, intercept) in scorers:
+                rows = np.flatnonzero(scores_all | (blocks == fold))
+                values = np.array([cells[name][rows] for name in columns], dtype=float).T
+                prediction = (np.where(np.isnan(values), fill, values) - center) @ weights + intercept
+                labels = [np.full(len(rows), number, np.int32) for number in (fold, variant)]
+                yield pa.record_batch([*batch.select(keep).take(rows).columns, *labels, prediction], names=output)
+
+    used = list(dict.fromkeys(name for *_, columns, _ in scorers for name in columns))
+    rows = matrix.rows.withColumn("block", matrix.folds.block()).selectExpr("block", *dict.fromkeys(keep + used))
+    return rows.mapInArrow(predict, f"{rows.select(keep).schema.toDDL()}, fold int, variant int, {PREDICTION} double")

@@ -1,15 +1,14 @@
 """Comparing many variants of the linear model for the price of one fit and one scoring pass."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.columns import PREDICTION, SALES
+from panelcast.columns import SALES
 from panelcast.functions.metrics import MEASURES, SUMMARY_DECIMALS, error_measures, ranking_score, round_half_even
 from panelcast.models.folded import FoldedMatrix
-from panelcast.models.ridge import RidgeModel, ridge_problems
+from panelcast.models.ridge import RidgeModel, predict_variants, ridge_problems
 from panelcast.operators.features import FEATURE_GROUPS, MODEL_INPUTS
 
 ALPHA_EXPONENTS = range(-2, 7)
@@ -50,16 +49,5 @@ def ablate_groups(
 
 def _score_variants(matrix: FoldedMatrix, variants: Mapping[int, Sequence[RidgeModel]]) -> DataFrame:
     """The errors of each fold's models, numbered by ``variant``, on that fold's rows."""
-    scored = (
-        matrix.scored_rows(fold).select(
-            F.lit(fold).alias("fold"),
-            SALES,
-            F.posexplode(F.array(*(model.prediction() for model in models))).alias("variant", PREDICTION),
-        )
-        for fold, models in variants.items()
-    )
-    return (
-        reduce(DataFrame.union, scored)
-        .groupBy("fold", "variant")
-        .agg(F.count("*").alias("n_scored"), *error_measures())
-    )
+    scored = predict_variants(matrix, variants, [SALES])
+    return scored.groupBy("fold", "variant").agg(F.count("*").alias("n_scored"), *error_measures())

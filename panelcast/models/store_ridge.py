@@ -21,15 +21,21 @@ _MODEL_SCHEMA = (
 )
 
 
-def fit_store_models(training: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, alpha: float = ALPHA) -> DataFrame:
+def fit_store_models(
+    training: DataFrame,
+    inputs: Sequence[str] = MODEL_INPUTS,
+    alpha: float = ALPHA,
+    sparse_inputs: Sequence[str] | None = None,
+) -> DataFrame:
     """A stored table with one model per store, each with medians and scaling from that store's rows.
 
     A store's rows stay spread over the cluster, however many they are. Only their medians and moments
     meet in one task, which solves the store's equations. ``weights`` apply to centered inputs.
+    Naming the ``sparse_inputs``, those that can be null at all, saves finding the others' medians.
     """
     columns = [*inputs, SALES]
     moments = partial_moments(training, columns, F.col("store"))
-    medians = exact_quantiles(training, inputs, [0.5], by=["store"])
+    medians = exact_quantiles(training, sparse_inputs or inputs, [0.5], by=["store"])
 
     def solve(parts: pa.Table, found: pa.Table) -> pa.Table:
         median = dict(zip(found["column_name"].to_pylist(), found["quantile"].to_pylist(), strict=True))
@@ -51,9 +57,11 @@ def fit_store_models(training: DataFrame, inputs: Sequence[str] = MODEL_INPUTS,
 
 def predict_by_store(rows: DataFrame, models: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """Add ``n_train`` and the prediction of the row's store's model: 0 and null if it has none."""
-    terms = (f"(coalesce(`{name}`, fill_values[{i}]) - centers[{i}]) * weights[{i}]" for i, name in enumerate(inputs))
-    return rows.join(models, "store", "left").select(
-        *rows.columns,
-        F.coalesce("n_train", F.lit(0)).alias("n_train"),
-        F.expr(" + ".join(["intercept", *terms])).alias(PREDICTION),
+    values = ", ".join(f"double(`{name}`)" for name in inputs)
+    terms = f"transform(array({values}), (x, i) -> (coalesce(x, fill_values[i]) - centers[i]) * weights[i])"
+    return (
+        rows.join(models, "store", "left")
+        .withColumn(PREDICTION, F.expr(f"aggregate({terms}, intercept, (total, term) -> total + term)"))
+        .fillna({"n_train": 0})
+        .drop("intercept", "fill_values", "centers", "weights")
     )

@@ -17,6 +17,7 @@ from panelcast.columns import PREDICTION, SALES
 from panelcast.models.folded import FoldedMatrix
 from panelcast.models.preparation import FillsInputs, FoldEstimator
 from panelcast.operators.features import MODEL_INPUTS
+from panelcast.operators.profiling import columns_with_nulls
 from panelcast.session import in_parallel
 from panelcast.sources.folders import shared_folder
 from panelcast.sources.tables import small_table
@@ -112,11 +113,10 @@ class BoostedTrees(FoldEstimator):
 
     def _boost(self, rows: DataFrame, medians: list[float]) -> PipelineModel:
         inputs = self.getInputCols()
-        candidates = inputs if self.trees.flag_missing else []
-        n_rows, *n_present = rows.selectExpr("count(*)", *(f"count(`{name}`)" for name in candidates)).first()
+        n_rows = rows.count()
         if n_rows == 0:
             raise ValueError("There are no rows to learn from.")
-        flagged = [name for name, count in zip(candidates, n_present, strict=True) if count < n_rows]
+        flagged = columns_with_nulls(rows, inputs) if self.trees.flag_missing else []
         packing = InputVector(inputCols=inputs, fillValues=medians, flaggedCols=flagged)
 
         # Trees sample rows by their place in a partition. Placing rows by their content means that a

@@ -66,16 +66,22 @@ def feature_table(inputs: SalesInputs, *, keep_date: bool = True, learn_types: b
 
     With ``learn_types``, the store type columns are those found in the data rather than A, B and C.
     """
+    inputs = with_stored_sales(inputs)
     store_types = learn_store_types(inputs.sales, inputs.stores) if learn_types else STORE_TYPES
     medians = economic_medians(inputs.sales, inputs.covariates)
     features = fill_missing(unfilled_features(inputs, store_types), medians)
     return features if keep_date else features.drop(DATE)
 
 
+def with_stored_sales(inputs: SalesInputs) -> SalesInputs:
+    """The inputs with one sales row per key, stored so that all later passes share that shuffle."""
+    return inputs._replace(sales=materialize(inputs.sales.select(SALES_COLUMNS).dropDuplicates(KEY)))
+
+
 def unfilled_features(
     inputs: SalesInputs, store_types: Sequence[str] = STORE_TYPES, windows: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """The feature table before any median fills it, as one lazy plan.
+    """The feature table of sales without copies, before any median fills it, as one lazy plan.
 
     The joins run while the rows are narrow. One range shuffle by series then serves both the windows
     and the table's order, and the derived columns are added after it, so they are never shuffled.
@@ -83,9 +89,8 @@ def unfilled_features(
     """
     windows = {**series_stat_fields(), **lag_fields(), **rolling_fields(), **(windows or {})}
     columns = list(dict.fromkeys([*feature_columns(store_types), *windows]))
-    sales = inputs.sales.select(SALES_COLUMNS).dropDuplicates(KEY)
-    history = in_ranges(join_week_context(sales, inputs), SERIES).withColumns(windows)
-    return add_week_features(history, store_types).select(columns).sortWithinPartitions(*KEY)
+    history = in_ranges(join_week_context(inputs.sales, inputs), SERIES).withColumns(windows)
+    return add_week_features(history, store_types).selectExpr(columns).sortWithinPartitions(*KEY)
 
 
 def join_week_context(rows: DataFrame, inputs: SalesInputs) -> DataFrame:
@@ -105,14 +110,18 @@ def add_week_features(rows: DataFrame, store_types: Sequence[str] = STORE_TYPES)
     )
 
 
-def economic_medians(sales: DataFrame, covariates: DataFrame) -> dict[str, float]:
-    """The exact medians of the price index and unemployment over the distinct sales rows.
+def economic_medians(sales: DataFrame, covariates: DataFrame, one_task_rows: int = 500_000) -> dict[str, float]:
+    """The exact medians of the price index and unemployment over sales rows without copies.
 
     A store's week weighs as much as it has sales rows, so the rows are counted rather than joined.
+    Spark's own ``percentile`` ends in one task, and is used only up to ``one_task_rows`` covariate rows.
     """
-    weights = sales.select(KEY).distinct().groupBy(*STORE_WEEK).count()
-    weeks = covariates.dropDuplicates(STORE_WEEK).join(weights, STORE_WEEK)
-    return exact_medians(materialize(weeks.select(*ECONOMIC, "count")), ECONOMIC, weight="count")
+    weights = sales.groupBy(*STORE_WEEK).count()
+    weeks = covariates.dropDuplicates(STORE_WEEK).join(weights, STORE_WEEK).select(*ECONOMIC, "count")
+    if covariates.count() > one_task_rows:
+        return exact_medians(materialize(weeks), ECONOMIC, weight="count")
+    medians = weeks.selectExpr(*(f"percentile({name}, 0.5, count) AS {name}" for name in ECONOMIC)).first()
+    return {name: median for name, median in medians.asDict().items() if median is not None}
 
 
 def fill_missing(rows: DataFrame, values: Mapping[str, float]) -> DataFrame:

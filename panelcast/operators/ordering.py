@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelcast.sources.folders import shared_folder
+from panelcast.sources.tables import small_table
 
 # Spark numbers part files with five digits; with more files, name order would not be row order.
 _MAX_RANGES = 100_000
@@ -62,6 +63,18 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
-def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
-    """The first rows in the given order. Each task keeps only its own first ``count``."""
-    return rows.orderBy(*order).limit(count)
+def first_distinct_rows(rows: DataFrame, key: Sequence[str], count: int, page_rows: int = 1000) -> DataFrame:
+    """The first ``count`` rows in key order, where rows of one key are copies, without a shuffle.
+
+    Each task offers only its first ``page_rows`` rows. Should copies crowd the page, the next scan
+    starts after its last key, so ``count`` scans are the most it can take.
+    """
+    found: dict[tuple, Row] = {}
+    rest = rows
+    while len(found) < count:
+        page = rest.orderBy(*key).take(page_rows)
+        found |= {tuple(row[name] for name in key): row for row in page}
+        if len(page) < page_rows:
+            break
+        rest = rows.where(F.struct(*key) > F.struct(*(F.lit(page[-1][name]).alias(name) for name in key)))
+    return small_table(rows.sparkSession, list(found.values())[:count], rows.schema)

@@ -3,8 +3,8 @@
 Spark's ``percentile`` gathers all distinct values of a group in one task. Here the values are
 counted in coarse buckets instead, which map-side aggregation makes cheap. The counts tell which
 bucket holds each wanted rank, and only the values of those buckets are looked at again, in finer
-buckets, until the rank is pinned to one value. The rows are scanned twice and never shuffled, and no
-task orders more than about 130,000 counts per group and column.
+buckets, until the rank is pinned to one value. The rows are scanned twice and never shuffled, and the
+counts that one task orders for a group and column are bounded, whatever the values are.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,8 @@ from panelcast.sources.sinks import materialize
 _COARSE_BITS = 6
 _FINER_BITS = 16
 _ALL_BITS = 53
+# One task may order this many values directly.
+SORT_LIMIT = 2**22
 
 
 class Expanding(NamedTuple):
@@ -38,7 +40,7 @@ def exact_quantiles(
     by: Sequence[str] = (),
     expanding: Expanding | None = None,
     weight: str | None = None,
-    sort_limit: int = 2**17,
+    sort_limit: int = SORT_LIMIT,
 ) -> DataFrame:
     """Linearly interpolated quantiles of each column's non-null values, per group.
 
@@ -49,42 +51,44 @@ def exact_quantiles(
     """
     steps = [expanding.column] if expanding else []
     group = [*by, *steps, "column_index"]
-    count = (F.col(weight) if weight else F.lit(1)).alias("n")
-    values = melt(rows, columns, [*by, *steps, count]).where("value IS NOT NULL")
-
-    pinned = []
-    path: list[str] = []
-    wanted = None
-    bits = _COARSE_BITS
-    while True:
-        parent = [*group, *path]
-        path.append(f"bucket_{bits}")
-        values = values.withColumn(path[-1], _bucket(bits))
-        buckets = _count_buckets(values, parent, path[-1], expanding)
-        ranks = _wanted_ranks(buckets, group, shares) if wanted is None else buckets.join(wanted, parent)
-        located = ranks.withColumn("rank", F.expr("rank - below")).where("rank >= 0 AND rank < n")
-        if bits == _ALL_BITS:
-            pinned.append(located)
-            break
+    kept = [*by, *steps, (F.col(weight) if weight else F.lit(1)).alias("n")]
+
+    def cells(indexes: Sequence[int]) -> DataFrame:
+        melted = melt(rows, [columns[index] for index in indexes], kept).where("value IS NOT NULL")
+        original_index = F.expr(f"array({', '.join(map(str, indexes))})[column_index]")
+        return melted.withColumns({"column_index": original_index, "bucket": _bucket(_COARSE_BITS)})
 
+    bits, path, candidates, pinned = _COARSE_BITS, ["bucket"], None, []
+    buckets = _in_order(_count(cells(range(len(columns))), [*group, *path], expanding), group, "bucket")
+    located = _locate(_wanted_ranks(buckets, group, shares))
+    while bits < _ALL_BITS:
         located = materialize(located)
-        pinned.append(located.where("low = high"))
         still_open = located.where("low < high")
-        largest = still_open.agg(F.max("n")).first()[0]
-        if largest is None:
+        largest, open_columns = still_open.selectExpr("max(n)", "sort_array(collect_set(column_index))").first()
+        if not open_columns:
             break
+        pinned.append(located.where("low = high"))
         wanted = still_open.drop("n", "low", "high", "below")
-        values = values.join(wanted, [*by, "column_index", *path], "left_semi")
+
+        candidates = cells(open_columns) if candidates is None else candidates
+        candidates = candidates.join(wanted, [*by, "column_index", *path], "left_semi")
         bits = _ALL_BITS if largest <= sort_limit else min(bits + _FINER_BITS, _ALL_BITS)
         if bits < _ALL_BITS:
-            values = materialize(values.groupBy(*group, *path, "value").agg(F.sum("n").alias("n")))
+            candidates = materialize(candidates.groupBy(*group, *path, "value").agg(F.sum("n").alias("n")))
+
+        parent, bucket = [*group, *path], f"bucket_{bits}"
+        path, candidates = [*path, bucket], candidates.withColumn(bucket, _bucket(bits))
+        counts = _count(candidates, [*parent, bucket], expanding)
+        if expanding:
+            counts = counts.join(wanted, parent, "left_semi")
+        located = _locate(_in_order(counts, parent, bucket).join(wanted, parent))
 
     quantile = [*group, "share", "n_values", "fraction"]
-    neighbours = reduce(DataFrame.union, (part.select(*quantile, "low") for part in pinned))
-    between = "IF(min(low) = max(low), min(low), min(low) + fraction * (max(low) - min(low)))"
+    neighbours = reduce(DataFrame.union, (part.selectExpr(*quantile, "low") for part in [*pinned, located]))
+    between = "IF(min(low) = max(low), min(low), min(low) + fraction * (max(low) - min(low))) AS quantile"
     return (
         neighbours.groupBy(*quantile)
-        .agg(F.expr(between).alias("quantile"))
+        .agg(F.expr(between))
         .select(*by, *steps, column_name(columns).alias("column_name"), "share", "n_values", "quantile")
     )
 
@@ -108,20 +112,28 @@ def _bucket(bits: int) -> Column:
     return F.expr(f"xxhash64({scaled} - ({scaled} - {value}))")
 
 
-def _count_buckets(values: DataFrame, parent: list[str], bucket: str, expanding: Expanding | None) -> DataFrame:
-    """Per bucket: its count ``n``, ``low`` and ``high`` value, and how many of its parent's lie ``below``."""
-    total = F.sum("n").alias("n")
-    buckets = values.groupBy(*parent, bucket).agg(total, F.min("value").alias("low"), F.max("value").alias("high"))
-    if expanding:
-        # Counts are copied into the nested groups, not rows.
-        buckets = (
-            buckets.withColumn(expanding.column, F.explode(F.sequence(expanding.column, F.lit(expanding.last))))
-            .repartition(*parent)
-            .groupBy(*parent, bucket)
-            .agg(total, F.min("low").alias("low"), F.max("high").alias("high"))
-        )
+def _count(cells: DataFrame, key: list[str], expanding: Expanding | None) -> DataFrame:
+    """Each bucket's count ``n`` and its ``low`` and ``high`` value. Nested groups copy counts, not rows."""
+    counts = cells.groupBy(*key).agg(*map(F.expr, ("sum(n) AS n", "min(value) AS low", "max(value) AS high")))
+    if not expanding:
+        return counts
+    return counts.withColumn(expanding.column, F.expr(f"explode(sequence({expanding.column}, {expanding.last}))"))
+
+
+def _in_order(counts: DataFrame, parent: list[str], bucket: str) -> DataFrame:
+    """One row per bucket, with the number of its parent's values that lie ``below`` it."""
     so_far = Window.partitionBy(*parent).orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
-    return buckets.withColumn("below", F.sum("n").over(so_far) - F.col("n"))
+    return (
+        counts.repartition(*parent)
+        .groupBy(*parent, bucket)
+        .agg(*map(F.expr, ("sum(n) AS n", "min(low) AS low", "max(high) AS high")))
+        .withColumn("below", F.sum("n").over(so_far) - F.col("n"))
+    )
+
+
+def _locate(ranks: DataFrame) -> DataFrame:
+    """Keep the bucket that holds each rank, and count the rank from that bucket's start."""
+    return ranks.withColumn("rank", F.expr("rank - below")).where("rank >= 0 AND rank < n")
 
 
 def _wanted_ranks(buckets: DataFrame, group: list[str], shares: Sequence[float]) -> DataFrame:

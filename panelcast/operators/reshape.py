@@ -18,4 +18,4 @@ def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str | Column] =
 
 def column_name(columns: Sequence[str]) -> Column:
     """The name that a melted row's ``column_index`` stands for."""
-    return F.lit(list(columns))[F.col("column_index")]
+    return F.expr(f"array({', '.join(map(repr, columns))})[column_index]")

@@ -9,9 +9,10 @@ from panelcast.functions.promotions import markdown_fields
 from panelcast.models.matrices import write_training_matrix
 from panelcast.operators.context import join_covariates, join_holidays, join_stores, merge_context
 from panelcast.operators.encoding import decode_store_type, learn_store_types, store_type_flags
-from panelcast.operators.features import economic_medians, feature_table, fill_missing
+from panelcast.operators.features import economic_medians, feature_table, fill_missing, with_stored_sales
 from panelcast.operators.forecast import next_week_inputs
 from panelcast.sources.folders import job_folder
+from panelcast.sources.sinks import materialize
 from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import read_holidays, read_inputs, read_sales, read_table
 
@@ -45,7 +46,7 @@ def build_training_matrix(spark: SparkSession, data_dir: str, output_dir: str |
 
 def next_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every series the 41 model inputs of the week after the history ends."""
-    inputs = read_inputs(spark, data_dir)
+    inputs = with_stored_sales(read_inputs(spark, data_dir))
     return next_week_inputs(inputs, economic_medians(inputs.sales, inputs.covariates))
 
 
@@ -86,7 +87,7 @@ def store_type_one_hot(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def impute_economic_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill every sales row's price index and unemployment with their medians, and say where that happened."""
-    sales, covariates = read_sales(spark, data_dir), read_table(spark, data_dir, "covariates")
-    merged = join_covariates(sales.select(KEY), covariates, ECONOMIC)
+    sales, covariates = materialize(read_sales(spark, data_dir).select(KEY)), read_table(spark, data_dir, "covariates")
+    merged = join_covariates(sales, covariates, ECONOMIC)
     flagged = merged.withColumns({f"{name}_missing": F.isnull(name) for name in ECONOMIC})
     return fill_missing(flagged, economic_medians(sales, covariates))

@@ -10,7 +10,7 @@ from panelcast.columns import COVARIATES, KEY, SALES, STORE_WEEK
 from panelcast.models.matrices import stored_matrix
 from panelcast.operators.features import MODEL_INPUTS, feature_table, fill_missing, training_matrix
 from panelcast.operators.folds import before_holdout
-from panelcast.operators.ordering import first_rows
+from panelcast.operators.ordering import first_distinct_rows
 from panelcast.operators.profiling import describe, input_drift, missing_values, sales_correlations
 from panelcast.operators.series import labelled
 from panelcast.operators.sketches import estimate_coverage, estimate_fill_values, estimate_quartiles
@@ -19,7 +19,7 @@ from panelcast.session import in_parallel
 from panelcast.sources.folders import job_folder
 from panelcast.sources.sinks import materialize
 from panelcast.sources.stored_table import StoredTable
-from panelcast.sources.tables import read_inputs, read_sales, read_table
+from panelcast.sources.tables import read_inputs, read_table
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ def inspect_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     def inspect(name: str, key: list[str]) -> DataFrame:
         rows = read_table(spark, data_dir, name)
-        _report_sample(first_rows(rows, key, 5), folder, name)
+        _report_sample(rows.orderBy(key).limit(5), folder, name)
         return describe(rows).select(F.lit(name).alias("table_name"), "*")
 
     return reduce(DataFrame.union, in_parallel(spark, [partial(inspect, *table) for table in RAW_TABLE_KEYS.items()]))
@@ -40,7 +40,7 @@ def inspect_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def preview_sales_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Show the first distinct sales rows in key order."""
-    return first_rows(read_sales(spark, data_dir), KEY, count)
+    return first_distinct_rows(read_table(spark, data_dir, "dept_sales"), KEY, count)
 
 
 def validate_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,7 +53,7 @@ def validate_inputs(spark: SparkSession, data_dir: str, output_dir: str | None =
 def feature_table_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the feature table, report its columns and first three rows, and count its remaining nulls."""
     features = materialize(feature_table(read_inputs(spark, data_dir)))
-    _report_sample(first_rows(features, KEY, 3), job_folder(spark, output_dir, "feature-report"), "features")
+    _report_sample(features.orderBy(KEY).limit(3), job_folder(spark, output_dir, "feature-report"), "features")
     return missing_values(features)
 
 

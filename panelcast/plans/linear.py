@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.columns import KEY, PREDICTION, SALES
 from panelcast.models.cross_validation import predict_folds
-from panelcast.models.matrices import holdout_split, stored_features, stored_matrix, walk_forward_matrix
+from panelcast.models.matrices import holdout_matrix, stored_features, stored_matrix, walk_forward_matrix
 from panelcast.models.persistence import load_model, save_model
 from panelcast.models.preparation import Standardizer
 from panelcast.models.ridge import Ridge
@@ -13,6 +13,7 @@ from panelcast.models.store_ridge import fit_store_models, predict_by_store
 from panelcast.operators.features import MODEL_INPUTS
 from panelcast.operators.folds import N_SPLITS, before_holdout
 from panelcast.operators.forecast import forecast_ahead
+from panelcast.operators.profiling import columns_with_nulls
 from panelcast.operators.series import labelled
 from panelcast.sources.folders import job_folder
 from panelcast.sources.sinks import write_table
@@ -49,7 +50,7 @@ def ridge_walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame
     """Predict five folds of dates one step ahead, each with a model that knows only earlier dates."""
     matrix = walk_forward_matrix(read_inputs(spark, data_dir))
     models = Ridge().fit_folds(matrix, matrix.folds.numbers)
-    return predict_folds(models, matrix).select(*KEY, "fold", SALES, PREDICTION)
+    return predict_folds(models, matrix, [*KEY, SALES]).select(*KEY, "fold", SALES, PREDICTION)
 
 
 def ridge_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +65,13 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train one linear model per store on the earlier dates, and predict that store's latest weeks."""
-    training, holdout = holdout_split(read_inputs(spark, data_dir))
-    return predict_by_store(holdout, fit_store_models(training)).select(*KEY, "n_train", SALES, PREDICTION)
+    matrix, is_training = holdout_matrix(read_inputs(spark, data_dir))
+    models = fit_store_models(matrix.where(is_training), sparse_inputs=columns_with_nulls(matrix, MODEL_INPUTS))
+    return predict_by_store(matrix.where(~is_training), models).select(*KEY, "n_train", SALES, PREDICTION)
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str, weeks: int = QUARTER_WEEKS) -> DataFrame:
     """Forecast every series a quarter ahead with the linear model, one week feeding the next."""
     inputs = read_inputs(spark, data_dir)
     features, medians = stored_features(inputs)
-    return forecast_ahead(Ridge().fit(labelled(features)), inputs, medians, weeks)
+    return forecast_ahead(Ridge().fit(labelled(features)), inputs._replace(sales=features), medians, weeks)

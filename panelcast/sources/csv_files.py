@@ -6,10 +6,11 @@ per delivery. Each of the three may be a file or, as Spark writes them, a folder
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from panelcast.operators.ordering import splittable
 from panelcast.sources.csv_layouts import CSV_LAYOUTS, CsvLayout, is_blank, without_carriage_return
 
 
@@ -43,20 +44,23 @@ def conflicting_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.expr(" OR ".join(disagreements)).alias("conflict")).where("conflict").select(*key)
 
 
-def unpack_exports(csv_lines: DataFrame, layout: CsvLayout, csv_dir: str) -> None:
+def unpack_exports(csv_lines: DataFrame, layout: CsvLayout, csv_dir: str, part_lines: int = 1_000_000) -> None:
     """Restore one kind of file from the table of archived lines into a data folder.
 
-    Each export's lines keep their order under the standard header. Partitions are ranges of lines,
-    so a very large export is written by many tasks, as consecutive parts.
+    An export is dealt into parts of about ``part_lines`` lines, so a very large one is written by many
+    tasks. Every part starts with the standard header, which stands in for the export's first line.
     """
-    order = ["export_id", "line_no", "line_id"]
-    text = F.when(F.col("line_no") == 1, layout.header).otherwise(F.col("line_text"))
+    lines = csv_lines.where((F.col("file_name") == layout.file_name) & (F.col("line_no") != 1))
+    exports = lines.groupBy("export_id").agg(F.ceil(F.count("*") / part_lines).alias("n_parts"))
+    part, order = ["export_id", "part"], ["line_no", "line_id"]
+    header = F.when(F.row_number().over(Window.partitionBy(part).orderBy(order)) == 1, layout.header)
     (
-        csv_lines.where(F.col("file_name") == layout.file_name)
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select("export_id", text.alias("value"))
-        .write.partitionBy("export_id")
+        lines.join(splittable(exports), "export_id")
+        .withColumn("part", F.pmod(F.xxhash64("line_id"), F.col("n_parts")))
+        .withColumn("value", F.concat_ws("\n", header, "line_text"))
+        .sortWithinPartitions(*part, *order)
+        .select(*part, "value")
+        .write.partitionBy(part)
         .text(f"{csv_dir}/{layout.file_name}", lineSep="\n")
     )
 
