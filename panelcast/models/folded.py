@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.models.moments import Moments, collect_moments
-from panelcast.operators.folds import Folds
+from panelcast.operators.folds import REFIT, Folds
 from panelcast.operators.quantiles import Expanding, exact_quantiles
 from panelcast.session import in_parallel
 
