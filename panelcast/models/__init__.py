@@ -1 +1,8 @@
 """Forecasting models as ``pyspark.ml`` estimators, and their cross-validation."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks receive the code they run with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,6 +1,6 @@
 """A stored training matrix together with its folds, and the statistics that all folds can share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -8,9 +8,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.columns import SALES
 from panelcast.models.moments import Moments, collect_moments
 from panelcast.operators.folds import REFIT, Folds
-from panelcast.operators.quantiles import Expanding, exact_quantiles
+from panelcast.operators.quantiles import Expanding, exact_quantiles, quantile_ranges
 from panelcast.session import in_parallel
 
 # What fills an input that has no value in the training rows.
@@ -50,6 +51,23 @@ class FoldedMatrix:
         sources = {fold: self.columns_of(inputs, fold) for fold in folds}
         return self._medians(sources, _distinct(sources))
 
+    def range_tops(self, inputs: Sequence[str], folds: Sequence[int], n_ranges: int) -> dict[int, list[list[float]]]:
+        """Per fold, the :func:`quantile_ranges` of each input over its training rows. All folds share one scan."""
+        sources = {fold: self.columns_of(inputs, fold) for fold in folds}
+        return self._learn(sources, partial(quantile_ranges, columns=_distinct(sources), n_ranges=n_ranges), "tops", [])
+
+    def label_summaries(self, folds: Sequence[int]) -> dict[int, tuple[int, float]]:
+        """Per fold, the number of its training rows and their mean label."""
+        blocks = sorted(self.rows.groupBy(self.folds.block().alias("block")).agg(F.count("*"), F.sum(SALES)).collect())
+        summaries = {}
+        for fold in folds:
+            training = [totals for block, *totals in blocks if block <= self.folds.last_training_block(fold)]
+            if not training:
+                raise ValueError("There are no rows to learn from.")
+            n_rows, total = map(sum, zip(*training, strict=True))
+            summaries[fold] = n_rows, total / n_rows
+        return summaries
+
     def filled_moments(self, columns: Sequence[str], folds: Sequence[int]) -> dict[int, Moments]:
         """Per fold, the moments of its training rows with their medians in place of nulls."""
         sources = {fold: self.columns_of(columns, fold) for fold in folds}
@@ -73,15 +91,22 @@ class FoldedMatrix:
         return moments
 
     def _medians(self, sources: dict[int, list[str]], needed: Sequence[str]) -> dict[int, list[float]]:
+        if not needed:
+            return {fold: [DEFAULT_FILL] * len(names) for fold, names in sources.items()}
+        return self._learn(sources, partial(exact_quantiles, columns=needed, shares=[0.5]), "quantile", DEFAULT_FILL)
+
+    def _learn[T](
+        self, sources: dict[int, list[str]], describe: Callable[..., DataFrame], figure: str, default: T
+    ) -> dict[int, list[T]]:
+        """Per fold and column, a ``figure`` from a description of the nested sets of training rows."""
         last_blocks = {fold: self.folds.last_training_block(fold) for fold in sources}
         # The blocks that every fold trains on count as one, and those that none trains on are left out.
         first, last = min(last_blocks.values()), max(last_blocks.values())
         rows = self.rows.withColumn("block", F.greatest(self.folds.block(), F.lit(first))).where(f"block <= {last}")
-        found = exact_quantiles(rows, needed, [0.5], expanding=Expanding("block", last)).collect() if needed else []
-        median = {(row.block, row.column_name): row.quantile for row in found}
+        described = describe(rows, expanding=Expanding("block", last)).collect()
+        found = {(row.block, row.column_name): row[figure] for row in described}
         return {
-            fold: [median.get((last_blocks[fold], name), DEFAULT_FILL) for name in names]
-            for fold, names in sources.items()
+            fold: [found.get((last_blocks[fold], name), default) for name in names] for fold, names in sources.items()
         }
 
     def _as_seen_by(self, fold: int) -> DataFrame:

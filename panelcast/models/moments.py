@@ -7,19 +7,15 @@ afterwards. One pass therefore serves every fold, penalty and subset of inputs.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-# Tasks receive this module's code with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from panelcast.operators.partials import merge_in_tree
 
 _SCHEMA = "group bigint, moments binary"
 # A task holds the matrices of at most this many groups at a time.
@@ -135,20 +131,13 @@ def merge_packed(parts: Iterable[bytes]) -> Moments:
     return reduce(Moments.merged, map(Moments.from_bytes, parts))
 
 
-def partial_moments(rows: DataFrame, columns: Sequence[str], group: Column, max_parts: int = 64) -> DataFrame:
-    """Rows of ``group`` and packed ``moments``, about ``max_parts`` per group at most, for :func:`merge_packed`.
+def partial_moments(rows: DataFrame, columns: Sequence[str], group: Column) -> DataFrame:
+    """Rows of ``group`` and packed ``moments``, a bounded number per group, for :func:`merge_packed`.
 
-    Rows are never shuffled, so a group may span any number of tasks; their summaries are merged in a
-    tree. With many groups, this is cheapest on rows that are stored in group order.
+    With many groups, this is cheapest on rows that are stored in group order.
     """
     cells = rows.withColumn("group", group).selectExpr("bigint(group)", *(f"double(`{name}`)" for name in columns))
-    parts = cells.mapInArrow(_summarize_task, _SCHEMA).withColumn("part", F.spark_partition_id())
-    n_parts = cells.rdd.getNumPartitions()
-    while n_parts > max_parts:
-        n_parts = -(-n_parts // max_parts)
-        siblings = parts.withColumn("part", F.col("part") % n_parts).groupBy("group", "part")
-        parts = siblings.applyInArrow(_merge_siblings, f"{_SCHEMA}, part int")
-    return parts.drop("part")
+    return merge_in_tree(cells, _summarize_task, _merge_siblings, _SCHEMA, ["group"])
 
 
 def collect_moments(rows: DataFrame, columns: Sequence[str], group: Column) -> dict[int, Moments]:
@@ -181,4 +170,4 @@ def _summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _merge_siblings(parts: pa.Table) -> pa.Table:
     merged = merge_packed(parts["moments"].to_pylist())
-    return parts.slice(0, 1).set_column(1, "moments", pa.array([merged.to_bytes()]))
+    return pa.table({"group": parts["group"][:1], "moments": [merged.to_bytes()]})

@@ -1,149 +1,180 @@
-"""Gradient-boosted regression trees, trained by MLlib on median-filled inputs."""
+"""Gradient-boosted regression trees, as an estimator and a model of ``pyspark.ml``."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from functools import partial
-from typing import Literal
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.columns import PREDICTION, SALES
+from panelcast.models.boosting import BLOCK_SCHEMA, Block, TreeSettings, boost
 from panelcast.models.folded import FoldedMatrix
-from panelcast.models.preparation import FillsInputs, FoldEstimator
+from panelcast.models.forest import LAST_BIN, Forest, both_ways
+from panelcast.models.preparation import FillsInputs, FoldEstimator, filled_cells
 from panelcast.operators.features import MODEL_INPUTS
-from panelcast.operators.profiling import columns_with_nulls
 from panelcast.session import in_parallel
-from panelcast.sources.folders import shared_folder
-from panelcast.sources.tables import small_table
 
-VECTOR = "input_vector"
+GBM = TreeSettings(n_estimators=300, max_depth=5)
+GBM_WIDE = TreeSettings(
+    n_estimators=500, max_depth=6, input_share=0.8, min_leaf_rows=20, keep_missing=True, importance="splits"
+)
 
-# Every level of every tree is a Spark job. Below this many rows, starting a task costs more than its work.
-_MIN_TASK_ROWS = 20_000
-# MLlib caches a task's binned rows, at about 250 bytes each.
+# With fewer rows, a task's histograms cost more to shuffle than to tally.
+_MIN_TASK_ROWS = 10_000
+# At about 50 bytes per row, this many fill a file of the size that Spark reads in one task.
 _MAX_TASK_ROWS = 2_000_000
 
 
-@dataclass(frozen=True)
-class TreeSettings:
-    """How to boost, and by which ``importance`` to rank the inputs afterwards.
-
-    With ``flag_missing``, trees can also split on whether an input was null.
-    """
-
-    n_estimators: int
-    max_depth: int
-    learning_rate: float = 0.05
-    row_share: float = 0.8
-    input_share: float = 1.0
-    min_leaf_rows: int = 1
-    flag_missing: bool = False
-    importance: Literal["gain", "splits"] = "gain"
-    max_bins: int = 255
-    seed: int = 42
-
-    def regressor(self) -> GBTRegressor:
-        """MLlib starts from its first tree, at full weight, where other libraries start from the mean."""
-        return GBTRegressor(
-            featuresCol=VECTOR,
-            labelCol=SALES,
-            predictionCol=PREDICTION,
-            lossType="squared",
-            maxIter=self.n_estimators,
-            maxDepth=self.max_depth,
-            # MLlib fits each later tree to twice the residual, so half the step gives the same rate.
-            stepSize=self.learning_rate / 2,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy="all" if self.input_share == 1 else str(self.input_share),
-            minInstancesPerNode=self.min_leaf_rows,
-            maxBins=self.max_bins,
-            seed=self.seed,
-        )
+class BoostedTreesModel(FillsInputs):
+    """Fitted trees with their preparation. A fill value of NaN leaves the input's nulls to the trees."""
 
+    start = Param(Params._dummy(), "start", "the mean training label", TypeConverters.toFloat)
+    numTrees = Param(Params._dummy(), "numTrees", "the number of trees", TypeConverters.toInt)
+    nodes = Param(Params._dummy(), "nodes", "the arrays of the forest, flattened", TypeConverters.toList)
 
-GBM = TreeSettings(n_estimators=300, max_depth=5)
-GBM_WIDE = TreeSettings(
-    n_estimators=500, max_depth=6, input_share=0.8, min_leaf_rows=20, flag_missing=True, importance="splits"
-)
+    def forest(self) -> Forest:
+        return Forest.of_lists(self.getOrDefault(self.numTrees), self.getOrDefault(self.nodes))
+
+    def prediction(self) -> Column:
+        forest, start, fill = self.forest(), self.getOrDefault(self.start), self.getOrDefault(self.fillValues)
+
+        @F.arrow_udf("double")
+        def predict(*inputs: pa.Array) -> pa.Array:
+            return pa.array(sum(forest.steps(both_ways(filled_cells(inputs, fill))), start))
 
+        return predict(*self.getInputCols())
 
-class InputVector(FillsInputs):
-    """Packs the filled inputs into a vector, followed by a 0/1 slot for each input whose nulls are flagged."""
+    def staged_errors(self, rows: DataFrame) -> DataFrame:
+        """For every ``n_trees``, the ``rmse`` of that many first trees on the ``n_rows`` rows, from one scan."""
+        forest, start, fill = self.forest(), self.getOrDefault(self.start), self.getOrDefault(self.fillValues)
 
-    flaggedCols = Param(Params._dummy(), "flaggedCols", "the inputs with a missing flag", TypeConverters.toListString)
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sales, *inputs = batch.columns
+                added = accumulate(forest.steps(both_ways(filled_cells(inputs, fill))))
+                squares = [np.square(start + steps - sales.to_numpy()).sum() for steps in added]
+                yield pa.record_batch({"n_rows": [len(batch)], "squares": [squares]})
+
+        return (
+            rows.select(F.col(SALES).cast("double"), *self.getInputCols())
+            .mapInArrow(measure, "n_rows bigint, squares array<double>")
+            .select("n_rows", F.posexplode("squares").alias("tree", "squares"))
+            .groupBy((F.col("tree") + 1).alias("n_trees"))
+            .agg(F.sum("n_rows").alias("n_rows"), F.sqrt(F.sum("squares") / F.sum("n_rows")).alias("rmse"))
+        )
 
-    def slot_inputs(self) -> list[str]:
-        """The input behind each slot of the vector."""
-        return [*self.getInputCols(), *self.getOrDefault(self.flaggedCols)]
+    def splits(self, spark: SparkSession) -> DataFrame:
+        """One row per split: its ``tree``, ``node``, ``feature``, ``threshold``, ``missing_right`` and ``gain``."""
+        forest, names = self.forest(), np.array(self.getInputCols())
+        tree, node = np.nonzero(forest.cuts < np.inf)
+        missing_right, inputs = np.divmod(forest.columns[tree, node], len(names))
+        splits = {
+            "tree": tree,
+            "node": node,
+            "feature": pa.array(names[inputs], pa.string()),
+            "threshold": forest.cuts[tree, node],
+            "missing_right": missing_right > 0,
+            "gain": forest.gains[tree, node],
+        }
+        return spark.createDataFrame(pa.table(splits))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        values = self._filled()
-        flags = [f"double(`{name}` IS NULL)" for name in self.getOrDefault(self.flaggedCols)]
-        # MLlib looks for numeric thresholds in a sample, which a rare flag may miss; binary slots need none.
-        binary = [{"idx": len(values) + index} for index in range(len(flags))]
-        attributes = {"num_attrs": len(values) + len(flags)} | ({"attrs": {"binary": binary}} if binary else {})
-        vector = array_to_vector(F.expr(f"array({', '.join(values + flags)})"))
-        return dataset.select("*", vector.alias(VECTOR, metadata={"ml_attr": attributes}))
+        return dataset.withColumn(PREDICTION, self.prediction())
+
+
+class _Binning(NamedTuple):
+    """How one fit sees the matrix. Bin b of an input holds the values above edge b - 1, up to edge b."""
+
+    last_block: int
+    columns: list[str]
+    fill: list[float]
+    edges: np.ndarray
+    n_rows: int
+    mean_label: float
 
 
 class BoostedTrees(FoldEstimator):
-    """Fits a pipeline of an :class:`InputVector` and MLlib's boosted trees to labelled rows."""
+    """Fits a :class:`BoostedTreesModel` to labelled rows; see :mod:`panelcast.models.boosting` for how."""
 
     def __init__(self, trees: TreeSettings, inputs: Sequence[str] = MODEL_INPUTS):
         super().__init__(inputs)
         self.trees = trees
 
     def settings(self) -> dict[str, object]:
-        return {**asdict(self.trees), "imputer_strategy": "median"}
-
-    def fit_folds(self, matrix: FoldedMatrix, folds: Sequence[int]) -> dict[int, PipelineModel]:
-        """Boosting is a long chain of short jobs, so the folds train side by side to keep the cluster busy."""
-        spark = matrix.rows.sparkSession
-        # MLlib cuts the lineage of the residuals every ten trees, provided that checkpoints are set up.
-        shared_folder(spark)
-        medians = matrix.medians(self.getInputCols(), folds)
-        fits = [partial(self._boost, matrix.training_rows(fold), medians[fold]) for fold in folds]
-        return dict(zip(folds, in_parallel(spark, fits), strict=True))
-
-    def _boost(self, rows: DataFrame, medians: list[float]) -> PipelineModel:
-        inputs = self.getInputCols()
-        n_rows = rows.count()
-        if n_rows == 0:
-            raise ValueError("There are no rows to learn from.")
-        flagged = columns_with_nulls(rows, inputs) if self.trees.flag_missing else []
-        packing = InputVector(inputCols=inputs, fillValues=medians, flaggedCols=flagged)
-
-        # Trees sample rows by their place in a partition. Placing rows by their content means that a
-        # partition recomputed after a lost executor gives the same samples.
-        content = F.xxhash64(*inputs, SALES)
-        placed = rows.repartition(_task_count(rows, n_rows), content).sortWithinPartitions(content)
-        return PipelineModel([packing, self.trees.regressor().fit(packing.transform(placed))])
+        return {**asdict(self.trees), "imputer_strategy": "none" if self.trees.keep_missing else "median"}
 
+    def fit_folds(self, matrix: FoldedMatrix, folds: Sequence[int]) -> dict[int, BoostedTreesModel]:
+        inputs = self.getInputCols()
+        binnings = self._learn_binnings(matrix, folds)
+        models = {}
+        for fold, forest in boost(_pack_blocks(matrix, binnings), list(folds), len(inputs), self.trees).items():
+            binning = binnings[fold]
+            thresholds = binning.edges[forest.columns % len(inputs), forest.cuts]
+            models[fold] = BoostedTreesModel(
+                inputCols=inputs,
+                fillValues=binning.fill,
+                start=binning.mean_label,
+                numTrees=self.trees.n_estimators,
+                nodes=forest._replace(cuts=thresholds).to_lists(),
+            )
+        return models
+
+    def _learn_binnings(self, matrix: FoldedMatrix, folds: Sequence[int]) -> dict[int, _Binning]:
+        inputs = self.getInputCols()
+        unfilled = dict.fromkeys(folds, [math.nan] * len(inputs))
+        labels, tops, fills = in_parallel(
+            matrix.rows.sparkSession,
+            [
+                lambda: matrix.label_summaries(folds),
+                lambda: matrix.range_tops(inputs, folds, self.trees.max_bins - 1),
+                lambda: unfilled if self.trees.keep_missing else matrix.medians(inputs, folds),
+            ],
+        )
+        binnings = {}
+        for fold in folds:
+            # The last range stays open at the top, and the edges after it are never reached.
+            edges = np.array([[-np.inf, *ends[:-1], *[np.inf] * LAST_BIN][: LAST_BIN + 1] for ends in tops[fold]])
+            last_block, columns = matrix.folds.last_training_block(fold), matrix.columns_of(inputs, fold)
+            binnings[fold] = _Binning(last_block, columns, fills[fold], edges, *labels[fold])
+        return binnings
+
+
+def learning_curve(model: BoostedTreesModel, training: DataFrame, holdout: DataFrame) -> DataFrame:
+    """The training and holdout error of the model's first n trees, for every n, and the n that is best."""
+    seen = model.staged_errors(training).toDF("n_trees", "n_train", "train_rmse")
+    unseen = model.staged_errors(holdout).toDF("n_trees", "n_holdout", "holdout_rmse")
+    # The window holds one row per tree.
+    is_best = F.row_number().over(Window.orderBy("holdout_rmse", "n_trees")) == 1
+    return seen.join(unseen, "n_trees").select(
+        "n_trees", "n_train", "n_holdout", "train_rmse", "holdout_rmse", is_best.alias("is_best")
+    )
 
-def learning_curve(model: PipelineModel, training: DataFrame, holdout: DataFrame) -> DataFrame:
-    """The training and holdout error of the model's first n trees, for every n, from one pass over each."""
-    packing, trees = model.stages
 
-    def errors(rows: DataFrame) -> list[float]:
-        return [math.sqrt(loss) for loss in trees.evaluateEachIteration(packing.transform(rows), "squared")]
+def _pack_blocks(matrix: FoldedMatrix, binnings: Mapping[int, _Binning]) -> DataFrame:
+    """Every fit's training rows as blocks, spread evenly over the tasks so that each holds few fits."""
 
-    spark = training.sparkSession
-    n_train, n_holdout, seen, unseen = in_parallel(
-        spark, [training.count, holdout.count, partial(errors, training), partial(errors, holdout)]
-    )
-    best = unseen.index(min(unseen))
-    rows = [(index + 1, n_train, n_holdout, seen[index], unseen[index], index == best) for index in range(len(seen))]
-    schema = "n_trees int, n_train bigint, n_holdout bigint, train_rmse double, holdout_rmse double, is_best boolean"
-    return small_table(spark, rows, schema)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for fit, binning in binnings.items():
+                own = batch.filter(batch["block"].to_numpy() <= binning.last_block)
+                if len(own):
+                    cells = np.fmax(filled_cells(own.select(binning.columns).columns, binning.fill), -np.inf)
+                    bins = np.array(list(map(np.searchsorted, binning.edges, cells)), np.uint8)
+                    residuals = own[SALES].to_numpy() - binning.mean_label
+                    yield Block(fit, bins, residuals, own["lot"].to_numpy().astype(np.uint32)).pack()
 
+    used = sorted({name for binning in binnings.values() for name in binning.columns})
+    lot = F.xxhash64(SALES, *(name for name in used if all(name in binning.columns for binning in binnings.values())))
+    rows = matrix.rows.select(matrix.folds.block().alias("block"), lot.alias("lot"), F.col(SALES).cast("double"), *used)
 
-def _task_count(rows: DataFrame, n_rows: int) -> int:
-    """As many tasks as the cluster has cores, unless that makes them too small or too large."""
+    n_rows = sum(binning.n_rows for binning in binnings.values())
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, n_rows // _MIN_TASK_ROWS), math.ceil(n_rows / _MAX_TASK_ROWS))
+    n_tasks = max(min(cores, n_rows // _MIN_TASK_ROWS), math.ceil(n_rows / _MAX_TASK_ROWS))
+    blocks = rows.mapInArrow(pack, BLOCK_SCHEMA)
+    return blocks.repartitionByRange(n_tasks, "fit", "piece").sortWithinPartitions("fit", "piece")

@@ -20,6 +20,7 @@ from panelcast.sources.sinks import materialize
 # Buckets are values cut to this many significant bits; a double has 53.
 _COARSE_BITS = 6
 _FINER_BITS = 16
+_RANGE_BITS = 12
 _ALL_BITS = 53
 # One task may order this many values directly.
 SORT_LIMIT = 2**22
@@ -99,6 +100,26 @@ def exact_medians(rows: DataFrame, columns: Sequence[str], weight: str | None =
     return {row.column_name: row.quantile for row in medians.collect()}
 
 
+def quantile_ranges(rows: DataFrame, columns: Sequence[str], n_ranges: int, expanding: Expanding) -> DataFrame:
+    """Divide each column's values into up to ``n_ranges`` ranges, in one scan, and list their sorted ``tops``.
+
+    The ranges hold fewer values towards both ends, on the arcsine scale of the t-digest, so that a long
+    tail is not lumped together. Unlike a sketch's, the result does not depend on the order of the rows.
+    """
+    group = [expanding.column, "column_index"]
+    cells = melt(rows, columns, [expanding.column, F.lit(1).alias("n")]).where("value IS NOT NULL")
+    counts = _count(cells.withColumn("bucket", _bucket(_RANGE_BITS)), [*group, "bucket"], expanding)
+    return (
+        _in_order(counts, group, "bucket")
+        .withColumn("n_values", F.sum("n").over(Window.partitionBy(*group)))
+        .groupBy(*group, F.expr(f"floor(acos(1 - (2 * below + n) / n_values) / pi() * {n_ranges})"))
+        .agg(F.max("high").alias("top"))
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_list("top")).alias("tops"))
+        .select(expanding.column, column_name(columns).alias("column_name"), "tops")
+    )
+
+
 def _bucket(bits: int) -> Column:
     """Names the interval of values that agree in their leading ``bits`` significant bits.
 

@@ -75,13 +75,19 @@ def publish_text(spark: SparkSession, file: str, text: str) -> None:
         raise FileExistsError(file)
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A path for an intermediate result, in a new folder that is removed when the application ends."""
-    folder = new_folder(spark, "scratch")
-    fs, path = _locate(spark, folder)
-    fs.mkdirs(path)
-    fs.deleteOnExit(path)
-    return f"{folder}/data"
+class ScratchFolder:
+    """A new folder for an intermediate table. At the latest, it is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession):
+        folder = new_folder(spark, "scratch")
+        self.table_path = f"{folder}/data"
+        self._fs, self._path = _locate(spark, folder)
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
 
 def _locate(spark: SparkSession, location: str):

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from panelcast.sources.folders import scratch_folder
+from panelcast.sources.folders import ScratchFolder
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -17,4 +17,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the copy survives lost executors, and later scans get column pruning, filter
     pushdown and a known size from which Spark chooses its joins.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession))
+    return write_table(rows, ScratchFolder(rows.sparkSession).table_path)
