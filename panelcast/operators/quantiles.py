@@ -86,11 +86,14 @@ def exact_quantiles(
 
     quantile = [*group, "share", "n_values", "fraction"]
     neighbours = reduce(DataFrame.union, (part.selectExpr(*quantile, "low") for part in [*pinned, located]))
-    between = "IF(min(low) = max(low), min(low), min(low) + fraction * (max(low) - min(low))) AS quantile"
+    # Interpolating from the nearer neighbour loses least to rounding.
+    between = """CASE WHEN low = high THEN low
+        WHEN fraction < 0.5 THEN low + fraction * (high - low)
+        ELSE high - (1 - fraction) * (high - low) END AS quantile"""
     return (
         neighbours.groupBy(*quantile)
-        .agg(F.expr(between))
-        .select(*by, *steps, column_name(columns).alias("column_name"), "share", "n_values", "quantile")
+        .agg(F.min("low").alias("low"), F.max("low").alias("high"))
+        .select(*by, *steps, column_name(columns).alias("column_name"), "share", "n_values", F.expr(between))
     )
 
 

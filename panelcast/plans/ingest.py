@@ -1,25 +1,18 @@
 """Jobs that start from raw CSV deliveries."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.features import feature_table
-from panelcast.session import in_parallel
-from panelcast.sources.csv_files import (
-    audit_exports,
-    bad_lines,
-    conflicting_keys,
-    good_rows,
-    read_lines,
-    unpack_exports,
-)
+from panelcast.sources.csv_files import archived_lines, audit_exports, bad_lines
 from panelcast.sources.csv_layouts import COVARIATES_CSV, CSV_LAYOUTS, SALES_CSV, STORES_CSV, CsvLayout
-from panelcast.sources.folders import job_folder, new_folder
-from panelcast.sources.sinks import materialize
+from panelcast.sources.deliveries import load_csv, load_csv_inputs
+from panelcast.sources.folders import job_folder
+from panelcast.sources.sinks import write_table
 from panelcast.sources.stored_table import StoredTable
-from panelcast.sources.tables import SalesInputs, has_table, read_holidays, read_table
+from panelcast.sources.tables import read_table
 
 
 def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,53 +36,28 @@ def load_covariates_csv(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def count_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the lines that the loaders would set aside, by kind of file and reason, to tell the sender."""
+    """Count the archived lines that the loaders would set aside, by kind of file and reason."""
+    csv_lines = read_table(spark, data_dir, "csv_lines")
 
     def rejected(layout: CsvLayout) -> DataFrame:
-        lines = read_lines(spark, csv_folder(spark, data_dir, layout), layout)
-        return bad_lines(lines, layout).select(F.lit(layout.file_name).alias("file_name"), "reason")
+        lines = bad_lines(archived_lines(csv_lines, layout), layout)
+        return lines.groupBy("file_name", "reason").agg(F.count("*").alias("n_lines"))
 
-    lines = reduce(DataFrame.union, in_parallel(spark, [partial(rejected, layout) for layout in CSV_LAYOUTS]))
-    return lines.groupBy("file_name", "reason").agg(F.count("*").alias("n_lines"))
+    return reduce(DataFrame.union, map(rejected, CSV_LAYOUTS))
+
+
+def import_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn the CSV files into a new data folder of typed tables, which all other jobs read, and count their rows."""
+    folder = job_folder(spark, output_dir, "tables")
+    *tables, _ = load_csv_inputs(spark, data_dir, f"{folder}/loading")
+    counts = []
+    for layout, rows in zip(CSV_LAYOUTS, tables, strict=True):
+        stored = write_table(rows.dropDuplicates(list(layout.key)), f"{folder}/{layout.table}.parquet")
+        counts.append(stored.agg(F.lit(layout.table).alias("table_name"), F.count("*").alias("n_rows")))
+    return reduce(DataFrame.union, counts)
 
 
 def build_features_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the three kinds of CSV file to the stored feature table. A rerun replaces it as a whole."""
     folder = job_folder(spark, output_dir, "features")
     return StoredTable(spark, f"{folder}/features").replace(feature_table(load_csv_inputs(spark, data_dir, folder)))
-
-
-def load_csv_inputs(spark: SparkSession, data_dir: str, folder: str) -> SalesInputs:
-    """Load all three kinds of file. Where differing rows share a key, all of them are quarantined."""
-
-    def load_consistent(layout: CsvLayout) -> DataFrame:
-        rows, key = load_csv(spark, data_dir, layout, folder), list(layout.key)
-        conflicts = materialize(conflicting_keys(rows, key))
-        quarantine = StoredTable(spark, f"{folder}/quarantine/{layout.table}_conflicts")
-        quarantine.replace(rows.join(conflicts, key, "left_semi").withColumn("reason", F.lit("conflicting_key")))
-        return rows.join(conflicts, key, "left_anti")
-
-    sales, stores, covariates = in_parallel(spark, [partial(load_consistent, layout) for layout in CSV_LAYOUTS])
-    return SalesInputs(sales, stores.distinct(), covariates, read_holidays(spark, data_dir))
-
-
-def load_csv(spark: SparkSession, data_dir: str, layout: CsvLayout, folder: str) -> DataFrame:
-    """Store the good lines of one kind of file as a typed table, repeats included, and the others with a reason."""
-    lines = read_lines(spark, csv_folder(spark, data_dir, layout), layout)
-    typed, _ = in_parallel(
-        spark,
-        [
-            lambda: StoredTable(spark, f"{folder}/{layout.table}").replace(good_rows(lines, layout)),
-            lambda: StoredTable(spark, f"{folder}/quarantine/{layout.table}_lines").replace(bad_lines(lines, layout)),
-        ],
-    )
-    return typed
-
-
-def csv_folder(spark: SparkSession, data_dir: str, layout: CsvLayout) -> str:
-    """Where the files are: in ``data_dir``, or unpacked to a new folder if it holds them as ``csv_lines``."""
-    if not has_table(spark, data_dir, "csv_lines"):
-        return data_dir
-    unpacked = new_folder(spark, "csv")
-    unpack_exports(read_table(spark, data_dir, "csv_lines"), layout, unpacked)
-    return unpacked

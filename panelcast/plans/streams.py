@@ -10,9 +10,9 @@ from panelcast.models.matrices import stored_features
 from panelcast.models.persistence import load_model, save_model
 from panelcast.models.ridge import Ridge
 from panelcast.operators.series import labelled, summarize_series
-from panelcast.plans.ingest import csv_folder
 from panelcast.sources.csv_files import stream_lines
 from panelcast.sources.csv_layouts import SALES_CSV
+from panelcast.sources.deliveries import csv_folder
 from panelcast.sources.folders import job_folder, last_match, publish_json, read_json
 from panelcast.sources.sinks import write_table
 from panelcast.sources.tables import SalesInputs, read_holidays, read_inputs, read_table, stream_table

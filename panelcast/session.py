@@ -12,7 +12,6 @@ def start_session(app_name: str = "panelcast") -> SparkSession:
     """The session of the command line. Master, memory and parallelism come from ``spark-submit``."""
     return (
         SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .getOrCreate()

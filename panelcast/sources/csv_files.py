@@ -24,6 +24,12 @@ def stream_lines(spark: SparkSession, csv_dir: str, layout: CsvLayout, files_per
     return _lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), csv_dir, layout)
 
 
+def archived_lines(csv_lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Every ``line`` of one kind of file in the table of archived lines, except each export's first."""
+    lines = csv_lines.where((F.col("file_name") == layout.file_name) & (F.col("line_no") != 1))
+    return lines.withColumn("line", without_carriage_return(F.col("line_text")))
+
+
 def good_rows(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """One typed row per good line. A header is never good, so it may stand anywhere or be absent."""
     line = F.col("line")
@@ -50,7 +56,7 @@ def unpack_exports(csv_lines: DataFrame, layout: CsvLayout, csv_dir: str, part_l
     An export is dealt into parts of about ``part_lines`` lines, so a very large one is written by many
     tasks. Every part starts with the standard header, which stands in for the export's first line.
     """
-    lines = csv_lines.where((F.col("file_name") == layout.file_name) & (F.col("line_no") != 1))
+    lines = archived_lines(csv_lines, layout)
     exports = lines.groupBy("export_id").agg(F.ceil(F.count("*") / part_lines).alias("n_parts"))
     part, order = ["export_id", "part"], ["line_no", "line_id"]
     header = F.when(F.row_number().over(Window.partitionBy(part).orderBy(order)) == 1, layout.header)

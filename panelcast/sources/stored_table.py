@@ -24,6 +24,7 @@ class Batch(NamedTuple):
 class _Version:
     number: int = 0
     schema: str = ""
+    key: list[str] = field(default_factory=list)
     # The first folder holds a whole table, and each later one the rows of one change.
     folders: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
@@ -38,6 +39,7 @@ class StoredTable:
     stays valid. One job at a time may write.
 
     With a ``key``, a written row replaces the stored row of the same key. Without one, it is added.
+    The first write records the key, so a reader needs to know only the folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = (), compact_after: int = 64):
@@ -58,19 +60,19 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been written to {self.folder}.")
         schema = StructType.fromDDL(version.schema)
         whole, *changes = (f"{self.folder}/{name}" for name in version.folders)
-        if not (self.key and changes):
+        if not (version.key and changes):
             return self.spark.read.schema(schema).parquet(whole, *changes)
 
         changed = self.spark.read.schema(schema).parquet(*changes)
         if len(changes) > 1:
-            newest_first = Window.partitionBy(self.key).orderBy(F.desc("_file"))
+            newest_first = Window.partitionBy(version.key).orderBy(F.desc("_file"))
             changed = (
                 changed.withColumn("_file", F.col("_metadata.file_path"))
                 .withColumn("_age", F.row_number().over(newest_first))
                 .where("_age = 1")
                 .drop("_file", "_age")
             )
-        unchanged = self.spark.read.schema(schema).parquet(whole).join(changed, self.key, "left_anti")
+        unchanged = self.spark.read.schema(schema).parquet(whole).join(changed, version.key, "left_anti")
         return changed.unionByName(unchanged)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
@@ -106,7 +108,7 @@ class StoredTable:
 
     def _current(self) -> _Version:
         file = last_match(self.spark, f"{self.folder}/_versions/*.json")
-        return _Version(**read_json(self.spark, file)) if file else _Version()
+        return _Version(**read_json(self.spark, file)) if file else _Version(key=self.key)
 
     def _commit(self, rows: DataFrame, previous: _Version, batch: Batch | None) -> DataFrame:
         number = previous.number + 1
@@ -114,7 +116,7 @@ class StoredTable:
         name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
         written = write_table(rows, f"{self.folder}/{name}")
         last_batches = previous.last_batches | ({batch.stream: batch.number} if batch else {})
-        version = _Version(number, written.schema.toDDL(), [*previous.folders, name], last_batches)
+        version = _Version(number, written.schema.toDDL(), previous.key, [*previous.folders, name], last_batches)
         publish_json(self.spark, f"{self.folder}/_versions/{number:010d}.json", asdict(version))
         return written
 
