@@ -15,7 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
+from panelcast.models.cells import read_cells
 from panelcast.operators.partials import merge_in_tree
+from panelcast.operators.reshape import as_array
 
 _SCHEMA = "group bigint, moments binary"
 # A task holds the matrices of at most this many groups at a time.
@@ -136,7 +138,7 @@ def partial_moments(rows: DataFrame, columns: Sequence[str], group: Column) -> D
 
     With many groups, this is cheapest on rows that are stored in group order.
     """
-    cells = rows.withColumn("group", group).selectExpr("bigint(group)", *(f"double(`{name}`)" for name in columns))
+    cells = rows.select(group.cast("bigint").alias("group"), as_array(columns))
     return merge_in_tree(cells, _summarize_task, _merge_siblings, _SCHEMA, ["group"])
 
 
@@ -158,8 +160,7 @@ def _summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         return pa.record_batch({"group": groups, "moments": packed})
 
     for batch in batches:
-        groups, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-        cells = np.array(columns)
+        groups, cells = batch["group"].to_numpy(), read_cells(batch["cells"])
         for group in np.unique(groups).tolist():
             summary = Moments.of(cells.compress(groups == group, axis=1))
             summaries[group] = summaries[group].merged(summary) if group in summaries else summary

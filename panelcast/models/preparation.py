@@ -3,8 +3,6 @@
 from abc import abstractmethod
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
@@ -102,12 +100,6 @@ def describe_fills(matrix: FoldedMatrix, inputs: Sequence[str]) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
-def filled_cells(columns: Sequence[pa.Array], fill: Sequence[float]) -> np.ndarray:
-    """A batch's columns as the rows of one array of doubles, each with its fill value in place of nulls."""
-    cells = np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float)
-    return np.where(np.isnan(cells), np.array(fill)[:, None], cells)
-
-
 def sql_double(value: float) -> str:
     """SQL for exactly this double."""
     return f"double('{float(value)!r}')"

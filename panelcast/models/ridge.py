@@ -6,6 +6,8 @@ leaves the intercept unpenalized. The solution is exact and comes from the momen
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import PREDICTION, SALES
+from panelcast.models.cells import filled, read_cells
 from panelcast.models.folded import FoldedMatrix
 from panelcast.models.moments import Moments
 from panelcast.models.preparation import FoldEstimator, ScalesInputs, sql_double
 from panelcast.operators.features import MODEL_INPUTS
 from panelcast.operators.folds import REFIT
+from panelcast.operators.reshape import as_array
 from panelcast.sources.tables import small_table
 
 ALPHA = 1.0
@@ -108,24 +112,23 @@ def predict_variants(
     As column expressions, dozens of models would be more code than the JVM compiles, so NumPy multiplies.
     """
     scorers = [
-        (fold, fold == REFIT, variant, matrix.columns_of(model.getInputCols(), fold), model.terms())
+        (fold, variant, matrix.columns_of(model.getInputCols(), fold), model.terms())
         for fold, models in variants.items()
         for variant, model in enumerate(models)
     ]
-    keep = list(keep)
+    keep, used = list(keep), sorted({name for *_, columns, _ in scorers for name in columns})
     output = [*keep, "fold", "variant", PREDICTION]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = batch["block"].to_numpy()
-            cells = {name: batch[name].to_numpy(zero_copy_only=False) for name in used}
-            for fold, scores_all, variant, columns, (fill, center, weights, intercept) in scorers:
-                rows = np.flatnonzero(scores_all | (blocks == fold))
-                values = np.array([cells[name][rows] for name in columns], dtype=float).T
-                prediction = (np.where(np.isnan(values), fill, values) - center) @ weights + intercept
+            blocks, cells = batch["block"].to_numpy(), read_cells(batch["cells"])
+            for fold, variant, columns, (fill, center, weights, intercept) in scorers:
+                rows = np.flatnonzero((fold == REFIT) | (blocks == fold))
+                inputs = filled(cells.take(rows, axis=1)[[used.index(name) for name in columns]], fill)
+                prediction = weights @ (inputs - center[:, None]) + intercept
                 labels = [np.full(len(rows), number, np.int32) for number in (fold, variant)]
                 yield pa.record_batch([*batch.select(keep).take(rows).columns, *labels, prediction], names=output)
 
-    used = list(dict.fromkeys(name for *_, columns, _ in scorers for name in columns))
-    rows = matrix.rows.withColumn("block", matrix.folds.block()).selectExpr("block", *dict.fromkeys(keep + used))
-    return rows.mapInArrow(predict, f"{rows.select(keep).schema.toDDL()}, fold int, variant int, {PREDICTION} double")
+    scored = matrix.rows.where(reduce(or_, map(matrix.folds.scores, variants)))
+    schema = f"{scored.select(keep).schema.toDDL()}, fold int, variant int, {PREDICTION} double"
+    return scored.select(*keep, matrix.folds.block().alias("block"), as_array(used)).mapInArrow(predict, schema)

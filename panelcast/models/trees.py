@@ -1,7 +1,7 @@
 """Gradient-boosted regression trees, as an estimator and a model of ``pyspark.ml``."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict
 from itertools import accumulate
 from typing import NamedTuple
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import PREDICTION, SALES
 from panelcast.models.boosting import BLOCK_SCHEMA, Block, TreeSettings, boost
+from panelcast.models.cells import filled, read_cells
 from panelcast.models.folded import FoldedMatrix
 from panelcast.models.forest import LAST_BIN, Forest, both_ways
-from panelcast.models.preparation import FillsInputs, FoldEstimator, filled_cells
+from panelcast.models.preparation import FillsInputs, FoldEstimator
 from panelcast.operators.features import MODEL_INPUTS
+from panelcast.operators.reshape import as_array
 from panelcast.session import in_parallel
 
 GBM = TreeSettings(n_estimators=300, max_depth=5)
@@ -42,27 +44,26 @@ class BoostedTreesModel(FillsInputs):
         return Forest.of_lists(self.getOrDefault(self.numTrees), self.getOrDefault(self.nodes))
 
     def prediction(self) -> Column:
-        forest, start, fill = self.forest(), self.getOrDefault(self.start), self.getOrDefault(self.fillValues)
+        start, steps = self.getOrDefault(self.start), self._steps()
 
         @F.arrow_udf("double")
-        def predict(*inputs: pa.Array) -> pa.Array:
-            return pa.array(sum(forest.steps(both_ways(filled_cells(inputs, fill))), start))
+        def predict(inputs: pa.Array) -> pa.Array:
+            return pa.array(sum(steps(inputs), start))
 
-        return predict(*self.getInputCols())
+        return predict(as_array(self.getInputCols()))
 
     def staged_errors(self, rows: DataFrame) -> DataFrame:
         """For every ``n_trees``, the ``rmse`` of that many first trees on the ``n_rows`` rows, from one scan."""
-        forest, start, fill = self.forest(), self.getOrDefault(self.start), self.getOrDefault(self.fillValues)
+        start, steps = self.getOrDefault(self.start), self._steps()
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                sales, *inputs = batch.columns
-                added = accumulate(forest.steps(both_ways(filled_cells(inputs, fill))))
-                squares = [np.square(start + steps - sales.to_numpy()).sum() for steps in added]
+                residuals = batch[SALES].to_numpy() - start
+                squares = [np.square(residuals - added).sum() for added in accumulate(steps(batch["cells"]))]
                 yield pa.record_batch({"n_rows": [len(batch)], "squares": [squares]})
 
         return (
-            rows.select(F.col(SALES).cast("double"), *self.getInputCols())
+            rows.select(SALES, as_array(self.getInputCols()))
             .mapInArrow(measure, "n_rows bigint, squares array<double>")
             .select("n_rows", F.posexplode("squares").alias("tree", "squares"))
             .groupBy((F.col("tree") + 1).alias("n_trees"))
@@ -84,6 +85,11 @@ class BoostedTreesModel(FillsInputs):
         }
         return spark.createDataFrame(pa.table(splits))
 
+    def _steps(self) -> Callable[[pa.ListArray], Iterator[np.ndarray]]:
+        """A function for tasks, which tells what each tree adds to the predictions of a batch of inputs."""
+        forest, fill = self.forest(), self.getOrDefault(self.fillValues)
+        return lambda inputs: forest.steps(both_ways(filled(read_cells(inputs), fill)))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn(PREDICTION, self.prediction())
 
@@ -98,6 +104,10 @@ class _Binning(NamedTuple):
     n_rows: int
     mean_label: float
 
+    def bins(self, cells: np.ndarray) -> np.ndarray:
+        missing_lowest = np.fmax(filled(cells, self.fill), -np.inf)
+        return np.array(list(map(np.searchsorted, self.edges, missing_lowest)), np.uint8)
+
 
 class BoostedTrees(FoldEstimator):
     """Fits a :class:`BoostedTreesModel` to labelled rows; see :mod:`panelcast.models.boosting` for how."""
@@ -158,20 +168,20 @@ def learning_curve(model: BoostedTreesModel, training: DataFrame, holdout: DataF
 
 def _pack_blocks(matrix: FoldedMatrix, binnings: Mapping[int, _Binning]) -> DataFrame:
     """Every fit's training rows as blocks, spread evenly over the tasks so that each holds few fits."""
+    used = sorted({name for binning in binnings.values() for name in binning.columns})
+    shared = [name for name in used if all(name in binning.columns for binning in binnings.values())]
+    lot = F.xxhash64(SALES, *shared).alias("lot")
+    rows = matrix.rows.select(matrix.folds.block().alias("block"), lot, SALES, as_array(used))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            blocks, lots, sales = (batch[name].to_numpy() for name in ("block", "lot", SALES))
+            cells = read_cells(batch["cells"])
             for fit, binning in binnings.items():
-                own = batch.filter(batch["block"].to_numpy() <= binning.last_block)
+                own = np.flatnonzero(blocks <= binning.last_block)
                 if len(own):
-                    cells = np.fmax(filled_cells(own.select(binning.columns).columns, binning.fill), -np.inf)
-                    bins = np.array(list(map(np.searchsorted, binning.edges, cells)), np.uint8)
-                    residuals = own[SALES].to_numpy() - binning.mean_label
-                    yield Block(fit, bins, residuals, own["lot"].to_numpy().astype(np.uint32)).pack()
-
-    used = sorted({name for binning in binnings.values() for name in binning.columns})
-    lot = F.xxhash64(SALES, *(name for name in used if all(name in binning.columns for binning in binnings.values())))
-    rows = matrix.rows.select(matrix.folds.block().alias("block"), lot.alias("lot"), F.col(SALES).cast("double"), *used)
+                    bins = binning.bins(cells.take(own, axis=1)[[used.index(name) for name in binning.columns]])
+                    yield Block(fit, bins, sales[own] - binning.mean_label, lots[own].astype(np.uint32)).pack()
 
     n_rows = sum(binning.n_rows for binning in binnings.values())
     cores = rows.sparkSession.sparkContext.defaultParallelism

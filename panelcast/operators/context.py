@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import COVARIATES, DATE, STORE_WEEK
+from panelcast.operators.ordering import splittable
 
 
 def join_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
@@ -35,6 +36,15 @@ def merge_context(rows: DataFrame, stores: DataFrame, covariates: DataFrame) ->
     return join_covariates(join_stores(rows, stores), covariates)
 
 
-def weeks_of(covariates: DataFrame, rows: DataFrame) -> DataFrame:
-    """The covariates that a small batch of rows needs, so that the others are never shuffled."""
-    return covariates.join(rows.select(STORE_WEEK).distinct(), STORE_WEEK, "left_semi")
+def matching(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a large table that share a key with the batch.
+
+    Where ``rows`` may hold copies, pass them with the copies dropped. If the batch is small enough to
+    broadcast, Spark moves this filter ahead of that step, so that the other rows are never shuffled.
+    """
+    return rows.join(splittable(batch.select(*key).distinct()), list(key), "left_semi")
+
+
+def covariates_for(covariates: DataFrame, batch: DataFrame, key: Sequence[str] = STORE_WEEK) -> DataFrame:
+    """The distinct covariates that a batch of rows needs."""
+    return matching(covariates.dropDuplicates(STORE_WEEK), batch, key)

@@ -27,6 +27,7 @@ from panelcast.operators.encoding import learn_store_types, store_type_column, s
 from panelcast.operators.ordering import in_ranges
 from panelcast.operators.quantiles import exact_medians
 from panelcast.operators.series import labelled, lag_fields, rolling_fields, series_stat_fields
+from panelcast.session import in_parallel
 from panelcast.sources.sinks import materialize
 from panelcast.sources.tables import SalesInputs
 
@@ -68,8 +69,11 @@ def feature_table(inputs: SalesInputs, *, keep_date: bool = True, learn_types: b
     """
     inputs = with_stored_sales(inputs)
     store_types = learn_store_types(inputs.sales, inputs.stores) if learn_types else STORE_TYPES
-    medians = economic_medians(inputs.sales, inputs.covariates)
-    features = fill_missing(unfilled_features(inputs, store_types), medians)
+    medians, unfilled = in_parallel(
+        inputs.sales.sparkSession,
+        [lambda: economic_medians(inputs.sales, inputs.covariates), lambda: unfilled_features(inputs, store_types)],
+    )
+    features = fill_missing(unfilled, medians)
     return features if keep_date else features.drop(DATE)
 
 

@@ -18,7 +18,7 @@ from panelcast.operators.reshape import column_name, melt
 from panelcast.sources.sinks import materialize
 
 # Buckets are values cut to this many significant bits; a double has 53.
-_COARSE_BITS = 6
+_COARSE_BITS = 8
 _FINER_BITS = 16
 _RANGE_BITS = 12
 _ALL_BITS = 53
@@ -72,7 +72,10 @@ def exact_quantiles(
         wanted = still_open.drop("n", "low", "high", "below")
 
         candidates = cells(open_columns) if candidates is None else candidates
-        candidates = candidates.join(wanted, [*by, "column_index", *path], "left_semi")
+        # One long key is the cheapest to look up. What a collision lets through, the exact joins below drop.
+        probe = F.xxhash64(*by, "column_index", *path)
+        probes = wanted.select(probe.alias("wanted"))
+        candidates = candidates.join(probes, probe == F.col("wanted"), "left_semi")
         bits = _ALL_BITS if largest <= sort_limit else min(bits + _FINER_BITS, _ALL_BITS)
         if bits < _ALL_BITS:
             candidates = materialize(candidates.groupBy(*group, *path, "value").agg(F.sum("n").alias("n")))

@@ -6,14 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def as_array(columns: Sequence[str]) -> Column:
+    """The columns as one array of doubles, named ``cells``."""
+    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)})").alias("cells")
+
+
 def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str | Column] = ()) -> DataFrame:
     """One row per cell: the kept columns, the cell's ``column_index`` and its ``value`` as a double.
 
     Grouping by an index rather than a name keeps the aggregate's keys fixed-width and its generated
     code small, however many columns there are.
     """
-    cells = ", ".join(f"double(`{name}`)" for name in columns)
-    return rows.select(*keep, F.posexplode(F.expr(f"array({cells})")).alias("column_index", "value"))
+    return rows.select(*keep, F.posexplode(as_array(columns)).alias("column_index", "value"))
 
 
 def column_name(columns: Sequence[str]) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.columns import DATE, KEY, SALES, SALES_COLUMNS, SERIES
+from panelcast.operators.context import matching
 from panelcast.operators.series import REACH, by_date, lag_fields, rolling_fields
 from panelcast.sources.stored_table import Batch, StoredTable
 
@@ -43,7 +44,7 @@ def merge_updates(history: StoredTable, updates: DataFrame, batch: Batch | None
     """
     candidates = keyed_updates(updates).select(*SALES_COLUMNS, *PRECEDENCE)
     if history.exists():
-        stored = history.read().where("update_id IS NOT NULL").join(candidates, KEY, "left_semi")
+        stored = matching(history.read().where("update_id IS NOT NULL"), candidates, KEY)
         candidates = candidates.unionByName(stored)
     return history.write(winning_updates(candidates), batch)
 
@@ -57,14 +58,14 @@ def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def touched_series(sales: DataFrame, winners: DataFrame) -> DataFrame:
-    """The merged rows of every series that has a winner, with ``is_winner``. Other series are not shuffled."""
-    old = sales.join(winners.select(SERIES).distinct(), SERIES, "left_semi")
-    return (
-        old.select(*KEY, SALES, F.lit(False).alias("is_winner"))
+    """The merged rows of every series that has a winner, with ``is_winner``. ``sales`` may hold copies."""
+    merged = (
+        sales.select(*KEY, SALES, F.lit(False).alias("is_winner"))
         .union(winners.select(*KEY, SALES, F.lit(True)))
         .groupBy(*KEY)
         .agg(F.max_by(SALES, "is_winner").alias(SALES), F.max("is_winner").alias("is_winner"))
     )
+    return matching(merged, winners, SERIES)
 
 
 def history_features(sales: DataFrame) -> DataFrame:

@@ -10,12 +10,11 @@ from panelcast.models.matrices import stored_features
 from panelcast.models.persistence import load_model, save_model
 from panelcast.models.ridge import Ridge
 from panelcast.operators.series import labelled, summarize_series
-from panelcast.sources.csv_files import stream_lines
+from panelcast.sources.csv_files import archived_lines, stream_lines
 from panelcast.sources.csv_layouts import SALES_CSV
-from panelcast.sources.deliveries import csv_folder
 from panelcast.sources.folders import job_folder, last_match, publish_json, read_json
 from panelcast.sources.sinks import write_table
-from panelcast.sources.tables import SalesInputs, read_holidays, read_inputs, read_table, stream_table
+from panelcast.sources.tables import SalesInputs, has_table, read_holidays, read_inputs, read_table, stream_table
 from panelcast.streaming.ingest import CsvLoader, HistoryUpserter, UpdateEnricher
 from panelcast.streaming.series import SeriesFeatures, SeriesScorer
 from panelcast.streaming.totals import ForecastAccuracy, WeeklyIntake
@@ -23,8 +22,11 @@ from panelcast.tracking.run_log import new_id
 
 
 def stream_load_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load sales files as they land, each row once, however often it is delivered."""
-    lines = stream_lines(spark, csv_folder(spark, data_dir, SALES_CSV), SALES_CSV)
+    """Load sales files as they land in the folder or its archive, each row once, however often it is delivered."""
+    if has_table(spark, data_dir, "csv_lines"):
+        lines = archived_lines(stream_table(spark, data_dir, "csv_lines"), SALES_CSV).drop("line_text")
+    else:
+        lines = stream_lines(spark, data_dir, SALES_CSV)
     return CsvLoader(lines, SALES_CSV, job_folder(spark, output_dir, "sales")).catch_up()
 
 

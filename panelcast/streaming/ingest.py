@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from panelcast.columns import ECONOMIC, KEY, SALES_COLUMNS
 from panelcast.functions.promotions import MARKDOWN_SUMMARY, markdown_fields
-from panelcast.operators.context import join_holidays, merge_context, weeks_of
+from panelcast.operators.context import covariates_for, join_holidays, merge_context
 from panelcast.operators.updates import as_history, keyed_updates, keyless_updates, merge_updates
 from panelcast.sources.csv_files import bad_lines, good_rows
 from panelcast.sources.csv_layouts import CsvLayout
@@ -61,7 +61,7 @@ class UpdateEnricher(StreamingJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         fresh = self.enriched.unseen(rows, ["update_id"])
-        context = join_holidays(merge_context(fresh, self.stores, weeks_of(self.covariates, rows)), self.holidays)
+        context = join_holidays(merge_context(fresh, self.stores, covariates_for(self.covariates, rows)), self.holidays)
         added = ["store_type", "store_size", "temperature", "fuel_price", *ECONOMIC, "holiday", *MARKDOWN_SUMMARY]
         self.enriched.write(context.withColumns(markdown_fields()).select("update_id", *SALES_COLUMNS, *added), batch)
 

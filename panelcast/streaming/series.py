@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import DATE, KEY, LAG_COLUMNS, PREDICTION, ROLLING_COLUMNS, SERIES, SERIES_STATS
 from panelcast.functions.recent_sales import next_row_history
+from panelcast.operators.context import covariates_for, matching
 from panelcast.operators.forecast import upcoming_inputs
 from panelcast.operators.series import series_tails
 from panelcast.operators.updates import keyed_updates, merge_updates, touched_series
@@ -30,14 +31,13 @@ class SeriesJob(StreamingJob):
         self.series = self.table(table_name, SERIES)
 
     @abstractmethod
-    def describe(self, tails: DataFrame, touched: DataFrame) -> DataFrame:
-        """The new stored rows, from the tails of the merged series whose keys are in ``touched``."""
+    def describe(self, tails: DataFrame, updates: DataFrame) -> DataFrame:
+        """The new stored rows, from the tails of the merged series that the batch's ``updates`` touch."""
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         merge_updates(self.winners, rows, batch)
-        touched = rows.select(SERIES).distinct()
-        winners = self.winners.read().join(touched, SERIES, "left_semi")
-        self.series.write(self.describe(series_tails(touched_series(self.sales, winners)), touched), batch)
+        winners = matching(self.winners.read(), rows, SERIES)
+        self.series.write(self.describe(series_tails(touched_series(self.sales, winners)), rows), batch)
 
     def result(self) -> DataFrame:
         return self.series.read()
@@ -49,7 +49,7 @@ class SeriesFeatures(SeriesJob):
     def __init__(self, updates: DataFrame, sales: DataFrame, folder: str):
         super().__init__(updates, sales, folder, "series_features")
 
-    def describe(self, tails: DataFrame, touched: DataFrame) -> DataFrame:
+    def describe(self, tails: DataFrame, updates: DataFrame) -> DataFrame:
         columns = [*SERIES, "n_rows", "last_date", *SERIES_STATS, *LAG_COLUMNS, *ROLLING_COLUMNS]
         return tails.withColumns(next_row_history()).select(columns)
 
@@ -76,12 +76,12 @@ class SeriesScorer(SeriesJob):
         self.series_stats = series_stats.select(*SERIES, *SERIES_STATS)
         self.medians = medians
 
-    def describe(self, tails: DataFrame, touched: DataFrame) -> DataFrame:
+    def describe(self, tails: DataFrame, updates: DataFrame) -> DataFrame:
         upcoming = (
             tails.drop(*SERIES_STATS)
-            .join(self.series_stats.join(touched, SERIES, "left_semi"), SERIES, "left")
+            .join(matching(self.series_stats, updates, SERIES), SERIES, "left")
             .withColumn(DATE, F.date_add("last_date", 7))
         )
-        covariates = self.inputs.covariates.join(touched.select("store").distinct(), "store", "left_semi")
+        covariates = covariates_for(self.inputs.covariates, updates, ["store"])
         inputs = upcoming_inputs(upcoming, self.inputs._replace(covariates=covariates), self.medians)
         return self.model.transform(inputs).select(*KEY, PREDICTION)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import DATE, KEY, PREDICTION, SALES
 from panelcast.functions.metrics import error
+from panelcast.operators.context import matching
 from panelcast.operators.series import labelled
 from panelcast.operators.updates import PRECEDENCE, keyed_updates, winning_updates
 from panelcast.sources.stored_table import Batch
@@ -48,7 +49,7 @@ class RunningTotals(StreamingJob):
         terms = self.contributions(rows)
         amounts = [name for name in terms.columns if name not in self.group]
         if self.events.exists():
-            earlier = self.events.read().join(rows.select(KEY).distinct(), KEY, "left_semi")
+            earlier = matching(self.events.read(), rows, KEY)
             taken_back = self.contributions(earlier).withColumns({name: -F.col(name) for name in amounts})
             terms = (
                 self.contributions(earlier.unionByName(rows))
