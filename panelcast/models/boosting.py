@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 from itertools import batched, groupby
 from operator import attrgetter, itemgetter
@@ -158,43 +158,33 @@ class Cohort(NamedTuple):
         return self.trees._replace(gains=gains, values=values)
 
 
-@dataclass
-class _Progress:
-    """One fit's finished trees that the stored residuals do not reflect yet, and its cohorts, oldest first."""
-
-    recent: list[Forest] = field(default_factory=list)
-    growing: list[Cohort] = field(default_factory=list)
-
-
 def boost(blocks: DataFrame, fits: Sequence[int], n_inputs: int, settings: TreeSettings) -> dict[int, Forest]:
     """The trees of every fit, from a table of packed blocks. Their cuts are bin numbers."""
-    spark = blocks.sparkSession
-    scratch = ScratchFolder(spark)
+    scratch = ScratchFolder(blocks.sparkSession)
     blocks = write_table(blocks, scratch.table_path)
     waiting = _draw_cohorts(n_inputs, settings)
-    forests: dict[int, list[Forest]] = {fit: [] for fit in fits}
-    progress = {fit: _Progress() for fit in fits}
-
-    for number in range(len(waiting) + settings.max_depth):
-        if len(progress[fits[0]].recent) == _STORE_AFTER and number < len(waiting):
-            outdated, scratch = scratch, ScratchFolder(spark)
-            blocks = write_table(blocks.mapInArrow(partial(_catch_up, progress), BLOCK_SCHEMA), scratch.table_path)
+    growing: dict[int, list[Cohort]] = {fit: [] for fit in fits}
+    finished: dict[int, list[Forest]] = {fit: [] for fit in fits}
+    # How many finished cohorts the stored residuals reflect. Tasks subtract the later ones themselves.
+    n_stored = 0
+
+    while waiting or any(growing.values()):
+        starting, waiting = waiting[:1], waiting[1:]
+        growing = {fit: cohorts + starting for fit, cohorts in growing.items()}
+        grown = _run_pass(blocks, {fit: finished[fit][n_stored:] for fit in fits}, growing, n_inputs)
+        for fit in fits:
+            steps = [(cohort, grown[fit, index]) for index, cohort in enumerate(growing[fit])]
+            finished[fit] += [trees for cohort, trees in steps if cohort.is_grown]
+            growing[fit] = [cohort._replace(trees=trees) for cohort, trees in steps if not cohort.is_grown]
+
+        if waiting and len(finished[fits[0]]) == n_stored + _STORE_AFTER:
+            catch_up = partial(_catch_up, {fit: finished[fit][n_stored:] for fit in fits})
+            outdated, scratch = scratch, ScratchFolder(blocks.sparkSession)
+            blocks = write_table(blocks.mapInArrow(catch_up, BLOCK_SCHEMA), scratch.table_path)
             outdated.remove()
-            progress = {fit: _Progress(growing=state.growing) for fit, state in progress.items()}
-        for state in progress.values():
-            state.growing += waiting[number : number + 1]
-
-        grown = _run_pass(blocks, progress, n_inputs)
-        for fit, state in progress.items():
-            cohorts, state.growing = state.growing, []
-            for index, cohort in enumerate(cohorts):
-                if cohort.is_grown:
-                    forests[fit].append(grown[fit, index])
-                    state.recent.append(grown[fit, index])
-                else:
-                    state.growing.append(cohort._replace(trees=grown[fit, index]))
+            n_stored += _STORE_AFTER
     scratch.remove()
-    return {fit: Forest.joined(trees) for fit, trees in forests.items()}
+    return {fit: Forest.joined(forests) for fit, forests in finished.items()}
 
 
 def _draw_cohorts(n_inputs: int, settings: TreeSettings) -> list[Cohort]:
@@ -211,44 +201,46 @@ def _draw_cohorts(n_inputs: int, settings: TreeSettings) -> list[Cohort]:
     return cohorts
 
 
-def _run_pass(blocks: DataFrame, progress: Mapping[int, _Progress], n_inputs: int) -> dict[tuple[int, int], Forest]:
+def _run_pass(
+    blocks: DataFrame, recent: Mapping[int, list[Forest]], growing: Mapping[int, list[Cohort]], n_inputs: int
+) -> dict[tuple[int, int], Forest]:
     """Advance every cohort by one step, in one scan and one shuffle. The keys are fit and cohort index."""
 
+    def merge(parts: pa.Table) -> pa.Table:
+        return pa.table(_sparse(*_summed(parts, growing)))
+
     def advance(parts: pa.Table) -> pa.Table:
-        cohort = progress[parts["fit"][0].as_py()].growing[parts["cohort"][0].as_py()]
-        histograms = _summed(parts, cohort)
+        fit, index, histograms = _summed(parts, growing)
+        cohort = growing[fit][index]
         trees = cohort.finished(histograms) if cohort.is_grown else cohort.deepened(histograms, n_inputs)
         arrays = {name: [array.ravel()] for name, array in trees._asdict().items()}
         return pa.table({"fit": parts["fit"][:1], "cohort": parts["cohort"][:1], **arrays})
 
-    def merge(parts: pa.Table) -> pa.Table:
-        fit, index = parts["fit"][0].as_py(), parts["cohort"][0].as_py()
-        return pa.table(_sparse(fit, index, _summed(parts, progress[fit].growing[index])))
-
     key = ["fit", "cohort"]
-    tallies = merge_in_tree(blocks, partial(_tally_task, progress), merge, _TALLY_SCHEMA, key)
+    tallies = merge_in_tree(blocks, partial(_tally_task, recent, growing), merge, _TALLY_SCHEMA, key)
     return {
-        (fit, index): Forest.of_lists(len(progress[fit].growing[index].salts), arrays)
+        (fit, index): Forest.of_lists(len(growing[fit][index].salts), arrays)
         for fit, index, *arrays in tallies.groupBy(*key).applyInArrow(advance, _GROWN_SCHEMA).collect()
     }
 
 
-def _tally_task(progress: Mapping[int, _Progress], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally_task(
+    recent: Mapping[int, list[Forest]], growing: Mapping[int, list[Cohort]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for fit, blocks in groupby(Block.unpack(batches), attrgetter("fit")):
-        state = progress[fit]
-        tallies = [cohort.empty_histograms() for cohort in state.growing]
+        tallies = [cohort.empty_histograms() for cohort in growing[fit]]
         for block in blocks:
             cells = both_ways(block.bins)
-            block = block.after(state.recent, cells)
-            for cohort, histograms in zip(state.growing, tallies, strict=True):
+            block = block.after(recent[fit], cells)
+            for cohort, histograms in zip(growing[fit], tallies, strict=True):
                 block = cohort.tally(block, cells, histograms)
         for index, histograms in enumerate(tallies):
             yield _sparse(fit, index, histograms)
 
 
-def _catch_up(progress: Mapping[int, _Progress], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _catch_up(recent: Mapping[int, list[Forest]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in Block.unpack(batches):
-        yield block.after(progress[block.fit].recent, both_ways(block.bins)).pack()
+        yield block.after(recent[block.fit], both_ways(block.bins)).pack()
 
 
 def _sparse(fit: int, cohort: int, histograms: np.ndarray) -> pa.RecordBatch:
@@ -259,9 +251,11 @@ def _sparse(fit: int, cohort: int, histograms: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({**key, "cells": [cells.tobytes()], "totals": [totals.tobytes()]})
 
 
-def _summed(parts: pa.Table, cohort: Cohort) -> np.ndarray:
-    histograms = cohort.empty_histograms()
+def _summed(parts: pa.Table, growing: Mapping[int, list[Cohort]]) -> tuple[int, int, np.ndarray]:
+    """The fit and cohort index of some :func:`_sparse` tallies, and their sum."""
+    fit, index = parts["fit"][0].as_py(), parts["cohort"][0].as_py()
+    histograms = growing[fit][index].empty_histograms()
     for part in parts.to_pylist():
         totals = np.frombuffer(part["totals"], np.complex64).astype(complex)
         np.add.at(histograms.ravel(), np.frombuffer(part["cells"], np.int32), totals)
-    return histograms
+    return fit, index, histograms

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import KEY
 from panelcast.models.folded import FoldedMatrix, fold_column
 from panelcast.operators.features import (
     MODEL_INPUTS,
@@ -94,5 +93,4 @@ def holdout_matrix(inputs: SalesInputs) -> tuple[DataFrame, Column]:
 
 
 def _unfilled_matrix(inputs: SalesInputs, windows: dict[str, Column]) -> DataFrame:
-    distinct = inputs._replace(sales=inputs.sales.dropDuplicates(KEY))
-    return materialize(training_matrix(unfilled_features(distinct, windows=windows)))
+    return materialize(training_matrix(unfilled_features(inputs, windows=windows)))

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import PREDICTION, SALES
+from panelcast.models.cells import read_cells
 from panelcast.models.folded import DEFAULT_FILL
-from panelcast.models.moments import merge_packed, partial_moments
+from panelcast.models.moments import Moments, merge_packed, partial_moments
 from panelcast.models.ridge import ALPHA
 from panelcast.operators.features import MODEL_INPUTS
 from panelcast.operators.quantiles import exact_quantiles
+from panelcast.operators.reshape import as_array
 from panelcast.sources.sinks import materialize
 
 _MODEL_SCHEMA = (
@@ -22,37 +24,19 @@ _MODEL_SCHEMA = (
 
 
 def fit_store_models(
-    training: DataFrame,
-    inputs: Sequence[str] = MODEL_INPUTS,
-    alpha: float = ALPHA,
-    sparse_inputs: Sequence[str] | None = None,
+    training: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, alpha: float = ALPHA, one_task_rows: int = 50_000
 ) -> DataFrame:
     """A stored table with one model per store, each with medians and scaling from that store's rows.
 
-    A store's rows stay spread over the cluster, however many they are. Only their medians and moments
-    meet in one task, which solves the store's equations. ``weights`` apply to centered inputs.
-    Naming the ``sparse_inputs``, those that can be null at all, saves finding the others' medians.
+    A store of up to ``one_task_rows`` rows is fitted in one task. The rows of a larger one stay spread
+    over the cluster; only their medians and moments meet. ``weights`` apply to centered inputs.
     """
     columns = [*inputs, SALES]
-    moments = partial_moments(training, columns, F.col("store"))
-    medians = exact_quantiles(training, sparse_inputs or inputs, [0.5], by=["store"])
-
-    def solve(parts: pa.Table, found: pa.Table) -> pa.Table:
-        median = dict(zip(found["column_name"].to_pylist(), found["quantile"].to_pylist(), strict=True))
-        fill = np.array([median.get(name, DEFAULT_FILL) for name in columns])
-        store = merge_packed(parts["moments"].to_pylist()).refilled(fill)
-        return pa.table(
-            {
-                "store": parts["group"][:1],
-                "n_train": [store.n_rows],
-                "intercept": [store.center[-1]],
-                "fill_values": [fill[:-1]],
-                "centers": [store.center[:-1]],
-                "weights": [store.ridge_coefficients(alpha) / store.scale[:-1]],
-            }
-        )
-
-    return materialize(moments.groupBy("group").cogroup(medians.groupBy("store")).applyInArrow(solve, _MODEL_SCHEMA))
+    large = materialize(training.groupBy("store").count().where(F.col("count") > one_task_rows))
+    if large.isEmpty():
+        return materialize(_fit_small_stores(training, columns, alpha))
+    models = _fit_small_stores(training.join(large, "store", "left_anti"), columns, alpha)
+    return materialize(models.union(_fit_large_stores(training.join(large, "store", "left_semi"), columns, alpha)))
 
 
 def predict_by_store(rows: DataFrame, models: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
@@ -65,3 +49,39 @@ def predict_by_store(rows: DataFrame, models: DataFrame, inputs: Sequence[str] =
         .fillna({"n_train": 0})
         .drop("intercept", "fill_values", "centers", "weights")
     )
+
+
+def _fit_small_stores(rows: DataFrame, columns: Sequence[str], alpha: float) -> DataFrame:
+    def fit(store: pa.Table) -> pa.Table:
+        cells = read_cells(store["cells"].combine_chunks())
+        present = [values[~np.isnan(values)] for values in cells]
+        medians = [np.median(values) if len(values) else DEFAULT_FILL for values in present]
+        return _model_row(store["store"][0].as_py(), Moments.of(cells), medians, alpha)
+
+    # Grouping by a stand-in for the store leaves an earlier join on the store free to split a hot one.
+    stores = rows.select("store", as_array(columns)).groupBy(F.bitwise_not("store"))
+    return stores.applyInArrow(fit, _MODEL_SCHEMA)
+
+
+def _fit_large_stores(rows: DataFrame, columns: Sequence[str], alpha: float) -> DataFrame:
+    def fit(parts: pa.Table, found: pa.Table) -> pa.Table:
+        median = dict(zip(found["column_name"].to_pylist(), found["quantile"].to_pylist(), strict=True))
+        medians = [median.get(name, DEFAULT_FILL) for name in columns]
+        return _model_row(parts["group"][0].as_py(), merge_packed(parts["moments"].to_pylist()), medians, alpha)
+
+    moments = partial_moments(rows, columns, F.col("store")).groupBy("group")
+    medians = exact_quantiles(rows, columns, [0.5], by=["store"]).groupBy("store")
+    return moments.cogroup(medians).applyInArrow(fit, _MODEL_SCHEMA)
+
+
+def _model_row(store: int, moments: Moments, medians: Sequence[float], alpha: float) -> pa.Table:
+    filled = moments.refilled(np.array(medians))
+    model = {
+        "store": store,
+        "n_train": filled.n_rows,
+        "intercept": filled.center[-1],
+        "fill_values": filled.fill[:-1],
+        "centers": filled.center[:-1],
+        "weights": filled.ridge_coefficients(alpha) / filled.scale[:-1],
+    }
+    return pa.Table.from_pylist([model])

@@ -29,8 +29,8 @@ GBM_WIDE = TreeSettings(
 
 # With fewer rows, a task's histograms cost more to shuffle than to tally.
 _MIN_TASK_ROWS = 10_000
-# At about 50 bytes per row, this many fill a file of the size that Spark reads in one task.
-_MAX_TASK_ROWS = 2_000_000
+# A task reads a file of packed rows at once, at about 50 bytes per row.
+_MAX_TASK_ROWS = 1_000_000
 
 
 class BoostedTreesModel(FillsInputs):

@@ -79,13 +79,13 @@ def feature_table(inputs: SalesInputs, *, keep_date: bool = True, learn_types: b
 
 def with_stored_sales(inputs: SalesInputs) -> SalesInputs:
     """The inputs with one sales row per key, stored so that all later passes share that shuffle."""
-    return inputs._replace(sales=materialize(inputs.sales.select(SALES_COLUMNS).dropDuplicates(KEY)))
+    return inputs if inputs.sales_are_distinct else inputs.with_distinct_sales(materialize(inputs.distinct_sales()))
 
 
 def unfilled_features(
     inputs: SalesInputs, store_types: Sequence[str] = STORE_TYPES, windows: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """The feature table of sales without copies, before any median fills it, as one lazy plan.
+    """The feature table before any median fills it, as one lazy plan.
 
     The joins run while the rows are narrow. One range shuffle by series then serves both the windows
     and the table's order, and the derived columns are added after it, so they are never shuffled.
@@ -93,7 +93,7 @@ def unfilled_features(
     """
     windows = {**series_stat_fields(), **lag_fields(), **rolling_fields(), **(windows or {})}
     columns = list(dict.fromkeys([*feature_columns(store_types), *windows]))
-    history = in_ranges(join_week_context(inputs.sales, inputs), SERIES).withColumns(windows)
+    history = in_ranges(join_week_context(inputs.distinct_sales(), inputs), SERIES).withColumns(windows)
     return add_week_features(history, store_types).selectExpr(columns).sortWithinPartitions(*KEY)
 
 

@@ -1,7 +1,7 @@
 """Model inputs and forecasts for weeks that have not happened yet.
 
 These operators work on the *tails* made by :func:`panelcast.operators.series.series_tails`: one row
-per series, with its statistics and its latest sales. The sales among their inputs must hold no copies.
+per series, with its statistics and its latest sales.
 """
 
 from collections.abc import Mapping
@@ -41,7 +41,7 @@ def upcoming_inputs(tails: DataFrame, inputs: SalesInputs, medians: Mapping[str,
 def next_week_inputs(inputs: SalesInputs, medians: Mapping[str, float]) -> DataFrame:
     """The model inputs of every series for the week after the latest in the history."""
     next_week = F.date_add(F.lit(latest_date(inputs.sales)), 7)
-    return upcoming_inputs(series_tails(inputs.sales).withColumn(DATE, next_week), inputs, medians)
+    return upcoming_inputs(series_tails(inputs.distinct_sales()).withColumn(DATE, next_week), inputs, medians)
 
 
 def forecast_ahead(model: Transformer, inputs: SalesInputs, medians: Mapping[str, float], weeks: int) -> DataFrame:
@@ -62,7 +62,7 @@ def forecast_ahead(model: Transformer, inputs: SalesInputs, medians: Mapping[str
 
     carried = [*SERIES, *SERIES_STATS, "outlook"]
     history = [column.alias(name) for name, column in next_row_history().items()]
-    state = series_tails(inputs.sales).join(splittable(outlook), "store")
+    state = series_tails(inputs.distinct_sales()).join(splittable(outlook), "store")
     for step in range(weeks):
         week = state.select(*carried, RECENT, F.inline(F.slice("outlook", step + 1, 1)), *history)
         state = model.transform(week).select(*carried, F.array_prepend(RECENT, F.col(PREDICTION)).alias(RECENT))

@@ -32,11 +32,6 @@ def count_present(rows: DataFrame) -> DataFrame:
     )
 
 
-def columns_with_nulls(rows: DataFrame, columns: Sequence[str]) -> list[str]:
-    has_nulls = rows.selectExpr(*(f"count(`{name}`) < count(*)" for name in columns)).first()
-    return [name for name, sparse in zip(columns, has_nulls, strict=True) if sparse]
-
-
 def missing_values(rows: DataFrame) -> DataFrame:
     """The columns that hold nulls, with how many, and the shape of the table."""
     return (

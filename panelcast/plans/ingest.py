@@ -49,10 +49,10 @@ def count_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the CSV files into a new data folder of typed tables, which all other jobs read, and count their rows."""
     folder = job_folder(spark, output_dir, "tables")
-    *tables, _ = load_csv_inputs(spark, data_dir, f"{folder}/loading")
+    inputs = load_csv_inputs(spark, data_dir, f"{folder}/loading")
     counts = []
-    for layout, rows in zip(CSV_LAYOUTS, tables, strict=True):
-        stored = write_table(rows.dropDuplicates(list(layout.key)), f"{folder}/{layout.table}.parquet")
+    for layout, rows in {SALES_CSV: inputs.sales, STORES_CSV: inputs.stores, COVARIATES_CSV: inputs.covariates}.items():
+        stored = write_table(rows, f"{folder}/{layout.table}.parquet")
         counts.append(stored.agg(F.lit(layout.table).alias("table_name"), F.count("*").alias("n_rows")))
     return reduce(DataFrame.union, counts)
 

@@ -1,6 +1,7 @@
 """DuckDB statements of the results of :mod:`panelcast.plans.inspection`."""
 
 from panelcast.columns import COVARIATES
+from panelcast.operators.features import MODEL_INPUTS
 from panelcast.plans.features_sql import FEATURE_TABLE, TRAINING_MATRIX
 from panelcast.plans.shared_sql import SALES
 
@@ -41,21 +42,27 @@ RAW_PROFILE = " UNION ALL ".join(
 
 FIRST_SALES_ROWS = f"WITH {SALES} SELECT * FROM sales ORDER BY store, dept, week_date LIMIT 5"
 
+# Per check, whether each examined row fails it.
+_FAILURES = {
+    "repeated_sales": "row_number() OVER (PARTITION BY store, dept, week_date) > 1 FROM dept_sales",
+    "repeated_covariates": "row_number() OVER (PARTITION BY store, week_date) > 1 FROM covariates",
+    "missing_label": "weekly_sales IS NULL FROM sales",
+    "not_friday": "dayname(week_date) != 'Friday' FROM sales",
+    "unknown_store": "store NOT IN (SELECT store FROM stores) FROM sales",
+    "no_covariates": "flags.store IS NULL FROM sales LEFT JOIN flags USING (store, week_date)",
+    "flag_conflict": "is_holiday != other_flag FROM sales LEFT JOIN flags USING (store, week_date)",
+    "calendar_conflict": "is_holiday != (week_date IN (SELECT week_date FROM holiday_weeks)) FROM sales",
+    "odd_store_type": "coalesce(store_type NOT IN ('A', 'B', 'C'), true) FROM stores",
+    "store_without_sales": "store NOT IN (SELECT store FROM sales) FROM stores",
+}
+
 INPUT_CHECKS = f"""
-WITH {SALES},
-flags AS (SELECT DISTINCT store, week_date, is_holiday AS other_flag FROM covariates),
-checks(check_name, failed) AS (
-    SELECT 'repeated_sales', row_number() OVER (PARTITION BY store, dept, week_date) > 1 FROM dept_sales
-    UNION ALL SELECT 'repeated_covariates', row_number() OVER (PARTITION BY store, week_date) > 1 FROM covariates
-    UNION ALL SELECT 'missing_label', weekly_sales IS NULL FROM sales
-    UNION ALL SELECT 'not_friday', dayname(week_date) != 'Friday' FROM sales
-    UNION ALL SELECT 'unknown_store', store NOT IN (SELECT store FROM stores) FROM sales
-    UNION ALL SELECT 'no_covariates', flags.store IS NULL FROM sales LEFT JOIN flags USING (store, week_date)
-    UNION ALL SELECT 'flag_conflict', is_holiday != other_flag FROM sales LEFT JOIN flags USING (store, week_date)
-    UNION ALL SELECT 'calendar_conflict', is_holiday != (week_date IN (SELECT week_date FROM holiday_weeks)) FROM sales
-    UNION ALL SELECT 'odd_store_type', coalesce(store_type NOT IN ('A', 'B', 'C'), true) FROM stores
-    UNION ALL SELECT 'store_without_sales', store NOT IN (SELECT store FROM sales) FROM stores)
-SELECT check_name, count(*) AS n_checked, count(*) FILTER (failed) AS n_failed FROM checks GROUP BY ALL"""
+WITH {SALES}, flags AS (SELECT DISTINCT store, week_date, is_holiday AS other_flag FROM covariates)
+""" + " UNION ALL ".join(
+    f"""SELECT '{name}' AS check_name, count(*) AS n_checked, count(*) FILTER (failed) AS n_failed
+    FROM (SELECT {failures}) examined(failed)"""
+    for name, failures in _FAILURES.items()
+)
 
 MISSING_FEATURE_VALUES = f"""
 SELECT column_name, n_rows - n_present AS n_missing, n_rows, 48 AS n_columns
@@ -70,12 +77,14 @@ INPUT_CELLS = f"""cells AS (
           FROM ({TRAINING_MATRIX}))
     UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (row_store, row_dept, week_date, weekly_sales)))))"""
 
+_EVERY_INPUT = f"RIGHT JOIN unnest({MODEL_INPUTS}) inputs(feature) USING (feature)"
+
 SALES_CORRELATIONS = f"""
 WITH {INPUT_CELLS}
 SELECT feature, count(x) AS n_pairs,
        if(count(DISTINCT x) > 1 AND count(DISTINCT weekly_sales) FILTER (x IS NOT NULL) > 1,
           corr(x, weekly_sales), NULL) AS correlation
-FROM cells GROUP BY feature"""
+FROM cells {_EVERY_INPUT} GROUP BY feature"""
 
 INPUT_DRIFT = f"""
 WITH {INPUT_CELLS},
@@ -87,4 +96,4 @@ SELECT feature, avg(if(x IS NULL, 1, 0)) FILTER (NOT recent) AS earlier_missing,
        avg(x) FILTER (NOT recent) AS earlier_mean, avg(x) FILTER (recent) AS recent_mean,
        if(count(DISTINCT x) FILTER (NOT recent) > 1,
           (recent_mean - earlier_mean) / stddev_pop(x) FILTER (NOT recent), NULL) AS mean_shift
-FROM cells JOIN periods USING (week_date) GROUP BY feature"""
+FROM cells JOIN periods USING (week_date) {_EVERY_INPUT} GROUP BY feature"""

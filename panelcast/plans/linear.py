@@ -13,7 +13,6 @@ from panelcast.models.store_ridge import fit_store_models, predict_by_store
 from panelcast.operators.features import MODEL_INPUTS
 from panelcast.operators.folds import N_SPLITS, before_holdout
 from panelcast.operators.forecast import forecast_ahead
-from panelcast.operators.profiling import columns_with_nulls
 from panelcast.operators.series import labelled
 from panelcast.sources.folders import job_folder
 from panelcast.sources.sinks import write_table
@@ -66,7 +65,7 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def ridge_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train one linear model per store on the earlier dates, and predict that store's latest weeks."""
     matrix, is_training = holdout_matrix(read_inputs(spark, data_dir))
-    models = fit_store_models(matrix.where(is_training), sparse_inputs=columns_with_nulls(matrix, MODEL_INPUTS))
+    models = fit_store_models(matrix.where(is_training))
     return predict_by_store(matrix.where(~is_training), models).select(*KEY, "n_train", SALES, PREDICTION)
 
 
@@ -74,4 +73,4 @@ def recursive_forecast(spark: SparkSession, data_dir: str, weeks: int = QUARTER_
     """Forecast every series a quarter ahead with the linear model, one week feeding the next."""
     inputs = read_inputs(spark, data_dir)
     features, medians = stored_features(inputs)
-    return forecast_ahead(Ridge().fit(labelled(features)), inputs._replace(sales=features), medians, weeks)
+    return forecast_ahead(Ridge().fit(labelled(features)), inputs.with_distinct_sales(features), medians, weeks)

@@ -42,12 +42,12 @@ def bad_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     return lines.where(~layout.is_good(line)).withColumn("reason", layout.fault(line))
 
 
-def conflicting_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys whose rows are not all equal. A null differs from a value."""
-    disagreements = [
-        f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*))" for name in rows.columns if name not in key
-    ]
-    return rows.groupBy(*key).agg(F.expr(" OR ".join(disagreements)).alias("conflict")).where("conflict").select(*key)
+def one_row_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key with its values, which count only if no two of its rows ``conflict``. A null differs from a value."""
+    values = [name for name in rows.columns if name not in key]
+    differ = " OR ".join(f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*))" for name in values)
+    conflict = F.expr(f"({differ}) IS TRUE").alias("conflict")
+    return rows.groupBy(*key).agg(*(F.min(name).alias(name) for name in values), conflict)
 
 
 def unpack_exports(csv_lines: DataFrame, layout: CsvLayout, csv_dir: str, part_lines: int = 1_000_000) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.session import in_parallel
-from panelcast.sources.csv_files import bad_lines, conflicting_keys, good_rows, read_lines, unpack_exports
+from panelcast.sources.csv_files import bad_lines, good_rows, one_row_per_key, read_lines, unpack_exports
 from panelcast.sources.csv_layouts import CSV_LAYOUTS, CsvLayout
 from panelcast.sources.folders import new_folder
 from panelcast.sources.sinks import materialize
@@ -26,13 +26,13 @@ def load_csv_inputs(spark: SparkSession, data_dir: str, folder: str) -> SalesInp
 
     def load_consistent(layout: CsvLayout) -> DataFrame:
         rows, key = load_csv(spark, data_dir, layout, folder), list(layout.key)
-        conflicts = materialize(conflicting_keys(rows, key))
-        quarantine = StoredTable(spark, f"{folder}/quarantine/{layout.table}_conflicts")
-        quarantine.replace(rows.join(conflicts, key, "left_semi").withColumn("reason", F.lit("conflicting_key")))
-        return rows.join(conflicts, key, "left_anti")
+        keys = materialize(one_row_per_key(rows, key))
+        conflicting = rows.join(keys.where("conflict"), key, "left_semi").withColumn("reason", F.lit("conflicting_key"))
+        StoredTable(spark, f"{folder}/quarantine/{layout.table}_conflicts").replace(conflicting)
+        return keys.where("NOT conflict").drop("conflict")
 
-    sales, stores, covariates = in_parallel(spark, [partial(load_consistent, layout) for layout in CSV_LAYOUTS])
-    return SalesInputs(sales, stores.distinct(), covariates, read_holidays(spark, data_dir))
+    tables = in_parallel(spark, [partial(load_consistent, layout) for layout in CSV_LAYOUTS])
+    return SalesInputs(*tables, read_holidays(spark, data_dir), sales_are_distinct=True)
 
 
 def load_csv(spark: SparkSession, data_dir: str, layout: CsvLayout, folder: str) -> DataFrame:

@@ -43,6 +43,14 @@ class SalesInputs(NamedTuple):
     stores: DataFrame
     covariates: DataFrame
     holidays: DataFrame
+    sales_are_distinct: bool = False
+
+    def distinct_sales(self) -> DataFrame:
+        return self.sales if self.sales_are_distinct else self.sales.dropDuplicates(KEY)
+
+    def with_distinct_sales(self, sales: DataFrame) -> "SalesInputs":
+        """The inputs with other sales, which are known to have one row per key."""
+        return self._replace(sales=sales, sales_are_distinct=True)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

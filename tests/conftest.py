@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_chain import write_awkward_chain
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -12,8 +14,10 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "3g")
-        # Small memory pages suit the small tables of the tests.
+        # The tables are tiny, so quick compilation and small memory pages matter more than peak speed.
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.buffer.pageSize", "1m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -88,7 +88,7 @@ def assert_same_rows(
         if ours.type == _NUMBER:
             assert ours.is_null().equals(theirs.is_null()), name
             np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=rel, atol=near_zero, err_msg=name)
-        else:
+        elif not ours.equals(theirs):
             differing = [pair for pair in zip(ours.to_pylist(), theirs.to_pylist()) if pair[0] != pair[1]]
             assert not differing, (name, differing[:5])
 

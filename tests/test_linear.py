@@ -6,9 +6,12 @@ import pandas as pd
 import pytest
 
 from panelcast.columns import DATE, KEY, SALES, SERIES
+from panelcast.models.matrices import holdout_matrix
 from panelcast.models.persistence import load_model
+from panelcast.models.store_ridge import fit_store_models, predict_by_store
 from panelcast.operators.features import FEATURE_GROUPS, MODEL_INPUTS
 from panelcast.plans import features_sql, linear, streams, updates_sql
+from panelcast.sources.tables import read_inputs
 from tests import brute_force
 from tests.brute_force import PlainRidge, date_fold, errors
 from tests.support import assert_same_rows, run_sql
@@ -105,6 +108,11 @@ def test_one_model_per_store(spark, data_dir, unfilled):
         parts.append(scored[KEY].assign(n_train=len(own), weekly_sales=scored[SALES], prediction=prediction))
     assert_same_rows(linear.ridge_per_store(spark, data_dir), pd.concat(parts), **CLOSE)
 
+    rows, is_training = holdout_matrix(read_inputs(spark, data_dir))
+    with_large_stores = fit_store_models(rows.where(is_training), one_task_rows=60)
+    scored = predict_by_store(rows.where(~is_training), with_large_stores)
+    assert_same_rows(scored.select(*parts[0].columns), pd.concat(parts), **CLOSE)
+
 
 def test_recursive_forecast_feeds_each_week_into_the_next(spark, data_dir, matrix):
     model = PlainRidge.fit(matrix)

@@ -23,8 +23,9 @@ from panelcast.models.persistence import load_model, save_model
 from panelcast.models.trees import GBM, GBM_WIDE, BoostedTrees
 from panelcast.operators.features import MODEL_INPUTS
 from panelcast.operators.folds import Folds
+from panelcast.operators.partials import FAN_IN
 from panelcast.plans import boosting
-from tests import brute_force
+from tests import brute_force, support
 from tests.support import assert_same_rows
 
 INPUTS = ["level", "season", "sparse", "rare", "constant", "empty"]
@@ -155,6 +156,18 @@ def test_a_fit_depends_on_its_own_rows_and_the_seed_alone(table):
     assert not np.allclose(predictions(alone, table), predictions(reseeded, table), rtol=1e-6)
 
 
+def test_histograms_of_many_tasks_add_up_to_the_same_tree(spark, table):
+    stump = BoostedTrees(TreeSettings(n_estimators=1, max_depth=1), INPUTS)
+    one_task_per_piece = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(6000 // (FAN_IN + 8)),
+        "spark.sql.files.maxRecordsPerFile": "1",
+        "spark.sql.files.maxPartitionBytes": "1m",
+    }
+    with support.settings(spark, one_task_per_piece):
+        spread = stump.fit(table)
+    np.testing.assert_allclose(predictions(spread, table), predictions(stump.fit(table), table), rtol=1e-6)
+
+
 def test_constant_sales_give_no_split(spark, table):
     constant = table.limit(50).selectExpr("id", *INPUTS, f"0.1D AS {SALES}")
     model = BoostedTrees(TreeSettings(n_estimators=2, max_depth=2), INPUTS).fit(constant)
