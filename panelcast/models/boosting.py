@@ -9,7 +9,9 @@ few trees starts in every pass, and every unfinished cohort grows by one level.
 chosen on the residual that all earlier trees leave as far as they have grown. Its leaf values are
 those of plain boosting: the rate times the mean residual after all earlier, finished trees.
 
-The residuals live in a table in the shared folder, so a lost executor costs one task.
+Residuals are tallied as whole numbers, whose sums are exact in any order, so the same rows and seed
+give the same trees on any cluster. They live in a table in the shared folder, so a lost executor costs
+only its running tasks.
 """
 
 from __future__ import annotations
@@ -76,8 +78,8 @@ class TreeSettings:
 class Block(NamedTuple):
     """Some thousand training rows of one fit.
 
-    ``bins`` has one row of bytes per input. A row's lot is a 32-bit hash of its content, and decides
-    which trees sample it, wherever the row lies.
+    ``bins`` has one row of bytes per input. ``residuals`` are in a unit so small that fractions of it
+    do not matter. A row's lot is a 32-bit hash of its content, and decides which trees sample it.
     """
 
     fit: int
@@ -130,7 +132,7 @@ class Cohort(NamedTuple):
         leaves, residuals = list(self.trees.leaves(cells)), block.residuals
         last_lot = math.ceil(self.settings.row_share * 2**32) - 1
         for tree, histogram in enumerate(histograms):
-            totals = (residuals + 1j) * (block.lots * self.salts[tree] <= last_lot)
+            totals = (np.rint(residuals) + 1j) * (block.lots * self.salts[tree] <= last_lot)
             columns = leaves[: tree + 1] if self.is_grown else [block.bins[index] for index in self.inputs[tree]]
             node_starts = leaves[tree] * histogram.shape[-1]
             for index, bins in enumerate(columns):
@@ -246,9 +248,8 @@ def _catch_up(recent: Mapping[int, list[Forest]], batches: Iterator[pa.RecordBat
 def _sparse(fit: int, cohort: int, histograms: np.ndarray) -> pa.RecordBatch:
     """Most cells of a deep level are empty, so only the others are shuffled."""
     cells = np.flatnonzero(histograms.imag > 0).astype(np.int32)
-    totals = histograms.take(cells).astype(np.complex64)
     key = {"fit": np.int32([fit]), "cohort": np.int32([cohort])}
-    return pa.record_batch({**key, "cells": [cells.tobytes()], "totals": [totals.tobytes()]})
+    return pa.record_batch({**key, "cells": [cells.tobytes()], "totals": [histograms.take(cells).tobytes()]})
 
 
 def _summed(parts: pa.Table, growing: Mapping[int, list[Cohort]]) -> tuple[int, int, np.ndarray]:
@@ -256,6 +257,5 @@ def _summed(parts: pa.Table, growing: Mapping[int, list[Cohort]]) -> tuple[int,
     fit, index = parts["fit"][0].as_py(), parts["cohort"][0].as_py()
     histograms = growing[fit][index].empty_histograms()
     for part in parts.to_pylist():
-        totals = np.frombuffer(part["totals"], np.complex64).astype(complex)
-        np.add.at(histograms.ravel(), np.frombuffer(part["cells"], np.int32), totals)
+        np.add.at(histograms.ravel(), np.frombuffer(part["cells"], np.int32), np.frombuffer(part["totals"], complex))
     return fit, index, histograms

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,6 +25,14 @@ def fold_column(name: str, fold: int) -> str:
     return f"{name}_in_fold_{fold}"
 
 
+class Labels(NamedTuple):
+    """The number of some rows, their mean label, and the distance from their least label to their greatest."""
+
+    n_rows: int
+    mean: float
+    span: float
+
+
 @dataclass(frozen=True)
 class FoldedMatrix:
     """Labelled rows, which are read many times, and their folds.
@@ -56,17 +65,18 @@ class FoldedMatrix:
         sources = {fold: self.columns_of(inputs, fold) for fold in folds}
         return self._learn(sources, partial(quantile_ranges, columns=_distinct(sources), n_ranges=n_ranges), "tops", [])
 
-    def label_summaries(self, folds: Sequence[int]) -> dict[int, tuple[int, float]]:
-        """Per fold, the number of its training rows and their mean label."""
-        blocks = sorted(self.rows.groupBy(self.folds.block().alias("block")).agg(F.count("*"), F.sum(SALES)).collect())
-        summaries = {}
+    def training_labels(self, folds: Sequence[int]) -> dict[int, Labels]:
+        """Per fold, a summary of its training labels. All folds share one scan."""
+        figures = F.count("*"), F.sum(SALES), F.min(SALES), F.max(SALES)
+        blocks = sorted(self.rows.groupBy(self.folds.block().alias("block")).agg(*figures).collect())
+        labels = {}
         for fold in folds:
-            training = [totals for block, *totals in blocks if block <= self.folds.last_training_block(fold)]
+            training = [found for block, *found in blocks if block <= self.folds.last_training_block(fold)]
             if not training:
                 raise ValueError("There are no rows to learn from.")
-            n_rows, total = map(sum, zip(*training, strict=True))
-            summaries[fold] = n_rows, total / n_rows
-        return summaries
+            counts, totals, lows, highs = zip(*training, strict=True)
+            labels[fold] = Labels(sum(counts), sum(totals) / sum(counts), max(highs) - min(lows))
+        return labels
 
     def filled_moments(self, columns: Sequence[str], folds: Sequence[int]) -> dict[int, Moments]:
         """Per fold, the moments of its training rows with their medians in place of nulls."""

@@ -14,8 +14,6 @@ import numpy as np
 # Bins are bytes. Bin 0 holds the missing values, and no present value is in the last.
 MISSING_BIN = 0
 LAST_BIN = 255
-# Two mean residuals that differ by less than this share of their size count as equal.
-_TOLERANCE = 1e-6
 
 
 class Forest(NamedTuple):
@@ -97,13 +95,12 @@ def best_splits(histogram: np.ndarray, min_leaf_rows: int) -> Splits:
     sums, counts, n_rows = lefts.real, lefts.imag, total.imag[:, None]
     allowed = (counts >= min_leaf_rows) & (counts <= n_rows - min_leaf_rows)
     excess = sums - counts * mean_residual(total)[:, None]
-    best = np.divide(excess**2, counts * (n_rows - counts), out=np.zeros(allowed.shape), where=allowed).argmax(axis=1)
+    gains = np.divide(excess**2, counts * (n_rows - counts), out=np.zeros(allowed.shape), where=allowed)
 
+    best = gains.argmax(axis=1)
     missing_right, inputs, cuts = np.unravel_index(best, (2, n_inputs, n_bins))
-    left = lefts[nodes, best]
-    differ = ~np.isclose(mean_residual(left), mean_residual(total - left), rtol=_TOLERANCE, atol=0)
-    is_split = allowed[nodes, best] & differ
-    left = np.where(is_split, left, total)
+    is_split = gains[nodes, best] > 0
+    left = np.where(is_split, lefts[nodes, best], total)
     # Where no training row lacks the input, a missing value follows the majority.
     missing_right = np.where(missing[nodes, inputs, 0].imag > 0, missing_right, 2 * left.imag < total.imag)
     children = np.column_stack([left, total - left]).ravel()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import PREDICTION, SALES
 from panelcast.models.boosting import BLOCK_SCHEMA, Block, TreeSettings, boost
 from panelcast.models.cells import filled, read_cells
-from panelcast.models.folded import FoldedMatrix
+from panelcast.models.folded import FoldedMatrix, Labels
 from panelcast.models.forest import LAST_BIN, Forest, both_ways
 from panelcast.models.preparation import FillsInputs, FoldEstimator
 from panelcast.operators.features import MODEL_INPUTS
@@ -101,12 +101,23 @@ class _Binning(NamedTuple):
     columns: list[str]
     fill: list[float]
     edges: np.ndarray
-    n_rows: int
-    mean_label: float
+    labels: Labels
 
-    def bins(self, cells: np.ndarray) -> np.ndarray:
+    @property
+    def unit(self) -> float:
+        """What residuals are counted in: about a billionth of the labels' span."""
+        return self.labels.span / 2**30 or 1.0
+
+    def encode(self, cells: np.ndarray, sales: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bins and first residuals of some rows."""
         missing_lowest = np.fmax(filled(cells, self.fill), -np.inf)
-        return np.array(list(map(np.searchsorted, self.edges, missing_lowest)), np.uint8)
+        bins = np.array(list(map(np.searchsorted, self.edges, missing_lowest)), np.uint8)
+        return bins, np.rint((sales - self.labels.mean) / self.unit)
+
+    def decode(self, forest: Forest) -> Forest:
+        """Trees that were grown on encoded rows, for use on plain ones."""
+        thresholds = self.edges[forest.columns % len(self.columns), forest.cuts]
+        return Forest(forest.columns, thresholds, forest.gains * self.unit**2, forest.values * self.unit)
 
 
 class BoostedTrees(FoldEstimator):
@@ -122,18 +133,17 @@ class BoostedTrees(FoldEstimator):
     def fit_folds(self, matrix: FoldedMatrix, folds: Sequence[int]) -> dict[int, BoostedTreesModel]:
         inputs = self.getInputCols()
         binnings = self._learn_binnings(matrix, folds)
-        models = {}
-        for fold, forest in boost(_pack_blocks(matrix, binnings), list(folds), len(inputs), self.trees).items():
-            binning = binnings[fold]
-            thresholds = binning.edges[forest.columns % len(inputs), forest.cuts]
-            models[fold] = BoostedTreesModel(
+        forests = boost(_pack_blocks(matrix, binnings), list(folds), len(inputs), self.trees)
+        return {
+            fold: BoostedTreesModel(
                 inputCols=inputs,
                 fillValues=binning.fill,
-                start=binning.mean_label,
+                start=binning.labels.mean,
                 numTrees=self.trees.n_estimators,
-                nodes=forest._replace(cuts=thresholds).to_lists(),
+                nodes=binning.decode(forests[fold]).to_lists(),
             )
-        return models
+            for fold, binning in binnings.items()
+        }
 
     def _learn_binnings(self, matrix: FoldedMatrix, folds: Sequence[int]) -> dict[int, _Binning]:
         inputs = self.getInputCols()
@@ -141,7 +151,7 @@ class BoostedTrees(FoldEstimator):
         labels, tops, fills = in_parallel(
             matrix.rows.sparkSession,
             [
-                lambda: matrix.label_summaries(folds),
+                lambda: matrix.training_labels(folds),
                 lambda: matrix.range_tops(inputs, folds, self.trees.max_bins - 1),
                 lambda: unfilled if self.trees.keep_missing else matrix.medians(inputs, folds),
             ],
@@ -151,7 +161,7 @@ class BoostedTrees(FoldEstimator):
             # The last range stays open at the top, and the edges after it are never reached.
             edges = np.array([[-np.inf, *ends[:-1], *[np.inf] * LAST_BIN][: LAST_BIN + 1] for ends in tops[fold]])
             last_block, columns = matrix.folds.last_training_block(fold), matrix.columns_of(inputs, fold)
-            binnings[fold] = _Binning(last_block, columns, fills[fold], edges, *labels[fold])
+            binnings[fold] = _Binning(last_block, columns, fills[fold], edges, labels[fold])
         return binnings
 
 
@@ -180,10 +190,10 @@ def _pack_blocks(matrix: FoldedMatrix, binnings: Mapping[int, _Binning]) -> Data
             for fit, binning in binnings.items():
                 own = np.flatnonzero(blocks <= binning.last_block)
                 if len(own):
-                    bins = binning.bins(cells.take(own, axis=1)[[used.index(name) for name in binning.columns]])
-                    yield Block(fit, bins, sales[own] - binning.mean_label, lots[own].astype(np.uint32)).pack()
+                    inputs = cells.take(own, axis=1)[[used.index(name) for name in binning.columns]]
+                    yield Block(fit, *binning.encode(inputs, sales[own]), lots[own].astype(np.uint32)).pack()
 
-    n_rows = sum(binning.n_rows for binning in binnings.values())
+    n_rows = sum(binning.labels.n_rows for binning in binnings.values())
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(min(cores, n_rows // _MIN_TASK_ROWS), math.ceil(n_rows / _MAX_TASK_ROWS))
     blocks = rows.mapInArrow(pack, BLOCK_SCHEMA)

@@ -63,7 +63,7 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
-def first_distinct_rows(rows: DataFrame, key: Sequence[str], count: int, page_rows: int = 1000) -> DataFrame:
+def first_distinct_rows(rows: DataFrame, key: Sequence[str], count: int, page_rows: int = 32) -> DataFrame:
     """The first ``count`` rows in key order, where rows of one key are copies, without a shuffle.
 
     Each task offers only its first ``page_rows`` rows. Should copies crowd the page, the next scan

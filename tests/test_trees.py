@@ -152,7 +152,7 @@ def test_a_fit_depends_on_its_own_rows_and_the_seed_alone(table):
     together = BoostedTrees(sampled, INPUTS).fit_folds(FoldedMatrix(table, Folds(("id",), ((2000,), (4000,)))), [1, 2])
     own_rows = table.where("id < 2000").repartition(3)
     alone, reseeded = (BoostedTrees(replace(sampled, seed=seed), INPUTS).fit(own_rows) for seed in (42, 43))
-    np.testing.assert_allclose(predictions(together[1], table), predictions(alone, table), rtol=1e-6)
+    np.testing.assert_allclose(predictions(together[1], table), predictions(alone, table), rtol=1e-13)
     assert not np.allclose(predictions(alone, table), predictions(reseeded, table), rtol=1e-6)
 
 
@@ -165,7 +165,7 @@ def test_histograms_of_many_tasks_add_up_to_the_same_tree(spark, table):
     }
     with support.settings(spark, one_task_per_piece):
         spread = stump.fit(table)
-    np.testing.assert_allclose(predictions(spread, table), predictions(stump.fit(table), table), rtol=1e-6)
+    assert spread.forest().to_lists() == stump.fit(table).forest().to_lists()
 
 
 def test_constant_sales_give_no_split(spark, table):
