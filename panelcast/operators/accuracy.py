@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.columns import DATE, KEY, PREDICTION, SALES, SERIES
@@ -15,6 +15,8 @@ from panelcast.functions.metrics import (
     weighted_mae,
 )
 from panelcast.operators.context import join_holidays, join_stores
+from panelcast.operators.ordering import splittable
+from panelcast.operators.quantiles import exact_quantiles
 from panelcast.operators.series import labelled
 
 HOLIDAY_WEIGHT = 5.0
@@ -120,3 +122,28 @@ def rolled_up_accuracy(pairs: DataFrame) -> DataFrame:
         level.alias("sum_level"), F.sum(SALES).alias(SALES), F.sum(PREDICTION).alias(PREDICTION)
     )
     return cells.groupBy("model_type", "sum_level").agg(F.count("*").alias("n_cells"), *error_measures())
+
+
+def error_bands(pairs: DataFrame, is_earlier: Column, coverage: float) -> DataFrame:
+    """Per model: the band that held ``coverage`` of the earlier actuals, and its share of the later ones.
+
+    The band's ends are shares of the prediction's size, which counts as at least 1. ``pairs`` is read
+    three times, so it should be a stored table.
+    """
+    if not 0 < coverage < 1:
+        raise ValueError(f"The coverage must lie between 0 and 1, not {coverage}.")
+    pairs = pairs.withColumn("excess", -error() / F.greatest(F.abs(PREDICTION), F.lit(1.0)))
+    shares = [(1 - coverage) / 2, (1 + coverage) / 2]
+    bands = (
+        exact_quantiles(pairs.where(is_earlier), ["excess"], shares, by=["model_type"])
+        .groupBy("model_type")
+        .agg(F.min("quantile").alias("lower_share"), F.max("quantile").alias("upper_share"))
+    )
+    is_held = F.col("excess").between(F.col("lower_share"), F.col("upper_share"))
+    return (
+        pairs.where(~is_earlier)
+        .join(splittable(bands), "model_type", "left")
+        .groupBy(F.struct("model_type", "lower_share", "upper_share").alias("band"))
+        .agg(F.count("*").alias("n_later"), F.avg(is_held.cast("double")).alias("later_coverage"))
+        .select("band.*", "n_later", "later_coverage")
+    )

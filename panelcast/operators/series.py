@@ -68,7 +68,9 @@ def expanding_fields() -> dict[str, Column]:
     }
 
 
-def calendar_history(sales: DataFrame, lags: Sequence[int] = LAGS, windows: Sequence[int] = ROLLING_WINDOWS) -> DataFrame:
+def calendar_history(
+    sales: DataFrame, lags: Sequence[int] = LAGS, windows: Sequence[int] = ROLLING_WINDOWS
+) -> DataFrame:
     """Each key with lags and rolling statistics measured in weeks: a lag of 52 is last year even after a gap."""
     by_day = Window.partitionBy(*SERIES).orderBy("day")
     fields = {
@@ -98,11 +100,27 @@ def series_tails(sales: DataFrame, length: int = REACH) -> DataFrame:
 
 def find_gaps(sales: DataFrame) -> DataFrame:
     """One row per two neighbouring dates of a series that lie more than a week apart."""
-    neighbours = sales.select(*SERIES, F.lag(DATE).over(by_date()).alias("date_before"), F.col(DATE).alias("date_after"))
+    date_before = F.lag(DATE).over(by_date()).alias("date_before")
+    neighbours = sales.select(*SERIES, date_before, F.col(DATE).alias("date_after"))
     days = F.datediff("date_after", "date_before")
     return neighbours.where(days > 7).withColumn("missing_weeks", F.floor((days - 1) / 7).cast("int"))
 
 
+def find_spikes(sales: DataFrame, deviations: float, window: int = max(ROLLING_WINDOWS)) -> DataFrame:
+    """The ordinary weeks whose sales lie more than that many deviations from the mean of the rows before.
+
+    A row is judged only if over half of its ``window`` previous rows have sales, and these differ.
+    """
+    previous = by_date().rowsBetween(-window, -1)
+    return (
+        sales.withColumns(_mean_and_std(("usual_sales", "spread"), F.col(SALES), previous))
+        .withColumn("n_previous", F.count(SALES).over(previous))
+        .withColumn("z_score", F.try_divide(F.col(SALES) - F.col("usual_sales"), "spread"))
+        .where(~F.col("is_holiday") & (F.col("n_previous") > window / 2) & (F.abs("z_score") > deviations))
+        .select(*KEY, SALES, "usual_sales", "z_score")
+    )
+
+
 def fill_weekly_grid(sales: DataFrame) -> DataFrame:
     """Add each series' missing weeks, counted from its first date, and carry the last known sales forward.
 

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.functions.metrics import rounded_measures
 from panelcast.operators import accuracy
+from panelcast.operators.folds import before_holdout
 from panelcast.operators.sketches import estimate_error_quantiles
+from panelcast.sources.sinks import materialize
 from panelcast.sources.tables import read_holidays, read_table
 
 
@@ -46,6 +48,12 @@ def rolled_up_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame
     return accuracy.rolled_up_accuracy(_pairs(spark, data_dir))
 
 
+def forecast_error_bands(spark: SparkSession, data_dir: str, coverage: float = 0.9) -> DataFrame:
+    """Learn how far actual sales stray from each model's forecasts, and test that band on the latest weeks."""
+    pairs = materialize(_pairs(spark, data_dir))
+    return accuracy.error_bands(pairs, before_holdout(pairs), coverage)
+
+
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every model's typical and worst absolute errors, week by week."""
     return estimate_error_quantiles(_pairs(spark, data_dir))

@@ -67,3 +67,18 @@ cells AS (
     UNION ALL SELECT model_type, 'dept', {_SUMS}, dept
     UNION ALL SELECT model_type, 'chain', {_SUMS})
 SELECT model_type, sum_level, count(*) AS n_cells, {MEASURES} FROM cells GROUP BY model_type, sum_level"""
+
+ERROR_BANDS = f"""
+WITH {PAIRS},
+periods AS (
+    SELECT week_date, row_number() OVER (ORDER BY week_date DESC) <= count(*) OVER () // 6 AS later
+    FROM (SELECT DISTINCT week_date FROM pairs)),
+strays AS (
+    SELECT model_type, later, (weekly_sales - prediction) / greatest(abs(prediction), 1) AS excess
+    FROM pairs JOIN periods USING (week_date)),
+bands AS (
+    SELECT model_type, quantile_cont(excess, 0.05) AS lower_share, quantile_cont(excess, 0.95) AS upper_share
+    FROM strays WHERE NOT later GROUP BY model_type)
+SELECT model_type, lower_share, upper_share, count(*) AS n_later,
+       avg((excess BETWEEN lower_share AND upper_share)::DOUBLE) AS later_coverage
+FROM strays LEFT JOIN bands USING (model_type) WHERE later GROUP BY ALL"""

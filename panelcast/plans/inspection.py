@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import COVARIATES, KEY, SALES, STORE_WEEK
 from panelcast.models.matrices import stored_matrix
-from panelcast.operators.features import MODEL_INPUTS, feature_table, fill_missing, training_matrix
+from panelcast.operators.features import MODEL_INPUTS, feature_table, fill_missing, training_matrix, with_stored_sales
 from panelcast.operators.folds import before_holdout
 from panelcast.operators.ordering import first_distinct_rows
 from panelcast.operators.profiling import describe, input_drift, missing_values, sales_correlations
@@ -17,7 +17,6 @@ from panelcast.operators.sketches import estimate_coverage, estimate_fill_values
 from panelcast.operators.validation import find_offenders, summarize_checks
 from panelcast.session import in_parallel
 from panelcast.sources.folders import job_folder
-from panelcast.sources.sinks import materialize
 from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import read_inputs, read_table
 
@@ -52,8 +51,13 @@ def validate_inputs(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def feature_table_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the feature table, report its columns and first three rows, and count its remaining nulls."""
-    features = materialize(feature_table(read_inputs(spark, data_dir)))
-    _report_sample(features.orderBy(KEY).limit(3), job_folder(spark, output_dir, "feature-report"), "features")
+    inputs = with_stored_sales(read_inputs(spark, data_dir))
+    features = feature_table(inputs)
+    # Spark moves a filter on the series ahead of the windows, so the sample is built from few rows.
+    keys = inputs.sales.orderBy(KEY).take(3)
+    nearby = F.col("store").isin([key.store for key in keys]) & F.col("dept").isin([key.dept for key in keys])
+    sample = features.where(nearby).orderBy(KEY).limit(3)
+    _report_sample(sample, job_folder(spark, output_dir, "feature-report"), "features")
     return missing_values(features)
 
 

@@ -7,7 +7,7 @@ from panelcast.sources.sinks import materialize
 from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import read_table
 from panelcast.tracking.registry import Registry
-from panelcast.tracking.reports import JOB, best_runs, compare_settings, run_results
+from panelcast.tracking.reports import JOB, best_runs, compare_settings, reliability, run_results
 
 
 def run_results_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,5 +33,10 @@ def compare_run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_settings(*_run_log(spark, data_dir))
 
 
+def run_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often each model's training fails, whether the retry helps, and how long it takes."""
+    return reliability(read_table(spark, data_dir, "model_runs"))
+
+
 def _run_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "model_runs"), read_table(spark, data_dir, "run_metrics")

@@ -38,3 +38,10 @@ WITH {_SETTINGS}, {_FINISHED}
 SELECT model_type, param_name, param_value, count(*) AS n_runs, avg(cv_mean_wmae) AS mean_score,
        min(cv_mean_wmae) AS best_score, first(run_id ORDER BY cv_mean_wmae, run_id) AS best_run_id
 FROM finished JOIN settings USING (run_id) WHERE cv_mean_wmae IS NOT NULL GROUP BY ALL"""
+
+FAILURES_BY_MODEL = """
+SELECT model_type, count(*) AS n_runs, count(*) FILTER (run_status = 'FAILED') AS n_failed,
+       count(*) FILTER (attempt > 1) AS n_retries,
+       count(*) FILTER (attempt > 1 AND run_status = 'FINISHED') AS n_recovered,
+       avg(epoch(ended_at - started_at)) FILTER (run_status = 'FINISHED') AS mean_seconds
+FROM model_runs GROUP BY model_type"""

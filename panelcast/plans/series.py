@@ -52,6 +52,11 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.find_gaps(read_sales(spark, data_dir))
 
 
+def sales_spikes(spark: SparkSession, data_dir: str, deviations: float = 6.0) -> DataFrame:
+    """List the amounts that no holiday explains and that are far off their series, before they distort its lags."""
+    return series.find_spikes(read_sales(spark, data_dir), deviations)
+
+
 def fill_weekly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add every series' missing weeks, so that counting rows means counting weeks."""
     return series.fill_weekly_grid(read_sales(spark, data_dir))

@@ -229,7 +229,8 @@ def _run_log(chance: random.Random) -> tuple[list[tuple], list[tuple]]:
         started = datetime(2011, 1, chance.randint(1, 4))
         params = chance.choice([None, [], *([chance.choices([*entries, None], k=6)] * 4)])
         job_id, experiment_id = chance.randint(1, 9), chance.choice([1, 1, 1, 2, 3])
-        runs.append((run_id, job_id, experiment_id, model, 1, status, started, None, params, None))
+        ended = started + timedelta(seconds=run_id / 8) if run_id % 5 else None
+        runs.append((run_id, job_id, experiment_id, model, 1 + run_id % 2, status, started, ended, params, None))
         for name in [*names, "CV_MEAN_WMAE"]:
             if chance.random() > 0.1:
                 metrics.append((run_id, name, chance.choice([0.1, 0.1, 0.2, 1200.0, None, NAN]), started))

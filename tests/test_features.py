@@ -111,6 +111,12 @@ def test_validation_stores_the_offending_keys(spark, awkward_dir, tmp_path):
     assert (stores["unknown_store"], stores["store_without_sales"]) == ({7}, {13})
 
 
+def test_the_report_stores_the_first_three_feature_rows(spark, awkward_dir, tmp_path):
+    inspection.feature_table_report(spark, awkward_dir, str(tmp_path))
+    expected = run_sql(awkward_dir, f"{features_sql.FEATURE_TABLE} ORDER BY store, dept, week_date LIMIT 3")
+    assert_same_rows(StoredTable(spark, f"{tmp_path}/first_features").read(), expected)
+
+
 def test_a_preview_looks_past_a_crowd_of_copies(spark):
     rows = spark.range(100).selectExpr("greatest(id, 60) AS id")
     assert [row.id for row in first_distinct_rows(rows, ["id"], 3, page_rows=10).collect()] == [60, 61, 62]

@@ -191,6 +191,14 @@ def test_holdout_forecast_beats_the_series_mean(spark, sample_dir):
     assert brute_force.errors(forecast[SALES].to_pandas(), forecast[PREDICTION].to_numpy())["mae"] < naive["mae"]
 
 
+def test_the_larger_model_forecasts_awkward_series_better_than_their_means(spark, awkward_dir):
+    training, holdout = brute_force.date_fold(brute_force.unfilled_matrix(awkward_dir), 5)
+    forecast = boosting.gbm_wide_holdout_forecast(spark, awkward_dir).orderBy(KEY).toArrow()
+    assert_same_rows(forecast.drop_columns(PREDICTION), holdout[[*KEY, SALES]])
+    naive = brute_force.errors(holdout[SALES], holdout.dept_mean_sales.fillna(training[SALES].mean()))
+    assert brute_force.errors(holdout[SALES], forecast[PREDICTION].to_numpy())["mae"] < naive["mae"]
+
+
 def test_learning_curve_marks_the_lowest_holdout_error(spark, awkward_dir):
     training, holdout = brute_force.date_fold(brute_force.unfilled_matrix(awkward_dir), 5)
     curve = boosting.gbm_learning_curve(spark, awkward_dir, replace(GBM, n_estimators=10)).orderBy("n_trees").toPandas()
@@ -199,11 +207,14 @@ def test_learning_curve_marks_the_lowest_holdout_error(spark, awkward_dir):
     assert curve.index[curve.is_best].tolist() == [curve.holdout_rmse.idxmin()]
 
 
-def test_the_importance_file_lists_every_input_in_rank_order(spark, awkward_dir, tmp_path):
-    ranking = boosting.gbm_wide_split_importance(spark, awkward_dir, str(tmp_path), replace(GBM_WIDE, n_estimators=5))
+@pytest.mark.parametrize(
+    "job, trees", [(boosting.gbm_feature_importance, GBM), (boosting.gbm_wide_split_importance, GBM_WIDE)]
+)
+def test_the_importance_file_lists_every_input_in_rank_order(spark, awkward_dir, tmp_path, job, trees):
+    ranking = job(spark, awkward_dir, str(tmp_path), replace(trees, n_estimators=5))
     (file,) = tmp_path.glob("*/feature_importance.csv")
     header, *lines = csv.reader(file.read_text().splitlines())
     assert header == ["feature", "importance"]
     assert lines == [[row.feature, str(row.importance)] for row in ranking.orderBy("importance_rank").collect()]
-    assert lines == sorted(lines, key=lambda line: (-int(line[1]), line[0]))
+    assert lines == sorted(lines, key=lambda line: (-float(line[1]), line[0]))
     assert sorted(feature for feature, _ in lines) == sorted(MODEL_INPUTS)
