@@ -49,16 +49,17 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(command, option)
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet to this new path")
         command.add_argument("--show", metavar="ROWS", type=int, default=50, help="how many result rows to print")
+        command.add_argument("--spark-ui", action="store_true", help="serve Spark's web page while the job runs")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
-    job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
+    job, save, show, web_ui = (arguments.pop(name) for name in ("job", "save", "show", "spark_ui"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("panelcast").setLevel(logging.INFO)
 
-    spark = start_session(f"panelcast {job.__name__}")
+    spark = start_session(f"panelcast {job.__name__}", web_ui)
     result = job(spark, **arguments)
     if save:
         result.write.parquet(save)

@@ -4,7 +4,7 @@ In a pass, every task tallies histograms of its rows, a shuffle sums them, and t
 shuffle choose the splits. Only the trees come back. Every split is decided on all sampled rows.
 
 Growing one level of one tree per pass, as MLlib does, takes 18,000 passes for six fits of 500 trees
-of depth 6. Here they take 106, because the fits share each pass and the trees overlap: a *cohort* of a
+of depth 6. Here they take 47, because the fits share each pass and the trees overlap: a *cohort* of a
 few trees starts in every pass, and every unfinished cohort grows by one level. A tree's splits are
 chosen on the residual that all earlier trees leave as far as they have grown. Its leaf values are
 those of plain boosting: the rate times the mean residual after all earlier, finished trees.
@@ -38,10 +38,15 @@ _PACKED_TYPES = {"bins": np.uint8, "residuals": np.float64, "lots": np.uint32}
 _TALLY_SCHEMA = "fit int, cohort int, cells binary, totals binary"
 _GROWN_SCHEMA = "fit int, cohort int, columns array<long>, cuts array<long>, gains array<double>, values array<double>"
 
-# The learning rates of a cohort's trees add up to at most this, so that they do not overshoot together.
-_COHORT_RATE = 0.25
+# The least and greatest sum of a cohort's learning rates. The residuals change fastest at first, so
+# between these limits a cohort has a tenth as many trees as were started before it.
+_COHORT_RATES = (0.25, 1.0)
+_COHORT_GROWTH = 0.1
+# A task holds a cohort's histograms in memory, so its trees may have only this many leaves together.
+_COHORT_LEAVES = 1280
+_MAX_DEPTH = 10
 # The stored residuals are brought up to date once this many cohorts have finished since.
-_STORE_AFTER = 8
+_STORE_AFTER = 6
 # A block of this many pieces of this many rows fits in a core's cache.
 _BLOCK_PIECES = 16
 _PIECE_ROWS = 1000
@@ -67,8 +72,10 @@ class TreeSettings:
     seed: int = 42
 
     def __post_init__(self):
-        if min(self.n_estimators, self.max_depth, self.min_leaf_rows) < 1:
-            raise ValueError("n_estimators, max_depth and min_leaf_rows must be at least 1.")
+        if min(self.n_estimators, self.min_leaf_rows) < 1:
+            raise ValueError("n_estimators and min_leaf_rows must be at least 1.")
+        if not 1 <= self.max_depth <= _MAX_DEPTH:
+            raise ValueError(f"max_depth must be from 1 to {_MAX_DEPTH}, not {self.max_depth}.")
         if not all(0 < share <= 1 for share in (self.learning_rate, self.row_share, self.input_share)):
             raise ValueError("learning_rate, row_share and input_share must be above 0 and at most 1.")
         if not 3 <= self.max_bins <= LAST_BIN:
@@ -146,7 +153,11 @@ class Cohort(NamedTuple):
         inputs, missing_right, cuts, children = map(np.array, zip(*splits, strict=True))
         columns = np.take_along_axis(self.inputs, inputs, axis=1) + n_inputs * missing_right
         columns, cuts = np.hstack([self.trees.columns, columns]), np.hstack([self.trees.cuts, cuts])
-        return Forest(columns, cuts, np.zeros(cuts.shape), self.settings.learning_rate * mean_residual(children))
+        # The trees see the same new detail, and each earlier one will have removed its share of it.
+        rate, inherited = self.settings.learning_rate, self.trees.values.repeat(2, axis=1)
+        remaining = (1 - rate) ** np.arange(len(inherited))[:, None]
+        values = inherited + remaining * (rate * mean_residual(children) - inherited)
+        return Forest(columns, cuts, np.zeros(cuts.shape), values)
 
     def finished(self, histograms: np.ndarray) -> Forest:
         """The grown trees with their final leaf values, each fitted after the trees before it."""
@@ -193,10 +204,12 @@ def _draw_cohorts(n_inputs: int, settings: TreeSettings) -> list[Cohort]:
     """All trees as bare roots, with their random choices made."""
     chance = np.random.default_rng(settings.seed)
     n_drawn = max(1, round(settings.input_share * n_inputs))
-    size = max(1, int(_COHORT_RATE / settings.learning_rate))
-    cohorts = []
-    for first in range(0, settings.n_estimators, size):
-        n_trees = min(size, settings.n_estimators - first)
+    smallest, largest = (max(1, int(rate / settings.learning_rate)) for rate in _COHORT_RATES)
+    largest = min(largest, _COHORT_LEAVES // 2**settings.max_depth)
+    cohorts, started = [], 0
+    while started < settings.n_estimators:
+        n_trees = min(max(smallest, int(started * _COHORT_GROWTH)), largest, settings.n_estimators - started)
+        started += n_trees
         inputs = np.array([chance.permutation(n_inputs)[:n_drawn] for _ in range(n_trees)])
         salts = chance.integers(2**32, size=n_trees, dtype=np.uint32) | 1
         cohorts.append(Cohort(Forest.of_roots(n_trees), inputs, salts, settings))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelcast.models.folded import FoldedMatrix
 from panelcast.operators.folds import REFIT
 from panelcast.operators.reshape import melt
+from panelcast.operators.series import labelled
 from panelcast.session import in_parallel
 from panelcast.sources.tables import small_table
 
@@ -29,7 +30,7 @@ class FoldEstimator(Estimator, HasInputCols):
         """One model per fold, each learned from that fold's training rows alone."""
 
     def _fit(self, dataset: DataFrame) -> Model:
-        return self.fit_folds(FoldedMatrix(dataset), [REFIT])[REFIT]
+        return self.fit_folds(FoldedMatrix(labelled(dataset)), [REFIT])[REFIT]
 
 
 class FillsInputs(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):

@@ -50,10 +50,16 @@ def import_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None
     """Turn the CSV files into a new data folder of typed tables, which all other jobs read, and count their rows."""
     folder = job_folder(spark, output_dir, "tables")
     inputs = load_csv_inputs(spark, data_dir, f"{folder}/loading")
-    counts = []
-    for layout, rows in {SALES_CSV: inputs.sales, STORES_CSV: inputs.stores, COVARIATES_CSV: inputs.covariates}.items():
-        stored = write_table(rows, f"{folder}/{layout.table}.parquet")
-        counts.append(stored.agg(F.lit(layout.table).alias("table_name"), F.count("*").alias("n_rows")))
+    tables = {
+        "dept_sales": inputs.sales,
+        "stores": inputs.stores,
+        "covariates": inputs.covariates,
+        "holiday_weeks": inputs.holidays,
+    }
+    counts = [
+        write_table(rows, f"{folder}/{name}.parquet").agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
+        for name, rows in tables.items()
+    ]
     return reduce(DataFrame.union, counts)
 
 

@@ -13,7 +13,6 @@ from panelcast.models.store_ridge import fit_store_models, predict_by_store
 from panelcast.operators.features import MODEL_INPUTS
 from panelcast.operators.folds import N_SPLITS, before_holdout
 from panelcast.operators.forecast import forecast_ahead
-from panelcast.operators.series import labelled
 from panelcast.sources.folders import job_folder
 from panelcast.sources.sinks import write_table
 from panelcast.sources.tables import read_inputs
@@ -40,7 +39,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str |
     """Fit and save the linear model, then write a prediction for every row from the saved files alone."""
     folder = job_folder(spark, output_dir, "scoring")
     features, _ = stored_features(read_inputs(spark, data_dir))
-    save_model(spark, Ridge().fit(labelled(features)), f"{folder}/model")
+    save_model(spark, Ridge().fit(features), f"{folder}/model")
     scored = load_model(spark, f"{folder}/model").transform(features)
     return write_table(scored.select(*KEY, SALES, PREDICTION), f"{folder}/predictions")
 
@@ -73,4 +72,4 @@ def recursive_forecast(spark: SparkSession, data_dir: str, weeks: int = QUARTER_
     """Forecast every series a quarter ahead with the linear model, one week feeding the next."""
     inputs = read_inputs(spark, data_dir)
     features, medians = stored_features(inputs)
-    return forecast_ahead(Ridge().fit(labelled(features)), inputs.with_distinct_sales(features), medians, weeks)
+    return forecast_ahead(Ridge().fit(features), inputs.with_distinct_sales(features), medians, weeks)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.models.matrices import stored_features
 from panelcast.models.persistence import load_model, save_model
 from panelcast.models.ridge import Ridge
-from panelcast.operators.series import labelled, summarize_series
+from panelcast.operators.series import summarize_series
 from panelcast.sources.csv_files import archived_lines, stream_lines
 from panelcast.sources.csv_layouts import SALES_CSV
 from panelcast.sources.folders import job_folder, last_match, publish_json, read_json
@@ -84,7 +84,7 @@ def _train_scorer(inputs: SalesInputs, folder: str) -> str:
     spark = inputs.sales.sparkSession
     trained = f"{folder}/trained/{new_id()}"
     features, medians = stored_features(inputs)
-    save_model(spark, Ridge().fit(labelled(features)), f"{trained}/model")
+    save_model(spark, Ridge().fit(features), f"{trained}/model")
     write_table(summarize_series(features), f"{trained}/series_stats")
     publish_json(spark, f"{trained}/medians.json", medians)
     return f"{trained}/medians.json"

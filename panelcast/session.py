@@ -8,14 +8,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def start_session(app_name: str = "panelcast") -> SparkSession:
+def start_session(app_name: str, web_ui: bool = False) -> SparkSession:
     """The session of the command line. Master, memory and parallelism come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", web_ui).getOrCreate()
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:

@@ -178,7 +178,7 @@ def test_constant_sales_give_no_split(spark, table):
 def test_impossible_requests_are_rejected(table):
     with pytest.raises(ValueError, match="no rows"):
         BoostedTrees(GBM_WIDE, INPUTS).fit(table.limit(0))
-    for wrong in ({"n_estimators": 0}, {"row_share": 0}, {"max_bins": 256}):
+    for wrong in ({"n_estimators": 0}, {"max_depth": 11}, {"row_share": 0}, {"max_bins": 256}):
         with pytest.raises(ValueError, match=next(iter(wrong))):
             replace(GBM, **wrong)
 
