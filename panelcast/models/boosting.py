@@ -35,14 +35,15 @@ from panelcast.sources.sinks import write_table
 
 BLOCK_SCHEMA = "fit int, piece bigint, bins binary, residuals binary, lots binary"
 _PACKED_TYPES = {"bins": np.uint8, "residuals": np.float64, "lots": np.uint32}
-_TALLY_SCHEMA = "fit int, cohort int, cells binary, totals binary"
+_TALLY_SCHEMA = "fit int, cohort int, tree int, places binary, totals binary"
 _GROWN_SCHEMA = "fit int, cohort int, columns array<long>, cuts array<long>, gains array<double>, values array<double>"
 
 # The least and greatest sum of a cohort's learning rates. The residuals change fastest at first, so
 # between these limits a cohort has a tenth as many trees as were started before it.
 _COHORT_RATES = (0.25, 1.0)
 _COHORT_GROWTH = 0.1
-# A task holds a cohort's histograms in memory, so its trees may have only this many leaves together.
+# One task sums a cohort's histograms from so many others, so its trees may have only so many leaves together.
+_FAN_IN = 12
 _COHORT_LEAVES = 1280
 _MAX_DEPTH = 10
 # The stored residuals are brought up to date once this many cohorts have finished since.
@@ -50,6 +51,8 @@ _STORE_AFTER = 6
 # A block of this many pieces of this many rows fits in a core's cache.
 _BLOCK_PIECES = 16
 _PIECE_ROWS = 1000
+# A task holds this many blocks at a time.
+_OPEN_BLOCKS = 64
 
 
 @dataclass(frozen=True)
@@ -111,8 +114,9 @@ class Block(NamedTuple):
                 bins = [cells.reshape(-1, len(rows)) for cells, rows in zip(bins, lots, strict=True)]
                 yield cls(fit, np.hstack(bins), np.hstack(residuals), np.hstack(lots))
 
-    def after(self, forests: Iterable[Forest], cells: np.ndarray) -> Block:
+    def after(self, forests: Iterable[Forest]) -> Block:
         """The block with the residuals that these further trees leave."""
+        cells = both_ways(self.bins)
         return self._replace(residuals=self.residuals - sum(step for trees in forests for step in trees.steps(cells)))
 
 
@@ -128,26 +132,29 @@ class Cohort(NamedTuple):
     def is_grown(self) -> bool:
         return self.trees.depth == self.settings.max_depth
 
-    def empty_histograms(self) -> np.ndarray:
-        """One histogram per tree. Once the trees are grown, their leaves take the place of inputs and bins."""
-        n_trees, n_nodes = self.trees.values.shape
-        n_inputs, n_bins = (n_trees, n_nodes) if self.is_grown else (self.inputs.shape[1], self.settings.max_bins)
-        return np.zeros((n_trees, n_inputs, n_nodes, n_bins), complex)
+    def empty_histogram(self, tree: int) -> np.ndarray:
+        """Once the trees are grown, those up to this one take the place of inputs, and their leaves that of bins."""
+        n_nodes = 2**self.trees.depth
+        n_inputs, n_bins = (tree + 1, n_nodes) if self.is_grown else (self.inputs.shape[1], self.settings.max_bins)
+        return np.zeros((n_inputs, n_nodes, n_bins), complex)
 
-    def tally(self, block: Block, cells: np.ndarray, histograms: np.ndarray) -> Block:
-        """Add the block's rows to the histograms, and return it with the residuals that these trees leave."""
-        leaves, residuals = list(self.trees.leaves(cells)), block.residuals
+    def tally(self, blocks: Sequence[Block]) -> Iterator[np.ndarray]:
+        """Tree by tree, the histogram of the blocks' rows. Each tree is subtracted from their residuals in place."""
         last_lot = math.ceil(self.settings.row_share * 2**32) - 1
-        for tree, histogram in enumerate(histograms):
-            totals = (np.rint(residuals) + 1j) * (block.lots * self.salts[tree] <= last_lot)
-            columns = leaves[: tree + 1] if self.is_grown else [block.bins[index] for index in self.inputs[tree]]
-            node_starts = leaves[tree] * histogram.shape[-1]
-            for index, bins in enumerate(columns):
-                np.add.at(histogram[index].ravel(), node_starts + bins, totals)
-            residuals = residuals - self.trees.values[tree].take(leaves[tree])
-        return block._replace(residuals=residuals)
-
-    def deepened(self, histograms: np.ndarray, n_inputs: int) -> Forest:
+        routed = [[leaves.astype(np.uint16) for leaves in self.trees.leaves(both_ways(block.bins))] for block in blocks]
+        for tree, salt in enumerate(self.salts):
+            histogram = self.empty_histogram(tree)
+            for (_, bins, residuals, lots), leaves in zip(blocks, routed, strict=True):
+                nodes = leaves[tree].astype(np.intp)
+                node_starts = nodes * histogram.shape[-1]
+                totals = (np.rint(residuals) + 1j) * (lots * salt <= last_lot)
+                columns = leaves[: tree + 1] if self.is_grown else [bins[index] for index in self.inputs[tree]]
+                for sums, column in zip(histogram.reshape(len(columns), -1), columns, strict=True):
+                    np.add.at(sums, node_starts + column, totals)
+                residuals -= self.trees.values[tree].take(nodes)
+            yield histogram
+
+    def deepened(self, histograms: Iterable[np.ndarray], n_inputs: int) -> Forest:
         """The trees with one more level, and provisional leaf values."""
         splits = [best_splits(histogram, self.settings.min_leaf_rows) for histogram in histograms]
         inputs, missing_right, cuts, children = map(np.array, zip(*splits, strict=True))
@@ -159,7 +166,7 @@ class Cohort(NamedTuple):
         values = inherited + remaining * (rate * mean_residual(children) - inherited)
         return Forest(columns, cuts, np.zeros(cuts.shape), values)
 
-    def finished(self, histograms: np.ndarray) -> Forest:
+    def finished(self, histograms: Iterable[np.ndarray]) -> Forest:
         """The grown trees with their final leaf values, each fitted after the trees before it."""
         values, gains = self.trees.values.copy(), self.trees.gains.copy()
         for tree, shared in enumerate(histograms):
@@ -232,7 +239,7 @@ def _run_pass(
         return pa.table({"fit": parts["fit"][:1], "cohort": parts["cohort"][:1], **arrays})
 
     key = ["fit", "cohort"]
-    tallies = merge_in_tree(blocks, partial(_tally_task, recent, growing), merge, _TALLY_SCHEMA, key)
+    tallies = merge_in_tree(blocks, partial(_tally_task, recent, growing), merge, _TALLY_SCHEMA, key, _FAN_IN)
     return {
         (fit, index): Forest.of_lists(len(growing[fit][index].salts), arrays)
         for fit, index, *arrays in tallies.groupBy(*key).applyInArrow(advance, _GROWN_SCHEMA).collect()
@@ -242,33 +249,37 @@ def _run_pass(
 def _tally_task(
     recent: Mapping[int, list[Forest]], growing: Mapping[int, list[Cohort]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for fit, blocks in groupby(Block.unpack(batches), attrgetter("fit")):
-        tallies = [cohort.empty_histograms() for cohort in growing[fit]]
-        for block in blocks:
-            cells = both_ways(block.bins)
-            block = block.after(recent[fit], cells)
-            for cohort, histograms in zip(growing[fit], tallies, strict=True):
-                block = cohort.tally(block, cells, histograms)
-        for index, histograms in enumerate(tallies):
-            yield _sparse(fit, index, histograms)
+    for fit, of_fit in groupby(Block.unpack(batches), attrgetter("fit")):
+        for blocks in batched((block.after(recent[fit]) for block in of_fit), _OPEN_BLOCKS):
+            for index, cohort in enumerate(growing[fit]):
+                yield _sparse(fit, index, cohort.tally(blocks))
 
 
 def _catch_up(recent: Mapping[int, list[Forest]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in Block.unpack(batches):
-        yield block.after(recent[block.fit], both_ways(block.bins)).pack()
+        yield block.after(recent[block.fit]).pack()
 
 
-def _sparse(fit: int, cohort: int, histograms: np.ndarray) -> pa.RecordBatch:
-    """Most cells of a deep level are empty, so only the others are shuffled."""
-    cells = np.flatnonzero(histograms.imag > 0).astype(np.int32)
-    key = {"fit": np.int32([fit]), "cohort": np.int32([cohort])}
-    return pa.record_batch({**key, "cells": [cells.tobytes()], "totals": [histograms.take(cells).tobytes()]})
+def _sparse(fit: int, cohort: int, histograms: Iterable[np.ndarray]) -> pa.RecordBatch:
+    """One row per tree. Most places in a deep level's histogram are empty, so only the others are shuffled."""
+    rows = []
+    for tree, histogram in enumerate(histograms):
+        places = np.flatnonzero(histogram.imag > 0).astype(np.int32)
+        key = {"fit": np.int32(fit), "cohort": np.int32(cohort), "tree": np.int32(tree)}
+        rows.append({**key, "places": places.tobytes(), "totals": histogram.take(places).tobytes()})
+    return pa.RecordBatch.from_pylist(rows)
 
 
-def _summed(parts: pa.Table, growing: Mapping[int, list[Cohort]]) -> tuple[int, int, np.ndarray]:
-    """The fit and cohort index of some :func:`_sparse` tallies, and their sum."""
-    fit, index = parts["fit"][0].as_py(), parts["cohort"][0].as_py()
-    histograms = growing[fit][index].empty_histograms()
-    for part in parts.to_pylist():
-        np.add.at(histograms.ravel(), np.frombuffer(part["cells"], np.int32), np.frombuffer(part["totals"], complex))
-    return fit, index, histograms
+def _summed(parts: pa.Table, growing: Mapping[int, list[Cohort]]) -> tuple[int, int, Iterator[np.ndarray]]:
+    """The fit and cohort index of some :func:`_sparse` rows and, tree by tree, the sum of their histograms."""
+    rows = sorted(parts.to_pylist(), key=itemgetter("tree"))
+    fit, index = rows[0]["fit"], rows[0]["cohort"]
+
+    def histograms() -> Iterator[np.ndarray]:
+        for tree, of_tree in groupby(rows, itemgetter("tree")):
+            total = growing[fit][index].empty_histogram(tree)
+            for row in of_tree:
+                np.add.at(total.ravel(), np.frombuffer(row["places"], np.int32), np.frombuffer(row["totals"], complex))
+            yield total
+
+    return fit, index, histograms()

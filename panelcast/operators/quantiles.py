@@ -20,7 +20,7 @@ from panelcast.sources.sinks import materialize
 # Buckets are values cut to this many significant bits; a double has 53.
 _COARSE_BITS = 8
 _FINER_BITS = 16
-_RANGE_BITS = 12
+_WHOLE_NUMBER_BITS = 12
 _ALL_BITS = 53
 # One task may order this many values directly.
 SORT_LIMIT = 2**22
@@ -114,7 +114,9 @@ def quantile_ranges(rows: DataFrame, columns: Sequence[str], n_ranges: int, expa
     """
     group = [expanding.column, "column_index"]
     cells = melt(rows, columns, [expanding.column, F.lit(1).alias("n")]).where("value IS NOT NULL")
-    counts = _count(cells.withColumn("bucket", _bucket(_RANGE_BITS)), [*group, "bucket"], expanding)
+    # Whole numbers get finer buckets, which keep neighbouring years apart.
+    bucket = F.when(F.expr("value = rint(value)"), _bucket(_WHOLE_NUMBER_BITS)).otherwise(_bucket(_COARSE_BITS))
+    counts = _count(cells.withColumn("bucket", bucket), [*group, "bucket"], expanding)
     return (
         _in_order(counts, group, "bucket")
         .withColumn("n_values", F.sum("n").over(Window.partitionBy(*group)))

@@ -12,16 +12,21 @@ from pyspark.sql.streaming import DataStreamReader
 
 from panelcast.operators.ordering import splittable
 from panelcast.sources.csv_layouts import CSV_LAYOUTS, CsvLayout, is_blank, without_carriage_return
+from panelcast.sources.folders import last_match
 
 
 def read_lines(spark: SparkSession, csv_dir: str, layout: CsvLayout) -> DataFrame:
     """Every ``line`` of one kind of file in the folder, with its ``source_file``."""
-    return _lines(spark.read, csv_dir, layout)
+    found = [f"{csv_dir}/{place}" for place in _places(layout) if last_match(spark, f"{csv_dir}/{place}")]
+    if not found:
+        raise FileNotFoundError(f"Neither {csv_dir} nor a folder in it holds {layout.file_name}.")
+    return _lines(spark.read, found)
 
 
 def stream_lines(spark: SparkSession, csv_dir: str, layout: CsvLayout, files_per_batch: int = 1000) -> DataFrame:
     """The lines of :func:`read_lines`, as their files land in the folder."""
-    return _lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), csv_dir, layout)
+    files = f"{csv_dir}/{{{','.join(_places(layout))}}}"
+    return _lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), files)
 
 
 def archived_lines(csv_lines: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -99,8 +104,11 @@ def audit_exports(csv_lines: DataFrame) -> DataFrame:
     )
 
 
-def _lines(reader: DataFrameReader | DataStreamReader, csv_dir: str, layout: CsvLayout) -> DataFrame:
-    files = f"{csv_dir}/{{{layout.file_name},*/{layout.file_name}}}"
+def _places(layout: CsvLayout) -> list[str]:
+    return [layout.file_name, f"*/{layout.file_name}"]
+
+
+def _lines(reader: DataFrameReader | DataStreamReader, files: str | list[str]) -> DataFrame:
     text = reader.schema("value string").text(files, lineSep="\n", recursiveFileLookup=True)
     return text.select(
         F.col("_metadata.file_path").alias("source_file"), without_carriage_return(F.col("value")).alias("line")

@@ -2,7 +2,6 @@
 
 import json
 import logging
-import re
 import tempfile
 import uuid
 from typing import Any
@@ -15,14 +14,14 @@ log = logging.getLogger(__name__)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session in local mode may leave it unset; it then gets a temporary folder. After this
+    Only a session on a single machine may leave it unset; it then gets a temporary folder. After this
     call, ``checkpoint()`` works in the session.
     """
     context = spark.sparkContext
     checkpoints = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or checkpoints
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="panelcast-")
     if not checkpoints:

@@ -57,6 +57,11 @@ def test_every_line_is_loaded_or_quarantined_with_its_reason(spark, tmp_path):
     assert {Path(row.source_file).name for row in quarantine} == {"train.csv"}
 
 
+def test_an_absent_file_is_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="stores.csv"):
+        ingest.load_stores_csv(spark, str(tmp_path))
+
+
 def test_conflicting_keys_are_quarantined_with_all_their_rows(spark, awkward_dir, tmp_path):
     ingest.import_csv_folder(spark, awkward_dir, str(tmp_path))
     conflicts = StoredTable(spark, f"{tmp_path}/loading/quarantine/stores_conflicts").read().orderBy("store_size")
