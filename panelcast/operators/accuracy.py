@@ -15,9 +15,9 @@ from panelcast.functions.metrics import (
     weighted_mae,
 )
 from panelcast.operators.context import join_holidays, join_stores
-from panelcast.operators.ordering import splittable
 from panelcast.operators.quantiles import exact_quantiles
 from panelcast.operators.series import labelled
+from panelcast.sources.sinks import materialize
 
 HOLIDAY_WEIGHT = 5.0
 
@@ -142,7 +142,7 @@ def error_bands(pairs: DataFrame, is_earlier: Column, coverage: float) -> DataFr
     is_held = F.col("excess").between(F.col("lower_share"), F.col("upper_share"))
     return (
         pairs.where(~is_earlier)
-        .join(splittable(bands), "model_type", "left")
+        .join(materialize(bands), "model_type", "left")
         .groupBy(F.struct("model_type", "lower_share", "upper_share").alias("band"))
         .agg(F.count("*").alias("n_later"), F.avg(is_held.cast("double")).alias("later_coverage"))
         .select("band.*", "n_later", "later_coverage")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelcast.sources.folders import shared_folder
+from panelcast.sources.sinks import materialize
 from panelcast.sources.tables import small_table
 
 # Spark numbers part files with five digits; with more files, name order would not be row order.
@@ -48,7 +49,7 @@ def with_number_in_group(rows: DataFrame, group: Sequence[str], order: Sequence[
     placed, _ = with_row_position(rows, [*group, *order])
     starts = placed.groupBy(*group).agg(F.min("row_position").alias("group_start"))
     return (
-        placed.join(splittable(starts), list(group))
+        placed.join(materialize(starts), list(group))
         .withColumn(name, F.expr("row_position - group_start + 1"))
         .drop("row_position", "group_start")
     )
@@ -59,6 +60,9 @@ def splittable(lookup: DataFrame) -> DataFrame:
 
     Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle.
     An aggregate would otherwise run in the join's stage and keep the hot key in one task.
+
+    If the key may have very few values, store the aggregate instead. Spark then knows its size at once,
+    whereas a broadcast chosen after the shuffle would run in no more tasks than the key has values.
     """
     return lookup.hint("rebalance")
 

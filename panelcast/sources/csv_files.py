@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from panelcast.operators.ordering import splittable
 from panelcast.sources.csv_layouts import CSV_LAYOUTS, CsvLayout, is_blank, without_carriage_return
 from panelcast.sources.folders import last_match
+from panelcast.sources.sinks import materialize
 
 
 def read_lines(spark: SparkSession, csv_dir: str, layout: CsvLayout) -> DataFrame:
@@ -66,7 +66,7 @@ def unpack_exports(csv_lines: DataFrame, layout: CsvLayout, csv_dir: str, part_l
     part, order = ["export_id", "part"], ["line_no", "line_id"]
     header = F.when(F.row_number().over(Window.partitionBy(part).orderBy(order)) == 1, layout.header)
     (
-        lines.join(splittable(exports), "export_id")
+        lines.join(materialize(exports), "export_id")
         .withColumn("part", F.pmod(F.xxhash64("line_id"), F.col("n_parts")))
         .withColumn("value", F.concat_ws("\n", header, "line_text"))
         .sortWithinPartitions(*part, *order)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.ordering import splittable, with_number_in_group
+from panelcast.operators.ordering import with_number_in_group
+from panelcast.sources.sinks import materialize
 from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import small_table
 from panelcast.tracking.reports import JOB
@@ -42,7 +43,7 @@ class Registry:
         latest = stored.groupBy("experiment_id").agg(F.max("registered_version").alias("latest"))
         self._table.write(
             with_number_in_group(fresh, ["experiment_id"], ["started_at", "run_id"], "place")
-            .join(splittable(latest), "experiment_id", "left")
+            .join(materialize(latest), "experiment_id", "left")
             .selectExpr(*JOB, "run_id", "coalesce(latest, 0) + place AS registered_version")
         )
 

@@ -87,6 +87,12 @@ def test_joins_split_a_store_that_holds_a_third_of_the_rows(spark, context):
     assert placed.task.value_counts().max() < 60_000 / 4
 
 
+def test_pairs_are_not_shuffled_by_their_few_models(spark, sample_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        plan = plan_of(accuracy.forecast_error_bands(spark, sample_dir))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(model_type" not in plan
+
+
 def test_summaries_of_many_tasks_merge_in_a_tree(spark):
     chance = np.random.default_rng(1)
     cells = chance.normal([[1e9], [0]], 1, (2, 900))
