@@ -11,7 +11,7 @@ those of plain boosting: the rate times the mean residual after all earlier, fin
 
 Residuals are tallied as whole numbers, whose sums are exact in any order, so the same rows and seed
 give the same trees on any cluster. They live in a table in the shared folder, so a lost executor costs
-only its running tasks.
+only its part of one pass.
 """
 
 from __future__ import annotations
