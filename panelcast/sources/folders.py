@@ -41,6 +41,12 @@ def job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return folder
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its file system spelt out, so that it means the same on every machine."""
+    fs, path = _locate(spark, location)
+    return fs.makeQualified(path).toString()
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern, if there is one."""
     fs, path = _locate(spark, pattern)
