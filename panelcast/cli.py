@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -27,20 +28,20 @@ from panelcast.session import start_session
 _MODULES = (ingest, inspection, features, series, folds, training, linear, boosting, accuracy, runs, updates, streams)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by its command name."""
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job of the modules by its command name."""
     return {
         name.replace("_", "-"): job
-        for module in _MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="panelcast", description="Run a weekly sales forecasting job on Spark.")
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="panelcast", description="Run a job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the input tables or CSV files")
@@ -53,8 +54,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    arguments = vars(build_parser(modules).parse_args(argv))
     job, save, show, web_ui = (arguments.pop(name) for name in ("job", "save", "show", "spark_ui"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("panelcast").setLevel(logging.INFO)
