@@ -1,65 +1,29 @@
-"""Gradient boosting as a series of Spark passes over binned rows.
+"""Gradient boosting on binned rows, with MLlib's ``GBTRegressor``.
 
-In a pass, every task tallies histograms of its rows, a shuffle sums them, and the tasks after the
-shuffle choose the splits. Only the trees come back. Every split is decided on all sampled rows.
-
-Growing one level of one tree per pass, as MLlib does, takes 18,000 passes for six fits of 500 trees
-of depth 6. Here they take 47, because the fits share each pass and the trees overlap: a *cohort* of a
-few trees starts in every pass, and every unfinished cohort grows by one level. A tree's splits are
-chosen on the residual that all earlier trees leave as far as they have grown. Its leaf values are
-those of plain boosting: the rate times the mean residual after all earlier, finished trees.
-
-Residuals are tallied as whole numbers, whose sums are exact in any order, so the same rows and seed
-give the same trees on any cluster. They live in a table in the shared folder, so a lost executor costs
-only its part of one pass.
+Trees grow strictly one after another: every split of a tree is chosen on the residuals that all earlier,
+finished trees leave. As always in MLlib, the first tree counts in full and the later ones at the learning rate.
 """
 
-from __future__ import annotations
-
-import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched, groupby
-from operator import attrgetter, itemgetter
-from typing import Literal, NamedTuple
+from typing import Literal
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.models.forest import LAST_BIN, Forest, best_splits, both_ways, mean_residual, split_gains
-from panelcast.operators.partials import merge_in_tree
-from panelcast.sources.folders import ScratchFolder
-from panelcast.sources.sinks import write_table
+from panelcast.models.forest import LAST_BIN, Forest
+from panelcast.sources.folders import ScratchFolder, shared_folder
 
-BLOCK_SCHEMA = "fit int, piece bigint, bins binary, residuals binary, lots binary"
-_PACKED_TYPES = {"bins": np.uint8, "residuals": np.float64, "lots": np.uint32}
-_TALLY_SCHEMA = "fit int, cohort int, tree int, places binary, totals binary"
-_GROWN_SCHEMA = "fit int, cohort int, columns array<long>, cuts array<long>, gains array<double>, values array<double>"
-
-# The least and greatest sum of a cohort's learning rates. The residuals change fastest at first, so
-# between these limits a cohort has a tenth as many trees as were started before it.
-_COHORT_RATES = (0.25, 1.0)
-_COHORT_GROWTH = 0.1
-# One task sums a cohort's histograms from so many others, so its trees may have only so many leaves together.
-_FAN_IN = 12
-_COHORT_LEAVES = 1280
 _MAX_DEPTH = 10
-# The stored residuals are brought up to date once this many cohorts have finished since.
-_STORE_AFTER = 6
-# A block of this many pieces of this many rows fits in a core's cache.
-_BLOCK_PIECES = 16
-_PIECE_ROWS = 1000
-# A task holds this many blocks at a time.
-_OPEN_BLOCKS = 64
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How to boost, and by which ``importance`` to rank the inputs afterwards.
 
-    Each tree sees ``row_share`` of the rows and ``input_share`` of the inputs. With ``keep_missing``,
+    Each tree sees ``row_share`` of the rows, and each split ``input_share`` of the inputs. With ``keep_missing``,
     every split learns which side null inputs take; otherwise they are filled with training medians.
     """
 
@@ -85,201 +49,47 @@ class TreeSettings:
             raise ValueError(f"max_bins must be from 3 to {LAST_BIN}, not {self.max_bins}.")
 
 
-class Block(NamedTuple):
-    """Some thousand training rows of one fit.
-
-    ``bins`` has one row of bytes per input. ``residuals`` are in a unit so small that fractions of it
-    do not matter. A row's lot is a 32-bit hash of its content, and decides which trees sample it.
-    """
-
-    fit: int
-    bins: np.ndarray
-    residuals: np.ndarray
-    lots: np.ndarray
-
-    def pack(self) -> pa.RecordBatch:
-        """The block as table rows, in pieces small enough to be spread evenly. ``piece`` orders them at random."""
-        pieces = [slice(start, start + _PIECE_ROWS) for start in range(0, len(self.lots), _PIECE_ROWS)]
-        packed = {name: [getattr(self, name)[..., rows].tobytes() for rows in pieces] for name in _PACKED_TYPES}
-        fit = np.full(len(pieces), self.fit, np.int32)
-        return pa.record_batch({"fit": fit, "piece": self.lots[::_PIECE_ROWS].astype(np.int64), **packed})
-
-    @classmethod
-    def unpack(cls, batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-        for fit, of_fit in groupby((piece for batch in batches for piece in batch.to_pylist()), itemgetter("fit")):
-            for pieces in batched(of_fit, _BLOCK_PIECES):
-                bins, residuals, lots = (
-                    [np.frombuffer(piece[name], kind) for piece in pieces] for name, kind in _PACKED_TYPES.items()
-                )
-                bins = [cells.reshape(-1, len(rows)) for cells, rows in zip(bins, lots, strict=True)]
-                yield cls(fit, np.hstack(bins), np.hstack(residuals), np.hstack(lots))
-
-    def after(self, forests: Iterable[Forest]) -> Block:
-        """The block with the residuals that these further trees leave."""
-        cells = both_ways(self.bins)
-        return self._replace(residuals=self.residuals - sum(step for trees in forests for step in trees.steps(cells)))
-
-
-class Cohort(NamedTuple):
-    """Trees that grow together. Each has its own ``inputs``, and its own odd ``salts`` to draw rows with."""
-
-    trees: Forest
-    inputs: np.ndarray
-    salts: np.ndarray
-    settings: TreeSettings
-
-    @property
-    def is_grown(self) -> bool:
-        return self.trees.depth == self.settings.max_depth
-
-    def empty_histogram(self, tree: int) -> np.ndarray:
-        """Once the trees are grown, those up to this one take the place of inputs, and their leaves that of bins."""
-        n_nodes = 2**self.trees.depth
-        n_inputs, n_bins = (tree + 1, n_nodes) if self.is_grown else (self.inputs.shape[1], self.settings.max_bins)
-        return np.zeros((n_inputs, n_nodes, n_bins), complex)
-
-    def tally(self, blocks: Sequence[Block]) -> Iterator[np.ndarray]:
-        """Tree by tree, the histogram of the blocks' rows. Each tree is subtracted from their residuals in place."""
-        last_lot = math.ceil(self.settings.row_share * 2**32) - 1
-        routed = [[leaves.astype(np.uint16) for leaves in self.trees.leaves(both_ways(block.bins))] for block in blocks]
-        for tree, salt in enumerate(self.salts):
-            histogram = self.empty_histogram(tree)
-            for (_, bins, residuals, lots), leaves in zip(blocks, routed, strict=True):
-                nodes = leaves[tree].astype(np.intp)
-                node_starts = nodes * histogram.shape[-1]
-                totals = (np.rint(residuals) + 1j) * (lots * salt <= last_lot)
-                columns = leaves[: tree + 1] if self.is_grown else [bins[index] for index in self.inputs[tree]]
-                for sums, column in zip(histogram.reshape(len(columns), -1), columns, strict=True):
-                    np.add.at(sums, node_starts + column, totals)
-                residuals -= self.trees.values[tree].take(nodes)
-            yield histogram
-
-    def deepened(self, histograms: Iterable[np.ndarray], n_inputs: int) -> Forest:
-        """The trees with one more level, and provisional leaf values."""
-        splits = [best_splits(histogram, self.settings.min_leaf_rows) for histogram in histograms]
-        inputs, missing_right, cuts, children = map(np.array, zip(*splits, strict=True))
-        columns = np.take_along_axis(self.inputs, inputs, axis=1) + n_inputs * missing_right
-        columns, cuts = np.hstack([self.trees.columns, columns]), np.hstack([self.trees.cuts, cuts])
-        # The trees see the same new detail, and each earlier one will have removed its share of it.
-        rate, inherited = self.settings.learning_rate, self.trees.values.repeat(2, axis=1)
-        remaining = (1 - rate) ** np.arange(len(inherited))[:, None]
-        values = inherited + remaining * (rate * mean_residual(children) - inherited)
-        return Forest(columns, cuts, np.zeros(cuts.shape), values)
-
-    def finished(self, histograms: Iterable[np.ndarray]) -> Forest:
-        """The grown trees with their final leaf values, each fitted after the trees before it."""
-        values, gains = self.trees.values.copy(), self.trees.gains.copy()
-        for tree, shared in enumerate(histograms):
-            # The rows were tallied with the provisional values of the earlier trees. Knowing how many
-            # rows two leaves share, the totals can be corrected without another pass.
-            correction = np.einsum("tlm,tm->l", shared[:tree].imag, (values - self.trees.values)[:tree])
-            leaves = shared[tree].diagonal() - correction
-            values[tree], gains[tree] = self.settings.learning_rate * mean_residual(leaves), split_gains(leaves)
-        return self.trees._replace(gains=gains, values=values)
-
-
-def boost(blocks: DataFrame, fits: Sequence[int], n_inputs: int, settings: TreeSettings) -> dict[int, Forest]:
-    """The trees of every fit, from a table of packed blocks. Their cuts are bin numbers."""
-    scratch = ScratchFolder(blocks.sparkSession)
-    blocks = write_table(blocks, scratch.table_path)
-    waiting = _draw_cohorts(n_inputs, settings)
-    growing: dict[int, list[Cohort]] = {fit: [] for fit in fits}
-    finished: dict[int, list[Forest]] = {fit: [] for fit in fits}
-    # How many finished cohorts the stored residuals reflect. Tasks subtract the later ones themselves.
-    n_stored = 0
-
-    while waiting or any(growing.values()):
-        starting, waiting = waiting[:1], waiting[1:]
-        growing = {fit: cohorts + starting for fit, cohorts in growing.items()}
-        grown = _run_pass(blocks, {fit: finished[fit][n_stored:] for fit in fits}, growing, n_inputs)
-        for fit in fits:
-            steps = [(cohort, grown[fit, index]) for index, cohort in enumerate(growing[fit])]
-            finished[fit] += [trees for cohort, trees in steps if cohort.is_grown]
-            growing[fit] = [cohort._replace(trees=trees) for cohort, trees in steps if not cohort.is_grown]
-
-        if waiting and len(finished[fits[0]]) == n_stored + _STORE_AFTER:
-            catch_up = partial(_catch_up, {fit: finished[fit][n_stored:] for fit in fits})
-            outdated, scratch = scratch, ScratchFolder(blocks.sparkSession)
-            blocks = write_table(blocks.mapInArrow(catch_up, BLOCK_SCHEMA), scratch.table_path)
-            outdated.remove()
-            n_stored += _STORE_AFTER
+def boost(rows: DataFrame, columns: Sequence[int], settings: TreeSettings) -> Forest:
+    """The trees for rows of a ``label`` and ``bins``, one for each of the ``columns``. Their cuts are bin numbers."""
+    # MLlib cuts the lineage of its residuals with checkpoints in the shared folder.
+    shared_folder(rows.sparkSession)
+    booster = GBTRegressor(
+        maxIter=settings.n_estimators,
+        maxDepth=settings.max_depth,
+        # MLlib fits its trees to twice the residual.
+        stepSize=settings.learning_rate / 2,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.input_share)),
+        minInstancesPerNode=settings.min_leaf_rows,
+        maxBins=LAST_BIN + 1,
+        seed=settings.seed,
+    )
+    fitted = booster.fit(rows.select("label", array_to_vector("bins").alias("features")))
+    return _as_forest(rows.sparkSession, fitted, columns, settings.max_depth)
+
+
+def _as_forest(spark: SparkSession, fitted: GBTRegressionModel, columns: Sequence[int], depth: int) -> Forest:
+    """MLlib shows the nodes of its trees only in the table that it saves them in."""
+    scratch = ScratchFolder(spark)
+    fitted.write().session(spark).save(scratch.table_path)
+    saved = spark.read.parquet(f"{scratch.table_path}/data").select("treeID", "nodeData.*").toArrow().to_pylist()
     scratch.remove()
-    return {fit: Forest.joined(forests) for fit, forests in finished.items()}
-
-
-def _draw_cohorts(n_inputs: int, settings: TreeSettings) -> list[Cohort]:
-    """All trees as bare roots, with their random choices made."""
-    chance = np.random.default_rng(settings.seed)
-    n_drawn = max(1, round(settings.input_share * n_inputs))
-    smallest, largest = (max(1, int(rate / settings.learning_rate)) for rate in _COHORT_RATES)
-    largest = min(largest, _COHORT_LEAVES // 2**settings.max_depth)
-    cohorts, started = [], 0
-    while started < settings.n_estimators:
-        n_trees = min(max(smallest, int(started * _COHORT_GROWTH)), largest, settings.n_estimators - started)
-        started += n_trees
-        inputs = np.array([chance.permutation(n_inputs)[:n_drawn] for _ in range(n_trees)])
-        salts = chance.integers(2**32, size=n_trees, dtype=np.uint32) | 1
-        cohorts.append(Cohort(Forest.of_roots(n_trees), inputs, salts, settings))
-    return cohorts
-
-
-def _run_pass(
-    blocks: DataFrame, recent: Mapping[int, list[Forest]], growing: Mapping[int, list[Cohort]], n_inputs: int
-) -> dict[tuple[int, int], Forest]:
-    """Advance every cohort by one step, in one scan and one shuffle. The keys are fit and cohort index."""
-
-    def merge(parts: pa.Table) -> pa.Table:
-        return pa.table(_sparse(*_summed(parts, growing)))
-
-    def advance(parts: pa.Table) -> pa.Table:
-        fit, index, histograms = _summed(parts, growing)
-        cohort = growing[fit][index]
-        trees = cohort.finished(histograms) if cohort.is_grown else cohort.deepened(histograms, n_inputs)
-        arrays = {name: [array.ravel()] for name, array in trees._asdict().items()}
-        return pa.table({"fit": parts["fit"][:1], "cohort": parts["cohort"][:1], **arrays})
-
-    key = ["fit", "cohort"]
-    tallies = merge_in_tree(blocks, partial(_tally_task, recent, growing), merge, _TALLY_SCHEMA, key, _FAN_IN)
-    return {
-        (fit, index): Forest.of_lists(len(growing[fit][index].salts), arrays)
-        for fit, index, *arrays in tallies.groupBy(*key).applyInArrow(advance, _GROWN_SCHEMA).collect()
-    }
-
-
-def _tally_task(
-    recent: Mapping[int, list[Forest]], growing: Mapping[int, list[Cohort]], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for fit, of_fit in groupby(Block.unpack(batches), attrgetter("fit")):
-        for blocks in batched((block.after(recent[fit]) for block in of_fit), _OPEN_BLOCKS):
-            for index, cohort in enumerate(growing[fit]):
-                yield _sparse(fit, index, cohort.tally(blocks))
-
-
-def _catch_up(recent: Mapping[int, list[Forest]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in Block.unpack(batches):
-        yield block.after(recent[block.fit]).pack()
-
-
-def _sparse(fit: int, cohort: int, histograms: Iterable[np.ndarray]) -> pa.RecordBatch:
-    """One row per tree. Most places in a deep level's histogram are empty, so only the others are shuffled."""
-    rows = []
-    for tree, histogram in enumerate(histograms):
-        places = np.flatnonzero(histogram.imag > 0).astype(np.int32)
-        key = {"fit": np.int32(fit), "cohort": np.int32(cohort), "tree": np.int32(tree)}
-        rows.append({**key, "places": places.tobytes(), "totals": histogram.take(places).tobytes()})
-    return pa.RecordBatch.from_pylist(rows)
-
-
-def _summed(parts: pa.Table, growing: Mapping[int, list[Cohort]]) -> tuple[int, int, Iterator[np.ndarray]]:
-    """The fit and cohort index of some :func:`_sparse` rows and, tree by tree, the sum of their histograms."""
-    rows = sorted(parts.to_pylist(), key=itemgetter("tree"))
-    fit, index = rows[0]["fit"], rows[0]["cohort"]
-
-    def histograms() -> Iterator[np.ndarray]:
-        for tree, of_tree in groupby(rows, itemgetter("tree")):
-            total = growing[fit][index].empty_histogram(tree)
-            for row in of_tree:
-                np.add.at(total.ravel(), np.frombuffer(row["places"], np.int32), np.frombuffer(row["totals"], complex))
-            yield total
-
-    return fit, index, histograms()
+    nodes, weights = {(node["treeID"], node["id"]): node for node in saved}, fitted.treeWeights
+    forest = Forest.without_splits(len(weights), depth)
+
+    def copy(tree: int, node_id: int, level: int, place: int) -> None:
+        node = nodes[tree, node_id]
+        if node["leftChild"] < 0:
+            forest.values[tree, place << (depth - level)] = weights[tree] * node["prediction"]
+            return
+        slot = tree, 2**level - 1 + place
+        forest.columns[slot] = columns[node["split"]["featureIndex"]]
+        forest.cuts[slot] = np.floor(node["split"]["leftCategoriesOrThreshold"][0])
+        # MLlib's gain is per row and, after the first tree, of twice the residual.
+        forest.gains[slot] = node["gain"] * node["impurityStats"][0] / (4 if tree else 1)
+        copy(tree, node["leftChild"], level + 1, 2 * place)
+        copy(tree, node["rightChild"], level + 1, 2 * place + 1)
+
+    for tree in range(len(weights)):
+        copy(tree, 0, 0, 0)
+    return forest

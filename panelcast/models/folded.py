@@ -26,11 +26,15 @@ def fold_column(name: str, fold: int) -> str:
 
 
 class Labels(NamedTuple):
-    """The number of some rows, their mean label, and the distance from their least label to their greatest."""
+    """The number of some rows and their mean label.
+
+    ``offset`` is the point nearest to 0 between the least and the greatest label. Sums of squares around it
+    do not cancel out for labels far from 0, and unlike the mean it does not depend on the order of addition.
+    """
 
     n_rows: int
     mean: float
-    span: float
+    offset: float
 
 
 @dataclass(frozen=True)
@@ -61,10 +65,20 @@ class FoldedMatrix:
         return self._medians(sources, _distinct(sources))
 
     def range_tops(self, inputs: Sequence[str], folds: Sequence[int], n_ranges: int) -> dict[int, list[list[float]]]:
-        """Per fold, the :func:`quantile_ranges` of each input over its training rows. All folds share one scan."""
+        """Per fold, the :func:`quantile_ranges` of each input's training values. All folds share two scans."""
         sources = {fold: self.columns_of(inputs, fold) for fold in folds}
         return self._learn(sources, partial(quantile_ranges, columns=_distinct(sources), n_ranges=n_ranges), "tops", [])
 
+    def has_gaps(self, inputs: Sequence[str], folds: Sequence[int]) -> dict[int, list[bool]]:
+        """Per fold, whether each input is null in any of its training rows. All folds share one scan."""
+        sources = {fold: self.columns_of(inputs, fold) for fold in folds}
+        firsts = (F.min(F.when(F.isnull(name), F.col("block"))).alias(name) for name in _distinct(sources))
+        first_gap = self.rows.withColumn("block", self.folds.block()).agg(*firsts).first()
+        return {
+            fold: [first_gap[name] in range(self.folds.last_training_block(fold) + 1) for name in names]
+            for fold, names in sources.items()
+        }
+
     def training_labels(self, folds: Sequence[int]) -> dict[int, Labels]:
         """Per fold, a summary of its training labels. All folds share one scan."""
         figures = F.count("*"), F.sum(SALES), F.min(SALES), F.max(SALES)
@@ -75,7 +89,7 @@ class FoldedMatrix:
             if not training:
                 raise ValueError("There are no rows to learn from.")
             counts, totals, lows, highs = zip(*training, strict=True)
-            labels[fold] = Labels(sum(counts), sum(totals) / sum(counts), max(highs) - min(lows))
+            labels[fold] = Labels(sum(counts), sum(totals) / sum(counts), min(max(0.0, min(lows)), max(highs)))
         return labels
 
     def filled_moments(self, columns: Sequence[str], folds: Sequence[int]) -> dict[int, Moments]:

@@ -1,8 +1,4 @@
-"""Regression trees as arrays: how rows find their leaves, and how a histogram decides a split.
-
-A *histogram* holds, per input, node and bin, the rows' summed residual and their number. The two are
-kept as the real and imaginary part of one complex number, so that one addition updates both.
-"""
+"""Regression trees as arrays, and how rows find their leaves."""
 
 from __future__ import annotations
 
@@ -11,8 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Bins are bytes. Bin 0 holds the missing values, and no present value is in the last.
-MISSING_BIN = 0
+# Missing values go to bin 0 or to this one; no present value does.
 LAST_BIN = 255
 
 
@@ -36,13 +31,9 @@ class Forest(NamedTuple):
         return cls(*(np.array(array).reshape(n_trees, -1) for array in arrays))
 
     @classmethod
-    def of_roots(cls, n_trees: int) -> Forest:
-        no_nodes = np.zeros((n_trees, 0), int)
-        return cls(no_nodes, no_nodes, no_nodes.astype(float), np.zeros((n_trees, 1)))
-
-    @classmethod
-    def joined(cls, forests: Iterable[Forest]) -> Forest:
-        return cls(*map(np.concatenate, zip(*forests, strict=True)))
+    def without_splits(cls, n_trees: int, depth: int) -> Forest:
+        nodes = n_trees, 2**depth - 1
+        return cls(np.zeros(nodes, int), np.full(nodes, LAST_BIN), np.zeros(nodes), np.zeros((n_trees, 2**depth)))
 
     def to_lists(self) -> list[list]:
         return [array.ravel().tolist() for array in self]
@@ -55,7 +46,7 @@ class Forest(NamedTuple):
         """Tree by tree, the leaf of every row."""
         n_rows = cells.shape[1]
         rows = np.arange(n_rows)
-        for starts, cuts in zip(self.columns * n_rows, self.cuts.astype(cells.dtype), strict=True):
+        for starts, cuts in zip(self.columns * n_rows, self.cuts, strict=True):
             node = np.zeros(n_rows, np.intp)
             for first in 2 ** np.arange(self.depth) - 1:
                 node = 2 * node + (cells.take(starts[first:].take(node) + rows) > cuts[first:].take(node))
@@ -68,54 +59,4 @@ class Forest(NamedTuple):
 
 def both_ways(inputs: np.ndarray) -> np.ndarray:
     """An array with one row per input, twice: with the missing cells lowest, then with them highest."""
-    if inputs.dtype == np.uint8:
-        return np.concatenate([inputs, np.where(inputs == MISSING_BIN, LAST_BIN, inputs)])
     return np.concatenate([np.fmax(inputs, -np.inf), np.fmin(inputs, np.inf)])
-
-
-class Splits(NamedTuple):
-    """The best split of every node of one level, and the totals of the nodes that it makes."""
-
-    inputs: np.ndarray
-    missing_right: np.ndarray
-    cuts: np.ndarray
-    children: np.ndarray
-
-
-def best_splits(histogram: np.ndarray, min_leaf_rows: int) -> Splits:
-    """Try every input, cut and side for the missing values, and keep what removes most squared error."""
-    n_inputs, n_nodes, n_bins = histogram.shape
-    nodes = np.arange(n_nodes)
-    up_to = histogram.swapaxes(0, 1).cumsum(axis=2)
-    missing, total = up_to[:, :, :1], up_to[:, 0, -1]
-    # A cut above all present values has no finite threshold. Cutting below them all makes the same split.
-    present_up_to = np.where(up_to.imag < up_to.imag[:, :, -1:], up_to - missing, 0)
-    lefts = np.concatenate([up_to, present_up_to], axis=1).reshape(n_nodes, -1)
-
-    sums, counts, n_rows = lefts.real, lefts.imag, total.imag[:, None]
-    allowed = (counts >= min_leaf_rows) & (counts <= n_rows - min_leaf_rows)
-    excess = sums - counts * mean_residual(total)[:, None]
-    gains = np.divide(excess**2, counts * (n_rows - counts), out=np.zeros(allowed.shape), where=allowed)
-
-    best = gains.argmax(axis=1)
-    missing_right, inputs, cuts = np.unravel_index(best, (2, n_inputs, n_bins))
-    is_split = gains[nodes, best] > 0
-    left = np.where(is_split, lefts[nodes, best], total)
-    # Where no training row lacks the input, a missing value follows the majority.
-    missing_right = np.where(missing[nodes, inputs, 0].imag > 0, missing_right, 2 * left.imag < total.imag)
-    children = np.column_stack([left, total - left]).ravel()
-    return Splits(inputs, missing_right, np.where(is_split, cuts, LAST_BIN), children)
-
-
-def split_gains(leaves: np.ndarray) -> np.ndarray:
-    """The squared error that each node's split removes, from the totals of the tree's leaves."""
-    if len(leaves) == 1:
-        return np.zeros(0)
-    left, right = leaves[::2], leaves[1::2]
-    weight = left.imag * right.imag / np.maximum(left.imag + right.imag, 1)
-    return np.concatenate([split_gains(left + right), weight * (mean_residual(left) - mean_residual(right)) ** 2])
-
-
-def mean_residual(totals: np.ndarray) -> np.ndarray:
-    """0 for a node without rows."""
-    return totals.real / np.maximum(totals.imag, 1)

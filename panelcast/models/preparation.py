@@ -47,6 +47,16 @@ class FillsInputs(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWrita
         return [f"coalesce(double(`{name}`), {sql_double(fill)})" for name, fill in fills]
 
 
+class KnowsLabels(Params):
+    """A model that remembers how many labels it learned from and their mean, which scoring would have to scan for."""
+
+    trainingRows = Param(Params._dummy(), "trainingRows", "the number of training rows", TypeConverters.toInt)
+    trainingMean = Param(Params._dummy(), "trainingMean", "the mean training label", TypeConverters.toFloat)
+
+    def training_labels(self) -> tuple[int, float]:
+        return self.getOrDefault(self.trainingRows), self.getOrDefault(self.trainingMean)
+
+
 class ScalesInputs(FillsInputs):
     """A fitted step that also knows each filled input's mean and deviation."""
 

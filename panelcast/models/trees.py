@@ -1,8 +1,10 @@
 """Gradient-boosted regression trees, as an estimator and a model of ``pyspark.ml``."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import sys
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -12,12 +14,12 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.columns import PREDICTION, SALES
-from panelcast.models.boosting import BLOCK_SCHEMA, Block, TreeSettings, boost
+from panelcast.columns import DATE, PREDICTION, SALES
+from panelcast.models.boosting import TreeSettings, boost
 from panelcast.models.cells import filled, read_cells
 from panelcast.models.folded import FoldedMatrix, Labels
 from panelcast.models.forest import LAST_BIN, Forest, both_ways
-from panelcast.models.preparation import FillsInputs, FoldEstimator
+from panelcast.models.preparation import FillsInputs, FoldEstimator, KnowsLabels
 from panelcast.operators.features import MODEL_INPUTS
 from panelcast.operators.reshape import as_array
 from panelcast.session import in_parallel
@@ -27,16 +29,16 @@ GBM_WIDE = TreeSettings(
     n_estimators=500, max_depth=6, input_share=0.8, min_leaf_rows=20, keep_missing=True, importance="splits"
 )
 
-# With fewer rows, a task's histograms cost more to shuffle than to tally.
-_MIN_TASK_ROWS = 10_000
-# A task reads a file of packed rows at once, at about 50 bytes per row.
+# With fewer rows, a task costs more to start and to shuffle than to run.
+_MIN_TASK_ROWS = 25_000
+# A task's binned rows are cached as one block, at about 300 bytes per row.
 _MAX_TASK_ROWS = 1_000_000
 
 
-class BoostedTreesModel(FillsInputs):
+class BoostedTreesModel(FillsInputs, KnowsLabels):
     """Fitted trees with their preparation. A fill value of NaN leaves the input's nulls to the trees."""
 
-    start = Param(Params._dummy(), "start", "the mean training label", TypeConverters.toFloat)
+    start = Param(Params._dummy(), "start", "the prediction before any tree", TypeConverters.toFloat)
     numTrees = Param(Params._dummy(), "numTrees", "the number of trees", TypeConverters.toInt)
     nodes = Param(Params._dummy(), "nodes", "the arrays of the forest, flattened", TypeConverters.toList)
 
@@ -95,29 +97,26 @@ class BoostedTreesModel(FillsInputs):
 
 
 class _Binning(NamedTuple):
-    """How one fit sees the matrix. Bin b of an input holds the values above edge b - 1, up to edge b."""
+    """How one fit sees its inputs. Bin b of an input holds the values above edge b - 1, up to edge b.
+
+    ``columns`` picks from the rows of :func:`both_ways`: every input with its missing values lowest, and those
+    that have any once more with them highest. A split thus chooses their side by choosing its column.
+    """
 
-    last_block: int
-    columns: list[str]
     fill: list[float]
     edges: np.ndarray
-    labels: Labels
-
-    @property
-    def unit(self) -> float:
-        """What residuals are counted in: about a billionth of the labels' span."""
-        return self.labels.span / 2**30 or 1.0
+    columns: list[int]
 
-    def encode(self, cells: np.ndarray, sales: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bins and first residuals of some rows."""
-        missing_lowest = np.fmax(filled(cells, self.fill), -np.inf)
-        bins = np.array(list(map(np.searchsorted, self.edges, missing_lowest)), np.uint8)
-        return bins, np.rint((sales - self.labels.mean) / self.unit)
+    def encode(self, inputs: pa.ListArray) -> pa.ListArray:
+        """The bins of some rows."""
+        cells = filled(read_cells(inputs), self.fill)
+        bins = np.where(np.isnan(cells), np.nan, list(map(np.searchsorted, self.edges, cells)))
+        chosen = np.clip(both_ways(bins), 0, LAST_BIN)[self.columns].T.astype(np.int16)
+        return pa.FixedSizeListArray.from_arrays(chosen.ravel(), len(self.columns)).cast(pa.list_(pa.int16()))
 
     def decode(self, forest: Forest) -> Forest:
-        """Trees that were grown on encoded rows, for use on plain ones."""
-        thresholds = self.edges[forest.columns % len(self.columns), forest.cuts]
-        return Forest(forest.columns, thresholds, forest.gains * self.unit**2, forest.values * self.unit)
+        """Trees that were grown on bins, for use on plain rows."""
+        return forest._replace(cuts=self.edges[forest.columns % len(self.edges), forest.cuts])
 
 
 class BoostedTrees(FoldEstimator):
@@ -131,39 +130,53 @@ class BoostedTrees(FoldEstimator):
         return {**asdict(self.trees), "imputer_strategy": "none" if self.trees.keep_missing else "median"}
 
     def fit_folds(self, matrix: FoldedMatrix, folds: Sequence[int]) -> dict[int, BoostedTreesModel]:
-        inputs = self.getInputCols()
-        binnings = self._learn_binnings(matrix, folds)
-        forests = boost(_pack_blocks(matrix, binnings), list(folds), len(inputs), self.trees)
-        return {
-            fold: BoostedTreesModel(
-                inputCols=inputs,
-                fillValues=binning.fill,
-                start=binning.labels.mean,
-                numTrees=self.trees.n_estimators,
-                nodes=binning.decode(forests[fold]).to_lists(),
-            )
-            for fold, binning in binnings.items()
-        }
+        """The folds share the scans for their bins and medians, and then grow their trees side by side."""
+        spark = matrix.rows.sparkSession
+        labels, binnings = matrix.training_labels(folds), self._learn_binnings(matrix, folds)
+        fits = [partial(self._fit_binned, matrix.training_rows(fold), binnings[fold], labels[fold]) for fold in folds]
+        return dict(zip(folds, in_parallel(spark, fits), strict=True))
 
     def _learn_binnings(self, matrix: FoldedMatrix, folds: Sequence[int]) -> dict[int, _Binning]:
-        inputs = self.getInputCols()
-        unfilled = dict.fromkeys(folds, [math.nan] * len(inputs))
-        labels, tops, fills = in_parallel(
+        inputs, keep_missing = self.getInputCols(), self.trees.keep_missing
+        tops, gaps_or_medians = in_parallel(
             matrix.rows.sparkSession,
             [
-                lambda: matrix.training_labels(folds),
-                lambda: matrix.range_tops(inputs, folds, self.trees.max_bins - 1),
-                lambda: unfilled if self.trees.keep_missing else matrix.medians(inputs, folds),
+                partial(matrix.range_tops, inputs, folds, self.trees.max_bins - 1),
+                partial(matrix.has_gaps if keep_missing else matrix.medians, inputs, folds),
             ],
         )
         binnings = {}
-        for fold in folds:
-            # The last range stays open at the top, and the edges after it are never reached.
-            edges = np.array([[-np.inf, *ends[:-1], *[np.inf] * LAST_BIN][: LAST_BIN + 1] for ends in tops[fold]])
-            last_block, columns = matrix.folds.last_training_block(fold), matrix.columns_of(inputs, fold)
-            binnings[fold] = _Binning(last_block, columns, fills[fold], edges, labels[fold])
+        for fold, found in gaps_or_medians.items():
+            # The last range stays open at the top. A cut above it parts the missing values from all others.
+            padded = ([-np.inf, *ends[:-1], *[sys.float_info.max] * LAST_BIN] for ends in tops[fold])
+            edges = np.array([[*each[:LAST_BIN], np.inf] for each in padded])
+            fill, gaps = ([math.nan] * len(inputs), found) if keep_missing else (found, [False] * len(inputs))
+            binnings[fold] = _Binning(fill, edges, np.flatnonzero([True] * len(inputs) + gaps).tolist())
         return binnings
 
+    def _fit_binned(self, rows: DataFrame, binning: _Binning, labels: Labels) -> BoostedTreesModel:
+        inputs = self.getInputCols()
+
+        @F.arrow_udf("array<smallint>")
+        def encode(cells: pa.Array) -> pa.Array:
+            return binning.encode(cells)
+
+        # MLlib samples rows by their place. Placing them by their content makes the trees independent of the files.
+        lot = F.xxhash64("label", "bins", *({DATE} & set(rows.columns))).alias("lot")
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(min(cores, labels.n_rows // _MIN_TASK_ROWS), math.ceil(labels.n_rows / _MAX_TASK_ROWS))
+        binned = rows.withColumns({"label": F.col(SALES) - labels.offset, "bins": encode(as_array(inputs))})
+        placed = binned.select("label", "bins", lot).repartition(n_tasks, "lot").sortWithinPartitions("lot")
+        return BoostedTreesModel(
+            inputCols=inputs,
+            fillValues=binning.fill,
+            start=labels.offset,
+            numTrees=self.trees.n_estimators,
+            nodes=binning.decode(boost(placed, binning.columns, self.trees)).to_lists(),
+            trainingRows=labels.n_rows,
+            trainingMean=labels.mean,
+        )
+
 
 def learning_curve(model: BoostedTreesModel, training: DataFrame, holdout: DataFrame) -> DataFrame:
     """The training and holdout error of the model's first n trees, for every n, and the n that is best."""
@@ -174,27 +187,3 @@ def learning_curve(model: BoostedTreesModel, training: DataFrame, holdout: DataF
     return seen.join(unseen, "n_trees").select(
         "n_trees", "n_train", "n_holdout", "train_rmse", "holdout_rmse", is_best.alias("is_best")
     )
-
-
-def _pack_blocks(matrix: FoldedMatrix, binnings: Mapping[int, _Binning]) -> DataFrame:
-    """Every fit's training rows as blocks, spread evenly over the tasks so that each holds few fits."""
-    used = sorted({name for binning in binnings.values() for name in binning.columns})
-    shared = [name for name in used if all(name in binning.columns for binning in binnings.values())]
-    lot = F.xxhash64(SALES, *shared).alias("lot")
-    rows = matrix.rows.select(matrix.folds.block().alias("block"), lot, SALES, as_array(used))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks, lots, sales = (batch[name].to_numpy() for name in ("block", "lot", SALES))
-            cells = read_cells(batch["cells"])
-            for fit, binning in binnings.items():
-                own = np.flatnonzero(blocks <= binning.last_block)
-                if len(own):
-                    inputs = cells.take(own, axis=1)[[used.index(name) for name in binning.columns]]
-                    yield Block(fit, *binning.encode(inputs, sales[own]), lots[own].astype(np.uint32)).pack()
-
-    n_rows = sum(binning.labels.n_rows for binning in binnings.values())
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(cores, n_rows // _MIN_TASK_ROWS), math.ceil(n_rows / _MAX_TASK_ROWS))
-    blocks = rows.mapInArrow(pack, BLOCK_SCHEMA)
-    return blocks.repartitionByRange(n_tasks, "fit", "piece").sortWithinPartitions("fit", "piece")

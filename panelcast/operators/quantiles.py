@@ -7,6 +7,7 @@ buckets, until the rank is pinned to one value. The rows are scanned twice and n
 counts that one task orders for a group and column are bounded, whatever the values are.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -20,7 +21,6 @@ from panelcast.sources.sinks import materialize
 # Buckets are values cut to this many significant bits; a double has 53.
 _COARSE_BITS = 8
 _FINER_BITS = 16
-_WHOLE_NUMBER_BITS = 12
 _ALL_BITS = 53
 # One task may order this many values directly.
 SORT_LIMIT = 2**22
@@ -41,6 +41,7 @@ def exact_quantiles(
     by: Sequence[str] = (),
     expanding: Expanding | None = None,
     weight: str | None = None,
+    interpolate: bool = True,
     sort_limit: int = SORT_LIMIT,
 ) -> DataFrame:
     """Linearly interpolated quantiles of each column's non-null values, per group.
@@ -48,7 +49,8 @@ def exact_quantiles(
     Returns the grouping columns, ``column_name``, ``share``, ``n_values`` and ``quantile``; a column
     without values in a group gives no row. ``by`` columns must not be null. ``weight`` names a column
     that says how many times each row counts. Buckets of up to ``sort_limit`` values are ordered
-    directly. ``rows`` is read twice, so it should be a stored table.
+    directly. Without ``interpolate``, a quantile between two values is the lower one. ``rows`` is read
+    twice, so it should be a stored table.
     """
     steps = [expanding.column] if expanding else []
     group = [*by, *steps, "column_index"]
@@ -92,11 +94,12 @@ def exact_quantiles(
     # Interpolating from the nearer neighbour loses least to rounding.
     between = """CASE WHEN low = high THEN low
         WHEN fraction < 0.5 THEN low + fraction * (high - low)
-        ELSE high - (1 - fraction) * (high - low) END AS quantile"""
+        ELSE high - (1 - fraction) * (high - low) END"""
+    found = F.expr(between if interpolate else "low").alias("quantile")
     return (
         neighbours.groupBy(*quantile)
         .agg(F.min("low").alias("low"), F.max("low").alias("high"))
-        .select(*by, *steps, column_name(columns).alias("column_name"), "share", "n_values", F.expr(between))
+        .select(*by, *steps, column_name(columns).alias("column_name"), "share", "n_values", found)
     )
 
 
@@ -107,24 +110,16 @@ def exact_medians(rows: DataFrame, columns: Sequence[str], weight: str | None =
 
 
 def quantile_ranges(rows: DataFrame, columns: Sequence[str], n_ranges: int, expanding: Expanding) -> DataFrame:
-    """Divide each column's values into up to ``n_ranges`` ranges, in one scan, and list their sorted ``tops``.
+    """Divide each column's values by rank into up to ``n_ranges`` ranges, and list their sorted ``tops``.
 
     The ranges hold fewer values towards both ends, on the arcsine scale of the t-digest, so that a long
-    tail is not lumped together. Unlike a sketch's, the result does not depend on the order of the rows.
+    tail is not lumped together. Only the order of the values matters, neither their size nor how rows arrive.
     """
-    group = [expanding.column, "column_index"]
-    cells = melt(rows, columns, [expanding.column, F.lit(1).alias("n")]).where("value IS NOT NULL")
-    # Whole numbers get finer buckets, which keep neighbouring years apart.
-    bucket = F.when(F.expr("value = rint(value)"), _bucket(_WHOLE_NUMBER_BITS)).otherwise(_bucket(_COARSE_BITS))
-    counts = _count(cells.withColumn("bucket", bucket), [*group, "bucket"], expanding)
+    shares = [(1 - math.cos(math.pi * step / (n_ranges - 1))) / 2 for step in range(n_ranges)]
     return (
-        _in_order(counts, group, "bucket")
-        .withColumn("n_values", F.sum("n").over(Window.partitionBy(*group)))
-        .groupBy(*group, F.expr(f"floor(acos(1 - (2 * below + n) / n_values) / pi() * {n_ranges})"))
-        .agg(F.max("high").alias("top"))
-        .groupBy(*group)
-        .agg(F.sort_array(F.collect_list("top")).alias("tops"))
-        .select(expanding.column, column_name(columns).alias("column_name"), "tops")
+        exact_quantiles(rows, columns, shares, expanding=expanding, interpolate=False)
+        .groupBy(expanding.column, "column_name")
+        .agg(F.sort_array(F.collect_set("quantile")).alias("tops"))
     )
 
 

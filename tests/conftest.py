@@ -1,4 +1,5 @@
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import SparkSession
@@ -32,9 +33,17 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data set sf0.001.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def preset():
+    """Gives a preset with its first 25 trees, or with all of them if ``TEST_ALL_TREES`` is set."""
+    return lambda trees: trees if os.environ.get("TEST_ALL_TREES") else replace(trees, n_estimators=25)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     """A small made-up chain with every oddity that the tables allow."""

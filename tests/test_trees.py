@@ -2,30 +2,26 @@
 
 import csv
 from dataclasses import replace
-from itertools import product
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
 from panelcast.columns import KEY, PREDICTION, SALES
+from panelcast.models import trees as tree_models
 from panelcast.models.boosting import TreeSettings
 from panelcast.models.folded import FoldedMatrix
-from panelcast.models.forest import LAST_BIN, best_splits, split_gains
 from panelcast.models.importance import gain_importance, split_importance
 from panelcast.models.persistence import load_model, save_model
 from panelcast.models.trees import GBM, GBM_WIDE, BoostedTrees
 from panelcast.operators.features import MODEL_INPUTS
 from panelcast.operators.folds import Folds
-from panelcast.operators.partials import FAN_IN
 from panelcast.plans import boosting
-from tests import brute_force, support
+from tests import brute_force
 from tests.support import assert_same_rows
 
 INPUTS = ["level", "season", "sparse", "rare", "constant", "empty"]
@@ -70,34 +66,11 @@ def squared_error(residuals) -> float:
     return float(np.square(residuals - np.mean(residuals)).sum()) if len(residuals) else 0.0
 
 
-@settings(deadline=None, max_examples=200)
-@given(
-    st.lists(st.tuples(st.integers(0, 3), st.integers(0, 3), st.integers(-9, 9)), min_size=1, max_size=14),
-    st.integers(1, 3),
-)
-def test_the_chosen_split_removes_as_much_error_as_any(cells, min_leaf_rows):
-    *inputs, residuals = np.array(cells).T
-    histogram = np.zeros((2, 1, 4), complex)
-    for index, bins in enumerate(inputs):
-        np.add.at(histogram[index, 0], bins, residuals + 1j)
-
-    def removed(index: int, missing_right: bool, cut: int) -> float:
-        right = np.where(inputs[index] == 0, missing_right and cut < LAST_BIN, inputs[index] > cut)
-        if min(right.sum(), (~right).sum()) < min_leaf_rows:
-            return 0.0
-        return squared_error(residuals) - squared_error(residuals[right]) - squared_error(residuals[~right])
-
-    chosen = best_splits(histogram, min_leaf_rows)
-    best = max(removed(*split) for split in product(range(2), (False, True), range(4)))
-    assert removed(chosen.inputs[0], bool(chosen.missing_right[0]), chosen.cuts[0]) == pytest.approx(best, abs=1e-9)
-    assert split_gains(chosen.children) == pytest.approx([best], abs=1e-9)
-
-
 def test_leaves_and_gains_are_those_of_boosting_one_tree_at_a_time(spark, rows, table, model):
     training, splits = rows[:5000], model.splits(spark).toPandas()
     expected = np.full(len(training), training[SALES].mean())
     assert splits.tree.nunique() == UNSAMPLED.n_estimators
-    for _, tree in splits.groupby("tree"):
+    for number, tree in splits.groupby("tree"):
         residuals, node = training[SALES] - expected, np.zeros(len(training), int)
         by_node = {split.node: split for split in tree.itertuples()}
         for parent in range(2**UNSAMPLED.max_depth - 1):
@@ -110,10 +83,30 @@ def test_leaves_and_gains_are_those_of_boosting_one_tree_at_a_time(spark, rows,
                 gain = squared_error(residuals[here]) - sum(map(squared_error, sides))
                 assert split.gain == pytest.approx(gain, rel=1e-4, abs=1e-3)
             node = np.where(here, 2 * parent + 1 + right, node)
-        expected += UNSAMPLED.learning_rate * residuals.groupby(node).transform("mean").to_numpy()
+        expected += (UNSAMPLED.learning_rate if number else 1) * residuals.groupby(node).transform("mean").to_numpy()
     np.testing.assert_allclose(predictions(model, table)[:5000], expected, atol=1e-3)
 
 
+def test_every_stump_takes_the_best_split_that_all_earlier_ones_leave(spark):
+    chance, inputs = np.random.default_rng(0), [f"x{n}" for n in range(10)]
+    cells = pd.DataFrame(chance.integers(4, size=(2000, 10)), columns=inputs)
+    residuals = cells @ np.linspace(10, 10.09, 10)
+    table = spark.createDataFrame(pa.Table.from_pandas(cells.assign(**{SALES: residuals})))
+    stumps = BoostedTrees(TreeSettings(10, max_depth=1, row_share=1.0), inputs).fit(table).splits(spark).collect()
+    for stump in stumps:
+        sides = {(name, cut): cells[name] > cut for name in inputs for cut in range(3)}
+        best = min(sides, key=lambda split: sum(squared_error(part) for _, part in residuals.groupby(sides[split])))
+        assert (stump.feature, stump.threshold) == best
+        residuals -= (0.05 if stump.tree else 1) * residuals.groupby(sides[best]).transform("mean")
+    assert len({stump.feature for stump in stumps}) > 5
+
+
+def test_adding_a_million_to_the_inputs_changes_no_prediction(table):
+    shifted = table.withColumns({name: table[name] + 1_000_000 for name in INPUTS})
+    booster = BoostedTrees(TreeSettings(n_estimators=5, max_depth=3), INPUTS)
+    np.testing.assert_allclose(predictions(booster.fit(shifted), shifted), predictions(booster.fit(table), table))
+
+
 def test_held_out_error_is_no_worse_than_with_mllib(rows, table, model):
     """MLlib gets a value outside the input's range for its nulls, so that it can tell them apart too."""
     filled = table.fillna(-99.0)
@@ -156,16 +149,11 @@ def test_a_fit_depends_on_its_own_rows_and_the_seed_alone(table):
     assert not np.allclose(predictions(alone, table), predictions(reseeded, table), rtol=1e-6)
 
 
-def test_histograms_of_many_tasks_add_up_to_the_same_tree(spark, table):
-    stump = BoostedTrees(TreeSettings(n_estimators=1, max_depth=1), INPUTS)
-    one_task_per_piece = {
-        "spark.sql.execution.arrow.maxRecordsPerBatch": str(6000 // (FAN_IN + 8)),
-        "spark.sql.files.maxRecordsPerFile": "1",
-        "spark.sql.files.maxPartitionBytes": "1m",
-    }
-    with support.settings(spark, one_task_per_piece):
-        spread = stump.fit(table)
-    assert spread.forest().to_lists() == stump.fit(table).forest().to_lists()
+def test_many_tasks_grow_the_same_trees_as_one(table, monkeypatch):
+    booster = BoostedTrees(replace(UNSAMPLED, n_estimators=2), INPUTS)
+    in_one = predictions(booster.fit(table), table)
+    monkeypatch.setattr(tree_models, "_MAX_TASK_ROWS", 300)
+    np.testing.assert_allclose(predictions(booster.fit(table), table), in_one, rtol=1e-12)
 
 
 def test_constant_sales_give_no_split(spark, table):
@@ -207,6 +195,14 @@ def test_learning_curve_marks_the_lowest_holdout_error(spark, awkward_dir):
     assert curve.index[curve.is_best].tolist() == [curve.holdout_rmse.idxmin()]
 
 
+def test_the_learning_curve_falls_well_below_the_training_mean(spark, sample_dir, preset):
+    training, holdout = brute_force.date_fold(brute_force.unfilled_matrix(sample_dir), 5)
+    curve = boosting.gbm_learning_curve(spark, sample_dir, preset(GBM)).orderBy("n_trees").toPandas()
+    assert curve.n_trees.tolist() == list(range(1, preset(GBM).n_estimators + 1))
+    assert 0 <= curve.train_rmse.iloc[-1] < curve.train_rmse[0]
+    assert 0 <= curve.holdout_rmse.min() < 0.7 * brute_force.errors(holdout[SALES], training[SALES].mean())["rmse"]
+
+
 @pytest.mark.parametrize(
     "job, trees", [(boosting.gbm_feature_importance, GBM), (boosting.gbm_wide_split_importance, GBM_WIDE)]
 )
