@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from panelcast.sources.folders import shared_folder
 from panelcast.sources.sinks import materialize
 from panelcast.sources.tables import small_table
 
@@ -23,25 +22,25 @@ def in_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*columns)
 
 
-def with_row_position(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-    """The sorted rows with their ``row_position`` from 0, and their number. ``order`` must be unique.
+def with_row_position(rows: DataFrame, order: Sequence[str], size: str | None = None) -> tuple[DataFrame, int]:
+    """The rows with their ``row_position`` from 0 in the given order, which must be unique, and their number.
 
-    A position is the row's place in its range plus the sizes of all earlier ranges. The checkpoint
-    fixes the ranges, so the sizes stay true when an executor is lost. One count per partition is
-    collected.
+    With ``size``, a row stands for as many rows as that column says, and gets the position of the first. A
+    position is the row's place in its range plus the sizes of all earlier ranges. Storing the ranges fixes
+    them, so the sizes stay true when an executor is lost. One count per range is collected.
     """
-    shared_folder(rows.sparkSession)
-    placed = (
-        in_ranges(rows, order)
-        .sortWithinPartitions(*order)
-        .withColumn("row_position", F.monotonically_increasing_id())
-        .checkpoint()
-    )
-    partition = f"int(shiftright(row_position, {_PLACE_BITS}))"
-    sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
+    amount = F.col(size) if size else F.lit(1)
+    ranged = in_ranges(rows, order).sortWithinPartitions(*order).withColumn("range", F.spark_partition_id())
+    if size:
+        so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        place = F.sum(amount).over(so_far) - amount
+    else:
+        place = F.monotonically_increasing_id() % 2**_PLACE_BITS
+    placed = materialize(ranged.withColumn("row_position", place))
+    sizes = dict(placed.groupBy("range").agg(F.sum(amount)).collect())
     offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
-    offset = f"array({', '.join(f'{size}L' for size in offsets)})[{partition}]"
-    return placed.withColumn("row_position", F.expr(f"{offset} + row_position % {2**_PLACE_BITS}")), offsets[-1]
+    position = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[range] + row_position")
+    return placed.withColumn("row_position", position).drop("range"), offsets[-1]
 
 
 def with_number_in_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

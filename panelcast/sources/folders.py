@@ -3,7 +3,10 @@
 import json
 import logging
 import tempfile
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -47,11 +50,35 @@ def qualified(spark: SparkSession, location: str) -> str:
     return fs.makeQualified(path).toString()
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted."""
+    fs, path = _locate(spark, pattern)
+    return [found.getPath().toString() for found in fs.globStatus(path) or ()]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern, if there is one."""
     fs, path = _locate(spark, pattern)
-    matches = fs.globStatus(path)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    found = fs.globStatus(path)
+    return found[len(found) - 1].getPath().toString() if found else None
+
+
+@contextmanager
+def new_edition(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new subfolder for a job's plain files. It becomes the latest edition only if the block ends well.
+
+    So the job can run again without replacing anything, and a stop never leaves half a result in view.
+    """
+    edition = f"{folder}/edition-{time.time_ns()}"
+    yield edition
+    publish_text(spark, f"{edition}/_COMPLETE", "")
+    log.info("Completed %s", edition)
+
+
+def latest_edition(spark: SparkSession, folder: str) -> str | None:
+    """The newest complete subfolder made by :func:`new_edition`, if there is one."""
+    marker = last_match(spark, f"{folder}/edition-*/_COMPLETE")
+    return marker and marker.rpartition("/")[0]
 
 
 def read_json(spark: SparkSession, file: str) -> Any:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.sources.folders import last_match, publish_json, read_json
+from panelcast.sources.folders import last_match, matches, publish_json, read_json
 from panelcast.sources.sinks import write_table
 
 
@@ -39,14 +39,23 @@ class StoredTable:
     stays valid. One job at a time may write.
 
     With a ``key``, a written row replaces the stored row of the same key. Without one, it is added.
-    The first write records the key, so a reader needs to know only the folder.
+    The first write records the key, so a reader needs to know only the folder. With ``sort_by``, every
+    file is sorted, so that filters on those columns skip most of its pages.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = (), compact_after: int = 64):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str] = (),
+        compact_after: int = 64,
+        sort_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.folder = folder
         self.key = list(key)
         self.compact_after = compact_after
+        self.sort_by = list(sort_by)
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -106,6 +115,20 @@ class StoredTable:
         known = self.read().alias("old").join(rows.alias("new"), _same(identity), "left_semi")
         return rows.alias("new").join(known, _same(identity), "left_anti")
 
+    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders that none of the latest versions needs, for a retention job to delete.
+
+        Folders left by failed writes are among them, but never that of a write still under way.
+        """
+        latest = self._current().number
+        kept = range(max(1, latest + 1 - max(1, keep_versions)), latest + 1)
+        needed = {name for number in kept for name in read_json(self.spark, self._version_file(number))["folders"]}
+        names = (path.rpartition("/")[2] for path in matches(self.spark, f"{self.folder}/{'[0-9]' * 10}-*"))
+        return [f"{self.folder}/{name}" for name in names if name not in needed and int(name[:10]) <= latest]
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.folder}/_versions/{number:010d}.json"
+
     def _current(self) -> _Version:
         file = last_match(self.spark, f"{self.folder}/_versions/*.json")
         return _Version(**read_json(self.spark, file)) if file else _Version(key=self.key)
@@ -114,10 +137,11 @@ class StoredTable:
         number = previous.number + 1
         # Folder names sort by version, which is how read() tells the newest row of a key.
         name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-        written = write_table(rows, f"{self.folder}/{name}")
+        in_order = rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
+        written = write_table(in_order, f"{self.folder}/{name}")
         last_batches = previous.last_batches | ({batch.stream: batch.number} if batch else {})
         version = _Version(number, written.schema.toDDL(), previous.key, [*previous.folders, name], last_batches)
-        publish_json(self.spark, f"{self.folder}/_versions/{number:010d}.json", asdict(version))
+        publish_json(self.spark, self._version_file(number), asdict(version))
         return written
 
 

@@ -6,13 +6,14 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelcast.columns import COVARIATES, KEY
+from panelcast.columns import COVARIATES, DATE, KEY, SALES, SERIES
 from panelcast.functions.calendar import default_holiday_weeks
 from panelcast.session import in_parallel
-from panelcast.sources.folders import last_match
+from panelcast.sources.folders import last_match, latest_edition
 
 SCHEMAS = {
     "dept_sales": "store bigint, dept bigint, week_date date, weekly_sales double, is_holiday boolean",
@@ -52,16 +53,23 @@ class SalesInputs(NamedTuple):
         """The inputs with other sales, which are known to have one row per key."""
         return self._replace(sales=sales, sales_are_distinct=True)
 
+    def digests(self) -> list[str]:
+        """A checksum of each table's rows, which neither their order nor their files affect."""
+        # As JSON, a null keeps its column, which xxhash64 of the columns themselves would ignore.
+        checksum = "concat_ws(':', count(*), sum(CAST(xxhash64(to_json(struct(*))) AS decimal(38, 0))))"
+        scans = [rows.selectExpr(checksum).first for rows in (self.sales, self.stores, self.covariates, self.holidays)]
+        return [row[0] for row in in_parallel(self.sales.sparkSession, scans)]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table with its declared schema. Copies stay; NaN becomes null."""
-    schema = _checked_schema(spark, data_dir, name)
-    return nan_to_null(spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet"))
+    path = _table_path(spark, data_dir, name)
+    return nan_to_null(spark.read.schema(_checked_schema(spark, path, name)).parquet(path))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """One input table as a stream of its files, those that arrive later included."""
-    reader = spark.readStream.schema(_checked_schema(spark, data_dir, name))
+    reader = spark.readStream.schema(_checked_schema(spark, f"{data_dir}/{name}.parquet", name))
     # The file source takes a plain path for a folder; as a glob, it may name a single file too.
     rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{data_dir}/{{{name}.parquet}}")
     return nan_to_null(rows)
@@ -72,6 +80,15 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "dept_sales").dropDuplicates(KEY)
 
 
+def read_series(spark: SparkSession, data_dir: str, values: Sequence[str] = (SALES,)) -> DataFrame:
+    """The keys and ``values`` of :func:`read_sales`, laid out so that windows over a series need no further shuffle.
+
+    Each task reduces its rows to one set per series, so copies still go before the one shuffle.
+    """
+    weeks = F.collect_set(F.struct(DATE, *values)).alias("weeks")
+    return read_table(spark, data_dir, "dept_sales").groupBy(*SERIES).agg(weeks).select(*SERIES, F.inline("weeks"))
+
+
 def read_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's holiday calendar, or the built-in one if it has none."""
     if has_table(spark, data_dir, "holiday_weeks"):
@@ -85,7 +102,7 @@ def read_inputs(spark: SparkSession, data_dir: str) -> SalesInputs:
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return last_match(spark, f"{data_dir}/{name}.parquet") is not None
+    return last_match(spark, _table_path(spark, data_dir, name)) is not None
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
@@ -103,9 +120,14 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def _checked_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
+def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A table lies in the latest import into the folder, or else in the folder itself."""
+    edition = latest_edition(spark, data_dir)
+    return (edition and last_match(spark, f"{edition}/{name}.parquet")) or f"{data_dir}/{name}.parquet"
+
+
+def _checked_schema(spark: SparkSession, path: str, name: str) -> StructType:
     """The declared schema, once the files are known to have its columns; Spark would read nulls."""
-    path = f"{data_dir}/{name}.parquet"
     schema = StructType.fromDDL(SCHEMAS[name])
     stored = {column.lower() for column in spark.read.parquet(path).columns}
     absent = [column for column in schema.names if column not in stored]
