@@ -1,72 +1,59 @@
-"""Streams that keep weekly totals current although any amount in them may be restated."""
+"""Streams that keep weekly figures current although any amount in them may be restated."""
 
 from abc import abstractmethod
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import DATE, KEY, PREDICTION, SALES
-from panelcast.functions.metrics import error
-from panelcast.operators.context import matching
+from panelcast.operators.accuracy import measure_accuracy
+from panelcast.operators.folds import distinct_dates
 from panelcast.operators.series import labelled
 from panelcast.operators.updates import PRECEDENCE, keyed_updates, winning_updates
-from panelcast.sources.stored_table import Batch
+from panelcast.sources.stored_table import Batch, StoredTable
 from panelcast.streaming.batches import StreamingJob
 
 LATE_AFTER_DAYS = 7
 
 
-class RunningTotals(StreamingJob):
-    """Keeps sums per ``group`` to which every store, department and week contributes on its own.
+class WeeklyFigures(StreamingJob):
+    """Logs all events, and after each batch computes the figures of the weeks it touched anew.
 
-    A batch takes back what its keys contributed before and adds what they contribute now, so only
-    their events are shuffled, however long the log is. Amounts are summed as decimals, in which taking
-    back is exact: the totals do not depend on batch borders or arrival order.
+    Nothing is ever taken back from a sum, so the figures are those of a batch job over the same events.
+    The log's files are sorted by week, which lets a scan skip the pages of the other weeks.
     """
 
-    def __init__(self, events: DataFrame, folder: str, group: Sequence[str]):
+    def __init__(self, events: DataFrame, folder: str):
         super().__init__(events, folder)
-        self.group = list(group)
-        self.events = self.table("events")
+        self.events = StoredTable(self.spark, f"{folder}/events", sort_by=[DATE])
         self.totals = self.table("totals")
 
     @abstractmethod
-    def contributions(self, events: DataFrame) -> DataFrame:
-        """The group columns and the amounts to sum, from all events of some keys, copies included."""
-
-    @abstractmethod
-    def figures(self) -> dict[str, Column]:
-        """The figures that are derived from the sums and stored beside them."""
+    def figures(self, events: DataFrame) -> DataFrame:
+        """The rows to store for some weeks, from all their events, copies included."""
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        # The totals go first: until they have taken this batch, the log must not hold its events.
-        if not self.totals.has_batch(batch):
-            self.totals.replace(self._sums_after(rows).withColumns(self.figures()), batch)
         self.events.write(rows, batch)
+        is_touched = on_dates(distinct_dates(rows))
+        totals = self.figures(self.events.read().where(is_touched))
+        if self.totals.exists():
+            totals = totals.unionByName(self.totals.read().where(~is_touched))
+        self.totals.replace(totals, batch)
 
-    def _sums_after(self, rows: DataFrame) -> DataFrame:
-        terms = self.contributions(rows)
-        amounts = [name for name in terms.columns if name not in self.group]
-        if self.events.exists():
-            earlier = matching(self.events.read(), rows, KEY)
-            taken_back = self.contributions(earlier).withColumns({name: -F.col(name) for name in amounts})
-            terms = (
-                self.contributions(earlier.unionByName(rows))
-                .unionByName(taken_back)
-                .unionByName(self.totals.read().select(terms.columns))
-            )
-        return terms.groupBy(self.group).agg(*(F.sum(name).alias(name) for name in amounts))
+    def result(self) -> DataFrame:
+        return self.totals.read()
 
 
-class WeeklyIntake(RunningTotals):
+class WeeklyIntake(WeeklyFigures):
     """Per sales week: how many updates came and how many late, the series they cover, and their sales."""
 
     def __init__(self, updates: DataFrame, folder: str):
-        super().__init__(keyed_updates(updates), folder, [DATE])
+        super().__init__(keyed_updates(updates), folder)
 
-    def contributions(self, events: DataFrame) -> DataFrame:
-        keys = (
+    def figures(self, events: DataFrame) -> DataFrame:
+        return (
             events.dropDuplicates(["update_id"])
             .groupBy(*KEY)
             .agg(
@@ -74,53 +61,33 @@ class WeeklyIntake(RunningTotals):
                 F.count_if(F.datediff(F.col("received_at").cast("date"), DATE) > LATE_AFTER_DAYS).alias("n_late"),
                 F.max_by(SALES, F.struct(*PRECEDENCE)).alias(SALES),
             )
-        )
-        return keys.select(
-            DATE,
-            "n_updates",
-            "n_late",
-            F.lit(1).alias("n_series"),
-            F.isnull(SALES).cast("int").alias("n_missing"),
-            _exact(F.coalesce(SALES, F.lit(0.0))).alias("sales_sum"),
+            .groupBy(DATE)
+            .agg(
+                F.sum("n_updates").alias("n_updates"),
+                F.sum("n_late").alias("n_late"),
+                F.count("*").alias("n_series"),
+                F.count_if(F.isnull(SALES)).alias("n_missing"),
+                F.sum(SALES).alias("total_sales"),
+            )
         )
 
-    def figures(self) -> dict[str, Column]:
-        return {"total_sales": F.expr("IF(n_missing < n_series, double(sales_sum), NULL)")}
 
-    def result(self) -> DataFrame:
-        return self.totals.read().drop("sales_sum")
-
-
-class ForecastAccuracy(RunningTotals):
+class ForecastAccuracy(WeeklyFigures):
     """Per model and week: the errors of its predictions against the latest actuals, whichever came first."""
 
     def __init__(self, forecasts: DataFrame, updates: DataFrame, folder: str):
         predictions = forecasts.where(F.col(PREDICTION).isNotNull())
-        events = predictions.unionByName(keyed_updates(updates), allowMissingColumns=True)
-        super().__init__(events, folder, ["model_type", DATE])
+        super().__init__(predictions.unionByName(keyed_updates(updates), allowMissingColumns=True), folder)
 
-    def contributions(self, events: DataFrame) -> DataFrame:
+    def figures(self, events: DataFrame) -> DataFrame:
         actuals = labelled(winning_updates(events.where("update_id IS NOT NULL")))
         predictions = events.where("update_id IS NULL").select(*KEY, "model_type", PREDICTION).distinct()
-        return predictions.join(actuals, KEY).select(
-            *self.group,
-            F.lit(1).alias("n_pairs"),
-            _exact(error() * error()).alias("squared_error"),
-            _exact(F.abs(error())).alias("abs_error"),
-            _exact(F.abs(SALES)).alias("abs_sales"),
-        )
-
-    def figures(self) -> dict[str, Column]:
-        return {
-            "rmse": F.expr("sqrt(try_divide(double(squared_error), n_pairs))"),
-            "mae": F.expr("try_divide(double(abs_error), n_pairs)"),
-            "wmae": F.expr("try_divide(double(abs_error), double(abs_sales))"),
-        }
-
-    def result(self) -> DataFrame:
-        return self.totals.read().where("n_pairs > 0").select(*self.group, "n_pairs", *self.figures())
+        return measure_accuracy(predictions.join(actuals, KEY), ["model_type", DATE])
 
 
-def _exact(amount: Column) -> Column:
-    """Twelve decimals, and room for sums up to 1e26."""
-    return amount.cast("decimal(38, 12)")
+def on_dates(dates: Sequence[date]) -> Column:
+    """Like ``isin``, of which Parquet would get only the range once the list is long, as a tree of equalities."""
+    if len(dates) <= 1:
+        return F.col(DATE).isin(*dates)
+    middle = len(dates) // 2
+    return on_dates(dates[:middle]) | on_dates(dates[middle:])
