@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from panelcast.models.folded import FoldedMatrix, fold_column
 from panelcast.operators.features import (
     MODEL_INPUTS,
-    economic_medians,
+    context_medians,
     feature_table,
     fill_missing,
     numeric_features,
     training_matrix,
     unfilled_features,
+    week_context,
     with_stored_sales,
 )
 from panelcast.operators.folds import N_SPLITS, before_holdout, folds_by_date, folds_by_position
@@ -44,12 +45,10 @@ def stored_features(inputs: SalesInputs) -> tuple[DataFrame, dict[str, float]]:
     The medians are found while the features are written, and applied as those are read.
     """
     inputs = with_stored_sales(inputs)
+    context = week_context(inputs)
     features, medians = in_parallel(
         inputs.sales.sparkSession,
-        [
-            lambda: materialize(numeric_features(unfilled_features(inputs))),
-            lambda: economic_medians(inputs.sales, inputs.covariates),
-        ],
+        [lambda: materialize(numeric_features(unfilled_features(inputs, context))), lambda: context_medians(context)],
     )
     return fill_missing(features, medians), medians
 
@@ -93,4 +92,5 @@ def holdout_matrix(inputs: SalesInputs) -> tuple[DataFrame, Column]:
 
 
 def _unfilled_matrix(inputs: SalesInputs, windows: dict[str, Column]) -> DataFrame:
-    return materialize(training_matrix(unfilled_features(inputs, windows=windows)))
+    inputs = with_stored_sales(inputs)
+    return materialize(training_matrix(unfilled_features(inputs, week_context(inputs), windows=windows)))

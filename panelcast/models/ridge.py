@@ -19,7 +19,7 @@ from panelcast.columns import PREDICTION, SALES
 from panelcast.models.cells import filled, read_cells
 from panelcast.models.folded import FoldedMatrix
 from panelcast.models.moments import Moments
-from panelcast.models.preparation import FoldEstimator, ScalesInputs, sql_double
+from panelcast.models.preparation import FoldEstimator, KnowsLabels, ScalesInputs, sql_double
 from panelcast.operators.features import MODEL_INPUTS
 from panelcast.operators.folds import REFIT
 from panelcast.operators.reshape import as_array
@@ -28,7 +28,7 @@ from panelcast.sources.tables import small_table
 ALPHA = 1.0
 
 
-class RidgeModel(ScalesInputs):
+class RidgeModel(ScalesInputs, KnowsLabels):
     """A fitted linear model with its preparation. It predicts with one column expression."""
 
     coefficients = Param(
@@ -37,9 +37,15 @@ class RidgeModel(ScalesInputs):
     intercept = Param(Params._dummy(), "intercept", "the mean training label", TypeConverters.toFloat)
 
     def prediction(self) -> Column:
-        _, _, weights, intercept = self.terms()
-        products = (f"{value} * {sql_double(weight)}" for value, weight in zip(self._centered(), weights, strict=True))
-        return F.expr(" + ".join([sql_double(intercept), *products]))
+        return F.expr(" + ".join([sql_double(self.getOrDefault(self.intercept)), *self._effects().values()]))
+
+    def explain(self, rows: DataFrame, groups: Mapping[str, Sequence[str]], keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns, ``base_sales``, what each group of inputs adds to it, and the ``prediction``."""
+        effects = self._effects()
+        sums = {group: " + ".join(effects[name] for name in names) for group, names in groups.items()}
+        parts = (F.expr(total).alias(f"{group}_effect") for group, total in sums.items())
+        base = F.lit(self.getOrDefault(self.intercept)).alias("base_sales")
+        return rows.select(*keep, base, *parts, self.prediction().alias(PREDICTION))
 
     def terms(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
         """The fill values, the centers, the weights of the centered inputs, and the intercept."""
@@ -52,6 +58,12 @@ class RidgeModel(ScalesInputs):
         schema = "feature string, fill_value double, center_value double, scale_value double, coefficient double"
         return small_table(spark, [*zip(self.getInputCols(), *self._per_input(), strict=True), intercept], schema)
 
+    def _effects(self) -> dict[str, str]:
+        """SQL for how far each input moves the prediction from the intercept."""
+        _, _, weights, _ = self.terms()
+        inputs = zip(self.getInputCols(), self._centered(), weights, strict=True)
+        return {name: f"{value} * {sql_double(weight)}" for name, value, weight in inputs}
+
     def _per_input(self) -> list[list[float]]:
         return [self.getOrDefault(param) for param in (self.fillValues, self.centers, self.scales, self.coefficients)]
 
@@ -79,6 +91,8 @@ class RidgeProblem:
             scales=moments.scale[:-1],
             coefficients=moments.ridge_coefficients(alpha),
             intercept=moments.center[-1],
+            trainingRows=moments.n_rows,
+            trainingMean=moments.center[-1],
         )
 
 

@@ -7,17 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_LEVELS = 10_000
 
-
-def learn_store_types(sales: DataFrame, stores: DataFrame, max_levels: int = MAX_LEVELS) -> list[str]:
+def learn_store_types(sales: DataFrame, stores: DataFrame, max_levels: int | None = None) -> list[str]:
     """The types of the stores that have sales, compared exactly and sorted by code point.
 
-    Every type becomes a column, so more than ``max_levels`` of them is an error.
+    Every type becomes a column, so the list is no larger than the schema that is made from it. A caller may
+    name a number of types, ``max_levels``, beyond which that is an error.
     """
     selling = stores.join(sales.select("store").distinct(), "store", "left_semi")
-    levels = selling.select("store_type").dropna().distinct().take(max_levels + 1)
-    if len(levels) > max_levels:
+    found = selling.select("store_type").dropna().distinct()
+    levels = found.collect() if max_levels is None else found.take(max_levels + 1)
+    if max_levels is not None and len(levels) > max_levels:
         raise ValueError(f"store_type has more than {max_levels} values, too many for a column each.")
     return sorted(row.store_type for row in levels)
 

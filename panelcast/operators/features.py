@@ -60,6 +60,8 @@ FEATURE_GROUPS = {
     "lag": LAG_COLUMNS,
     "rolling": ROLLING_COLUMNS,
 }
+# With the inputs that come straight from the tables, the groups hold every model input once.
+INPUT_GROUPS = {**FEATURE_GROUPS, "covariate": ["temperature", "fuel_price", *ECONOMIC], "id": SERIES}
 
 
 def feature_table(inputs: SalesInputs, *, keep_date: bool = True, learn_types: bool = False) -> DataFrame:
@@ -69,9 +71,10 @@ def feature_table(inputs: SalesInputs, *, keep_date: bool = True, learn_types: b
     """
     inputs = with_stored_sales(inputs)
     store_types = learn_store_types(inputs.sales, inputs.stores) if learn_types else STORE_TYPES
+    context = week_context(inputs)
     medians, unfilled = in_parallel(
         inputs.sales.sparkSession,
-        [lambda: economic_medians(inputs.sales, inputs.covariates), lambda: unfilled_features(inputs, store_types)],
+        [lambda: context_medians(context), lambda: unfilled_features(inputs, context, store_types)],
     )
     features = fill_missing(unfilled, medians)
     return features if keep_date else features.drop(DATE)
@@ -82,18 +85,30 @@ def with_stored_sales(inputs: SalesInputs) -> SalesInputs:
     return inputs if inputs.sales_are_distinct else inputs.with_distinct_sales(materialize(inputs.distinct_sales()))
 
 
+def week_context(inputs: SalesInputs) -> DataFrame:
+    """A stored row for every store and week with sales: its ``n_sales`` rows, and the context they all share.
+
+    Store, covariates and holiday come together here, on the small side, so the sales need only one join.
+    """
+    weeks = inputs.distinct_sales().groupBy(*STORE_WEEK).agg(F.count("*").alias("n_sales"))
+    return materialize(join_week_context(weeks, inputs))
+
+
 def unfilled_features(
-    inputs: SalesInputs, store_types: Sequence[str] = STORE_TYPES, windows: Mapping[str, Column] | None = None
+    inputs: SalesInputs,
+    context: DataFrame,
+    store_types: Sequence[str] = STORE_TYPES,
+    windows: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """The feature table before any median fills it, as one lazy plan.
+    """The feature table before any median fills it, from the sales and their :func:`week_context`.
 
-    The joins run while the rows are narrow. One range shuffle by series then serves both the windows
-    and the table's order, and the derived columns are added after it, so they are never shuffled.
-    ``windows`` adds or replaces columns that are computed over each series.
+    One range shuffle by series serves both the windows and the table's order, and the derived columns
+    are added after it, so they are never shuffled. ``windows`` adds or replaces columns that are computed
+    over each series.
     """
     windows = {**series_stat_fields(), **lag_fields(), **rolling_fields(), **(windows or {})}
     columns = list(dict.fromkeys([*feature_columns(store_types), *windows]))
-    history = in_ranges(join_week_context(inputs.distinct_sales(), inputs), SERIES).withColumns(windows)
+    history = in_ranges(inputs.distinct_sales().join(context, STORE_WEEK, "left"), SERIES).withColumns(windows)
     return add_week_features(history, store_types).selectExpr(columns).sortWithinPartitions(*KEY)
 
 
@@ -114,18 +129,16 @@ def add_week_features(rows: DataFrame, store_types: Sequence[str] = STORE_TYPES)
     )
 
 
-def economic_medians(sales: DataFrame, covariates: DataFrame, one_task_rows: int = 500_000) -> dict[str, float]:
-    """The exact medians of the price index and unemployment over sales rows without copies.
+def economic_medians(sales: DataFrame, covariates: DataFrame) -> dict[str, float]:
+    """The exact medians of the price index and unemployment over sales rows without copies."""
+    weights = sales.groupBy(*STORE_WEEK).agg(F.count("*").alias("n_sales"))
+    weeks = covariates.dropDuplicates(STORE_WEEK).join(weights, STORE_WEEK)
+    return context_medians(materialize(weeks.select(*ECONOMIC, "n_sales")))
 
-    A store's week weighs as much as it has sales rows, so the rows are counted rather than joined.
-    Spark's own ``percentile`` ends in one task, and is used only up to ``one_task_rows`` covariate rows.
-    """
-    weights = sales.groupBy(*STORE_WEEK).count()
-    weeks = covariates.dropDuplicates(STORE_WEEK).join(weights, STORE_WEEK).select(*ECONOMIC, "count")
-    if covariates.count() > one_task_rows:
-        return exact_medians(materialize(weeks), ECONOMIC, weight="count")
-    medians = weeks.selectExpr(*(f"percentile({name}, 0.5, count) AS {name}" for name in ECONOMIC)).first()
-    return {name: median for name, median in medians.asDict().items() if median is not None}
+
+def context_medians(context: DataFrame) -> dict[str, float]:
+    """The :func:`economic_medians` from a :func:`week_context`: a store's week weighs as much as it has sales rows."""
+    return exact_medians(context, ECONOMIC, weight="n_sales")
 
 
 def fill_missing(rows: DataFrame, values: Mapping[str, float]) -> DataFrame:
@@ -135,8 +148,12 @@ def fill_missing(rows: DataFrame, values: Mapping[str, float]) -> DataFrame:
 
 def numeric_features(features: DataFrame) -> DataFrame:
     """Features as models see them: without the raw markdowns, and with booleans as 0 and 1."""
-    flags = {name: F.col(name).cast("int") for name, kind in features.dtypes if kind == "boolean"}
-    return features.drop(*MARKDOWNS).withColumns(flags)
+    return flags_as_numbers(features.drop(*MARKDOWNS))
+
+
+def flags_as_numbers(rows: DataFrame) -> DataFrame:
+    """Every boolean column as 0 and 1."""
+    return rows.withColumns({name: F.col(name).cast("int") for name, kind in rows.dtypes if kind == "boolean"})
 
 
 def training_matrix(features: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,11 +68,18 @@ def folds_by_position(rows: DataFrame, n_splits: int = N_SPLITS) -> Folds:
     """Folds of equally many rows, in store, department, date order.
 
     They test a model on later *stores*, over dates it has trained on. To test it on later weeks, use
-    :func:`folds_by_date`.
+    :func:`folds_by_date`. Running totals of the series' sizes tell in which series each fold starts, so the
+    rows are neither sorted nor shuffled; ``rows`` is scanned twice and should be a stored table.
     """
-    placed, count = with_row_position(rows.select(KEY), KEY)
-    first_rows = placed.where(F.col("row_position").isin(*fold_starts(count, n_splits, "rows")))
-    return Folds(tuple(KEY), tuple(sorted(map(tuple, first_rows.select(KEY).collect()))))
+    sizes, count = with_row_position(rows.groupBy(*SERIES).agg(F.count("*").alias("size")), SERIES, "size")
+    starts = fold_starts(count, n_splits, "rows")
+    holds_a_start = " OR ".join(f"{start}L - row_position BETWEEN 0 AND size - 1" for start in starts)
+    offsets = {(row.store, row.dept): row.row_position for row in sizes.where(holds_a_start).collect()}
+    is_wanted = " OR ".join(f"store = {store}L AND dept = {dept}L" for store, dept in offsets)
+    keys = sorted(map(tuple, rows.where(is_wanted).select(KEY).collect()))
+    by_series = groupby(keys, lambda key: key[:2])
+    key_at = {position: key for series, own in by_series for position, key in enumerate(own, offsets[series])}
+    return Folds(tuple(KEY), tuple(key_at[start] for start in starts))
 
 
 def folds_by_date(rows: DataFrame, n_splits: int = N_SPLITS) -> Folds:

@@ -109,13 +109,15 @@ def find_gaps(sales: DataFrame) -> DataFrame:
 def find_spikes(sales: DataFrame, deviations: float, window: int = max(ROLLING_WINDOWS)) -> DataFrame:
     """The ordinary weeks whose sales lie more than that many deviations from the mean of the rows before.
 
-    A row is judged only if over half of its ``window`` previous rows have sales, and these differ.
+    A row is judged only if over half of its ``window`` previous rows have sales. Their deviation counts as
+    at least a hundredth of their mean and at least a cent, so a leap after a flat stretch is found too.
     """
+    spread = F.greatest("spread", F.abs("usual_sales") / 100, F.lit(0.01))
     previous = by_date().rowsBetween(-window, -1)
     return (
         sales.withColumns(_mean_and_std(("usual_sales", "spread"), F.col(SALES), previous))
         .withColumn("n_previous", F.count(SALES).over(previous))
-        .withColumn("z_score", F.try_divide(F.col(SALES) - F.col("usual_sales"), "spread"))
+        .withColumn("z_score", (F.col(SALES) - F.col("usual_sales")) / spread)
         .where(~F.col("is_holiday") & (F.col("n_previous") > window / 2) & (F.abs("z_score") > deviations))
         .select(*KEY, SALES, "usual_sales", "z_score")
     )

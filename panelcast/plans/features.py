@@ -9,7 +9,13 @@ from panelcast.functions.promotions import markdown_fields
 from panelcast.models.matrices import write_training_matrix
 from panelcast.operators.context import join_covariates, join_holidays, join_stores, merge_context
 from panelcast.operators.encoding import decode_store_type, learn_store_types, store_type_flags
-from panelcast.operators.features import economic_medians, feature_table, fill_missing, with_stored_sales
+from panelcast.operators.features import (
+    economic_medians,
+    feature_table,
+    fill_missing,
+    flags_as_numbers,
+    with_stored_sales,
+)
 from panelcast.operators.forecast import next_week_inputs
 from panelcast.sources.folders import job_folder
 from panelcast.sources.sinks import materialize
@@ -35,8 +41,9 @@ def build_feature_table(
 
 
 def build_dateless_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the feature table for tools that take only numbers: no date, and every store type encoded."""
-    return build_feature_table(spark, data_dir, output_dir, keep_date=False, learn_types=True)
+    """Store the feature table for tools that take only numbers: no date, and every store type as 0 or 1."""
+    features = flags_as_numbers(feature_table(read_inputs(spark, data_dir), keep_date=False, learn_types=True))
+    return StoredTable(spark, f"{job_folder(spark, output_dir, 'features')}/features").replace(features)
 
 
 def build_training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

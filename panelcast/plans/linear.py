@@ -10,10 +10,10 @@ from panelcast.models.preparation import Standardizer
 from panelcast.models.ridge import Ridge
 from panelcast.models.ridge_studies import ablate_groups, search_alpha
 from panelcast.models.store_ridge import fit_store_models, predict_by_store
-from panelcast.operators.features import MODEL_INPUTS
+from panelcast.operators.features import INPUT_GROUPS, MODEL_INPUTS
 from panelcast.operators.folds import N_SPLITS, before_holdout
-from panelcast.operators.forecast import forecast_ahead
-from panelcast.sources.folders import job_folder
+from panelcast.operators.forecast import forecast_ahead, next_week_inputs
+from panelcast.sources.folders import job_folder, new_edition
 from panelcast.sources.sinks import write_table
 from panelcast.sources.tables import read_inputs
 
@@ -21,11 +21,15 @@ QUARTER_WEEKS = 13
 
 
 def standardize_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill and standardize every model input with values from the training dates, and save those values."""
+    """Fill and standardize every model input with values from the training dates, and save those values.
+
+    Every call writes a new edition in ``output_dir``.
+    """
     matrix = stored_matrix(read_inputs(spark, data_dir))
     is_training = before_holdout(matrix)
     scaling = Standardizer(MODEL_INPUTS).fit(matrix.where(is_training))
-    save_model(spark, scaling, f"{job_folder(spark, output_dir, 'scaling')}/scaling")
+    with new_edition(spark, job_folder(spark, output_dir, "scaling")) as folder:
+        save_model(spark, scaling, f"{folder}/scaling")
     standardized = [f"z_{name}" for name in MODEL_INPUTS]
     return scaling.transform(matrix).select(*KEY, (~is_training).alias("in_holdout"), *standardized)
 
@@ -36,12 +40,15 @@ def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and save the linear model, then write a prediction for every row from the saved files alone."""
-    folder = job_folder(spark, output_dir, "scoring")
+    """Fit and save the linear model, then write a prediction for every row from the saved files alone.
+
+    Every call writes a new edition in ``output_dir``.
+    """
     features, _ = stored_features(read_inputs(spark, data_dir))
-    save_model(spark, Ridge().fit(features), f"{folder}/model")
-    scored = load_model(spark, f"{folder}/model").transform(features)
-    return write_table(scored.select(*KEY, SALES, PREDICTION), f"{folder}/predictions")
+    with new_edition(spark, job_folder(spark, output_dir, "scoring")) as folder:
+        save_model(spark, Ridge().fit(features), f"{folder}/model")
+        scored = load_model(spark, f"{folder}/model").transform(features)
+        return write_table(scored.select(*KEY, SALES, PREDICTION), f"{folder}/predictions")
 
 
 def ridge_walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +80,11 @@ def recursive_forecast(spark: SparkSession, data_dir: str, weeks: int = QUARTER_
     inputs = read_inputs(spark, data_dir)
     features, medians = stored_features(inputs)
     return forecast_ahead(Ridge().fit(features), inputs.with_distinct_sales(features), medians, weeks)
+
+
+def explain_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show why each series' forecast for the coming week is high or low: what each group of inputs adds to the mean."""
+    inputs = read_inputs(spark, data_dir)
+    features, medians = stored_features(inputs)
+    upcoming = next_week_inputs(inputs.with_distinct_sales(features), medians)
+    return Ridge().fit(features).explain(upcoming, INPUT_GROUPS, KEY)

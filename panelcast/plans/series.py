@@ -5,17 +5,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from panelcast.columns import KEY, SALES, SALES_COLUMNS
 from panelcast.operators import series
 from panelcast.operators.folds import before_holdout
-from panelcast.operators.ordering import with_row_position
+from panelcast.operators.ordering import in_ranges, with_row_position
 from panelcast.operators.sales_index import holiday_index, markdown_index
-from panelcast.sources.folders import job_folder
+from panelcast.sources.folders import job_folder, new_edition
 from panelcast.sources.sinks import write_table
 from panelcast.sources.stored_table import StoredTable
-from panelcast.sources.tables import read_holidays, read_sales, read_table
+from panelcast.sources.tables import read_holidays, read_sales, read_series, read_table
 
 
 def sales_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every sales row the sales of 1, 2, 4, 8, 12 and 52 rows earlier in its series."""
-    return read_sales(spark, data_dir).select(*KEY, SALES).withColumns(series.lag_fields())
+    return read_series(spark, data_dir).withColumns(series.lag_fields())
 
 
 def rolling_sales_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def rolling_sales_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every sales row lags and rolling statistics that count calendar weeks rather than rows."""
-    return series.calendar_history(read_sales(spark, data_dir))
+    return series.calendar_history(read_series(spark, data_dir))
 
 
 def expanding_series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,24 +49,28 @@ def series_stats_fit_apply(spark: SparkSession, data_dir: str, output_dir: str |
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the holes in each series, after which a lag in rows is no longer a lag in weeks."""
-    return series.find_gaps(read_sales(spark, data_dir))
+    return series.find_gaps(read_series(spark, data_dir, values=()))
 
 
 def sales_spikes(spark: SparkSession, data_dir: str, deviations: float = 6.0) -> DataFrame:
     """List the amounts that no holiday explains and that are far off their series, before they distort its lags."""
-    return series.find_spikes(read_sales(spark, data_dir), deviations)
+    return series.find_spikes(read_series(spark, data_dir, [SALES, "is_holiday"]), deviations)
 
 
 def fill_weekly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add every series' missing weeks, so that counting rows means counting weeks."""
-    return series.fill_weekly_grid(read_sales(spark, data_dir))
+    return series.fill_weekly_grid(read_series(spark, data_dir))
 
 
 def export_sorted_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the numbered sales history as plain Parquet files whose name order is the row order."""
+    """Export the numbered sales history as plain Parquet files whose name order is the row order.
+
+    Every call writes a new edition in ``output_dir``.
+    """
     placed, _ = with_row_position(read_sales(spark, data_dir), KEY)
-    folder = job_folder(spark, output_dir, "sorted-sales")
-    return write_table(placed.select("row_position", *SALES_COLUMNS), f"{folder}/sorted_sales")
+    in_order = in_ranges(placed, ["row_position"]).sortWithinPartitions("row_position")
+    with new_edition(spark, job_folder(spark, output_dir, "sorted-sales")) as folder:
+        return write_table(in_order.select("row_position", *SALES_COLUMNS), f"{folder}/sorted_sales")
 
 
 def holiday_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +80,8 @@ def holiday_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def markdown_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how each store's sales vary with the number of promotions running."""
-    return markdown_index(read_sales(spark, data_dir), read_table(spark, data_dir, "covariates"))
+    return markdown_index(read_series(spark, data_dir), read_table(spark, data_dir, "covariates"))
 
 
 def _per_sales_row(spark: SparkSession, data_dir: str, fields: dict[str, Column]) -> DataFrame:
-    return read_sales(spark, data_dir).withColumns(fields).select(*KEY, *fields)
+    return read_series(spark, data_dir).withColumns(fields).select(*KEY, *fields)

@@ -48,7 +48,8 @@ FROM sales QUALIFY date_after - date_before > 7"""
 SPIKES = f"""
 WITH {SALES}
 SELECT store, dept, week_date, weekly_sales, avg(weekly_sales) OVER previous AS usual_sales,
-       (weekly_sales - usual_sales) / nullif(stddev_samp(weekly_sales) OVER previous, 0) AS z_score
+       (weekly_sales - usual_sales)
+           / greatest(stddev_samp(weekly_sales) OVER previous, abs(usual_sales) / 100, 0.01) AS z_score
 FROM sales
 WINDOW previous AS ({BY_DATE} ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING)
 QUALIFY NOT is_holiday AND count(weekly_sales) OVER previous > 6 AND abs(z_score) > 6"""

@@ -81,7 +81,8 @@ def test_the_exported_files_are_in_position_order(spark, awkward_dir, tmp_path):
 def test_the_dateless_table_has_a_column_for_every_type_that_sells(spark, awkward_dir):
     table = features.build_dateless_features(spark, awkward_dir).toArrow()
     expected = run_sql(awkward_dir, features_sql.FEATURE_TABLE).drop_columns(DATE)
-    assert_same_rows(table.select(expected.column_names), expected)
+    assert all(pa.types.is_integer(kind) or pa.types.is_floating(kind) for kind in table.schema.types)
+    assert_same_rows(table.select(expected.column_names).cast(expected.schema), expected)
 
     levels = run_sql(awkward_dir, features_sql.STORE_TYPE_FLAGS)["type_level"].to_pandas().value_counts()
     flags = {name: sum(table[name].to_pylist()) for name in table.column_names if name.startswith("store_type")}
@@ -89,6 +90,11 @@ def test_the_dateless_table_has_a_column_for_every_type_that_sells(spark, awkwar
     assert DATE not in table.column_names and len(flags) == 7
 
 
+def test_store_types_have_no_fixed_ceiling(spark):
+    stores = spark.range(12_000).selectExpr("id AS store", "string(id) AS store_type")
+    assert len(learn_store_types(stores, stores)) == 12_000
+
+
 def test_too_many_store_types_are_an_error_and_not_cut_off(spark, awkward_dir):
     with pytest.raises(ValueError, match="more than 3 values"):
         learn_store_types(read_sales(spark, awkward_dir), read_table(spark, awkward_dir, "stores"), max_levels=3)

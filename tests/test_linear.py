@@ -9,8 +9,9 @@ from panelcast.columns import DATE, KEY, SALES, SERIES
 from panelcast.models.matrices import holdout_matrix
 from panelcast.models.persistence import load_model
 from panelcast.models.store_ridge import fit_store_models, predict_by_store
-from panelcast.operators.features import FEATURE_GROUPS, MODEL_INPUTS
+from panelcast.operators.features import FEATURE_GROUPS, INPUT_GROUPS, MODEL_INPUTS
 from panelcast.plans import features_sql, linear, streams, updates_sql
+from panelcast.sources.folders import latest_edition
 from panelcast.sources.tables import read_inputs
 from tests import brute_force
 from tests.brute_force import PlainRidge, date_fold, errors
@@ -56,7 +57,7 @@ def test_inputs_are_standardized_by_the_training_dates(spark, data_dir, matrix,
     expected = matrix[KEY].assign(in_holdout=in_holdout).join(standardized.add_prefix("z_"))
 
     assert_same_rows(linear.standardize_inputs(spark, data_dir, str(tmp_path)), expected)
-    (saved,) = load_model(spark, f"{tmp_path}/scaling").stages
+    (saved,) = load_model(spark, f"{latest_edition(spark, str(tmp_path))}/scaling").stages
     assert saved.getInputCols() == MODEL_INPUTS
     assert saved.getOrDefault("scales") == pytest.approx(list(learned.scale))
 
@@ -134,3 +135,13 @@ def test_streamed_updates_refresh_the_next_forecast(spark, data_dir, matrix):
     rows = brute_force.future_inputs(data_dir, history, keys)
     expected = rows[KEY].assign(prediction=PlainRidge.fit(matrix).predict(rows))
     assert_same_rows(streams.stream_score_updates(spark, data_dir), expected, **CLOSE)
+
+
+def test_the_effects_of_all_groups_add_up_to_the_forecast(spark, data_dir, matrix):
+    model, upcoming = PlainRidge.fit(matrix), run_sql(data_dir, features_sql.NEXT_WEEK_INPUTS).to_pandas()
+    filled = upcoming[MODEL_INPUTS].astype(float).fillna(model.fill)
+    effects = (filled - model.center) / model.scale * model.coefficients
+    by_group = {f"{group}_effect": effects[list(names)].sum(axis=1) for group, names in INPUT_GROUPS.items()}
+    expected = upcoming[KEY].assign(base_sales=model.intercept, **by_group, prediction=model.predict(upcoming))
+    assert sorted(name for names in INPUT_GROUPS.values() for name in names) == sorted(MODEL_INPUTS)
+    assert_same_rows(linear.explain_forecasts(spark, data_dir), expected, **CLOSE)

@@ -5,7 +5,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from panelcast.columns import COVARIATES, DATE, KEY, PREDICTION, SALES, SERIES
+from panelcast.columns import COVARIATES, DATE, ECONOMIC, KEY, PREDICTION, SALES, SERIES, STORE_WEEK
 from panelcast.operators.features import MODEL_INPUTS, economic_medians
 from panelcast.operators.quantiles import Expanding, exact_medians, exact_quantiles, quantile_ranges
 from panelcast.operators.sketches import estimate_coverage
@@ -70,9 +70,10 @@ def test_weighted_quantiles_per_group(table, values):
         assert row.quantile == pytest.approx(members.quantile(row.share), rel=1e-12)
 
 
-def test_economic_medians_are_the_same_when_one_task_cannot_hold_them(spark, awkward_dir):
+def test_economic_medians_are_those_of_the_joined_rows(spark, awkward_dir):
     sales, covariates = read_sales(spark, awkward_dir), read_table(spark, awkward_dir, "covariates")
-    assert economic_medians(sales, covariates, one_task_rows=0) == pytest.approx(economic_medians(sales, covariates))
+    joined = sales.toPandas().merge(covariates.toPandas().drop_duplicates(), on=STORE_WEEK)
+    assert economic_medians(sales, covariates) == pytest.approx(joined[ECONOMIC].median().to_dict())
 
 
 def test_ranges_are_narrow_at_the_ends_and_keep_rare_values_apart(table, values):
@@ -80,6 +81,7 @@ def test_ranges_are_narrow_at_the_ends_and_keep_rare_values_apart(table, values)
     tops = {row.column_name: row.tops for row in ranges}
     assert tops["mostly_zero"] == [0, 4.5]
     assert tops["sparse"] == list(range(8))
+    assert len(tops["crowded"]) == 20
     sizes = np.bincount(np.searchsorted(tops["spread"], values.spread))
     assert len(sizes) == 20 and 10 * max(sizes[0], sizes[-1]) < sizes[10] < len(values) / 10
 
