@@ -36,6 +36,14 @@ def as_history(sales: DataFrame) -> DataFrame:
     return sales.select(SALES_COLUMNS).dropDuplicates(KEY).withColumns(untouched)
 
 
+def open_history(sales: DataFrame, folder: str) -> StoredTable:
+    """The folder's stored history. Only if it has none yet does it start as these sales."""
+    history = StoredTable(sales.sparkSession, f"{folder}/history", KEY)
+    if not history.exists():
+        history.replace(as_history(sales))
+    return history
+
+
 def merge_updates(history: StoredTable, updates: DataFrame, batch: Batch | None = None) -> DataFrame:
     """Merge updates into a stored history and return the rows written.
 
@@ -49,10 +57,10 @@ def merge_updates(history: StoredTable, updates: DataFrame, batch: Batch | None
     return history.write(winning_updates(candidates), batch)
 
 
-def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The merged history with each row's ``change_kind``: kept, or updated or inserted by an update."""
+def describe_changes(sales: DataFrame, after: DataFrame) -> DataFrame:
+    """The merged history with each row's ``change_kind`` against the sales it began as: kept, updated or inserted."""
     changed = after.where("update_id IS NOT NULL")
-    replaced = before.join(changed, KEY, "left_semi").select(*KEY, F.lit("updated").alias("change_kind"))
+    replaced = sales.select(KEY).distinct().join(changed, KEY, "left_semi").withColumn("change_kind", F.lit("updated"))
     kept = after.where("update_id IS NULL").withColumn("change_kind", F.lit("kept"))
     return kept.unionByName(changed.join(replaced, KEY, "left").fillna({"change_kind": "inserted"}))
 

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.columns import KEY, SALES_COLUMNS
+from panelcast.operators.point_in_time import features_as_known
 from panelcast.operators.updates import (
-    as_history,
     describe_changes,
     history_features,
     keyless_updates,
     merge_updates,
+    open_history,
     refreshed_history_features,
-    winning_updates,
 )
 from panelcast.sources.folders import job_folder
 from panelcast.sources.stored_table import StoredTable
-from panelcast.sources.tables import read_sales, read_table
+from panelcast.sources.tables import read_series, read_table
 
 
 def upsert_sales_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -23,22 +23,28 @@ def upsert_sales_updates(spark: SparkSession, data_dir: str, output_dir: str | N
     The first call stores the sales table as the history. Updates without a full key are quarantined.
     """
     folder = job_folder(spark, output_dir, "history")
-    updates = read_table(spark, data_dir, "sales_updates")
-    history = StoredTable(spark, f"{folder}/history", KEY)
-    before = history.read() if history.exists() else history.replace(as_history(read_sales(spark, data_dir)))
+    sales, updates = read_table(spark, data_dir, "dept_sales"), read_table(spark, data_dir, "sales_updates")
+    history = open_history(sales, folder)
     StoredTable(spark, f"{folder}/quarantine").write_new(keyless_updates(updates), ["update_id"])
     merge_updates(history, updates)
-    return describe_changes(before, history.read()).select(*SALES_COLUMNS, "update_id", "change_kind")
+    return describe_changes(sales, history.read()).select(*SALES_COLUMNS, "update_id", "change_kind")
 
 
 def refresh_series_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recompute only the lag and rolling features that the feed can reach, and return those rows.
 
     The first call stores the features of the sales table. After the merge, the stored table equals a
-    full rebuild from the updated history.
+    full rebuild from the updated history. The winning updates are kept, so feeds may come in any order.
     """
-    table = StoredTable(spark, f"{job_folder(spark, output_dir, 'history-features')}/history_features", KEY)
+    folder = job_folder(spark, output_dir, "history-features")
+    table = StoredTable(spark, f"{folder}/history_features", KEY)
     if not table.exists():
-        table.replace(history_features(read_sales(spark, data_dir)))
-    winners = winning_updates(read_table(spark, data_dir, "sales_updates"))
+        table.replace(history_features(read_series(spark, data_dir)))
+    applied = StoredTable(spark, f"{folder}/applied_updates", KEY)
+    winners = merge_updates(applied, read_table(spark, data_dir, "sales_updates"))
     return table.write(refreshed_history_features(table.read(), winners))
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every sales row the lags and rolling statistics that were known at the weekly run before it."""
+    return features_as_known(read_table(spark, data_dir, "dept_sales"), read_table(spark, data_dir, "sales_updates"))

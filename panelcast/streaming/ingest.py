@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from panelcast.columns import ECONOMIC, KEY, SALES_COLUMNS
+from panelcast.columns import ECONOMIC, SALES_COLUMNS
 from panelcast.functions.promotions import MARKDOWN_SUMMARY, markdown_fields
 from panelcast.operators.context import covariates_for, join_holidays, merge_context
-from panelcast.operators.updates import as_history, keyed_updates, keyless_updates, merge_updates
+from panelcast.operators.updates import keyed_updates, keyless_updates, merge_updates, open_history
 from panelcast.sources.csv_files import bad_lines, good_rows
 from panelcast.sources.csv_layouts import CsvLayout
 from panelcast.sources.stored_table import Batch
@@ -35,13 +35,10 @@ class HistoryUpserter(StreamingJob):
 
     def __init__(self, updates: DataFrame, sales: DataFrame, folder: str):
         super().__init__(updates, folder)
-        self.sales = sales
-        self.history = self.table("history", KEY)
+        self.history = open_history(sales, folder)
         self.quarantine = self.table("quarantine")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        if not self.history.exists():
-            self.history.replace(as_history(self.sales))
         self.quarantine.write_new(keyless_updates(rows), ["update_id"], batch)
         merge_updates(self.history, rows, batch)
 

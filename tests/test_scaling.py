@@ -14,7 +14,7 @@ from panelcast.columns import COVARIATES, DATE
 from panelcast.models.moments import merge_packed, partial_moments
 from panelcast.operators.context import join_covariates, join_stores
 from panelcast.operators.partials import FAN_IN
-from panelcast.plans import accuracy, features, ingest, runs, series
+from panelcast.plans import accuracy, features, ingest, linear, runs, series, updates
 from tests.support import settings
 
 # Makes a table of some thousand rows behave like a large one: nothing is broadcast, and skew is noticed.
@@ -38,9 +38,9 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     [series.sales_lags, series.rolling_sales_stats, series.expanding_series_stats, series.fill_weekly_grid],
     ids=lambda job: job.__name__,
 )
-def test_series_windows_share_one_sort_after_copies_are_removed(spark, sample_dir, job):
-    steps = re.findall(r"\b(Exchange|Sort|HashAggregate)\b", plan_of(job(spark, sample_dir)))
-    assert steps == ["Sort", "Exchange", "HashAggregate", "Exchange", "HashAggregate"]
+def test_series_windows_need_one_shuffle_before_which_copies_are_removed(spark, sample_dir, job):
+    steps = re.findall(r"\b(Exchange|Sort|ObjectHashAggregate)\b", plan_of(job(spark, sample_dir)))
+    assert steps == ["Sort", "ObjectHashAggregate", "Exchange", "ObjectHashAggregate"]
 
 
 @pytest.mark.parametrize(
@@ -57,6 +57,8 @@ def test_series_windows_share_one_sort_after_copies_are_removed(spark, sample_di
         accuracy.rolled_up_forecast_accuracy,
         runs.compare_run_settings,
         ingest.audit_csv_files,
+        linear.ridge_walk_forward_backtest,
+        updates.point_in_time_features,
     ],
     ids=lambda job: job.__name__,
 )
