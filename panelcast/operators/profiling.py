@@ -8,7 +8,8 @@ from pyspark.sql.types import NumericType
 
 from panelcast.columns import SALES
 from panelcast.operators.quantiles import exact_quantiles
-from panelcast.operators.reshape import melt
+from panelcast.operators.reshape import column_name, melt
+from panelcast.sources.csv_files import differs
 from panelcast.sources.tables import small_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -63,6 +64,20 @@ def describe(rows: DataFrame) -> DataFrame:
     return count_present(rows).join(statistics, "column_name", "left")
 
 
+def count_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per ``column_name``: the table's ``n_copies`` of earlier rows, and the keys whose rows differ in that column."""
+    distinct = rows.groupBy(rows.columns).agg((F.count("*") - 1).alias("n_copies"))
+    keys = distinct.groupBy(*key).agg(
+        F.sum("n_copies").alias("n_copies"), F.array(*map(differs, rows.columns)).alias("differs")
+    )
+    conflicts = F.array(*(F.count_if(F.col("differs")[index]) for index in range(len(rows.columns))))
+    return (
+        keys.agg(F.zeroifnull(F.sum("n_copies")).alias("n_copies"), conflicts.alias("conflicts"))
+        .select("n_copies", F.posexplode("conflicts").alias("column_index", "n_conflicting_keys"))
+        .select(column_name(rows.columns).alias("column_name"), "n_copies", "n_conflicting_keys")
+    )
+
+
 def sales_correlations(matrix: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Each input's Pearson correlation with sales where it is present; null if either side is constant."""
     sales = F.when(F.col("value").isNotNull(), F.col(SALES))

@@ -1,23 +1,39 @@
 """Jobs that start from raw CSV deliveries."""
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.operators.context import merge_context
 from panelcast.operators.features import feature_table
-from panelcast.sources.csv_files import archived_lines, audit_exports, bad_lines
+from panelcast.session import in_parallel
+from panelcast.sources.csv_files import archived_files, audit_files
 from panelcast.sources.csv_layouts import COVARIATES_CSV, CSV_LAYOUTS, SALES_CSV, STORES_CSV, CsvLayout
-from panelcast.sources.deliveries import load_csv, load_csv_inputs
-from panelcast.sources.folders import job_folder
+from panelcast.sources.deliveries import (
+    csv_paths,
+    delivered_lines,
+    load_by_header,
+    load_csv,
+    load_csv_inputs,
+    rejected_lines,
+)
+from panelcast.sources.folders import job_folder, new_edition
 from panelcast.sources.sinks import write_table
 from panelcast.sources.stored_table import StoredTable
-from panelcast.sources.tables import read_table
+from panelcast.sources.tables import has_table, read_table
 
 
 def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every archived file against its schema before it is loaded."""
-    return audit_exports(read_table(spark, data_dir, "csv_lines"))
+    """Check every file against its schema before it is loaded; a header in another order is not right.
+
+    Archived files are named by their ``export_id``, plain ones by their ``source_file``.
+    """
+    if has_table(spark, data_dir, "csv_lines"):
+        archive = read_table(spark, data_dir, "csv_lines")
+        return audit_files(_of_all_kinds(partial(archived_files, archive)), "export_id")
+    return audit_files(_of_all_kinds(partial(delivered_lines, spark, data_dir)), "source_file")
 
 
 def load_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -36,18 +52,40 @@ def load_covariates_csv(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def count_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the archived lines that the loaders would set aside, by kind of file and reason."""
-    csv_lines = read_table(spark, data_dir, "csv_lines")
+    """Count the lines that the loaders set aside, by kind of file and reason."""
+    rejected = _of_all_kinds(partial(rejected_lines, spark, data_dir))
+    return rejected.groupBy("file_name", "reason").agg(F.count("*").alias("n_lines"))
+
+
+def merge_csv_by_header(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    sales_path: str | None = None,
+    stores_path: str | None = None,
+    covariates_path: str | None = None,
+) -> DataFrame:
+    """Load sales, stores and covariates by the column names in each file's header, and merge them.
+
+    Each kind comes from its own path, a file of any name or a folder of them, or else from the data folder.
+    Files that lack or repeat a column, bad lines and conflicting keys are listed in the quarantine.
+    """
+    folder = job_folder(spark, output_dir, "merged")
 
-    def rejected(layout: CsvLayout) -> DataFrame:
-        lines = bad_lines(archived_lines(csv_lines, layout), layout)
-        return lines.groupBy("file_name", "reason").agg(F.count("*").alias("n_lines"))
+    def load(layout: CsvLayout, path: str | None) -> DataFrame:
+        paths = [path] if path else csv_paths(spark, data_dir, layout, own_headers=True)
+        return load_by_header(spark, paths, layout, folder)
 
-    return reduce(DataFrame.union, map(rejected, CSV_LAYOUTS))
+    sources = zip(CSV_LAYOUTS, (sales_path, stores_path, covariates_path), strict=True)
+    return merge_context(*in_parallel(spark, [partial(load, *source) for source in sources]))
 
 
 def import_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the CSV files into a new data folder of typed tables, which all other jobs read, and count their rows."""
+    """Turn the CSV files into a data folder of typed tables, which all other jobs read, and count their rows.
+
+    Every call writes a new edition in ``output_dir``, and jobs on that folder read the latest complete one.
+    """
     folder = job_folder(spark, output_dir, "tables")
     inputs = load_csv_inputs(spark, data_dir, f"{folder}/loading")
     tables = {
@@ -56,10 +94,9 @@ def import_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None
         "covariates": inputs.covariates,
         "holiday_weeks": inputs.holidays,
     }
-    counts = [
-        write_table(rows, f"{folder}/{name}.parquet").agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
-        for name, rows in tables.items()
-    ]
+    with new_edition(spark, folder) as edition:
+        written = {name: write_table(rows, f"{edition}/{name}.parquet") for name, rows in tables.items()}
+    counts = [rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows")) for name, rows in written.items()]
     return reduce(DataFrame.union, counts)
 
 
@@ -67,3 +104,8 @@ def build_features_from_csv(spark: SparkSession, data_dir: str, output_dir: str
     """Go from the three kinds of CSV file to the stored feature table. A rerun replaces it as a whole."""
     folder = job_folder(spark, output_dir, "features")
     return StoredTable(spark, f"{folder}/features").replace(feature_table(load_csv_inputs(spark, data_dir, folder)))
+
+
+def _of_all_kinds(lines: Callable[[CsvLayout], DataFrame]) -> DataFrame:
+    """The lines of all three kinds of file, each with its kind's ``file_name``."""
+    return reduce(DataFrame.union, (lines(kind).withColumn("file_name", F.lit(kind.file_name)) for kind in CSV_LAYOUTS))

@@ -20,13 +20,20 @@ def _date(cell: int) -> str:
     return f"{_required(cell, '[0-9]{4}-[0-9]{2}-[0-9]{2}')} AND try_cast(cells[{cell}] AS DATE) >= '0001-01-01'"
 
 
-_LINES = rf"""lines AS (
+_HEADERS = """headers(file_name, header) AS (VALUES
+    ('train.csv', 'Store,Dept,Date,Weekly_Sales,IsHoliday'),
+    ('stores.csv', 'Store,Type,Size'),
+    ('features.csv', 'Store,Date,Temperature,Fuel_Price,MarkDown1,MarkDown2,MarkDown3,MarkDown4,MarkDown5,'
+                     || 'CPI,Unemployment,IsHoliday'))"""
+
+_CLEANED = """[if(text LIKE '"%"', text[2:-2], text) FOR text IN [trim(raw, ' ') FOR raw IN string_split(line, ',')]]"""
+
+_SPLIT = rf"""
     SELECT *, regexp_replace(line_text, '\r$', '') AS line,
-           [if(cell IN ('', 'NA', 'NaN'), NULL, cell) FOR cell IN
-               [if(text LIKE '"%"', text[2:-2], text) FOR text IN
-                   [trim(raw, ' ') FOR raw IN string_split(line, ',')]]] AS cells
-    FROM csv_lines),
-sales_lines AS (
+           [if(cell IN ('', 'NA', 'NaN'), NULL, cell) FOR cell IN {_CLEANED}] AS cells
+    FROM csv_lines"""
+
+_TYPED = f"""sales_lines AS (
     SELECT line_id, try_cast(cells[1] AS BIGINT) AS store, try_cast(cells[2] AS BIGINT) AS dept,
            try_cast(cells[3] AS DATE) AS week_date, try_cast(cells[4] AS DOUBLE) AS weekly_sales,
            try_cast(cells[5] AS BOOLEAN) AS is_holiday
@@ -47,17 +54,15 @@ covariate_lines AS (
     WHERE file_name = 'features.csv' AND line_no != 1 AND len(cells) = 12 AND {_required(1, _ID)} AND {_date(2)}
       AND {" AND ".join(_optional(cell, _AMOUNT) for cell in range(3, 12))} AND {_optional(12, _FLAG)})"""
 
+_LINES = f"lines AS ({_SPLIT}), {_TYPED}"
+
 LOADED_SALES = f"WITH {_LINES} SELECT * EXCLUDE (line_id) FROM sales_lines"
 LOADED_STORES = f"WITH {_LINES} SELECT * EXCLUDE (line_id) FROM store_lines"
 LOADED_COVARIATES = f"WITH {_LINES} SELECT * EXCLUDE (line_id) FROM covariate_lines"
 
 FILE_AUDIT = f"""
 WITH {_LINES},
-headers(file_name, header) AS (VALUES
-    ('train.csv', 'Store,Dept,Date,Weekly_Sales,IsHoliday'),
-    ('stores.csv', 'Store,Type,Size'),
-    ('features.csv', 'Store,Date,Temperature,Fuel_Price,MarkDown1,MarkDown2,MarkDown3,MarkDown4,MarkDown5,'
-                     || 'CPI,Unemployment,IsHoliday')),
+{_HEADERS},
 good AS (
     SELECT line_id FROM sales_lines UNION SELECT line_id FROM store_lines UNION SELECT line_id FROM covariate_lines),
 judged AS (
@@ -73,13 +78,28 @@ SELECT export_id, file_name, bool_or(line_no = 1 AND line IN (header, chr(65279)
        count(*) FILTER (verdict = 'bad_value') AS n_bad_value
 FROM judged GROUP BY ALL"""
 
-FEATURES_FROM_CSV = f"""
-WITH sales AS (
-    SELECT * FROM (SELECT DISTINCT * FROM ({LOADED_SALES}))
+_CONSISTENT = """sales AS (
+    FROM (SELECT DISTINCT * EXCLUDE (line_id) FROM sales_lines)
     QUALIFY count(*) OVER (PARTITION BY store, dept, week_date) = 1),
-shops AS (
-    SELECT * FROM (SELECT DISTINCT * FROM ({LOADED_STORES})) QUALIFY count(*) OVER (PARTITION BY store) = 1),
+shops AS (FROM (SELECT DISTINCT * EXCLUDE (line_id) FROM store_lines) QUALIFY count(*) OVER (PARTITION BY store) = 1),
 weeks AS (
-    SELECT * EXCLUDE (is_holiday) FROM (SELECT DISTINCT * FROM ({LOADED_COVARIATES}))
-    QUALIFY count(*) OVER (PARTITION BY store, week_date) = 1)
-{features_of("sales")}"""
+    SELECT * EXCLUDE (is_holiday) FROM (SELECT DISTINCT * EXCLUDE (line_id) FROM covariate_lines)
+    QUALIFY count(*) OVER (PARTITION BY store, week_date) = 1)"""
+
+FEATURES_FROM_CSV = f"WITH {_LINES}, {_CONSISTENT} {features_of('sales')}"
+
+MERGED_BY_HEADER = f"""
+WITH split AS ({_SPLIT}), {_HEADERS},
+first_lines AS (
+    SELECT export_id, file_name, regexp_replace(any_value(line), '^' || chr(65279), '') AS line
+    FROM split WHERE line_no = 1 GROUP BY export_id, file_name HAVING count(*) = 1),
+files AS (
+    SELECT export_id, file_name, {_CLEANED} AS titles, string_split(header, ',') AS wanted
+    FROM first_lines JOIN headers USING (file_name)),
+lines AS (
+    SELECT line_id, file_name, line_no, [split.cells[list_position(titles, title)] FOR title IN wanted] AS cells
+    FROM split JOIN files USING (export_id, file_name)
+    WHERE len(split.cells) = len(titles)
+      AND list_sort([title FOR title IN titles IF list_contains(wanted, title)]) = list_sort(wanted)),
+{_TYPED}, {_CONSISTENT}
+FROM sales LEFT JOIN shops USING (store) LEFT JOIN weeks USING (store, week_date)"""

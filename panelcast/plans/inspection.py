@@ -6,35 +6,60 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import COVARIATES, KEY, SALES, STORE_WEEK
+from panelcast.columns import COVARIATES, KEY, SALES
 from panelcast.models.matrices import stored_matrix
 from panelcast.operators.features import MODEL_INPUTS, feature_table, fill_missing, training_matrix, with_stored_sales
 from panelcast.operators.folds import before_holdout
 from panelcast.operators.ordering import first_distinct_rows
-from panelcast.operators.profiling import describe, input_drift, missing_values, sales_correlations
+from panelcast.operators.profiling import count_repeats, describe, input_drift, missing_values, sales_correlations
 from panelcast.operators.series import labelled
 from panelcast.operators.sketches import estimate_coverage, estimate_fill_values, estimate_quartiles
 from panelcast.operators.validation import find_offenders, summarize_checks
 from panelcast.session import in_parallel
+from panelcast.sources.csv_layouts import CSV_LAYOUTS, CsvLayout
+from panelcast.sources.deliveries import delivered_lines, load_csv, load_csv_inputs, load_inputs
 from panelcast.sources.folders import job_folder
 from panelcast.sources.stored_table import StoredTable
-from panelcast.sources.tables import read_inputs, read_table
+from panelcast.sources.tables import SalesInputs, has_table, read_inputs, read_table
 
 log = logging.getLogger(__name__)
 
-RAW_TABLE_KEYS = {"dept_sales": KEY, "stores": ["store"], "covariates": STORE_WEEK}
-
 
 def inspect_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Describe every column of the three raw tables, and report the first five rows of each."""
+    """Describe every column of the three raw tables, or else of the CSV files, and report their first five rows."""
+    folder = job_folder(spark, output_dir, "inspection")
+
+    def inspect(layout: CsvLayout) -> DataFrame:
+        if has_table(spark, data_dir, layout.table):
+            return _profile(read_table(spark, data_dir, layout.table), layout, folder)
+        return _profile(load_csv(spark, data_dir, layout, folder), layout, folder)
+
+    return reduce(DataFrame.union, in_parallel(spark, [partial(inspect, layout) for layout in CSV_LAYOUTS]))
+
+
+def inspect_csv_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feature_report: bool = False
+) -> DataFrame:
+    """Describe the CSV files as they were delivered, with the bad lines, copies and conflicts that an import hides.
+
+    The first five rows of each table, and the files whose header is not the expected one, are stored in
+    ``output_dir``. With ``feature_report``, so are the missing values of the feature table made from the files.
+    """
     folder = job_folder(spark, output_dir, "inspection")
 
-    def inspect(name: str, key: list[str]) -> DataFrame:
-        rows = read_table(spark, data_dir, name)
-        _report_sample(rows.orderBy(key).limit(5), folder, name)
-        return describe(rows).select(F.lit(name).alias("table_name"), "*")
+    def inspect(layout: CsvLayout) -> DataFrame:
+        rows = load_csv(spark, data_dir, layout, folder)
+        _report_headers(delivered_lines(spark, data_dir, layout), layout, folder)
+        n_bad = StoredTable(spark, f"{folder}/quarantine/{layout.table}_lines").read().count()
+        profile = _profile(rows, layout, folder).withColumn("n_bad", F.lit(n_bad).cast("bigint"))
+        repeats = count_repeats(rows, layout.key)
+        return profile.join(repeats, "column_name").select(*profile.columns, *repeats.columns[1:])
 
-    return reduce(DataFrame.union, in_parallel(spark, [partial(inspect, *table) for table in RAW_TABLE_KEYS.items()]))
+    profiles = in_parallel(spark, [partial(inspect, layout) for layout in CSV_LAYOUTS])
+    if feature_report:
+        missing = _report_features(load_csv_inputs(spark, data_dir, folder), folder)
+        StoredTable(spark, f"{folder}/feature_report").replace(missing)
+    return reduce(DataFrame.union, profiles)
 
 
 def preview_sales_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -50,15 +75,9 @@ def validate_inputs(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def feature_table_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the feature table, report its columns and first three rows, and count its remaining nulls."""
-    inputs = with_stored_sales(read_inputs(spark, data_dir))
-    features = feature_table(inputs)
-    # Spark moves a filter on the series ahead of the windows, so the sample is built from few rows.
-    keys = inputs.sales.orderBy(KEY).take(3)
-    nearby = F.col("store").isin([key.store for key in keys]) & F.col("dept").isin([key.dept for key in keys])
-    sample = features.where(nearby).orderBy(KEY).limit(3)
-    _report_sample(sample, job_folder(spark, output_dir, "feature-report"), "features")
-    return missing_values(features)
+    """Build the feature table from typed tables or CSV files, report its first rows, and count its remaining nulls."""
+    folder = job_folder(spark, output_dir, "feature-report")
+    return _report_features(load_inputs(spark, data_dir, folder), folder)
 
 
 def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +112,30 @@ def approx_panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_coverage(read_table(spark, data_dir, "dept_sales"))
 
 
+def _profile(rows: DataFrame, layout: CsvLayout, folder: str) -> DataFrame:
+    _report_sample(rows.orderBy(*layout.key).limit(5), folder, layout.table)
+    return describe(rows).select(F.lit(layout.table).alias("table_name"), "*")
+
+
+def _report_features(inputs: SalesInputs, folder: str) -> DataFrame:
+    inputs = with_stored_sales(inputs)
+    features = feature_table(inputs)
+    # Spark moves a filter on the series ahead of the windows, so the sample is built from few rows.
+    keys = inputs.sales.orderBy(KEY).take(3)
+    nearby = F.col("store").isin([key.store for key in keys]) & F.col("dept").isin([key.dept for key in keys])
+    _report_sample(features.where(nearby).orderBy(KEY).limit(3), folder, "features")
+    return missing_values(features)
+
+
+def _report_headers(lines: DataFrame, layout: CsvLayout, folder: str) -> None:
+    """Store the files that do not begin with the expected header. By position, their columns may load swapped."""
+    header = F.when(F.col("line_no") == 1, F.col("line"))
+    files = lines.groupBy("source_file").agg(F.max(header).alias("header"), F.max(layout.is_header(header)).alias("ok"))
+    table = StoredTable(lines.sparkSession, f"{folder}/unexpected_headers/{layout.table}")
+    if count := table.replace(files.where("ok IS NOT TRUE").drop("ok")).count():
+        log.warning("%d file(s) named %s lack the expected header; see %s", count, layout.file_name, table.folder)
+
+
 def _report_sample(sample: DataFrame, folder: str, name: str) -> None:
     """Store a few rows with all their columns, and log them."""
     stored = StoredTable(sample.sparkSession, f"{folder}/first_{name}").replace(sample)

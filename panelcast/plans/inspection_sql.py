@@ -3,7 +3,9 @@
 from panelcast.columns import COVARIATES
 from panelcast.operators.features import MODEL_INPUTS
 from panelcast.plans.features_sql import FEATURE_TABLE, TRAINING_MATRIX
+from panelcast.plans.ingest_sql import LOADED_COVARIATES, LOADED_SALES, LOADED_STORES
 from panelcast.plans.shared_sql import SALES
+from panelcast.sources.csv_layouts import CSV_LAYOUTS, CsvLayout
 
 _RAW_COLUMNS = {
     "dept_sales": {
@@ -97,3 +99,22 @@ SELECT feature, avg(if(x IS NULL, 1, 0)) FILTER (NOT recent) AS earlier_missing,
        if(count(DISTINCT x) FILTER (NOT recent) > 1,
           (recent_mean - earlier_mean) / stddev_pop(x) FILTER (NOT recent), NULL) AS mean_shift
 FROM cells JOIN periods USING (week_date) {_EVERY_INPUT} GROUP BY feature"""
+
+
+def _repeats(layout: CsvLayout, column: str) -> str:
+    table, key = layout.table, ", ".join(layout.key)
+    return f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name,
+           (SELECT count(*) FROM csv_lines WHERE file_name = '{layout.file_name}' AND line_no != 1) - count(*) AS n_bad,
+           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS n_copies,
+           (SELECT count(*) FROM (
+               SELECT 1 FROM (SELECT DISTINCT {key}, {column} AS cell FROM {table}) GROUP BY {key} HAVING count(*) > 1)
+           ) AS n_conflicting_keys
+    FROM {table}"""
+
+
+CSV_PROFILE = f"""
+WITH dept_sales AS MATERIALIZED ({LOADED_SALES}), stores AS MATERIALIZED ({LOADED_STORES}),
+covariates AS MATERIALIZED ({LOADED_COVARIATES}),
+repeats AS ({" UNION ALL ".join(_repeats(layout, cell.name) for layout in CSV_LAYOUTS for cell in layout.cells)})
+FROM ({RAW_PROFILE}) JOIN repeats USING (table_name, column_name)"""

@@ -15,26 +15,50 @@ from panelcast.sources.folders import last_match
 from panelcast.sources.sinks import materialize
 
 
-def read_lines(spark: SparkSession, csv_dir: str, layout: CsvLayout) -> DataFrame:
-    """Every ``line`` of one kind of file in the folder, with its ``source_file``."""
+def find_files(spark: SparkSession, csv_dir: str, layout: CsvLayout) -> list[str]:
+    """The paths and patterns under which the folder holds one kind of file."""
     found = [f"{csv_dir}/{place}" for place in _places(layout) if last_match(spark, f"{csv_dir}/{place}")]
     if not found:
         raise FileNotFoundError(f"Neither {csv_dir} nor a folder in it holds {layout.file_name}.")
-    return _lines(spark.read, found)
+    return found
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every ``line`` of the files at or under the paths, with its ``source_file``."""
+    return _lines(spark.read, list(paths))
+
+
+def numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of :func:`read_lines` with their ``line_no`` from 1, without a shuffle of the lines.
+
+    A large file is read in blocks. A first scan counts the lines of each, so a line's number is its place
+    in its block plus the sizes of the file's earlier blocks.
+    """
+    block, place = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place")
+    lines = _lines(spark.read, list(paths), block, place)
+    sizes = lines.groupBy("source_file", "block").agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
+    shift = F.sum("size").over(Window.partitionBy("source_file").orderBy("block")) - F.col("last_place")
+    shifts = materialize(sizes.select("source_file", "block", shift.alias("shift")))
+    return lines.join(shifts, ["source_file", "block"]).selectExpr("source_file", "place + shift AS line_no", "line")
 
 
 def stream_lines(spark: SparkSession, csv_dir: str, layout: CsvLayout, files_per_batch: int = 1000) -> DataFrame:
-    """The lines of :func:`read_lines`, as their files land in the folder."""
+    """The lines of one kind of file, as the files land in the folder."""
     files = f"{csv_dir}/{{{','.join(_places(layout))}}}"
     return _lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), files)
 
 
-def archived_lines(csv_lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Every ``line`` of one kind of file in the table of archived lines, except each export's first."""
-    lines = csv_lines.where((F.col("file_name") == layout.file_name) & (F.col("line_no") != 1))
+def archived_files(csv_lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Every ``line`` of one kind of file in the table of archived lines."""
+    lines = csv_lines.where(F.col("file_name") == layout.file_name)
     return lines.withColumn("line", without_carriage_return(F.col("line_text")))
 
 
+def archived_lines(csv_lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """The lines of :func:`archived_files` except each export's first."""
+    return archived_files(csv_lines, layout).where("line_no != 1")
+
+
 def good_rows(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """One typed row per good line. A header is never good, so it may stand anywhere or be absent."""
     line = F.col("line")
@@ -47,37 +71,50 @@ def bad_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     return lines.where(~layout.is_good(line)).withColumn("reason", layout.fault(line))
 
 
+def differs(column: str) -> Column:
+    """Whether a group's rows disagree in the column. A null equals a null and differs from a value."""
+    return F.expr(f"(min({column}) < max({column}) OR count({column}) NOT IN (0, count(*))) IS TRUE")
+
+
 def one_row_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key with its values, which count only if no two of its rows ``conflict``. A null differs from a value."""
+    """Each key with its values, which count only if no two of its rows ``conflict``."""
     values = [name for name in rows.columns if name not in key]
-    differ = " OR ".join(f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*))" for name in values)
-    conflict = F.expr(f"({differ}) IS TRUE").alias("conflict")
+    conflict = F.array_contains(F.array(*map(differs, values)), True).alias("conflict")
     return rows.groupBy(*key).agg(*(F.min(name).alias(name) for name in values), conflict)
 
 
-def unpack_exports(csv_lines: DataFrame, layout: CsvLayout, csv_dir: str, part_lines: int = 1_000_000) -> None:
+def unpack_exports(
+    csv_lines: DataFrame, layout: CsvLayout, csv_dir: str, own_headers: bool = False, part_lines: int = 1_000_000
+) -> None:
     """Restore one kind of file from the table of archived lines into a data folder.
 
     An export is dealt into parts of about ``part_lines`` lines, so a very large one is written by many
-    tasks. Every part starts with the standard header, which stands in for the export's first line.
+    tasks. Every part starts with the standard header or, with ``own_headers``, with the export's first
+    line. If the export does not have exactly one such line, that header is blank.
     """
-    lines = archived_lines(csv_lines, layout)
-    exports = lines.groupBy("export_id").agg(F.ceil(F.count("*") / part_lines).alias("n_parts"))
-    part, order = ["export_id", "part"], ["line_no", "line_id"]
-    header = F.when(F.row_number().over(Window.partitionBy(part).orderBy(order)) == 1, layout.header)
+    lines = archived_files(csv_lines, layout)
+    own = F.expr("IF(count_if(line_no = 1) = 1, max(IF(line_no = 1, line_text, NULL)), '')")
+    header = (own if own_headers else F.lit(layout.header)).alias("header")
+    exports = materialize(lines.groupBy("export_id").agg(F.ceil(F.count("*") / part_lines).alias("n_parts"), header))
+    heads = exports.selectExpr("export_id", "explode(sequence(0, n_parts - 1)) AS part", "header AS line_text")
+    body = lines.where("line_no != 1").join(exports, "export_id")
+    body = body.selectExpr("export_id", "pmod(xxhash64(line_id), n_parts) AS part", "line_text", "line_no", "line_id")
+    part = ["export_id", "part"]
     (
-        lines.join(materialize(exports), "export_id")
-        .withColumn("part", F.pmod(F.xxhash64("line_id"), F.col("n_parts")))
-        .withColumn("value", F.concat_ws("\n", header, "line_text"))
-        .sortWithinPartitions(*part, *order)
-        .select(*part, "value")
+        heads.unionByName(body, allowMissingColumns=True)
+        .repartition(*part)
+        .sortWithinPartitions(*part, F.asc_nulls_first("line_no"), "line_id")
+        .select(*part, "line_text")
         .write.partitionBy(part)
         .text(f"{csv_dir}/{layout.file_name}", lineSep="\n")
     )
 
 
-def audit_exports(csv_lines: DataFrame) -> DataFrame:
-    """Per archived file: whether its header is right, and how many of its other lines are of each class."""
+def audit_files(lines: DataFrame, identity: str) -> DataFrame:
+    """Per file: whether its header is right, and how many of its other lines are of each class.
+
+    ``lines`` has ``file_name``, ``line_no`` and ``line``; the column ``identity`` tells apart files of one name.
+    """
 
     def by_layout(test: Callable[[CsvLayout, Column], Column]) -> Column:
         name = F.col("file_name")
@@ -92,10 +129,8 @@ def audit_exports(csv_lines: DataFrame) -> DataFrame:
     )
     classes = ("blank", "wrong_width", "good", "bad_value")
     return (
-        csv_lines.where(F.col("file_name").isin([layout.file_name for layout in CSV_LAYOUTS]))
-        .withColumn("line", without_carriage_return(F.col("line_text")))
-        .withColumn("verdict", verdict)
-        .groupBy("export_id", "file_name")
+        lines.withColumn("verdict", verdict)
+        .groupBy(identity, "file_name")
         .agg(
             (F.count_if(F.col("verdict") == "header") > 0).alias("header_ok"),
             F.count_if(F.col("line_no") != 1).alias("n_lines"),
@@ -108,8 +143,7 @@ def _places(layout: CsvLayout) -> list[str]:
     return [layout.file_name, f"*/{layout.file_name}"]
 
 
-def _lines(reader: DataFrameReader | DataStreamReader, files: str | list[str]) -> DataFrame:
+def _lines(reader: DataFrameReader | DataStreamReader, files: str | list[str], *more: Column) -> DataFrame:
     text = reader.schema("value string").text(files, lineSep="\n", recursiveFileLookup=True)
-    return text.select(
-        F.col("_metadata.file_path").alias("source_file"), without_carriage_return(F.col("value")).alias("line")
-    )
+    line = without_carriage_return(F.col("value")).alias("line")
+    return text.select(F.col("_metadata.file_path").alias("source_file"), line, *more)

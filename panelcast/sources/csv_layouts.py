@@ -41,7 +41,7 @@ class Cell:
     def value(self, text: Column) -> Column:
         """The typed value of text that matches the pattern."""
         if self.kind == "string":
-            content = F.regexp_replace(F.trim(text), r'(?s)\A"(.*)"\z', "$1")
+            content = cleaned(text)
             return F.when(~content.isin(*MISSING), content)
         value = F.btrim(text, F.lit(' "')).try_cast(self.kind)
         return F.nanvl(value, F.lit(None)) if self.kind == "double" else value
@@ -98,6 +98,11 @@ class CsvLayout:
         return [(cell, F.get(texts, index)) for index, cell in enumerate(self.cells)]
 
 
+def cleaned(cell: Column) -> Column:
+    """A cell without the spaces around it, and then without one enclosing pair of quotes."""
+    return F.regexp_replace(F.trim(cell), r'(?s)\A"(.*)"\z', "$1")
+
+
 def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 

@@ -1,14 +1,19 @@
-"""Loading CSV deliveries into stored tables, with everything that is set aside kept in quarantine."""
+"""Loading CSV deliveries into stored tables, with everything that is set aside kept in quarantine.
 
+A data folder holds its deliveries as plain files or, archived, as the table ``csv_lines``.
+"""
+
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.session import in_parallel
-from panelcast.sources.csv_files import bad_lines, good_rows, one_row_per_key, read_lines, unpack_exports
+from panelcast.sources import csv_files
+from panelcast.sources.csv_headers import read_by_header
 from panelcast.sources.csv_layouts import CSV_LAYOUTS, CsvLayout
-from panelcast.sources.folders import new_folder
+from panelcast.sources.folders import ScratchFolder
 from panelcast.sources.sinks import materialize
 from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import SalesInputs, has_table, read_holidays, read_inputs, read_table
@@ -24,34 +29,70 @@ def load_inputs(spark: SparkSession, data_dir: str, folder: str) -> SalesInputs:
 def load_csv_inputs(spark: SparkSession, data_dir: str, folder: str) -> SalesInputs:
     """Load all three kinds of file. Where differing rows share a key, all of them are quarantined."""
 
-    def load_consistent(layout: CsvLayout) -> DataFrame:
-        rows, key = load_csv(spark, data_dir, layout, folder), list(layout.key)
-        keys = materialize(one_row_per_key(rows, key))
-        conflicting = rows.join(keys.where("conflict"), key, "left_semi").withColumn("reason", F.lit("conflicting_key"))
-        StoredTable(spark, f"{folder}/quarantine/{layout.table}_conflicts").replace(conflicting)
-        return keys.where("NOT conflict").drop("conflict")
+    def load(layout: CsvLayout) -> DataFrame:
+        return _without_conflicts(load_csv(spark, data_dir, layout, folder), layout, folder)
 
-    tables = in_parallel(spark, [partial(load_consistent, layout) for layout in CSV_LAYOUTS])
+    tables = in_parallel(spark, [partial(load, layout) for layout in CSV_LAYOUTS])
     return SalesInputs(*tables, read_holidays(spark, data_dir), sales_are_distinct=True)
 
 
 def load_csv(spark: SparkSession, data_dir: str, layout: CsvLayout, folder: str) -> DataFrame:
     """Store the good lines of one kind of file as a typed table, repeats included, and the others with a reason."""
-    lines = read_lines(spark, csv_folder(spark, data_dir, layout), layout)
-    typed, _ = in_parallel(
+
+    def store_rows() -> DataFrame:
+        lines = csv_files.read_lines(spark, csv_paths(spark, data_dir, layout))
+        return StoredTable(spark, f"{folder}/{layout.table}").replace(csv_files.good_rows(lines, layout))
+
+    def store_rejected() -> None:
+        _quarantine(rejected_lines(spark, data_dir, layout), folder, f"{layout.table}_lines")
+
+    typed, _ = in_parallel(spark, [store_rows, store_rejected])
+    return typed
+
+
+def load_by_header(spark: SparkSession, paths: Sequence[str], layout: CsvLayout, folder: str) -> DataFrame:
+    """One row per key from files read by their headers. Refused files, bad lines and conflicts are quarantined."""
+    found = read_by_header(spark, paths, layout)
+    rows, *_ = in_parallel(
         spark,
         [
-            lambda: StoredTable(spark, f"{folder}/{layout.table}").replace(good_rows(lines, layout)),
-            lambda: StoredTable(spark, f"{folder}/quarantine/{layout.table}_lines").replace(bad_lines(lines, layout)),
+            lambda: _without_conflicts(materialize(found.rows), layout, folder),
+            partial(_quarantine, found.bad_lines, folder, f"{layout.table}_lines"),
+            partial(_quarantine, found.refused_files, folder, f"{layout.table}_files"),
         ],
     )
-    return typed
+    return rows
 
 
-def csv_folder(spark: SparkSession, data_dir: str, layout: CsvLayout) -> str:
-    """Where the files are: in ``data_dir``, or unpacked to a new folder if it holds them as ``csv_lines``."""
+def delivered_lines(spark: SparkSession, data_dir: str, layout: CsvLayout) -> DataFrame:
+    """Every ``line`` of one kind of file, with the ``source_file`` and ``line_no`` at which its sender finds it."""
     if not has_table(spark, data_dir, "csv_lines"):
-        return data_dir
-    unpacked = new_folder(spark, "csv")
-    unpack_exports(read_table(spark, data_dir, "csv_lines"), layout, unpacked)
-    return unpacked
+        return csv_files.numbered_lines(spark, csv_files.find_files(spark, data_dir, layout))
+    archived = csv_files.archived_files(read_table(spark, data_dir, "csv_lines"), layout)
+    return archived.select(F.concat_ws("/", "export_id", "file_name").alias("source_file"), "line_no", "line")
+
+
+def rejected_lines(spark: SparkSession, data_dir: str, layout: CsvLayout) -> DataFrame:
+    """The lines that a loader sets aside, each with the ``reason``. A file's first line is never among them."""
+    return csv_files.bad_lines(delivered_lines(spark, data_dir, layout).where("line_no != 1"), layout)
+
+
+def csv_paths(spark: SparkSession, data_dir: str, layout: CsvLayout, own_headers: bool = False) -> list[str]:
+    """Where the files of one kind are. Archived ones are unpacked to a folder that lasts until the application ends."""
+    if not has_table(spark, data_dir, "csv_lines"):
+        return csv_files.find_files(spark, data_dir, layout)
+    unpacked = ScratchFolder(spark).table_path
+    csv_files.unpack_exports(read_table(spark, data_dir, "csv_lines"), layout, unpacked, own_headers)
+    return csv_files.find_files(spark, unpacked, layout)
+
+
+def _without_conflicts(rows: DataFrame, layout: CsvLayout, folder: str) -> DataFrame:
+    key = list(layout.key)
+    keys = materialize(csv_files.one_row_per_key(rows, key))
+    conflicting = rows.join(keys.where("conflict"), key, "left_semi").withColumn("reason", F.lit("conflicting_key"))
+    _quarantine(conflicting, folder, f"{layout.table}_conflicts")
+    return keys.where("NOT conflict").drop("conflict")
+
+
+def _quarantine(rows: DataFrame, folder: str, name: str) -> None:
+    StoredTable(rows.sparkSession, f"{folder}/quarantine/{name}").replace(rows)

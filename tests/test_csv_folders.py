@@ -1,18 +1,20 @@
 """Jobs on a plain folder of CSV files, from Python and from the command line."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from panelcast import cli
-from panelcast.plans import features_sql, ingest, ingest_sql
+from panelcast.plans import features_sql, ingest, ingest_sql, inspection, inspection_sql
+from panelcast.sources.csv_files import numbered_lines
 from panelcast.sources.csv_layouts import CSV_LAYOUTS
 from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import read_table
 from tests import brute_force
 from tests.awkward_chain import SALES_HEADER
-from tests.support import assert_same_rows, friday, read_rows, run_sql
+from tests.support import assert_same_rows, friday, read_rows, run_sql, settings
 
 
 @pytest.fixture(scope="module")
@@ -50,10 +52,10 @@ def test_every_line_is_loaded_or_quarantined_with_its_reason(spark, tmp_path):
         "1,2,2010-01-01,3e2,true": "bad_weekly_sales",
         "1,2,2010-01-01,3,": "bad_is_holiday",
     }
-    (tmp_path / "train.csv").write_bytes("\r\n".join([*reasons, '1, "2" ,2010-01-01,NaN,TRUE']).encode())
+    (tmp_path / "train.csv").write_bytes("\r\n".join([SALES_HEADER, *reasons, '1, "2" ,2010-01-01,NaN,TRUE']).encode())
     assert ingest.load_sales_csv(spark, str(tmp_path), f"{tmp_path}/out").collect() == [(1, 2, friday(0), None, True)]
     quarantine = StoredTable(spark, f"{tmp_path}/out/quarantine/dept_sales_lines").read().collect()
-    assert {row.line: row.reason for row in quarantine} == reasons
+    assert sorted((row.line_no, (row.line, row.reason)) for row in quarantine) == list(enumerate(reasons.items(), 2))
     assert {Path(row.source_file).name for row in quarantine} == {"train.csv"}
 
 
@@ -74,6 +76,78 @@ def test_rejected_lines_add_up_to_the_audit(spark, awkward_dir):
     assert rejected.groupby("file_name").n_lines.sum().to_dict() == (audit.n_lines - audit.n_good).to_dict()
 
 
+def test_rejected_lines_are_those_in_the_quarantine(spark, awkward_dir, tmp_path):
+    ingest.import_csv_folder(spark, awkward_dir, str(tmp_path))
+    quarantined = Counter(
+        (layout.file_name, row.reason)
+        for layout in CSV_LAYOUTS
+        for row in StoredTable(spark, f"{tmp_path}/loading/quarantine/{layout.table}_lines").read().collect()
+    )
+    assert {row[:2]: row.n_lines for row in ingest.count_rejected_lines(spark, awkward_dir).collect()} == quarantined
+
+
+def test_lines_are_numbered_across_the_blocks_of_large_files(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("\n".join(map(str, range(1, 3001))))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}):
+        lines = numbered_lines(spark, [str(tmp_path)]).where("line NOT LIKE '%7'").collect()
+    assert len(lines) == 5400 and all(row.line_no == int(row.line) for row in lines)
+
+
+def test_plain_files_are_profiled_like_the_tables_they_hold(spark, sample_dir, csv_dir):
+    assert_same_rows(inspection.inspect_raw_tables(spark, csv_dir), run_sql(sample_dir, inspection_sql.RAW_PROFILE))
+    missing = run_sql(sample_dir, inspection_sql.MISSING_FEATURE_VALUES)
+    assert_same_rows(inspection.feature_table_report(spark, csv_dir), missing)
+
+
+@pytest.fixture
+def reordered_dir(tmp_path) -> str:
+    """Three made-up files. The sales have their keys swapped, a copy, a conflict and a broken line."""
+    sales = ["2,1,2010-01-01,5,false"] * 2 + ["2,1,2010-01-08,6,false", "2,1,2010-01-08,,false", "2,1"]
+    (folder := tmp_path / "delivery").mkdir()
+    (folder / "train.csv").write_text("\n".join(["Dept,Store,Date,Weekly_Sales,IsHoliday", *sales]))
+    (folder / "stores.csv").write_text("Store,Type,Size\n1,A,70\n")
+    (folder / "features.csv").write_text(CSV_LAYOUTS[2].header)
+    return str(folder)
+
+
+def test_a_reordered_header_in_a_plain_folder_is_reported(spark, reordered_dir, tmp_path):
+    audit = ingest.audit_csv_files(spark, reordered_dir).select("file_name", "header_ok", "n_lines", "n_good")
+    expected = [("features.csv", True, 0, 0), ("stores.csv", True, 1, 1), ("train.csv", False, 5, 4)]
+    assert sorted(audit.collect()) == expected
+    assert ingest.count_rejected_lines(spark, reordered_dir).collect() == [("train.csv", "wrong_width", 1)]
+
+    profile = inspection.inspect_csv_folder(spark, reordered_dir, str(tmp_path), feature_report=True)
+    amounts = profile.where("column_name = 'weekly_sales'").first()
+    assert (amounts.n_rows, amounts.n_present, amounts.p50, *amounts[-3:]) == (4, 3, 5.0, 1, 1, 1)
+    (unexpected,) = StoredTable(spark, f"{tmp_path}/unexpected_headers/dept_sales").read().collect()
+    assert unexpected.header.startswith("Dept,Store") and unexpected.source_file.endswith("delivery/train.csv")
+    assert StoredTable(spark, f"{tmp_path}/feature_report").read().first().n_rows == 1
+
+
+def test_columns_are_found_by_the_header_of_each_file(spark, reordered_dir, tmp_path):
+    (shops := tmp_path / "shops").mkdir()
+    north = ['\N{BYTE ORDER MARK}Size,Note, "Type" ,Store', "90,new,B,1", "5,B,2", "big,,C,3"]
+    (shops / "north.txt").write_text("\r\n".join(north))
+    (shops / "south.txt").write_text("Store,Store,type,Size\n1,1,C,10\n")
+    merged = ingest.merge_csv_by_header(spark, reordered_dir, str(tmp_path), stores_path=str(shops))
+    assert [row[:7] for row in merged.collect()] == [(1, 2, friday(0), 5.0, False, "B", 90)]
+
+    def quarantined(name: str) -> list[tuple]:
+        rows = StoredTable(spark, f"{tmp_path}/quarantine/{name}").read().collect()
+        return sorted((row[1:] for row in rows), key=str)
+
+    assert quarantined("stores_files") == [(["Type"], ["Store"])]
+    assert quarantined("stores_lines") == [(3, "5,B,2", "wrong_width"), (4, "big,,C,3", "bad_store_size")]
+    assert len(quarantined("dept_sales_conflicts")) == 2
+
+
+def test_a_second_import_takes_the_place_of_the_first(spark, awkward_dir, reordered_dir, tmp_path):
+    for delivery in (awkward_dir, reordered_dir):
+        ingest.import_csv_folder(spark, delivery, f"{tmp_path}/tables")
+    assert read_table(spark, f"{tmp_path}/tables", "stores").collect() == [(1, "A", 70)]
+
+
 def test_training_from_the_command_line(spark, sample_dir, csv_dir, tmp_path, capsys):
     options = ["--models", "ridge", "--no-register", "--output-dir", f"{tmp_path}/runs", "--save", f"{tmp_path}/result"]
     cli.main(["train-and-compare-models", csv_dir, *options])
