@@ -1,6 +1,7 @@
 """Jobs over the log of past training runs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.sources.folders import job_folder
 from panelcast.sources.sinks import materialize
@@ -24,8 +25,8 @@ def register_best_runs(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     winners = materialize(best_runs(*_run_log(spark, data_dir)))
     registry = Registry(spark, f"{job_folder(spark, output_dir, 'registry')}/registry")
-    registry.register_winners(winners)
-    return winners.drop("started_at").join(registry.versions(), [*JOB, "run_id"], "left")
+    registry.register_winners(winners, F.expr("concat('experiment-', experiment_id)"))
+    return winners.drop("started_at").join(registry.versions().drop("model_name"), [*JOB, "run_id"], "left")
 
 
 def compare_run_settings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""The registry: which runs were chosen, numbered as the model versions of their experiment."""
+"""The registry: which runs were chosen, numbered as the versions of a named model."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.ordering import with_number_in_group
@@ -11,11 +11,11 @@ from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import small_table
 from panelcast.tracking.reports import JOB
 
-_SCHEMA = "experiment_id bigint, job_id bigint, run_id bigint, registered_version bigint"
+_SCHEMA = "experiment_id bigint, job_id bigint, run_id bigint, model_name string, registered_version bigint"
 
 
 class Registry:
-    """An append-only table of model versions. Each experiment's versions count from 1, without gaps."""
+    """An append-only table of model versions. The versions of each model name count from 1, without gaps."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = StoredTable(spark, folder)
@@ -23,36 +23,40 @@ class Registry:
     def versions(self) -> DataFrame:
         return self._table.read() if self._table.exists() else small_table(self._table.spark, [], _SCHEMA)
 
-    def register_runs(self, experiment_id: int, job_id: int, run_ids: Sequence[int]) -> list[int]:
+    def register_runs(self, model_name: str, experiment_id: int, job_id: int, run_ids: Sequence[int]) -> list[int]:
         """Give one job's runs the next versions, in order. A run that has a version already keeps it."""
-        own = self.versions().where(F.col("experiment_id") == experiment_id)
+        own = self.versions().where(F.col("model_name") == model_name)
         known = F.collect_list(F.when(F.col("run_id").isin(*run_ids), F.struct("run_id", "registered_version")))
         latest, registered = own.agg(F.max("registered_version"), known).first()
         version_of = dict(registered)
         fresh = [run_id for run_id in run_ids if run_id not in version_of]
         version_of |= {run_id: version for version, run_id in enumerate(fresh, start=(latest or 0) + 1)}
         if fresh:
-            rows = [(experiment_id, job_id, run_id, version_of[run_id]) for run_id in fresh]
+            rows = [(experiment_id, job_id, run_id, model_name, version_of[run_id]) for run_id in fresh]
             self._table.write(small_table(self._table.spark, rows, _SCHEMA))
         return [version_of[run_id] for run_id in run_ids]
 
-    def register_winners(self, winners: DataFrame) -> None:
+    def register_winners(self, winners: DataFrame, model_name: Column) -> None:
         """Register any number of jobs' winners in the order of their start, skipping jobs registered before."""
         stored = self.versions()
-        fresh = winners.select(*JOB, "run_id", "started_at").join(stored, JOB, "left_anti")
-        latest = stored.groupBy("experiment_id").agg(F.max("registered_version").alias("latest"))
+        named = winners.select(*JOB, "run_id", "started_at", model_name.alias("model_name"))
+        fresh = named.join(stored, JOB, "left_anti")
+        latest = stored.groupBy("model_name").agg(F.max("registered_version").alias("latest"))
         self._table.write(
-            with_number_in_group(fresh, ["experiment_id"], ["started_at", "run_id"], "place")
-            .join(materialize(latest), "experiment_id", "left")
-            .selectExpr(*JOB, "run_id", "coalesce(latest, 0) + place AS registered_version")
+            with_number_in_group(fresh, ["model_name"], ["started_at", "run_id"], "place")
+            .join(materialize(latest), "model_name", "left")
+            .selectExpr(*JOB, "run_id", "model_name", "coalesce(latest, 0) + place AS registered_version")
         )
 
-    def run_of(self, experiment_id: int, version: int | None = None) -> int:
-        """The run behind a version; by default, behind the experiment's latest."""
-        versions = self.versions().where(F.col("experiment_id") == experiment_id)
+    def has_model(self, model_name: str) -> bool:
+        return not self.versions().where(F.col("model_name") == model_name).isEmpty()
+
+    def run_of(self, model_name: str, version: int | None = None) -> int:
+        """The run behind a version of the model; by default, behind its latest."""
+        versions = self.versions().where(F.col("model_name") == model_name)
         if version is not None:
             versions = versions.where(F.col("registered_version") == version)
         run_id = versions.agg(F.max_by("run_id", "registered_version")).first()[0]
         if run_id is None:
-            raise LookupError(f"Experiment {experiment_id} has no model version {version or 'yet'}.")
+            raise LookupError(f"Model {model_name!r} has no version {version or 'yet'} in {self._table.folder}.")
         return run_id

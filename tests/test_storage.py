@@ -1,5 +1,6 @@
 """Stored tables change all at once or not at all, and intermediate results go to the shared folder."""
 
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -8,11 +9,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from panelcast.columns import KEY, SALES_COLUMNS
-from panelcast.plans import runs, updates, updates_sql
-from panelcast.sources.folders import ScratchFolder, publish_text, shared_folder
+from panelcast.plans import linear, runs, series, training, updates, updates_sql
+from panelcast.sources.folders import ScratchFolder, latest_edition, new_edition, publish_text, shared_folder
 from panelcast.sources.stored_table import Batch, StoredTable
 from panelcast.sources.tables import small_table
-from tests.support import assert_same_rows, read_rows, run_sql
+from tests.support import assert_same_rows, read_rows, run_sql, write_rows
 
 
 @pytest.fixture
@@ -59,6 +60,34 @@ def test_only_unseen_rows_are_added_and_nulls_count_as_equal(spark, rows, tmp_pa
     assert content(table) == [(1, 5.0), (1, None)]
 
 
+def test_superseded_folders_are_those_that_no_kept_version_reads(spark, rows, tmp_path):
+    table = StoredTable(spark, str(tmp_path), ["id"])
+    for amount in (1.0, 2.0):
+        table.replace(rows((1, amount)))
+        table.write(rows((2, amount)))
+    assert table.superseded_folders(keep_versions=3) == []
+    assert len(table.superseded_folders()) == 2
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder)
+    assert content(table) == [(1, 2.0), (2, 2.0)]
+
+
+def test_an_edition_counts_only_when_complete(spark, tmp_path):
+    assert latest_edition(spark, str(tmp_path)) is None
+    with new_edition(spark, str(tmp_path)) as complete:
+        publish_text(spark, f"{complete}/note", "whole")
+    with pytest.raises(RuntimeError), new_edition(spark, str(tmp_path)) as broken:
+        publish_text(spark, f"{broken}/note", "half")
+        raise RuntimeError("stopped on purpose")
+    assert latest_edition(spark, str(tmp_path)).endswith(complete)
+
+
+@pytest.mark.parametrize("job", [series.export_sorted_panel, linear.standardize_inputs, linear.score_with_saved_model])
+def test_a_job_that_writes_plain_files_can_run_again(spark, awkward_dir, tmp_path, job):
+    first, second = (job(spark, awkward_dir, str(tmp_path)) for _ in range(2))
+    assert_same_rows(second, first.toArrow())
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     publish_text(spark, f"{tmp_path}/note", "first")
     with pytest.raises(FileExistsError):
@@ -81,9 +110,9 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(session) == "hdfs:///shared"
 
 
-def test_merging_the_feed_again_changes_no_amount(spark, awkward_dir, tmp_path):
+def test_merging_the_feed_again_changes_nothing(spark, awkward_dir, tmp_path):
     first, second = (updates.upsert_sales_updates(spark, awkward_dir, str(tmp_path)) for _ in range(2))
-    assert_same_rows(second.select(SALES_COLUMNS), first.select(SALES_COLUMNS).toArrow())
+    assert_same_rows(second, first.toArrow())
     feed = read_rows(awkward_dir, "sales_updates").to_pandas()
     quarantined = StoredTable(spark, f"{tmp_path}/quarantine").read().collect()
     assert sorted(row.update_id for row in quarantined) == sorted(set(feed.update_id[feed[KEY].isna().any(axis=1)]))
@@ -97,6 +126,33 @@ def test_refreshed_features_equal_a_full_rebuild_also_after_a_rerun(spark, awkwa
         assert_same_rows(stored, run_sql(awkward_dir, updates_sql.REBUILT_FEATURES))
 
 
+@pytest.fixture
+def feeds(awkward_dir, tmp_path) -> list[str]:
+    """Two data folders that share the updates out between them, so that many keys are in both."""
+    folders = [tmp_path / "first", tmp_path / "second"]
+    for part, folder in enumerate(folders):
+        shutil.copytree(awkward_dir, folder, ignore=shutil.ignore_patterns("sales_updates.parquet"))
+        write_rows(folder, "sales_updates", read_rows(awkward_dir, "sales_updates")[part::2])
+    return list(map(str, folders))
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_two_feeds_in_either_order_equal_one_combined_feed(spark, awkward_dir, feeds, tmp_path, step):
+    for feed in feeds[::step]:
+        history = updates.upsert_sales_updates(spark, feed, f"{tmp_path}/out")
+        updates.refresh_series_features(spark, feed, f"{tmp_path}/out")
+    assert_same_rows(history, run_sql(awkward_dir, updates_sql.MERGED_HISTORY))
+    features = StoredTable(spark, f"{tmp_path}/out/history_features").read()
+    assert_same_rows(features, run_sql(awkward_dir, updates_sql.REBUILT_FEATURES))
+
+
+def test_retraining_keeps_the_updates_merged_before(spark, awkward_dir, feeds, tmp_path):
+    updates.upsert_sales_updates(spark, feeds[0], f"{tmp_path}/out")
+    training.retrain_after_updates(spark, feeds[1], f"{tmp_path}/out")
+    history = StoredTable(spark, f"{tmp_path}/out/history").read().select(SALES_COLUMNS)
+    assert_same_rows(history, run_sql(awkward_dir, updates_sql.MERGED_HISTORY).select(SALES_COLUMNS))
+
+
 @pytest.mark.parametrize("job, name", [(runs.run_results_table, "run_results"), (runs.register_best_runs, "registry")])
 def test_loading_the_run_log_again_adds_nothing(spark, awkward_dir, tmp_path, job, name):
     first = job(spark, awkward_dir, str(tmp_path)).toArrow()
