@@ -76,7 +76,7 @@ def verified_components(members: DataFrame, compare: Callable[[pa.Table], Compar
     every_block = F.sequence(F.lit(0).cast("bigint"), F.col("n_blocks") - 1)
     blocks = F.when(F.col("id") == F.col("leader"), every_block).otherwise(F.array(_deal("n_blocks")))
     dealt = members.join(crowded, "leader", "left").fillna(1, "n_blocks").withColumn("block", F.explode(blocks))
-    links = dealt.withColumn("component", F.col("id")).groupBy("leader", "block").applyInArrow(link, _LINKS)
+    links = _spread(dealt.withColumn("component", F.col("id")), "block").applyInArrow(link, _LINKS)
     components = connected_components(links)
     if crowded.isEmpty():
         return components
@@ -127,7 +127,12 @@ def _pair_blocks(members: DataFrame, n_partners: Column) -> GroupedData:
     """Send each member to the tiles that its block forms with the first ``n_partners`` blocks."""
     paired = members.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
     corners = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
-    return paired.withColumns(corners).groupBy("leader", *corners)
+    return _spread(paired.withColumns(corners), *corners)
+
+
+def _spread(members: DataFrame, *tile: str) -> GroupedData:
+    """Group by tile. Left to itself, Spark would reuse a join's partitions, which hold whole neighborhoods."""
+    return members.repartition("leader", *tile).groupBy("leader", *tile)
 
 
 def _spanning_links(tile: pa.Table, comparison: Comparison) -> pa.Table:
