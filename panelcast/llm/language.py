@@ -125,11 +125,12 @@ def with_language_spans(docs: DataFrame, model: LanguageModel, text: str = "text
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, languages: tuple[str, ...] | None = None, min_score: float = 0.5
+    docs: DataFrame, model: LanguageModel, languages: tuple[str, ...] | None = None, min_score: float = 0.4
 ) -> DataFrame:
     """The rows, unchanged, that are in one of the languages with at least that score; by default in any learned one.
 
-    Texts without a letter always go. A model that has learned nothing has no ground to reject any other.
+    A text that is half one language and half another scores just under 0.5, and stays by default. Texts
+    without a letter always go. A model that has learned nothing has no ground to reject any other.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(_LETTER))
