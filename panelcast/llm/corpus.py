@@ -33,6 +33,11 @@ def with_fields(rows: DataFrame, record: Column, schema: str) -> DataFrame:
     return rows.withColumns({name: record[name] for name in StructType.fromDDL(schema).names})
 
 
+def all_columns(rows: DataFrame) -> list[Column]:
+    """The columns by their exact names, also those with dots or backticks in them."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns]
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

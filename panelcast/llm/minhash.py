@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.corpus import one_per_id, unused_name, with_fields
+from panelcast.llm.corpus import all_columns, one_per_id, unused_name, with_fields
 from panelcast.llm.neighborhoods import neighborhoods, verified_components
 from panelcast.llm.texts import as_bytes, offsets_of, records, split_words, text_function
 from panelcast.operators.ordering import splittable
@@ -101,7 +101,7 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
     version, kept = unused_name(docs, "version"), unused_name(docs, "kept")
     verdicts = _groups(docs, settings).selectExpr("id AS doc_id", f"version AS {version}", f"kept AS {kept}")
     judged = _distinct_versions(docs, version).join(verdicts, ["doc_id", version], "left")
-    return judged.where(F.col(kept) | F.isnull("doc_id")).drop(version, kept)
+    return judged.where(F.col(kept) | F.isnull("doc_id")).select(all_columns(docs))
 
 
 def _groups(docs: DataFrame, settings: MinHash) -> DataFrame:
@@ -165,6 +165,6 @@ class _SetComparison:
 
 
 def _stir(state: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Fold further values into 64-bit hashes, so that their order matters. The factor is 2**64 over the golden ratio."""
+    """Fold values into 64-bit hashes, so that their order matters. The factor is 2**64 over the golden ratio."""
     state = (state + values) * np.uint64(0x9E3779B97F4A7C15)
     return state ^ (state >> np.uint64(29))

@@ -6,17 +6,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from panelcast.llm.corpus import unused_name
+from panelcast.llm.corpus import all_columns, unused_name
 from panelcast.llm.encoding import share_encoder
 from panelcast.llm.texts import as_bytes, balanced_slices, pack, places_within, unpack
 
 # A sequence id is the number of its shard, followed by so many bits for its number in the shard.
 _SEQUENCE_BITS = 32
-_RUNS_PER_SHARD = 4
+# Every shard ends with a part-filled sequence, so a small corpus gets few of them.
+_MIN_RUNS_PER_SHARD = 4
 
 
 class OpenBins:
@@ -94,7 +95,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
 def pack_pieces(pieces: DataFrame, capacity: int, expected_pieces: int, open_bins: int = 4096) -> DataFrame:
     """Add ``sequence_id`` and ``offset``: where each piece stands, without gaps, by its ``length``.
 
-    Pieces are dealt at random into runs of about ``open_bins``, and a few runs make a shard. A task
+    Pieces are dealt at random into runs of about ``open_bins``, and several runs make a shard. A task
     streams its shard through :class:`OpenBins`, each run longest first, so its memory is fixed. Copies of
     a piece are dealt independently, however many there are. ``expected_pieces`` only sets the number of
     shards, and the number of documents is close enough.
@@ -104,7 +105,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, expected_pieces: int, open_bin
     """
     pieces = pieces.drop("sequence_id", "offset")
     n_runs = max(1, math.ceil(expected_pieces / open_bins))
-    n_shards = math.ceil(n_runs / _RUNS_PER_SHARD)
+    partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shards = min(math.ceil(n_runs / _MIN_RUNS_PER_SHARD), partitions)
     ticket = unused_name(pieces, "ticket")
     run = F.pmod(F.col(ticket), F.lit(n_runs))
     shard = run % n_shards
@@ -114,19 +116,19 @@ def pack_pieces(pieces: DataFrame, capacity: int, expected_pieces: int, open_bin
         .withColumn(ticket, F.xxhash64(F.monotonically_increasing_id()))
         .repartitionById(n_shards, shard.cast("int"))
         .sortWithinPartitions(run, F.desc("length"), ticket)
-        .withColumn("sequence_id", F.shiftleft(shard, _SEQUENCE_BITS))
-        .drop(ticket)
+        .select(F.shiftleft(shard, _SEQUENCE_BITS).alias("first_id"), F.struct(*all_columns(pieces)).alias("piece"))
     )
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = OpenBins(capacity, open_bins)
         for batch in batches:
-            placed = np.array([bins.place(length) for length in batch["length"].to_pylist()], np.int64).reshape(-1, 2)
-            sequences = pa.array(batch["sequence_id"].to_numpy() + placed[:, 0])
-            batch = batch.set_column(batch.num_columns - 1, "sequence_id", sequences)
-            yield batch.append_column("offset", pa.array(placed[:, 1]))
+            placed = map(bins.place, batch["piece"].field("length").to_pylist())
+            numbers, offsets = np.array(list(placed), np.int64).reshape(-1, 2).T
+            sequences = batch["first_id"].to_numpy() + numbers
+            yield pa.record_batch({"piece": batch["piece"], "sequence_id": sequences, "offset": offsets})
 
-    return arrivals.mapInArrow(fill, StructType([*arrivals.schema, StructField("offset", LongType())]))
+    schema = StructType([arrivals.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
+    return arrivals.mapInArrow(fill, schema).select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -144,7 +146,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _hashable_columns(rows: DataFrame) -> list:
+def _hashable_columns(rows: DataFrame) -> list[Column]:
     """All columns, with maps as text, since Spark does not hash those."""
-    columns = [(F.col(f"`{name.replace('`', '``')}`"), kind) for name, kind in rows.dtypes]
-    return [column.cast("string") if "map<" in kind else column for column, kind in columns]
+    typed = zip(all_columns(rows), rows.dtypes, strict=True)
+    return [column.cast("string") if "map<" in kind else column for column, (_, kind) in typed]
