@@ -22,5 +22,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         climbed = parents.join(upper, "parent", "left")
         if climbed.where("n_links > 1 OR grandparent IS NOT NULL").count() == 0:
             return parents.selectExpr("id", "parent AS component")
-        moved = links.join(parents.where("n_links > 1"), "id").where("other != parent")
-        links = climbed.selectExpr("id", "coalesce(grandparent, parent) AS other").union(moved.select("other", "parent"))
+        moved = links.join(parents.where("n_links > 1"), "id").where("other != parent").select("other", "parent")
+        links = climbed.selectExpr("id", "coalesce(grandparent, parent) AS other").union(moved)

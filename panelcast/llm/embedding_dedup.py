@@ -96,11 +96,15 @@ def near_duplicate_vectors(
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(settings.threshold, tile)
 
-    originals = rows.where(can_link).groupBy("scope", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    originals = originals.withColumn("space", F.xxhash64("scope", F.size("vector")))
-    originals = materialize(originals.withColumn("keys", buckets("vector", "space")))
-    members = neighborhoods(originals.select("id", F.explode("keys").alias("bucket"))).join(originals.drop("scope"), "id")
-    members = materialize(members.withColumn("n_bytes", 8 * F.size("vector")))
+    originals = materialize(
+        rows.where(can_link)
+        .groupBy("scope", "vector")
+        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        .withColumn("space", F.xxhash64("scope", F.size("vector")))
+        .withColumn("keys", buckets("vector", "space"))
+    )
+    members = neighborhoods(originals.select("id", F.explode("keys").alias("bucket")))
+    members = materialize(members.join(originals.drop("scope"), "id").withColumn("n_bytes", 8 * F.size("vector")))
     found = materialize(all_tiles(members, settings.block_rows).applyInArrow(compare, _FOUND))
 
     classes = (

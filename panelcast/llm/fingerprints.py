@@ -71,14 +71,13 @@ def edited_copy_groups(
     Rows without an id link with nothing: each distinct text is kept, with a null component. An empty table
     gives no rows, and other columns are ignored.
     """
-    rows = docs.selectExpr("bigint(doc_id) AS id", "nvl(text, '') AS text", "unhex(sha2(nvl(text, ''), 256)) AS version")
+    rows = docs.selectExpr("bigint(doc_id) AS id", "nvl(text, '') AS text")
+    rows = rows.withColumn("version", F.unhex(F.sha2("text", 256)))
     documents = materialize(one_per_id(with_fingerprints(rows, embedding=embedding).drop("text")))
     originals = documents.where("id IS NOT NULL").groupBy("version", "fingerprint").agg(F.min("id").alias("id"))
     originals = materialize(originals)
-    width = embedding.band_width
-    bands = [
-        F.xxhash64(F.lit(band), F.substring("fingerprint", band * width + 1, width)) for band in range(embedding.n_bands)
-    ]
+    starts = range(1, embedding.n_bands * embedding.band_width + 1, embedding.band_width)
+    bands = [F.xxhash64(F.lit(start), F.substring("fingerprint", start, embedding.band_width)) for start in starts]
     members = (
         neighborhoods(originals.select("id", F.explode(F.array(*bands)).alias("bucket")))
         .drop("buckets")

@@ -56,7 +56,9 @@ def preferences_from_labels(labels: DataFrame, max_labels: int = 8000, partners:
     return small_table(labels.sparkSession, zip(*sides, strict=True), "better_id bigint, worse_id bigint")
 
 
-def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = 50_000, penalty: float = 1e-4) -> Ranker | None:
+def fit_ranker(
+    docs: DataFrame, preferences: DataFrame, max_pairs: int = 50_000, penalty: float = 1e-4
+) -> Ranker | None:
     """Minimize the logistic loss on the feature differences of pairs of ``better_id`` and ``worse_id``.
 
     The fit uses a sample of at most ``max_pairs`` pairs, and Spark computes the features of their documents.
@@ -98,8 +100,8 @@ def cut_at_quantile(merits: DataFrame, quantile: float) -> Cut:
 def cut_by_labels(merits: DataFrame, labels: DataFrame) -> Cut:
     """Among the quantiles of all rows' ``merit``, the one that misjudges the fewest labelled documents.
 
-    Of equally good quantiles in a row, the cut lies halfway in merit. Unless the labels hold both classes
-    and their merits differ, nothing is rejected.
+    The cut lies halfway between two labelled merits; of equally good cuts, the lowest is taken. Unless the
+    labels hold both classes and their merits differ, nothing is rejected.
     """
     judged = merits.select("doc_id", "merit").join(_verdicts(labels), "doc_id", "left")
     classes = (F.count_if(F.col("quality") == quality) for quality in (1, 0))

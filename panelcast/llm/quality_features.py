@@ -32,9 +32,9 @@ def _character_features(texts: pa.LargeBinaryArray) -> list[np.ndarray]:
     data, offsets = unpack(texts)
     sizes = np.diff(offsets)
     counts = np.array([np.bincount(data[low:high], minlength=256) for low, high in pairwise(offsets.tolist())])
-    shares = counts / np.maximum(sizes, 1)[:, None]
-    entropy = -(shares * np.log(np.where(counts, shares, 1))).sum(axis=1)
-    return [*(shares[:, list(kind)].sum(axis=1) for kind in _BYTE_KINDS.values()), entropy, np.log1p(sizes)]
+    totals = np.maximum(sizes, 1)
+    entropy = np.log(totals) - (counts * np.log(np.maximum(counts, 1))).sum(axis=1) / totals
+    return [*(counts[:, list(kind)].sum(axis=1) / totals for kind in _BYTE_KINDS.values()), entropy, np.log1p(sizes)]
 
 
 def _word_features(texts: pa.LargeBinaryArray) -> list[np.ndarray]:

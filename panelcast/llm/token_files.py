@@ -140,9 +140,8 @@ class TokenFile:
 
 
 def _file_schema(id_type: pa.DataType, length: int) -> pa.Schema:
-    bits = pa.list_(pa.bool_(), length)
-    ids = pa.list_(id_type, length)
-    return pa.schema({"input_ids": ids, "attention_mask": bits, "document_start": bits, "doc_ids": pa.list_(pa.int64())})
+    ids, bits, doc_ids = pa.list_(id_type, length), pa.list_(pa.bool_(), length), pa.list_(pa.int64())
+    return pa.schema({"input_ids": ids, "attention_mask": bits, "document_start": bits, "doc_ids": doc_ids})
 
 
 def _write_file(location: str, schema: pa.Schema, stretches: Iterator[_Stretch], limit: int) -> dict[str, int]:
