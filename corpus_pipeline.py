@@ -26,7 +26,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not mostly in one of the corpus's languages.
+    """Drop texts that are null, have no letter, or in which none of the corpus's languages prevails.
 
     The verdict comes from the text alone, so a null ``lang`` is no reason to go.
     """
