@@ -7,6 +7,7 @@ of the whole text.
 """
 
 import os
+import re
 import string
 import unicodedata
 from collections.abc import Callable, Iterator
@@ -23,9 +24,10 @@ from panelcast.llm.texts import BATCH_BYTES, offsets_of, pack, unpack
 
 # A worker remembers the ids of at most so many fragments of at most so many bytes, in about 130 MB.
 _REMEMBERED_FRAGMENTS, _REMEMBERED_BYTES = 1_000_000, 24
-_FRAGMENTS_PER_CALL = 2048
+_FRAGMENTS_PER_CALL = 256
 # What is known of the character before a place. A byte names the least that makes a cut before it safe.
 _MAYBE_SPACE, _NO_SPACE, _LETTER, _NEVER = range(4)
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(ord("À"), ord("ÿ") + 1))))
 # A made-up text with every kind of boundary, to find out whether a tokenizer splits there by itself.
 _PROBE = "It's a test,  isn't it?\n\nCafé-au-lait (x_1=20%).\r\n\tEnd: 日本語 a.b/c 3 42 !\n"
 
@@ -76,9 +78,9 @@ class Encoder:
         tokenizer = Tokenizer.from_buffer(definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        self._encode = lambda texts: [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         self.vocabulary_size = tokenizer.get_vocab_size()
         self._allow_cuts(tokenizer)
+        self._encode = _Fragments(tokenizer, is_cut=(self._needs != _NEVER).any()).encode
 
     def lengths(self, texts: pa.LargeBinaryArray) -> np.ndarray:
         """The number of ids of each text. The ids of a text are never put together."""
@@ -147,17 +149,48 @@ class Encoder:
         self._needs[list(string.punctuation.encode())] = _LETTER
         for token in added:
             self._needs[list(token.content.encode()[1:])] = _NEVER
-
-        def words(text: str) -> list[str]:
-            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-            return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
         probe = np.frombuffer(_PROBE.encode(), np.uint8)
-        fragments = np.split(probe, self._safe_cuts(probe, 0, len(probe)))
-        if words(_PROBE) != [word for fragment in fragments for word in words(fragment.tobytes().decode())]:
+        fragments = [part.tobytes().decode() for part in np.split(probe, self._safe_cuts(probe, 0, len(probe)))]
+        if _words(tokenizer, _PROBE) != [word for fragment in fragments for word in _words(tokenizer, fragment)]:
             self._needs[:] = _NEVER
 
 
+class _Fragments:
+    """Encodes fragments with a tokenizer, taking a short way for the many that are one plain word.
+
+    Three quarters of the library's time go into normalizing and splitting. For Latin letters after at most
+    one space, that only respells each character, so such a word goes straight to the library's model. The
+    spellings are learned from the tokenizer, and used only if it confirms them for all letters in a row.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, is_cut: bool):
+        self._tokenizer = tokenizer
+        self._spelling = {ord(letter): "".join(_words(tokenizer, letter)) for letter in _PLAIN_LETTERS}
+        self._spelling[ord(" ")] = "".join(_words(tokenizer, " a")).removesuffix(self._spelling[ord("a")])
+        self._is_plain = re.compile(f" ?[{_PLAIN_LETTERS}]+").fullmatch
+        probes = [_PLAIN_LETTERS, f" {_PLAIN_LETTERS[::-1]}"]
+        confirmed = all(_words(tokenizer, probe) == [probe.translate(self._spelling)] for probe in probes)
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        if not (is_cut and confirmed) or any(self._is_plain(f"{content}a") for content in added):
+            self._is_plain = lambda fragment: False
+
+    def encode(self, fragments: list[str]) -> list[list[int]]:
+        plain = list(map(self._is_plain, fragments))
+        others = [fragment for fragment, is_plain in zip(fragments, plain, strict=True) if not is_plain]
+        encodings = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        split = self._tokenizer.model.tokenize
+        return [
+            [token.id for token in split(fragment.translate(self._spelling))] if is_plain else next(encodings).ids
+            for fragment, is_plain in zip(fragments, plain, strict=True)
+        ]
+
+
+def _words(tokenizer: Tokenizer, text: str) -> list[str]:
+    """The words that the tokenizer hands to its model for a text."""
+    text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else [text]
+
+
 def _character_endings() -> np.ndarray:
     """What the last two bytes of a UTF-8 text tell about its last character."""
     endings = np.full((256, 256), _NO_SPACE, np.uint8)
