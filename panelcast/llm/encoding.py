@@ -20,10 +20,10 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from panelcast.llm.texts import BATCH_BYTES, offsets_of, pack, unpack
+from panelcast.llm.texts import BATCH_BYTES, limit_transfers, offsets_of, pack, unpack
 
-# A worker remembers the ids of at most so many fragments of at most so many bytes, in about 130 MB.
-_REMEMBERED_FRAGMENTS, _REMEMBERED_BYTES = 1_000_000, 24
+# A worker remembers the ids of at most so many fragments of at most so many bytes, in about 45 MB.
+_REMEMBERED_FRAGMENTS, _REMEMBERED_BYTES = 350_000, 24
 _FRAGMENTS_PER_CALL = 256
 # What is known of the character before a place. A byte names the least that makes a cut before it safe.
 _MAYBE_SPACE, _NO_SPACE, _LETTER, _NEVER = range(4)
@@ -42,6 +42,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 def share_encoder(spark: SparkSession, path: str) -> Callable[[], "Encoder"]:
     """Broadcast a tokenizer file. In a task, the returned function gives the worker's one encoder for it."""
+    limit_transfers(spark)
     shared = spark.sparkContext.broadcast({"definition": Path(path).read_bytes()})
     suffix = Path(path).suffix
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.corpus import one_per_id, with_fields
 from panelcast.llm.edit_embedding import EditEmbedding, code_points, within_edits
 from panelcast.llm.neighborhoods import neighborhoods, verified_components
-from panelcast.llm.texts import as_bytes, pack, records
+from panelcast.llm.texts import as_bytes, limit_transfers, pack, records
 from panelcast.sources.sinks import materialize
 
 # Two texts are edited copies if at most so many edits part them, and at most one per five characters.
@@ -34,6 +34,7 @@ def with_fingerprints(
     Equal texts have equal fingerprints, and a null text is an empty one. Repeated rows stay, an empty table
     stays empty, and input columns of the new names are replaced.
     """
+    limit_transfers(docs.sparkSession)
     schema = ", ".join(
         ["fingerprint binary"]
         + [f"`{name}_fingerprint` binary, `{name}_likeness` double, `{name}_is_copy` boolean" for name in compare_with]

@@ -6,11 +6,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays take ten to forty times the size of their text, so Arrow batches are worked off in slices.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 16 << 20
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Have Spark send texts to Python in batches of 16 MB, unless the session has a limit of its own.
+
+    A task holds several copies of a batch outside the heap, and with texts the default of 64 MB is always reached.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
 
 
 def as_bytes(texts: pa.Array) -> pa.LargeBinaryArray:
@@ -51,7 +61,8 @@ def balanced_slices(offsets: np.ndarray, size: int = BATCH_BYTES) -> Iterator[sl
 
 
 def text_function(compute: Callable[[pa.LargeBinaryArray], pa.Array], returns: str) -> Callable[..., Column]:
-    """A column function that hands whole texts to ``compute``, a few megabytes at a time."""
+    """A column function that hands whole texts to ``compute``, about a megabyte at a time."""
+    limit_transfers(SparkSession.active())
 
     @F.arrow_udf(returns)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
