@@ -28,18 +28,20 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return _lines(spark.read, list(paths))
 
 
-def numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of :func:`read_lines` with their ``line_no`` from 1, without a shuffle of the lines.
+def numbered_lines(spark: SparkSession, paths: Sequence[str], only: Column | None = None) -> DataFrame:
+    """The lines of :func:`read_lines`, or ``only`` some of them, with their ``line_no`` from 1.
 
-    A large file is read in blocks. A first scan counts the lines of each, so a line's number is its place
-    in its block plus the sizes of the file's earlier blocks.
+    A large file is read in blocks, so a line's number is its place in its block plus the sizes of the file's
+    earlier blocks. The places are stored, because a second scan on fewer executors might cut other blocks.
     """
     block, place = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place")
     lines = _lines(spark.read, list(paths), block, place)
+    lines = materialize(lines if only is None else lines.withColumn("line", F.when(only, F.col("line"))))
     sizes = lines.groupBy("source_file", "block").agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
     shift = F.sum("size").over(Window.partitionBy("source_file").orderBy("block")) - F.col("last_place")
     shifts = materialize(sizes.select("source_file", "block", shift.alias("shift")))
-    return lines.join(shifts, ["source_file", "block"]).selectExpr("source_file", "place + shift AS line_no", "line")
+    placed = lines.where("line IS NOT NULL").join(shifts, ["source_file", "block"])
+    return placed.selectExpr("source_file", "place + shift AS line_no", "line")
 
 
 def stream_lines(spark: SparkSession, csv_dir: str, layout: CsvLayout, files_per_batch: int = 1000) -> DataFrame:

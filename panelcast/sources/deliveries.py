@@ -6,7 +6,7 @@ A data folder holds its deliveries as plain files or, archived, as the table ``c
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.session import in_parallel
@@ -64,17 +64,20 @@ def load_by_header(spark: SparkSession, paths: Sequence[str], layout: CsvLayout,
     return rows
 
 
-def delivered_lines(spark: SparkSession, data_dir: str, layout: CsvLayout) -> DataFrame:
-    """Every ``line`` of one kind of file, with the ``source_file`` and ``line_no`` at which its sender finds it."""
+def delivered_lines(spark: SparkSession, data_dir: str, layout: CsvLayout, only: Column | None = None) -> DataFrame:
+    """Every ``line`` of one kind of file, or ``only`` some, with the ``source_file`` and ``line_no`` it came from."""
     if not has_table(spark, data_dir, "csv_lines"):
-        return csv_files.numbered_lines(spark, csv_files.find_files(spark, data_dir, layout))
+        return csv_files.numbered_lines(spark, csv_files.find_files(spark, data_dir, layout), only)
     archived = csv_files.archived_files(read_table(spark, data_dir, "csv_lines"), layout)
-    return archived.select(F.concat_ws("/", "export_id", "file_name").alias("source_file"), "line_no", "line")
+    lines = archived.select(F.concat_ws("/", "export_id", "file_name").alias("source_file"), "line_no", "line")
+    return lines if only is None else lines.where(only)
 
 
 def rejected_lines(spark: SparkSession, data_dir: str, layout: CsvLayout) -> DataFrame:
     """The lines that a loader sets aside, each with the ``reason``. A file's first line is never among them."""
-    return csv_files.bad_lines(delivered_lines(spark, data_dir, layout).where("line_no != 1"), layout)
+    line = F.col("line")
+    rejected = delivered_lines(spark, data_dir, layout, only=~layout.is_good(line))
+    return rejected.where("line_no != 1").withColumn("reason", layout.fault(line))
 
 
 def csv_paths(spark: SparkSession, data_dir: str, layout: CsvLayout, own_headers: bool = False) -> list[str]:
