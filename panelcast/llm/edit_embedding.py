@@ -9,6 +9,7 @@ A fingerprint samples such places, eight bits from each.
 """
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ from panelcast.llm.texts import balanced_slices, offsets_of, places_within, unpa
 _COIN_BITS = 20
 # A sampled place moves about ln(n) times while a walk grows to n steps; this many moves outlast any text.
 _MOVES = 96
+# Texts of so many bytes in all walk side by side, until only a few of them are left.
+_WALK_BYTES, _FEW_TEXTS = 2 << 20, 8
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ class EditEmbedding:
         prints = np.zeros((len(texts), len(moves)), np.uint8)
         # Texts walk side by side, so those of a similar length go together.
         order = np.argsort(-sizes)[: np.count_nonzero(sizes)]
-        for part in balanced_slices(offsets_of(sizes[order])):
+        for part in balanced_slices(offsets_of(sizes[order]), _WALK_BYTES):
             characters = [code_points(text) for text in texts.take(order[part]).to_pylist()]
             prints[order[part]] = self._sample_walks(characters, stays, moves)
         return prints
@@ -54,7 +57,7 @@ class EditEmbedding:
         characters, offsets = np.concatenate(texts), offsets_of(lengths)
         samples = []
         walked = _walk(characters, lengths, stays, self.walks)
-        for steps, walk_moves in zip(walked.T, np.split(moves, self.walks), strict=True):
+        for steps, walk_moves in zip(walked, np.split(moves, self.walks), strict=True):
             ends = np.cumsum(steps, dtype=np.int64)
             bounds = np.append(0, ends[offsets[1:] - 1])
             places = np.stack([each[np.searchsorted(each, np.diff(bounds)) - 1] for each in walk_moves], axis=1)
@@ -118,26 +121,39 @@ def _moves(random: np.random.Generator, n_samples: int) -> np.ndarray:
 
 
 def _walk(characters: np.ndarray, lengths: np.ndarray, stays: np.ndarray, walks: int) -> np.ndarray:
-    """How many steps each walk stays on each character of the texts, which lie end to end.
+    """For each walk, how many steps it stays on each character of the texts, which lie end to end.
 
-    The coin for a character and a step lies that many places after the character's own place on the ring.
-    The characters are regrouped so that one array operation advances all texts by one character.
+    The coin for a character and a step lies that many places after the character's own home on the ring.
+    The characters are regrouped so that one array operation advances all texts by one character, for as long
+    as enough texts are left to make that worthwhile.
     """
-    rank = np.argsort(np.argsort(-lengths, kind="stable"))
+    rank, offsets = np.argsort(np.argsort(-lengths, kind="stable")), offsets_of(lengths)
     n_walking = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    bounds = offsets_of(n_walking)
+    bounds, together = offsets_of(n_walking), np.count_nonzero(n_walking > _FEW_TEXTS)
     regrouped = bounds[places_within(lengths)] + np.repeat(rank, lengths)
     homes = np.empty(len(characters), np.int64)
     homes[regrouped] = _scatter(characters, _COIN_BITS)
     steps = np.empty((walks, len(characters)), np.uint8)
     clock = np.repeat(np.arange(walks)[:, None] * (len(stays) // walks), len(lengths), axis=1)
     mask = np.int64(len(stays) - 1)
-    for low, count in zip(bounds.tolist(), n_walking.tolist(), strict=False):
+    for low, count in zip(bounds[:together].tolist(), n_walking[:together].tolist(), strict=True):
         if count < clock.shape[1]:
             clock = clock[:, :count].copy()
         steps[:, low : low + count] = stay = stays.take((clock + homes[low : low + count]) & mask)
         clock += stay
-    return steps.take(regrouped, axis=1).T
+    steps = steps.take(regrouped, axis=1)
+    for text in np.flatnonzero(lengths > together):
+        rest = slice(offsets[text] + together, offsets[text + 1])
+        for walk, start in enumerate(clock[:, rank[text]].tolist()):
+            steps[walk, rest] = _walk_alone(homes[regrouped[rest]], stays, start)
+    return steps
+
+
+def _walk_alone(homes: np.ndarray, stays: np.ndarray, start: int) -> np.ndarray:
+    """The rest of one walk over one text, from step ``start``."""
+    ring, mask = memoryview(stays), len(stays) - 1
+    clock = accumulate(memoryview(homes), lambda step, home: step + ring[(step + home) & mask], initial=start)
+    return np.diff(np.fromiter(clock, np.int64, len(homes) + 1))
 
 
 def _scatter(values: np.ndarray, bits: int) -> np.ndarray:
