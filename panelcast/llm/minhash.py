@@ -3,6 +3,9 @@
 Plain banding computes fresh minhashes for each of its tables. Here a document gets a few *half keys*
 of a few minhashes each, and every pair of half keys is the key of one table: 96 minhashes give 276
 tables that would otherwise take 2,208. Documents that meet in a table are compared on their full sets.
+
+Documents that merely share a long passage meet as well, and in great numbers. Most are ruled out without being
+paired, by counting the shingles that they have to themselves: those enlarge every union and no intersection.
 """
 
 from dataclasses import dataclass
@@ -13,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.corpus import all_columns, one_per_id, unused_name, with_fields
@@ -23,6 +26,8 @@ from panelcast.operators.ordering import splittable
 from panelcast.sources.sinks import materialize
 
 _SIGNATURE = "n_shingles bigint, set_digest binary, half_keys array<bigint>"
+# So few sets are intersected sooner than their shared shingles are counted.
+_FEW_SETS = 6
 
 
 @dataclass(frozen=True)
@@ -46,6 +51,10 @@ class MinHash:
         same = similarity**self.hashes_per_half
         return 1 - (1 - same) ** self.half_keys - self.half_keys * same * (1 - same) ** (self.half_keys - 1)
 
+    def may_link[T: (np.ndarray, Column)](self, most_common: T, least_union: T) -> T:
+        """False where bounds on intersection and union rule a link out. Half a shingle of slack covers rounding."""
+        return most_common + 0.5 >= self.threshold * least_union
+
     def shingle_sets(self, texts: pa.LargeBinaryArray) -> list[np.ndarray]:
         """The sorted set of each text."""
         words = split_words(texts)
@@ -104,6 +113,27 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
     return judged.where(F.col(kept) | F.isnull("doc_id")).select(all_columns(docs))
 
 
+def possible_partners(members: DataFrame, settings: MinHash) -> DataFrame:
+    """From rows of a unique ``id``, ``component`` and ``text``: every ``id`` that may link with another component.
+
+    Only shingles that occur in several components can lie in the intersection of such a link, while its union
+    also holds all other shingles of both documents. The work is linear in the number of shingles.
+    """
+
+    def as_lists(texts: pa.LargeBinaryArray) -> pa.ListArray:
+        return pa.array([each.view(np.int64) for each in settings.shingle_sets(texts)], pa.list_(pa.int64()))
+
+    sets = materialize(members.select("id", "component", text_function(as_lists, "array<bigint>")("text").alias("set")))
+    shingles = sets.select("id", "component", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+    spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
+    sharing = shingles.join(splittable(spread.where("is_shared").select("shingle")), "shingle", "semi")
+    counted = sharing.groupBy("id", "size").agg(F.count("*").alias("n_shared"))
+    size, n_shared = F.col("size"), F.col("n_shared")
+    contenders = materialize(counted.where(settings.may_link(n_shared, size)))
+    (least_own,) = contenders.agg(F.min(size - n_shared)).first()
+    return contenders.where(settings.may_link(n_shared, size + (least_own or 0))).select("id")
+
+
 def _groups(docs: DataFrame, settings: MinHash) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     signed = with_fields(texts, text_function(settings.signatures, _SIGNATURE)("text"), _SIGNATURE)
@@ -117,7 +147,8 @@ def _groups(docs: DataFrame, settings: MinHash) -> DataFrame:
     members = neighborhoods(_table_entries(originals)).drop("buckets").join(originals.drop("set_digest"), "id")
     versions = _distinct_versions(texts, "version").withColumnRenamed("doc_id", "id")
     members = members.join(versions, ["id", "version"]).withColumn("n_bytes", F.octet_length("text"))
-    components = verified_components(members, partial(_SetComparison, settings), settings.block_rows)
+    compare, screen = partial(_SetComparison, settings), partial(possible_partners, settings=settings)
+    components = verified_components(members, compare, settings.block_rows, screen)
 
     classes = originals.join(components, "id", "left").selectExpr("set_digest", "coalesce(component, id) AS component")
     component = F.when(can_link, F.col("component")).otherwise(F.col("id"))
@@ -151,12 +182,16 @@ def _table_entries(originals: DataFrame) -> DataFrame:
 
 class _SetComparison:
     def __init__(self, settings: MinHash, tile: pa.Table):
-        self._threshold = Fraction(str(settings.threshold))
+        self._settings, self._threshold = settings, Fraction(str(settings.threshold))
         self._keys = tile["half_keys"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
         self._sets = settings.shingle_sets(as_bytes(tile["text"].combine_chunks()))
+        self._sizes = np.array([len(each) for each in self._sets])
+        self._n_shared = _count_shared(self._sets) if len(tile) > _FEW_SETS else self._sizes
 
     def candidates(self, item: int) -> np.ndarray:
-        return (self._keys == self._keys[item]).sum(axis=1) >= 2
+        most_common = np.minimum(self._n_shared, self._n_shared[item])
+        may_link = self._settings.may_link(most_common, self._sizes + self._sizes[item] - most_common)
+        return may_link & ((self._keys == self._keys[item]).sum(axis=1) >= 2)
 
     def confirms(self, item: int, other: int) -> bool:
         first, second = self._sets[item], self._sets[other]
@@ -164,6 +199,16 @@ class _SetComparison:
         return common * self._threshold.denominator >= (len(first) + len(second) - common) * self._threshold.numerator
 
 
+def _count_shared(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, how many of its elements are in another set too."""
+    pool = np.concatenate(sets)
+    order = np.argsort(pool)
+    repeats = np.diff(pool[order]) == 0
+    shared = order[np.append(repeats, False) | np.append(False, repeats)]
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), [len(each) for each in sets])
+    return np.bincount(owners[shared], minlength=len(sets))
+
+
 def _stir(state: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Fold values into 64-bit hashes, so that their order matters. The factor is 2**64 over the golden ratio."""
     state = (state + values) * np.uint64(0x9E3779B97F4A7C15)

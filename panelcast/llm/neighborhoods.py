@@ -21,6 +21,8 @@ from panelcast.operators.ordering import splittable
 from panelcast.sources.sinks import materialize
 
 _BLOCK_BYTES = 4 << 20
+# Screening a member costs about as much as sending it to this many tiles.
+_SCREENING_TILES = 4
 _LINKS = "id bigint, other bigint"
 
 
@@ -28,7 +30,7 @@ class Comparison(Protocol):
     """Decides on the items of one tile, which it knows by their row numbers."""
 
     def candidates(self, item: int) -> np.ndarray:
-        """For every row, whether it shares a bucket with this one."""
+        """For every row, whether it shares a bucket with this one and is worth the exact check."""
 
     def confirms(self, item: int, other: int) -> bool:
         """The exact check."""
@@ -59,13 +61,22 @@ def meet(blocks: np.ndarray) -> np.ndarray:
     return np.tril(across if across.any() else ~across, -1)
 
 
-def verified_components(members: DataFrame, compare: Callable[[pa.Table], Comparison], block_rows: int) -> DataFrame:
+def verified_components(
+    members: DataFrame,
+    compare: Callable[[pa.Table], Comparison],
+    block_rows: int,
+    screen: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The components, as in :func:`connected_components`, under all confirmed pairs that share a bucket.
 
     ``members`` has ``leader``, ``id``, ``n_bytes`` and whatever the comparison needs. First every block is
     compared within itself and with its leader, which connects a group of copies of any size in linear
     time. Then, in neighborhoods of several blocks, the members outside the largest component are compared
-    with everyone. The only pairs never looked at are those already connected.
+    with everyone.
+
+    Where that would take many tiles, ``screen`` first gets the members with their ``component``, and returns the
+    ``id`` of all that may yet link with another component. So the only pairs never looked at are those already
+    connected and those proven apart.
     """
     members = materialize(members)
     crowded = _crowded(members, block_rows)
@@ -86,6 +97,12 @@ def verified_components(members: DataFrame, compare: Callable[[pa.Table], Compar
     divided = materialize(_divided(placed, block_rows))
     if divided.isEmpty():
         return components
+    costly = divided.where(F.col("stray_blocks") > _SCREENING_TILES).select("leader")
+    if screen and not costly.isEmpty():
+        suspects = placed.join(costly, "leader", "semi")
+        hopeful = suspects.join(screen(suspects.dropDuplicates(["id"])), "id", "semi")
+        placed = materialize(placed.join(costly, "leader", "anti").unionByName(hopeful))
+        divided = materialize(_divided(placed, block_rows))
     is_stray = F.col("component") != F.col("largest")
     block = F.when(is_stray, _deal("stray_blocks")).otherwise(F.col("stray_blocks") + _deal("settled_blocks"))
     partners = F.col("stray_blocks") + F.when(is_stray, F.col("settled_blocks")).otherwise(0)

@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from panelcast.llm import jobs
+from panelcast.llm import jobs, minhash
 from panelcast.llm.components import connected_components
-from panelcast.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups
+from panelcast.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups, possible_partners
 from panelcast.llm.neighborhoods import verified_components
 from panelcast.llm.texts import as_bytes
 from panelcast.sources.tables import small_table
@@ -69,6 +69,45 @@ def test_crowded_buckets_lose_no_link(spark):
     assert sorted(found.collect()) == plain_groups(texts, 5)
 
 
+def test_texts_that_only_share_a_passage_are_ruled_out_without_pairs(spark):
+    """Two in three are 85% passage, and so nearly similar. Texts 0 and 1 have a near copy, but only 1's is unlinked."""
+    texts = [f"{prose(1, 170)} {prose(100 + n, 30 if n % 3 else 90)}" for n in range(60)]
+    texts += [with_word_changed(texts[0], 200), with_word_changed(texts[1], 5, 50, 100, 150)]
+    rows = [(n, 0 if n == 60 else n, text) for n, text in enumerate(texts)]
+    members = small_table(spark, rows, "id bigint, component bigint, text string")
+    assert possible_partners(members.where("id < 61"), MinHash()).collect() == []
+    left = {row.id for row in possible_partners(members, MinHash()).collect()}
+    assert {1, 61} <= left and not left & set(range(0, 61, 3))
+
+
+def test_a_tile_intersects_only_sets_that_can_be_similar():
+    texts = [f"{prose(1, 170)} {prose(100 + n, 50)}" for n in range(50)]
+    texts = pa.array([*texts, with_word_changed(texts[7], 200)])
+    tile = pa.table({"text": texts, "half_keys": MinHash().signatures(as_bytes(texts)).field("half_keys")})
+    comparison = minhash._SetComparison(MinHash(), tile)
+    assert np.argwhere(np.tril([comparison.candidates(item) for item in range(51)], -1)).tolist() == [[50, 7]]
+
+
+def test_a_screen_keeps_unlinked_members_of_a_crowd_out_of_the_tiles(spark):
+    rows_seen = spark.sparkContext.accumulator(0)
+
+    class HundredsAlike:
+        def __init__(self, tile: pa.Table):
+            rows_seen.add(len(tile))
+            self.is_alike = tile["id"].to_numpy() % 100 == 50
+
+        def candidates(self, item: int) -> np.ndarray:
+            return self.is_alike & self.is_alike[item]
+
+        def confirms(self, item: int, other: int) -> bool:
+            return True
+
+    members = spark.range(2000).selectExpr("id", "0L AS leader", "10 AS n_bytes")
+    found = verified_components(members, HundredsAlike, 50, lambda rows: rows.where("id % 50 = 0").select("id"))
+    assert sorted(found.collect()) == [(number, 50) for number in range(150, 2000, 100)]
+    assert rows_seen.value < 2 * 2000
+
+
 def test_a_huge_group_is_connected_in_small_tiles_with_linear_work(spark):
     work = spark.sparkContext.accumulator(0)
 
