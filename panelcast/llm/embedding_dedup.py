@@ -6,7 +6,7 @@ bucket is several such cells at once.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ from panelcast.llm.neighborhoods import all_tiles, meet, neighborhoods
 from panelcast.sources.sinks import materialize
 
 _FOUND = "id bigint, other bigint, n_links bigint"
+# Bringing two vectors together for a check is taken to cost as much as shuffling so many keys.
+_KEYS_PER_CHECK = 16
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,7 @@ class StableHash:
 
     ``cell_width`` is in units of the distance at the threshold. There are as many tables as it takes to find
     a pair right at the threshold with probability ``recall``; closer pairs are found more surely. More
-    ``projections`` per table make smaller buckets and need more tables.
+    ``projections`` per table make smaller buckets and need more tables; :meth:`for_size` weighs the two.
     """
 
     threshold: float = 0.98
@@ -44,10 +46,25 @@ class StableHash:
 
     @property
     def n_tables(self) -> int:
-        # The collision probability of one Gaussian projection, after Datar, Immorlica, Indyk and Mirrokni (2004).
-        width = self.cell_width
+        return math.ceil(math.log1p(-self.recall) / math.log1p(-self.collision_chance(self.threshold)))
+
+    def collision_chance(self, cosine: float) -> float:
+        """How likely two vectors are to share a table's bucket, after Datar, Immorlica, Indyk and Mirrokni (2004)."""
+        width = self.cell_width * math.sqrt((1 - self.threshold) / (1 - cosine))
         same_cell = math.erf(width / math.sqrt(2)) + math.sqrt(2 / math.pi) * math.expm1(-(width**2) / 2) / width
-        return math.ceil(math.log1p(-self.recall) / math.log1p(-(same_cell**self.projections)))
+        return same_cell**self.projections
+
+    def for_size(self, n_vectors: int) -> "StableHash":
+        """These settings with projections added for as long as that saves work among so many vectors.
+
+        With a fixed number, the unrelated vectors in a bucket would grow in step with the corpus. The recall stays.
+        """
+
+        def work(settings: StableHash) -> float:
+            return settings.n_tables * (1 + _KEYS_PER_CHECK * n_vectors * settings.collision_chance(0.0))
+
+        finer = replace(self, projections=self.projections + 1)
+        return finer.for_size(n_vectors) if work(finer) < work(self) else self
 
     def buckets(self, vectors: pa.ListArray, scopes: pa.Array) -> pa.ListArray:
         """Each vector's bucket in every table. Vectors of different ``scopes``, which are hashes, share none."""
@@ -74,7 +91,8 @@ def near_duplicate_vectors(
     Vectors are compared in double precision, and only if they have the same length and the same value in
     the column ``within``, if one is named. Equal vectors are merged first and counted by their number. No
     bucket is capped: exact link counts take quadratic arithmetic in a group of distinct near copies, which
-    is spread over tiles of bounded size, and no pairs are written.
+    is spread over tiles of bounded size, and no pairs are written. The hash is sized for the largest set of
+    vectors that are compared with each other.
 
     A vector that is null, empty or zero, holds a null or non-finite component, or has a null in ``within``
     links with nothing. Rows that share an id are one vector, the one whose hash is least. Rows without an id
@@ -88,6 +106,8 @@ def near_duplicate_vectors(
     )
     rows = materialize(one_per_id(rows.withColumn("version", F.xxhash64("scope", "vector"))))
     can_link = F.isnotnull("id") & F.isnotnull("scope") & _has_direction(F.col("vector"))
+    (largest,) = rows.where(F.isnotnull("scope")).groupBy("scope").count().agg(F.max("count")).first()
+    settings = settings.for_size(largest or 0)
 
     @F.arrow_udf("array<bigint>")
     def buckets(vectors: pa.Array, scopes: pa.Array) -> pa.Array:

@@ -67,3 +67,16 @@ def test_pairs_at_the_threshold_meet_as_often_as_asked_and_strangers_do_not():
     )
     assert (own == near).any(axis=1).mean() == pytest.approx(0.91, abs=0.03)
     assert (own == far).any(axis=1).mean() < 0.002
+
+
+@pytest.mark.parametrize("n_vectors", [0, 10**4, 10**7, 10**10])
+def test_a_larger_corpus_keeps_its_recall_and_its_few_unrelated_candidates(n_vectors):
+    settings = StableHash().for_size(n_vectors)
+    assert n_vectors * settings.n_tables * settings.collision_chance(0.0) < 20
+
+    first, aside = np.linalg.qr(np.random.default_rng(1).standard_normal((1000, 32, 2))).Q.transpose(2, 0, 1)
+    vectors = pa.array([*first, *(0.98 * first + (1 - 0.98**2) ** 0.5 * aside), *aside])
+    keys = settings.buckets(vectors, pa.array([0] * 3000)).flatten().to_numpy()
+    own, at_threshold, unrelated = keys.reshape(3, 1000, -1)
+    assert (own == at_threshold).mean() == pytest.approx(settings.collision_chance(0.98), rel=0.1)
+    assert (own == at_threshold).any(axis=1).mean() > 0.995 and (own == unrelated).any(axis=1).mean() < 0.005
