@@ -28,6 +28,8 @@ _FRAGMENTS_PER_CALL = 256
 # What is known of the character before a place. A byte names the least that makes a cut before it safe.
 _MAYBE_SPACE, _NO_SPACE, _LETTER, _NEVER = range(4)
 _PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(ord("À"), ord("ÿ") + 1))))
+# How SentencePiece spells a space.
+_SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # A made-up text with every kind of boundary, to find out whether a tokenizer splits there by itself.
 _PROBE = "It's a test,  isn't it?\n\nCafé-au-lait (x_1=20%).\r\n\tEnd: 日本語 a.b/c 3 42 !\n"
 
@@ -61,7 +63,7 @@ class Encoder:
 
     Nothing is added, padded or truncated, and special strings in a text count as the library's default
     has it. Bytes that are not UTF-8 read as U+FFFD. Tokenizers that do not split at the safe boundaries
-    by themselves, those of SentencePiece among them, get every text whole.
+    by themselves get every text whole.
     """
 
     def __init__(self, definition: bytes, suffix: str, batch_bytes: int = BATCH_BYTES):
@@ -69,10 +71,12 @@ class Encoder:
         self._known: dict[bytes, bytes] = {}
         self._endings = _character_endings()
         self._needs = np.full(256, _NEVER, np.uint8)
+        self._adds_space = False
         if suffix == ".model":
             model = SentencePieceProcessor(model_proto=definition)
             self._encode = lambda texts: model.encode(texts, num_threads=1)
             self.vocabulary_size = model.vocab_size()
+            self._allow_cuts_at_spaces(model)
             return
         # Spark already runs one task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -103,6 +107,9 @@ class Encoder:
     def _batches(self, texts: pa.LargeBinaryArray) -> Iterator[tuple[np.ndarray, np.ndarray, pa.LargeBinaryArray]]:
         """Per batch: each fragment's text, its place among the distinct fragments, and the ids of those."""
         data, offsets = unpack(texts)
+        if self._adds_space:
+            sizes = np.diff(offsets)
+            data, offsets = np.insert(data, offsets[:-1][sizes > 0], ord(" ")), offsets_of(sizes + (sizes > 0))
         start = 0
         for low in range(0, len(data) + 1, self._batch_bytes):
             high = min(low + self._batch_bytes, len(data) + 1)
@@ -150,11 +157,35 @@ class Encoder:
         self._needs[list(string.punctuation.encode())] = _LETTER
         for token in added:
             self._needs[list(token.content.encode()[1:])] = _NEVER
-        probe = np.frombuffer(_PROBE.encode(), np.uint8)
-        fragments = [part.tobytes().decode() for part in np.split(probe, self._safe_cuts(probe, 0, len(probe)))]
-        if _words(tokenizer, _PROBE) != [word for fragment in fragments for word in _words(tokenizer, fragment)]:
+        if _words(tokenizer, _PROBE) != [word for part in self._cut(_PROBE) for word in _words(tokenizer, part)]:
             self._needs[:] = _NEVER
 
+    def _allow_cuts_at_spaces(self, model: SentencePieceProcessor) -> None:
+        """Cut before runs of spaces if the model merges by rank and no piece reaches from a word into a space.
+
+        SentencePiece puts a space before all it is given. So a text gets one here, and every fragment loses its first.
+        """
+        ids = list(range(model.vocab_size()))
+        merges_by_rank = all(score.is_integer() for score in model.get_score(ids))
+        if not merges_by_rank or any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in model.id_to_piece(ids)):
+            return
+
+        def encode(fragments: list[str]) -> list[list[int]]:
+            encoded = model.encode([fragment[1:] for fragment in fragments], num_threads=1)
+            return [pieces or [model.piece_to_id(_SPACE_MARK)] for pieces in encoded]
+
+        self._needs[ord(" ")] = _NO_SPACE
+        self._endings[int.from_bytes(_SPACE_MARK.encode()[-2:])] = _MAYBE_SPACE
+        probe = f" {_PROBE}end "
+        if model.encode(probe) == list(chain.from_iterable(encode(self._cut(f" {probe}")))):
+            self._encode, self._adds_space = encode, True
+        else:
+            self._needs[:] = _NEVER
+
+    def _cut(self, text: str) -> list[str]:
+        data = np.frombuffer(text.encode(), np.uint8)
+        return [part.tobytes().decode() for part in np.split(data, self._safe_cuts(data, 0, len(data)))]
+
 
 class _Fragments:
     """Encodes fragments with a tokenizer, taking a short way for the many that are one plain word.

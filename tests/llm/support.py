@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from panelcast.llm.corpus import SCHEMAS
@@ -87,7 +88,14 @@ def tokenizer(name: str) -> Tokenizer:
     return Tokenizer.from_file(tokenizer_path(name))
 
 
+@cache
+def piece_model(name: str) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=tokenizer_path(name))
+
+
 def plain_ids(text: str | None, name: str = "word_bpe_49k.json") -> list[int]:
+    if name.endswith(".model"):
+        return piece_model(name).encode(text or "")
     return tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
 

@@ -22,8 +22,8 @@ from panelcast.sources.tables import small_table
 from tests import support
 from tests.llm.support import ODD_TEXTS, id_bytes, plain_ids, prose, read_texts, texts_table, with_clutter, write_texts
 
-WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-TRICKY = [*" \n\r\t\x0b\x1c\x85\xa0 　aAsé1.,'<|>İΣ̸́語", "'s", "'ll", "  ", "<|endoftext|>", "word"]
+WORDS, BYTES, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
+TRICKY = [*" \n\r\t\x0b\x1c\x85\xa0 　aAsé▁1.,'<|>İΣ̸́語", "'s", "'ll", "  ", "<|endoftext|>", "word"]
 MANY_RANGES = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
@@ -39,10 +39,11 @@ def encoded(encoder: Encoder, texts: list) -> list[list[int]]:
     return [part[:-1].tolist() for part in np.split(ids, offsets[1:-1])]
 
 
-@pytest.fixture(scope="module", params=[WORDS, BYTES])
+@pytest.fixture(scope="module", params=[WORDS, BYTES, PIECES])
 def named_encoder(request) -> tuple[str, Encoder]:
     """Its batches are so small that most texts span several."""
-    return request.param, Encoder(Path(tokenizer_path(request.param)).read_bytes(), ".json", batch_bytes=23)
+    path = Path(tokenizer_path(request.param))
+    return request.param, Encoder(path.read_bytes(), path.suffix, batch_bytes=23)
 
 
 @settings(deadline=None, max_examples=500)
@@ -58,6 +59,14 @@ def test_cuts_are_safe_around_every_short_character(named_encoder):
     assert encoded(encoder, texts) == [plain_ids(text, name) for text in texts]
 
 
+def test_the_library_never_gets_a_long_text_whole(named_encoder, monkeypatch):
+    name, encoder = named_encoder
+    text, given, encode = prose(4, 2000, "de"), [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda fragments: given.extend(fragments) or encode(fragments))
+    assert encoded(encoder, [text]) == [plain_ids(text, name)]
+    assert max(map(len, given)) < 100
+
+
 def test_a_full_memory_changes_no_id(monkeypatch):
     monkeypatch.setattr(encoding, "_REMEMBERED_FRAGMENTS", 100)
     encoder = Encoder(Path(tokenizer_path(WORDS)).read_bytes(), ".json", batch_bytes=100)
