@@ -74,10 +74,13 @@ def source_mix(spark: SparkSession, data_dir: str, temperature: float = 2.0, epo
     return mix_by_temperature(read_corpus_table(spark, data_dir, "documents"), temperature, epochs)
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality of every document, by a ranker that has not seen the labels of the held-out third."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    merits, cut = rank_by_labels(docs, read_corpus_table(spark, data_dir, "labels"), F.col("doc_id"))
+def quality_scores(spark: SparkSession, data_dir: str, reject_share: float | None = None) -> DataFrame:
+    """The quality of every document, by a ranker that has not seen the labels of the held-out third.
+
+    The worst ``reject_share`` of the corpus scores below 0.5; by default, the share that suits the labels best.
+    """
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    merits, cut = rank_by_labels(docs, labels, F.col("doc_id"), reject_share=reject_share)
     score = quality.quality_score(F.col("merit"), cut)
     return merits.select(
         "doc_id", is_held_out().alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")

@@ -89,30 +89,32 @@ def merit(ranker: Ranker | None, text: str = "text") -> Column:
 
 def cut_at_quantile(merits: DataFrame, quantile: float) -> Cut:
     """Reject the given share of all rows by their ``merit``, or less where the cut would part equal merits."""
+    if not 0 <= quantile <= 1:
+        raise ValueError(f"The share to reject must be from 0 to 1, not {quantile}.")
     values, counts = _histogram(merits, F.count("*"))
     if not len(values):
         return Cut(0.0, 0.0)
-    below = np.append(0, np.cumsum(counts))
-    place = np.searchsorted(below, quantile * below[-1], "right") - 1
-    return Cut(float(np.append(values, values[-1] + 1)[place]), float(below[place] / below[-1]))
+    below = np.append(0, np.cumsum(counts)) / counts.sum()
+    place = np.searchsorted(below, quantile, "right") - 1
+    return Cut(float(np.append(values, values[-1] + 1)[place]), float(below[place]))
 
 
-def cut_by_labels(merits: DataFrame, labels: DataFrame) -> Cut:
-    """Among the quantiles of all rows' ``merit``, the one that misjudges the fewest labelled documents.
+def quantile_by_labels(merits: DataFrame, labels: DataFrame) -> float:
+    """Among the quantiles of all rows' ``merit``, the one at which a cut misjudges the fewest labelled documents.
 
-    The cut lies halfway between two labelled merits; of equally good cuts, the lowest is taken. Unless the
-    labels hold both classes and their merits differ, nothing is rejected.
+    It lies halfway between two labelled merits; of equally good ones, the lowest is taken. Unless the labels
+    hold both classes and their merits differ, it is 0.
     """
     judged = merits.select("doc_id", "merit").join(_verdicts(labels), "doc_id", "left")
     classes = (F.count_if(F.col("quality") == quality) for quality in (1, 0))
     values, counts, good, bad = _histogram(judged, F.count("*"), *classes)
     labelled = np.flatnonzero(good + bad)
     if not (good.any() and bad.any() and len(labelled) > 1):
-        return Cut(float(values.min(initial=0.0)), 0.0)
+        return 0.0
     errors = (np.cumsum(good) + bad.sum() - np.cumsum(bad))[labelled[:-1]]
     best = errors.argmin()
-    threshold = values[labelled[best : best + 2]].mean()
-    return Cut(float(threshold), float(counts[values < threshold].sum() / counts.sum()))
+    halfway = values[labelled[best : best + 2]].mean()
+    return float(counts[values < halfway].sum() / counts.sum())
 
 
 def quality_score(merit: Column, cut: Cut) -> Column:

@@ -20,15 +20,19 @@ SEQUENCE_TOKENS = 4096
 PACKING_END_ID = 1
 
 
-def rank_by_labels(docs: DataFrame, labels: DataFrame, *columns: Column) -> tuple[DataFrame, quality.Cut]:
+def rank_by_labels(
+    docs: DataFrame, labels: DataFrame, *columns: Column, reject_share: float | None = None
+) -> tuple[DataFrame, quality.Cut]:
     """A stored table of the columns, ``doc_id`` among them, with every document's ``merit``; and where good begins.
 
-    Both the ranker and the cut come from the labels outside the held-out third.
+    The ranker comes from the labels outside the held-out third. So does the share to reject, unless it is given.
     """
     labels = labels.where(~is_held_out())
     ranker = quality.fit_ranker(docs, quality.preferences_from_labels(labels))
     merits = materialize(docs.select(*columns, quality.merit(ranker).alias("merit")))
-    cut = quality.cut_by_labels(merits, labels)
+    if reject_share is None:
+        reject_share = quality.quantile_by_labels(merits, labels)
+    cut = quality.cut_at_quantile(merits, reject_share)
     log.info("The quality cut rejects %.1f%% of the documents", 100 * cut.quantile)
     return merits, cut
 

@@ -74,10 +74,26 @@ def test_a_quantile_cut_never_parts_equal_merits(spark, share, cut):
     assert quality.cut_at_quantile(merits_table(spark, [2.0, 1.0, 2.0, 3.0, 4.0, None]), share) == cut
 
 
+def test_a_share_that_floats_cannot_hold_rejects_its_exact_number(spark):
+    assert quality.cut_at_quantile(merits_table(spark, [n / 4 for n in range(100)]), 0.29) == (29 / 4, 0.29)
+
+
+@pytest.mark.parametrize("share", [-0.1, 1.1, float("nan")])
+def test_an_impossible_share_is_refused(spark, share):
+    with pytest.raises(ValueError, match="from 0 to 1"):
+        quality.cut_at_quantile(merits_table(spark, [1.0]), share)
+
+
 def test_labels_choose_the_quantile_of_all_documents(spark):
     merits = merits_table(spark, [1.0, 2.0, 3.0, 4.0, 7.0, 8.0, 9.0, 9.0])
     labels = small_table(spark, [(0, 0), (2, 0), (2, 1), (5, 1), (6, 1), (7, 0)], SCHEMAS["labels"])
-    assert quality.cut_by_labels(merits, labels) == (5.5, 0.5)
+    assert quality.quantile_by_labels(merits, labels) == 0.5
+    assert quality.cut_at_quantile(merits, 0.5) == (7, 0.5)
+
+
+def test_a_stated_share_overrides_the_labels(spark, sample_dir):
+    found = jobs.quality_scores(spark, sample_dir, reject_share=0.75).collect()
+    assert 0.72 <= np.mean([row.predicted == 0 for row in found]) <= 0.75
 
 
 def test_with_one_class_of_labels_every_document_is_accepted(spark, tmp_path):
