@@ -11,10 +11,10 @@ from panelcast.llm.fingerprints import MAX_EDITS, edited_copy_groups
 from panelcast.llm.language import with_language
 from panelcast.llm.licenses import with_license_spans
 from panelcast.llm.minhash import MinHash, near_duplicate_groups
-from panelcast.llm.recipes import TRAINING_TOKENIZER, learn_languages, mix_by_temperature, packing_plan, rank_by_labels
+from panelcast.llm.recipes import TRAINING_TOKENIZER, learn_languages, mix_documents, pack_documents, rank_by_labels
 from panelcast.llm.token_counts import with_token_counts
 from panelcast.llm.token_files import read_token_documents, write_token_files
-from panelcast.sources.folders import job_folder
+from panelcast.sources.folders import job_folder, new_edition, read_json
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +51,11 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where every piece of every document stands in training sequences of 4,096 tokens."""
-    return packing_plan(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, with_ids: bool = False
+) -> DataFrame:
+    """Where every piece of every document stands in training sequences of 4,096 tokens, and on request its ids."""
+    return pack_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir, with_ids)
 
 
 def token_counts(
@@ -69,9 +71,16 @@ def token_counts(
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
-def source_mix(spark: SparkSession, data_dir: str, temperature: float = 2.0, epochs: float = 1.0) -> DataFrame:
-    """The documents repeated and shuffled so that small sources weigh more than their size."""
-    return mix_by_temperature(read_corpus_table(spark, data_dir, "documents"), temperature, epochs)
+def source_mix(
+    spark: SparkSession, data_dir: str, temperature: float = 2.0, epochs: float = 1.0, weights_file: str | None = None
+) -> DataFrame:
+    """The documents repeated and shuffled so that every source has its target share of the characters.
+
+    ``weights_file`` is a JSON object of sources and their weights. Without it, the ``temperature`` lets small
+    sources weigh more than their size.
+    """
+    weights = read_json(spark, weights_file) if weights_file else None
+    return mix_documents(read_corpus_table(spark, data_dir, "documents"), weights, temperature, epochs)
 
 
 def quality_scores(spark: SparkSession, data_dir: str, reject_share: float | None = None) -> DataFrame:
@@ -94,10 +103,13 @@ def token_files(
     end_id: int = 2,
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
-    """Write the corpus as Arrow token files, and give each document's place and checksum as read back from them."""
-    folder = job_folder(spark, output_dir, "tokens")
+    """Write the corpus as Arrow token files, and give each document's place and checksum as read back from them.
+
+    Every call writes a new edition in the output folder, so a trainer can go on reading an earlier one.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
-    write_token_files(docs, folder, tokenizer_path(TRAINING_TOKENIZER, tokenizer_dir), end_id)
+    with new_edition(spark, job_folder(spark, output_dir, "tokens")) as folder:
+        write_token_files(docs, folder, tokenizer_path(TRAINING_TOKENIZER, tokenizer_dir), end_id)
     return read_token_documents(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -23,7 +23,8 @@ def repetition_rates(
     Shares are proportional to ``weights``, where an unnamed source weighs nothing. Without weights they
     are proportional to ``size ** (1 / temperature)``, which lifts the small sources. The whole mix is
     expected to be ``epochs`` times the corpus. ``size`` measures a document, by default in characters;
-    null or less than 1 counts as 1. Null is a source like any other.
+    null or less than 1 counts as 1. Null is a source like any other. Weights that leave out every source of
+    a corpus are an error, since a misspelt name would otherwise give an empty mix.
     """
     if temperature <= 0 or not all(0 <= number < math.inf for number in (epochs, *(weights or {}).values())):
         raise ValueError("The temperature must be positive, and weights and epochs finite and not negative.")
@@ -37,6 +38,8 @@ def repetition_rates(
         weighted = sizes.join(given, F.col("source").eqNullSafe(F.col("named")), "left").fillna(0.0, "weight")
     weighted = materialize(weighted)
     total_size, total_weight = weighted.agg(F.sum("size"), F.sum("weight")).first()
+    if total_weight == 0:
+        raise ValueError("The weights give no share to any source of the corpus.")
     share = F.col("weight") / (total_weight or 1.0)
     rate = share * (epochs * (total_size or 0.0)) / F.col("size")
     return weighted.select("source", "size", share.alias("target_share"), rate.alias("repeat_rate"))

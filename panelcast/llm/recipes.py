@@ -1,6 +1,7 @@
 """The operators with their production settings, as the single jobs and the corpus pipeline both use them."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,13 +43,16 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     return fit_language_model(docs.where(~is_held_out()))
 
 
-def mix_by_temperature(docs: DataFrame, temperature: float = 2.0, epochs: float = 1.0) -> DataFrame:
+def mix_documents(
+    docs: DataFrame, weights: Mapping[str, float] | None = None, temperature: float = 2.0, epochs: float = 1.0
+) -> DataFrame:
     """Mix the sources by their characters as ``n_chars`` has them, which spares a scan of the texts."""
-    return mix_sources(docs, repetition_rates(docs, temperature=temperature, epochs=epochs, size=F.col("n_chars")))
+    return mix_sources(docs, repetition_rates(docs, weights, temperature, epochs, size=F.col("n_chars")))
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every piece with its sequence and offset. A checksum stands for its ids, so no ids are shuffled."""
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True) -> DataFrame:
+    """Every piece with its checksum, sequence and offset. Its ``ids`` are shuffled along only if they are wanted."""
     pieces = cut_into_pieces(docs, tokenizer_path(TRAINING_TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, PACKING_END_ID)
-    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(digests, SEQUENCE_TOKENS, expected_pieces=docs.count())
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    packed = pack_pieces(pieces if with_ids else pieces.drop("ids"), SEQUENCE_TOKENS, expected_pieces=docs.count())
+    return packed.select(*packed.drop("ids").columns, "ids") if with_ids else packed

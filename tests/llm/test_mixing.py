@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelcast.llm import jobs
 from panelcast.llm.mixing import mix_sources, poisson_quantile, repetition_rates
 from panelcast.sources.tables import small_table
-from tests.llm.support import ODD_TEXTS, with_clutter
+from tests.llm.support import ODD_TEXTS, with_clutter, write_corpus_table
 from tests.test_scaling import plan_of
 
 
@@ -63,6 +63,21 @@ def test_odd_rows_are_drawn_and_other_columns_stay(spark):
     assert set(Counter(row.copy_index for row in mixed if row.doc_id == 1).values()) == {2}
 
 
+def test_weights_that_name_no_source_are_an_error_unless_there_are_no_rows(docs):
+    with pytest.raises(ValueError, match="no share"):
+        repetition_rates(docs, {"Web": 1, "books": 0})
+    assert repetition_rates(docs.limit(0), {"Web": 1}).collect() == []
+
+
+def test_the_job_gives_sources_their_share_of_the_characters_from_a_file(spark, tmp_path):
+    rows = [(n, "x" * size, "en", name, size) for n, (name, size) in enumerate([("web", 10), ("books", 40)] * 2000)]
+    weights = tmp_path / "weights.json"
+    weights.write_text('{"web": 3, "books": 1}')
+    mixed = jobs.source_mix(spark, write_corpus_table(tmp_path, "documents", rows), weights_file=str(weights))
+    characters = dict(mixed.groupBy("source").sum("n_chars").collect())
+    assert characters == pytest.approx({"web": 75_000, "books": 25_000}, rel=0.1)
+
+
 def test_the_job_shuffles_once_and_runs_no_python(spark, sample_dir):
     plan = plan_of(jobs.source_mix(spark, sample_dir))
     assert len(re.findall(r"\bExchange\b", plan)) == 1 and not re.search("Python|Arrow|Pandas|NestedLoop", plan)

@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter
 from itertools import batched
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ import corpus_pipeline
 from panelcast.cli import jobs as jobs_of
 from panelcast.llm import jobs
 from panelcast.llm.corpus import SCHEMAS, read_corpus_table
+from panelcast.sources.folders import latest_edition
 from panelcast.sources.sinks import materialize
 from tests.llm.support import SYLLABLES, id_bytes, plain_ids, prose, with_clutter, with_word_changed, write_corpus_table
 from tests.llm.test_packing import assert_gapless
@@ -41,6 +43,11 @@ def stages(spark, corpus_dir) -> dict[str, list]:
     return results
 
 
+@pytest.fixture(scope="module")
+def pieces(spark, corpus_dir):
+    return corpus_pipeline.run(spark, corpus_dir)
+
+
 def ids(rows: list) -> set:
     return {row.doc_id for row in rows}
 
@@ -61,17 +68,39 @@ def test_rows_pass_through_unchanged_with_all_their_columns(stages):
 def test_every_copy_of_the_mix_is_packed(stages):
     assert max(Counter(stages["mix"]).values()) > 1
     expected = Counter(
-        (row.doc_id, zlib.crc32(id_bytes(piece)))
+        (row.doc_id, id_bytes(piece), zlib.crc32(id_bytes(piece)))
         for row in stages["mix"]
         for piece in batched([*plain_ids(row.text), 1], 4096)
     )
-    assert Counter((piece.doc_id, piece.ids_crc32) for piece in stages["pack"]) == expected
+    assert Counter((piece.doc_id, piece.ids, piece.ids_crc32) for piece in stages["pack"]) == expected
     assert_gapless(stages["pack"], 4096)
 
 
-def test_a_whole_run_gives_the_pieces_of_its_stages(spark, corpus_dir, stages):
-    pieces = corpus_pipeline.run(spark, corpus_dir).collect()
-    assert Counter(piece[:5] for piece in pieces) == Counter(piece[:5] for piece in stages["pack"])
+def test_a_whole_run_gives_the_pieces_of_its_stages(pieces, stages):
+    assert Counter(piece[:5] for piece in pieces.collect()) == Counter(piece[:5] for piece in stages["pack"])
+
+
+def test_the_stored_sequences_come_apart_into_the_pieces(spark, corpus_dir, pieces, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "run", lambda *_: pieces)
+    corpus_pipeline.write_sequences(spark, corpus_dir, str(tmp_path))
+    found = Counter(
+        (doc_id, row.ids[4 * start : 4 * end])
+        for row in spark.read.parquet(f"{latest_edition(spark, str(tmp_path))}/sequences").collect()
+        for doc_id, start, end in zip(row.doc_ids, row.offsets, [*row.offsets[1:], 4096], strict=True)
+    )
+    assert found == Counter((piece.doc_id, piece.ids) for piece in pieces.collect())
+
+
+def test_a_run_removes_its_earlier_results_but_not_its_input(spark, corpus_dir, monkeypatch):
+    inputs = []
+
+    def note_input(spark, docs, sf_dir):
+        inputs.append(Path(docs.inputFiles()[0].removeprefix("file:")))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("note", note_input)] * 3)
+    assert corpus_pipeline.run(spark, corpus_dir).count() == read_corpus_table(spark, corpus_dir, "documents").count()
+    assert [path.exists() for path in inputs] == [True, False, False]
 
 
 @pytest.mark.parametrize("job", [*jobs_of([jobs]).values(), corpus_pipeline.run], ids=lambda job: job.__name__)

@@ -18,6 +18,7 @@ from panelcast.llm.encoding import Encoder, tokenizer_path
 from panelcast.llm.texts import as_bytes
 from panelcast.llm.token_counts import with_token_counts
 from panelcast.llm.token_files import TokenFile, read_token_documents, write_token_files
+from panelcast.sources.folders import latest_edition
 from panelcast.sources.tables import small_table
 from tests import support
 from tests.llm.support import ODD_TEXTS, id_bytes, plain_ids, prose, read_texts, texts_table, with_clutter, write_texts
@@ -110,6 +111,15 @@ def test_the_sample_survives_a_round_trip_through_token_files(spark, sample_dir)
     assert sorted(jobs.token_files(spark, sample_dir).collect()) == expected
 
 
+def test_a_second_export_to_one_folder_leaves_the_first_readable(spark, tmp_path):
+    output_dir = str(tmp_path / "tokens")
+    first = jobs.token_files(spark, write_texts(tmp_path, ["one", "two"]), output_dir)
+    jobs.token_files(spark, write_texts(tmp_path, ["three"]), output_dir)
+    latest = read_token_documents(spark, latest_edition(spark, output_dir)).collect()
+    assert [row.ids for row in latest] == [id_bytes([*plain_ids("three"), 2])]
+    assert sorted(row.doc_id for row in first.collect()) == [0, 1]
+
+
 def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path):
     # The end id also stands inside "a#b ## c".
     texts = [*ODD_TEXTS, "a#b ## c", *(prose(n, 5 * n) for n in range(40))]
