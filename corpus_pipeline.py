@@ -5,14 +5,22 @@ that its predecessor kept. All but the last return the columns they were given,
 table passes through every stage, and texts of any length are read whole.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.corpus import read_corpus_table
 from panelcast.llm.language import keep_languages
 from panelcast.llm.minhash import drop_near_duplicates
-from panelcast.llm.recipes import learn_languages, mix_by_temperature, packing_plan, rank_by_labels
-from panelcast.sources.sinks import materialize
+from panelcast.llm.packing import assemble_sequences
+from panelcast.llm.recipes import learn_languages, mix_documents, pack_documents, rank_by_labels
+from panelcast.session import start_session
+from panelcast.sources.folders import ScratchFolder, new_edition
+from panelcast.sources.sinks import write_table
+
+log = logging.getLogger("panelcast.corpus_pipeline")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,12 +55,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null is a source of its own. Copies keep their ``doc_id``.
     """
     wrapped = docs.select("doc_id", "text", "source", "n_chars", F.struct("*").alias("row"))
-    return mix_by_temperature(wrapped).select("row.*")
+    return mix_documents(wrapped).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row, each copy on its own, in sequences of 4,096 tokens. A null text is the end id alone."""
-    return packing_plan(docs)
+    """Place the ids of every row, each copy on its own, in sequences of 4,096. A null text is the end id alone."""
+    return pack_documents(docs)
 
 
 STAGES = [
@@ -65,8 +73,36 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written to the shared folder and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to the table ``documents``, and return the packed pieces.
+
+    Each result is written to the shared folder, read again, and removed as soon as the next one is complete.
+    """
+    docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        scratch = ScratchFolder(spark)
+        docs = write_table(stage(spark, docs, sf_dir), scratch.table_path)
+        log.info("Stage %s left %d rows", name, docs.count())
+        if previous:
+            previous.remove()
+        previous = scratch
     return docs
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Run the pipeline and store the table ``sequences``, a row per training sequence, as a new edition."""
+    with new_edition(spark, output_dir) as edition:
+        return write_table(assemble_sequences(run(spark, sf_dir)), f"{edition}/sequences")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with the tables documents and labels")
+    parser.add_argument("output_dir", help="the folder that gets a new edition of the sequences")
+    arguments = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("panelcast").setLevel(logging.INFO)
+    write_sequences(start_session("panelcast corpus_pipeline"), arguments.data_dir, arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
