@@ -89,7 +89,7 @@ def quality_scores(spark: SparkSession, data_dir: str, reject_share: float | Non
     The worst ``reject_share`` of the corpus scores below 0.5; by default, the share that suits the labels best.
     """
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    merits, cut = rank_by_labels(docs, labels, F.col("doc_id"), reject_share=reject_share)
+    _, merits, cut = rank_by_labels(docs, labels, reject_share)
     score = quality.quality_score(F.col("merit"), cut)
     return merits.select(
         "doc_id", is_held_out().alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")

@@ -2,8 +2,9 @@
 
 import logging
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm import quality
@@ -21,21 +22,24 @@ SEQUENCE_TOKENS = 4096
 PACKING_END_ID = 1
 
 
-def rank_by_labels(
-    docs: DataFrame, labels: DataFrame, *columns: Column, reject_share: float | None = None
-) -> tuple[DataFrame, quality.Cut]:
-    """A stored table of the columns, ``doc_id`` among them, with every document's ``merit``; and where good begins.
+class Ranking(NamedTuple):
+    """A ranker, a stored table of every ``doc_id`` with its ``merit``, and where among those merits good begins."""
 
-    The ranker comes from the labels outside the held-out third. So does the share to reject, unless it is given.
-    """
+    ranker: quality.Ranker | None
+    merits: DataFrame
+    cut: quality.Cut
+
+
+def rank_by_labels(docs: DataFrame, labels: DataFrame, reject_share: float | None = None) -> Ranking:
+    """Learn the ranker from the labels outside the held-out third, and the share to reject too unless it is given."""
     labels = labels.where(~is_held_out())
     ranker = quality.fit_ranker(docs, quality.preferences_from_labels(labels))
-    merits = materialize(docs.select(*columns, quality.merit(ranker).alias("merit")))
+    merits = materialize(docs.select("doc_id", quality.merit(ranker).alias("merit")))
     if reject_share is None:
         reject_share = quality.quantile_by_labels(merits, labels)
     cut = quality.cut_at_quantile(merits, reject_share)
     log.info("The quality cut rejects %.1f%% of the documents", 100 * cut.quantile)
-    return merits, cut
+    return Ranking(ranker, merits, cut)
 
 
 def learn_languages(docs: DataFrame) -> LanguageModel:
