@@ -15,6 +15,7 @@ from panelcast.llm.corpus import read_corpus_table
 from panelcast.llm.language import keep_languages
 from panelcast.llm.minhash import drop_near_duplicates
 from panelcast.llm.packing import assemble_sequences
+from panelcast.llm.quality import merit
 from panelcast.llm.recipes import learn_languages, mix_documents, pack_documents, rank_by_labels
 from panelcast.session import start_session
 from panelcast.sources.folders import ScratchFolder, new_edition
@@ -26,11 +27,11 @@ log = logging.getLogger("panelcast.corpus_pipeline")
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a ranker, taught by the table ``labels``, puts below its cut. Without labels, all stay.
 
-    A null text is judged as an empty one, and repeated rows share their verdict.
+    One scan finds the cut and a second applies it, so no text is stored or shuffled in between. A null text is
+    judged as an empty one, and repeated rows share their verdict.
     """
-    labels = read_corpus_table(spark, sf_dir, "labels")
-    ranked, cut = rank_by_labels(docs, labels, F.col("doc_id"), F.struct("*").alias("row"))
-    return ranked.where(F.col("merit") >= cut.merit).select("row.*")
+    ranker, _, cut = rank_by_labels(docs, read_corpus_table(spark, sf_dir, "labels"))
+    return docs.where(merit(ranker) >= cut.merit)
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
