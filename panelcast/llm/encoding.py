@@ -6,6 +6,7 @@ once for each distinct fragment instead of once for each of its occurrences. The
 of the whole text.
 """
 
+import gc
 import os
 import re
 import string
@@ -52,6 +53,8 @@ def share_encoder(spark: SparkSession, path: str) -> Callable[[], "Encoder"]:
         # A worker keeps a broadcast value from task to task, and with it the fragments seen so far.
         state = shared.value
         if "encoder" not in state:
+            # Functions of earlier jobs may still hold their encoders in reference cycles.
+            gc.collect()
             state["encoder"] = Encoder(state["definition"], suffix)
         return state["encoder"]
 

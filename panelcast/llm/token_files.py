@@ -162,6 +162,8 @@ def _write_file(location: str, schema: pa.Schema, stretches: Iterator[_Stretch],
                 break
         writer.write_batch(_sequences(rest, schema))
     files.move(draft, path)
+    # Workers outlive their tasks, and Arrow's pool would keep the freed pages for them.
+    pa.default_memory_pool().release_unused()
     return {"n_sequences": -(-n_tokens // length), "n_documents": n_documents, "n_tokens": n_tokens}
 
 
@@ -191,6 +193,7 @@ def _whole_documents(location: str) -> Iterator[_Stretch]:
                 complete, rest = rest.split(rest.starts[-1])
                 yield complete
     yield rest
+    pa.default_memory_pool().release_unused()
 
 
 def _locate(location: str) -> tuple[FileSystem, str]:
