@@ -21,6 +21,8 @@ _COIN_BITS = 20
 _MOVES = 96
 # Texts of so many bytes in all walk side by side, until only a few of them are left.
 _WALK_BYTES, _FEW_TEXTS = 2 << 20, 8
+# The edit check takes so many columns at a time, and tries a smaller limit before one as wide as this.
+_STRIP, _WIDE_LIMIT = 128, 2048
 
 
 @dataclass(frozen=True)
@@ -71,22 +73,57 @@ def code_points(text: bytes) -> np.ndarray:
 
 
 def within_edits(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
-    """Whether at most ``limit`` insertions, deletions and substitutions turn one sequence into the other.
-
-    For each number of edits and each diagonal, only the furthest place reached is kept (Ukkonen, 1985).
+    """Whether at most ``limit`` insertions, deletions and substitutions turn one sequence into the other."""
+    start = _common_prefix(first, second)
+    end = _common_prefix(first[start:][::-1], second[start:][::-1])
+    shorter, longer = sorted((first[start : len(first) - end], second[start : len(second) - end]), key=len)
+    if len(longer) - len(shorter) > limit:
+        return False
+    if len(longer) <= limit:
+        return True
+    # The work grows with the limit, and most copies of a long text lie far below theirs.
+    if limit > _WIDE_LIMIT and within_edits(shorter, longer, limit // 8):
+        return True
+    return _within_diagonals(shorter, longer, limit)
+
+
+def _within_diagonals(shorter: np.ndarray, longer: np.ndarray, limit: int) -> bool:
+    """The table of edit distances by bit vectors (Myers, 1999), on the diagonals that ``limit`` edits can use.
+
+    A column is its distance ``at_top`` and two integers, whose bits tell at which rows below it that distance
+    ``rises`` and ``falls``. The window of rows moves down once per strip of columns. Distances never fall along
+    the diagonal that ends in the last cell, and rise by at most one a column, so most answers are certain early.
     """
-    goal = len(second) - len(first)
-    reached = {0: -1}
-    for edits in range(limit + 1):
-        before, reached = reached, {}
-        spare = limit - edits
-        for shift in range(max(-edits, goal - spare, -len(first)), min(edits, goal + spare, len(second)) + 1):
-            place = max(before.get(shift, -2) + 1, before.get(shift + 1, -2) + 1, before.get(shift - 1, -1))
-            place = min(place, len(first), len(second) - shift)
-            reached[shift] = place + _common_prefix(first[place:], second[place + shift :])
-        if reached.get(goal) == len(first):
-            return True
-    return False
+    gap = len(longer) - len(shorter)
+    slack = (limit - gap) // 2
+    top = bottom = at_top = rises = falls = 0
+    for start in range(0, len(shorter), _STRIP):
+        end = min(start + _STRIP, len(shorter))
+        passed, added = max(start - slack, 0) - top, min(end + gap + slack, len(longer)) - bottom
+        at_top += _net_rise(rises, falls, passed) + end - start
+        rises, falls = (rises | ((1 << added) - 1) << (bottom - top)) >> passed, falls >> passed
+        top, bottom = top + passed, bottom + added
+        window, strip = (1 << (bottom - top)) - 1, shorter[start:end].tolist()
+        for matches in map(_places_as_bits(longer[top:bottom], list(set(strip))).get, strip):
+            level = (((matches & rises) + rises) ^ rises) | matches | falls
+            gains = (falls | (window ^ (level | rises))) << 1 | 1
+            rises, falls = (level & rises) << 1 | (window ^ (level | gains)), level & gains
+        rises, falls = rises & window, falls & window
+        edits = at_top + _net_rise(rises, falls, end + gap - top)
+        if edits > limit or edits + len(shorter) - end <= limit:
+            return edits <= limit
+    return gap <= limit
+
+
+def _places_as_bits(sequence: np.ndarray, values: list[int]) -> dict[int, int]:
+    """For each value, an integer whose bits are set where the sequence has it."""
+    rows = np.packbits(sequence == np.array(values, sequence.dtype)[:, None], axis=1, bitorder="little")
+    return {value: int.from_bytes(row.tobytes(), "little") for value, row in zip(values, rows, strict=True)}
+
+
+def _net_rise(rises: int, falls: int, n_rows: int) -> int:
+    rows = (1 << n_rows) - 1
+    return (rises & rows).bit_count() - (falls & rows).bit_count()
 
 
 def _common_prefix(first: np.ndarray, second: np.ndarray) -> int:

@@ -14,26 +14,28 @@ from panelcast.llm.neighborhoods import neighborhoods, verified_components
 from panelcast.llm.texts import as_bytes, limit_transfers, pack, records
 from panelcast.sources.sinks import materialize
 
-# Two texts are edited copies if at most so many edits part them, and at most one per five characters.
-MAX_EDITS = 8
-_CHARACTERS_PER_EDIT = 5
+# Two texts are edited copies if at most one edit per so many characters of the longer one parts them.
+CHARACTERS_PER_EDIT = 5
 
 
 def with_fingerprints(
     docs: DataFrame,
     compare_with: Sequence[str] = (),
     embedding: EditEmbedding = EditEmbedding(),
-    max_edits: int = MAX_EDITS,
+    characters_per_edit: int = CHARACTERS_PER_EDIT,
 ) -> DataFrame:
     """Add the binary ``fingerprint`` of every whole ``text``, in one scan without a shuffle.
 
     For each further text column ``X`` in ``compare_with``, such as an earlier crawl of the same page, also add
     ``X_fingerprint``, ``X_likeness`` (the share of samples that agree with those of ``text``) and
-    ``X_is_copy`` (the fingerprints share a band, and the exact edit distance confirms it).
+    ``X_is_copy`` (the fingerprints share a band, and the exact edit distance is at most one per
+    ``characters_per_edit`` characters of the longer text).
 
     Equal texts have equal fingerprints, and a null text is an empty one. Repeated rows stay, an empty table
     stays empty, and input columns of the new names are replaced.
     """
+    if characters_per_edit < 1:
+        raise ValueError("There must be at least one character per edit.")
     limit_transfers(docs.sparkSession)
     schema = ", ".join(
         ["fingerprint binary"]
@@ -50,7 +52,7 @@ def with_fingerprints(
         for name, other in zip(compare_with, others, strict=True):
             is_copy = embedding.share_a_band(prints[own], prints[other])
             for row in np.flatnonzero(is_copy & (own != other)):
-                is_copy[row] = _is_edited_copy(texts[own[row]].as_py(), texts[other[row]].as_py(), max_edits)
+                is_copy[row] = _is_edited_copy(texts[own[row]].as_py(), texts[other[row]].as_py(), characters_per_edit)
             fields[f"{name}_fingerprint"] = _as_binary(prints[other])
             fields[f"{name}_likeness"] = (prints[own] == prints[other]).mean(axis=1)
             fields[f"{name}_is_copy"] = is_copy
@@ -60,13 +62,16 @@ def with_fingerprints(
 
 
 def edited_copy_groups(
-    docs: DataFrame, embedding: EditEmbedding = EditEmbedding(), max_edits: int = MAX_EDITS, block_rows: int = 256
+    docs: DataFrame,
+    embedding: EditEmbedding = EditEmbedding(),
+    characters_per_edit: int = CHARACTERS_PER_EDIT,
+    block_rows: int = 256,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``fingerprint``, ``component_id`` (the least id it reaches by links) and ``kept``.
 
-    Documents whose fingerprints share a band are linked if their exact edit distance is at most ``max_edits``
-    and a fifth of the longer text. Equal texts are always linked; others are found the more surely the fewer
-    their edits are for their length. No band is capped.
+    Documents whose fingerprints share a band are linked if their exact edit distance is at most one per
+    ``characters_per_edit`` characters of the longer text, however long that is. Equal texts are always linked;
+    others are found the more surely the fewer their edits are for their length. No band is capped.
 
     Null and empty texts are equal. Rows that share an id are one document, with the text whose hash is least.
     Rows without an id link with nothing: each distinct text is kept, with a null component. An empty table
@@ -74,7 +79,7 @@ def edited_copy_groups(
     """
     rows = docs.selectExpr("bigint(doc_id) AS id", "nvl(text, '') AS text")
     rows = rows.withColumn("version", F.unhex(F.sha2("text", 256)))
-    documents = materialize(one_per_id(with_fingerprints(rows, embedding=embedding).drop("text")))
+    documents = materialize(one_per_id(with_fingerprints(rows, (), embedding, characters_per_edit).drop("text")))
     originals = documents.where("id IS NOT NULL").groupBy("version", "fingerprint").agg(F.min("id").alias("id"))
     originals = materialize(originals)
     starts = range(1, embedding.n_bands * embedding.band_width + 1, embedding.band_width)
@@ -86,7 +91,7 @@ def edited_copy_groups(
         .join(rows.dropDuplicates(["id", "version"]), ["id", "version"])
         .withColumn("n_bytes", F.octet_length("text"))
     )
-    components = verified_components(members, partial(_EditComparison, embedding, max_edits), block_rows)
+    components = verified_components(members, partial(_EditComparison, embedding, characters_per_edit), block_rows)
     classes = originals.join(components, "id", "left").selectExpr("version", "nvl(component, id) AS component")
     return (
         documents.join(classes, "version", "left")
@@ -96,8 +101,8 @@ def edited_copy_groups(
 
 
 class _EditComparison:
-    def __init__(self, embedding: EditEmbedding, max_edits: int, tile: pa.Table):
-        self._embedding, self._max_edits = embedding, max_edits
+    def __init__(self, embedding: EditEmbedding, characters_per_edit: int, tile: pa.Table):
+        self._embedding, self._characters_per_edit = embedding, characters_per_edit
         self._texts = as_bytes(tile["text"].combine_chunks()).to_pylist()
         self._prints = np.frombuffer(b"".join(tile["fingerprint"].to_pylist()), np.uint8).reshape(len(tile), -1)
 
@@ -105,12 +110,12 @@ class _EditComparison:
         return self._embedding.share_a_band(self._prints, self._prints[item])
 
     def confirms(self, item: int, other: int) -> bool:
-        return _is_edited_copy(self._texts[item], self._texts[other], self._max_edits)
+        return _is_edited_copy(self._texts[item], self._texts[other], self._characters_per_edit)
 
 
-def _is_edited_copy(text: bytes, other: bytes, max_edits: int) -> bool:
+def _is_edited_copy(text: bytes, other: bytes, characters_per_edit: int) -> bool:
     first, second = code_points(text), code_points(other)
-    return within_edits(first, second, min(max_edits, max(len(first), len(second)) // _CHARACTERS_PER_EDIT))
+    return within_edits(first, second, max(len(first), len(second)) // characters_per_edit)
 
 
 def _as_binary(prints: np.ndarray) -> pa.BinaryArray:

@@ -7,7 +7,7 @@ from panelcast.llm import quality
 from panelcast.llm.corpus import is_held_out, read_corpus_table
 from panelcast.llm.embedding_dedup import StableHash, near_duplicate_vectors
 from panelcast.llm.encoding import tokenizer_path
-from panelcast.llm.fingerprints import MAX_EDITS, edited_copy_groups
+from panelcast.llm.fingerprints import CHARACTERS_PER_EDIT, edited_copy_groups
 from panelcast.llm.language import with_language
 from panelcast.llm.licenses import with_license_spans
 from panelcast.llm.minhash import MinHash, near_duplicate_groups
@@ -118,9 +118,10 @@ def minhash_duplicates(spark: SparkSession, data_dir: str, shingle_words: int =
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), MinHash(shingle_words, threshold))
 
 
-def edited_copies(spark: SparkSession, data_dir: str, max_edits: int = MAX_EDITS) -> DataFrame:
-    """Groups of documents that are a few character edits apart, and the one to keep of each."""
-    groups = edited_copy_groups(read_corpus_table(spark, data_dir, "documents"), max_edits=max_edits)
+def edited_copies(spark: SparkSession, data_dir: str, characters_per_edit: int = CHARACTERS_PER_EDIT) -> DataFrame:
+    """Groups of documents that are at most one edit per so many characters apart, and the one to keep of each."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    groups = edited_copy_groups(docs, characters_per_edit=characters_per_edit)
     return groups.withColumn("fingerprint", F.lower(F.hex("fingerprint")))
 
 
