@@ -5,7 +5,9 @@ that character and on the number of steps so far. All texts use the same coins.
 over two texts drift at random until they stand on the same character again, and from then on they write
 the same. Texts a few edits apart thus become strings that differ in a small share of their places.
 
-A fingerprint samples such places, eight bits from each.
+A fingerprint samples such places, eight bits from each. Two walks agree in stretches, so a band takes its places
+in two short runs, which survive many more edits than as many scattered places. The runs lie far enough apart that
+a shared line seldom holds both.
 """
 
 from dataclasses import dataclass
@@ -21,6 +23,8 @@ _COIN_BITS = 20
 _MOVES = 96
 # Texts of so many bytes in all walk side by side, until only a few of them are left.
 _WALK_BYTES, _FEW_TEXTS = 2 << 20, 8
+# The steps between the places of a run, and how often the gap between two runs fits into the walk at least.
+_STRIDE, _GAPS = 4, 6
 # The edit check takes so many columns at a time, and tries a smaller limit before one as wide as this.
 _STRIP, _WIDE_LIMIT = 128, 2048
 
@@ -29,9 +33,9 @@ _STRIP, _WIDE_LIMIT = 128, 2048
 class EditEmbedding:
     """Several independent ``walks``, each sampled for ``bands_per_walk`` bands of ``band_width`` places."""
 
-    walks: int = 4
-    bands_per_walk: int = 4
-    band_width: int = 8
+    walks: int = 12
+    bands_per_walk: int = 6
+    band_width: int = 12
     seed: int = 0
 
     @property
@@ -41,9 +45,9 @@ class EditEmbedding:
     def fingerprints(self, texts: pa.LargeBinaryArray) -> np.ndarray:
         """A row of bytes for each text, band after band. The empty text has all zeros."""
         random = np.random.default_rng(self.seed)
-        stays, moves = _stays(random), _moves(random, self.n_bands * self.band_width)
+        stays, moves = _stays(random), _moves(random, self.n_bands)
         sizes = np.diff(unpack(texts)[1])
-        prints = np.zeros((len(texts), len(moves)), np.uint8)
+        prints = np.zeros((len(texts), self.n_bands * self.band_width), np.uint8)
         # Texts walk side by side, so those of a similar length go together.
         order = np.argsort(-sizes)[: np.count_nonzero(sizes)]
         for part in balanced_slices(offsets_of(sizes[order]), _WALK_BYTES):
@@ -62,11 +66,24 @@ class EditEmbedding:
         for steps, walk_moves in zip(walked, np.split(moves, self.walks), strict=True):
             ends = np.cumsum(steps, dtype=np.int64)
             bounds = np.append(0, ends[offsets[1:] - 1])
-            places = np.stack([each[np.searchsorted(each, np.diff(bounds)) - 1] for each in walk_moves], axis=1)
+            places = self._places(np.diff(bounds)[:, None], walk_moves)
             written = characters[np.searchsorted(ends, bounds[:-1, None] + places, "right")]
-            samples.append(_scatter(_scatter(places, 32) + written, 8))
+            samples.append(_scatter(_scatter(places, 32) + written, 8).astype(np.uint8))
         return np.hstack(samples)
 
+    def _places(self, n_steps: np.ndarray, moves: np.ndarray) -> np.ndarray:
+        """For a column of walk lengths, the sampled places, band after band.
+
+        Each band rounds its gap down on a doubling scale of its own, so walks of similar length share most gaps.
+        """
+        first = np.hstack([each[np.searchsorted(each, n_steps) - 1] for each in moves])
+        units = self.bands_per_walk + np.arange(self.bands_per_walk)
+        gaps = np.ldexp(units, np.frexp(n_steps / (_GAPS * units))[1] - 1).astype(np.int64)
+        gaps = np.maximum(gaps, _STRIDE * self.band_width // 2)
+        starts = np.stack([first, np.where(first >= gaps, first - gaps, first + gaps)], axis=2)
+        place, run = np.divmod(np.arange(self.band_width), 2)
+        return (starts[:, :, run] + _STRIDE * place).reshape(len(n_steps), -1) % n_steps
+
 
 def code_points(text: bytes) -> np.ndarray:
     return np.frombuffer(text.decode(errors="replace").encode("utf-32-le"), "<u4")

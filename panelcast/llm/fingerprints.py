@@ -105,9 +105,13 @@ class _EditComparison:
         self._embedding, self._characters_per_edit = embedding, characters_per_edit
         self._texts = as_bytes(tile["text"].combine_chunks()).to_pylist()
         self._prints = np.frombuffer(b"".join(tile["fingerprint"].to_pylist()), np.uint8).reshape(len(tile), -1)
+        self._lengths = np.array([len(code_points(text)) for text in self._texts])
 
     def candidates(self, item: int) -> np.ndarray:
-        return self._embedding.share_a_band(self._prints, self._prints[item])
+        limits = np.maximum(self._lengths, self._lengths[item]) // self._characters_per_edit
+        close = np.abs(self._lengths - self._lengths[item]) <= limits
+        close[np.flatnonzero(close)] = self._embedding.share_a_band(self._prints[close], self._prints[item])
+        return close
 
     def confirms(self, item: int, other: int) -> bool:
         return _is_edited_copy(self._texts[item], self._texts[other], self._characters_per_edit)
