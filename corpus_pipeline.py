@@ -55,7 +55,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is a source of its own. Copies keep their ``doc_id``.
     """
-    wrapped = docs.select("doc_id", "text", "source", "n_chars", F.struct("*").alias("row"))
+    wrapped = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
     return mix_documents(wrapped).select("row.*")
 
 

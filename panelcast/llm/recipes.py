@@ -50,8 +50,8 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
 def mix_documents(
     docs: DataFrame, weights: Mapping[str, float] | None = None, temperature: float = 2.0, epochs: float = 1.0
 ) -> DataFrame:
-    """Mix the sources by their characters as ``n_chars`` has them, which spares a scan of the texts."""
-    return mix_sources(docs, repetition_rates(docs, weights, temperature, epochs, size=F.col("n_chars")))
+    """Mix the sources by the characters of their texts. A stored ``n_chars`` may be null or stale, so is not used."""
+    return mix_sources(docs, repetition_rates(docs, weights, temperature, epochs))
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True) -> DataFrame:

@@ -8,7 +8,9 @@ from itertools import accumulate, count
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from panelcast.llm import jobs
+from panelcast.llm.corpus import read_corpus_table
 from panelcast.llm.mixing import mix_sources, poisson_quantile, repetition_rates
 from panelcast.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, with_clutter, write_corpus_table
@@ -78,6 +80,16 @@ def test_the_job_gives_sources_their_share_of_the_characters_from_a_file(spark,
     assert characters == pytest.approx({"web": 75_000, "books": 25_000}, rel=0.1)
 
 
+def test_the_job_measures_the_texts_where_n_chars_is_null_or_stale(spark, tmp_path):
+    kinds = [("x" * 16, "web", None), ("x" * 4, "books", 4), (None, "lost", 900)]
+    rows = [(n, text, "en", source, n_chars) for n, (text, source, n_chars) in enumerate(kinds * 50)]
+    folder = write_corpus_table(tmp_path, "documents", rows)
+    mixed = jobs.source_mix(spark, folder).collect()
+    assert {row.source: row.repeat_rate for row in mixed} == pytest.approx({"web": 0.75, "books": 1.5, "lost": 3.0})
+    staged = corpus_pipeline.mix(spark, read_corpus_table(spark, folder, "documents"), folder).collect()
+    assert [row.doc_id for row in staged] == [row.doc_id for row in mixed]
+
+
 def test_the_job_shuffles_once_and_runs_no_python(spark, sample_dir):
     plan = plan_of(jobs.source_mix(spark, sample_dir))
     assert len(re.findall(r"\bExchange\b", plan)) == 1 and not re.search("Python|Arrow|Pandas|NestedLoop", plan)
