@@ -59,10 +59,12 @@ def merge_updates(history: StoredTable, updates: DataFrame, batch: Batch | None
 
 def describe_changes(sales: DataFrame, after: DataFrame) -> DataFrame:
     """The merged history with each row's ``change_kind`` against the sales it began as: kept, updated or inserted."""
-    changed = after.where("update_id IS NOT NULL")
-    replaced = sales.select(KEY).distinct().join(changed, KEY, "left_semi").withColumn("change_kind", F.lit("updated"))
+    # One row per series, since a task would need many times their shuffled size to hold all the keys.
+    began = sales.groupBy(*SERIES).agg(F.collect_set(DATE).alias("dates"))
+    kind = F.when(F.array_contains("dates", F.col(DATE)), "updated").otherwise("inserted")
+    changed = after.where("update_id IS NOT NULL").join(began, SERIES, "left").withColumn("change_kind", kind)
     kept = after.where("update_id IS NULL").withColumn("change_kind", F.lit("kept"))
-    return kept.unionByName(changed.join(replaced, KEY, "left").fillna({"change_kind": "inserted"}))
+    return kept.unionByName(changed.drop("dates"))
 
 
 def touched_series(sales: DataFrame, winners: DataFrame) -> DataFrame:

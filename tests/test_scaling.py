@@ -14,6 +14,7 @@ from panelcast.columns import COVARIATES, DATE
 from panelcast.models.moments import merge_packed, partial_moments
 from panelcast.operators.context import join_covariates, join_stores
 from panelcast.operators.partials import FAN_IN
+from panelcast.operators.updates import describe_changes
 from panelcast.plans import accuracy, features, ingest, linear, runs, series, updates
 from tests.support import settings
 
@@ -95,6 +96,15 @@ def test_pairs_are_not_shuffled_by_their_few_models(spark, sample_dir):
     assert "BroadcastHashJoin" in plan and "hashpartitioning(model_type" not in plan
 
 
+def test_changes_are_told_apart_without_shuffling_every_sales_key(spark):
+    day = f"date_add(DATE '2010-01-01', int(id) * 7) AS {DATE}"
+    after = spark.range(30).selectExpr("id % 2 AS store", "id % 3 AS dept", day, "IF(id > 9, id, NULL) AS update_id")
+    with settings(spark, AS_IF_LARGE):
+        changes = describe_changes(after.where("update_id IS NULL OR update_id < 25"), after)
+        assert not re.search(f"Exchange .*{DATE}", plan_of(changes))
+        assert dict(changes.groupBy("change_kind").count().collect()) == {"kept": 10, "updated": 15, "inserted": 5}
+
+
 def test_summaries_of_many_tasks_merge_in_a_tree(spark):
     chance = np.random.default_rng(1)
     cells = chance.normal([[1e9], [0]], 1, (2, 900))
