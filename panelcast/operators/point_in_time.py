@@ -1,15 +1,15 @@
 """Lag and rolling inputs as they were known at the time, so that late rows and corrections cannot leak."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import DATE, KEY, SALES, SERIES
-from panelcast.functions.recent_sales import RECENT, next_row_history
-from panelcast.operators.series import REACH
+from panelcast.operators.histories import AMOUNTS, N_EARLIER, with_history_features
 from panelcast.operators.updates import PRECEDENCE, keyed_updates
 
 # The weekly run starts at 00:00 UTC on this day.
 RUN_DAY = "Sunday"
+_ALWAYS = "DATE '0001-01-01'"
 
 
 def features_as_known(sales: DataFrame, updates: DataFrame) -> DataFrame:
@@ -17,46 +17,55 @@ def features_as_known(sales: DataFrame, updates: DataFrame) -> DataFrame:
 
     ``as_of_date`` is the day of that run, and ``n_known`` counts the earlier rows that it knew. ``sales``
     counts as always known. Both tables may hold copies.
-    """
-
-    def as_known(row: Column) -> Column:
-        run = F.next_day(F.date_sub(row[DATE], 8), RUN_DAY)
-        known = F.filter(
-            "versions", lambda old: (old[DATE] < row[DATE]) & (old["known_from"] <= run) & ~_is_replaced(old, run)
-        )
-        fields = {DATE: row[DATE], "as_of_date": run, SALES: row[SALES], "known": known[SALES]}
-        return F.struct(*(column.alias(name) for name, column in fields.items()))
 
-    newest_first = F.sort_array(F.collect_list(F.struct(DATE, "known_from", "known_until", SALES)), asc=False)
-    final = F.filter("versions", lambda version: version["known_until"].isNull())
-    return (
+    What is known of a series changes only at the runs that bring it an update. Its history is put together once
+    for each period between two of them, and the rows of that period look their features up in it.
+    """
+    run = f"next_day(date_sub(v.{DATE}, 8), '{RUN_DAY}')"
+    row = f"struct(v.{DATE} AS {DATE}, {run} AS as_of_date, v.{SALES} AS {SALES})"
+    final = f"transform(filter(versions, v -> v.known_until IS NULL), v -> {row}) AS final"
+    changes = f"sort_array(array_union(array({_ALWAYS}), array_compact(versions.known_from))) AS changes"
+    periods = "inline(arrays_zip(changes, slice(changes, 2, size(changes)))) AS (since, until)"
+    weeks = f"filter(final, w -> coalesce(w.as_of_date, {_ALWAYS}) >= since AND (w.as_of_date >= until) IS NOT TRUE)"
+    is_known = f"v.{DATE} IS NOT NULL AND v.known_from <= since AND (v.known_until <= since) IS NOT TRUE"
+    # Sorting is needed only for a week that was not known itself, whereas later ones were.
+    n_known = f"""coalesce(
+        nullif(int(array_position(dates, {DATE})), 0) - 1,
+        IF(try_element_at(dates, -1) < {DATE}, size(dates), NULL),
+        int(array_position(sort_array(array_append(dates, {DATE})), {DATE})) - 1,
+        0
+    )"""
+    rows = (
         _versions(sales, updates)
-        .groupBy(*SERIES)
-        .agg(newest_first.alias("versions"))
-        .select(*SERIES, F.inline(F.transform(final, as_known)))
-        .withColumns({"n_known": F.size("known").cast("bigint"), RECENT: F.slice("known", 1, REACH)})
-        .withColumns(next_row_history())
-        .drop("known", RECENT)
+        .selectExpr("*", final, changes)
+        .selectExpr(*SERIES, "versions", "final", periods)
+        .selectExpr(*SERIES, f"{weeks} AS weeks", f"filter(versions, v -> {is_known}) AS known")
+        .selectExpr(*SERIES, "weeks", f"known.{DATE} AS dates", f"known.{SALES} AS {AMOUNTS}")
+        .selectExpr(*SERIES, "inline(weeks)", "dates", AMOUNTS)
+        .withColumn(N_EARLIER, F.expr(n_known))
+        .withColumn("n_known", F.col(N_EARLIER).cast("bigint"))
     )
-
-
-def _is_replaced(version: Column, run: Column) -> Column:
-    return (version["known_until"] <= run).eqNullSafe(True)
+    return with_history_features(rows.drop("dates"), newest_first=True)
 
 
 def _versions(sales: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each amount that a weekly run saw for a key, from the first run that saw it until the first that did not.
+    """Per series and by date, each amount that a weekly run saw, from the first run that did to the first that did not.
 
     Of a key's updates between two runs only the last counts. They are reduced before the shuffle, so the
     calendar bounds the versions of a series however often it is restated.
     """
-    always = sales.selectExpr(*KEY, SALES, "DATE '0001-01-01' AS known_from")
-    received = keyed_updates(updates).withColumn("known_from", F.next_day(F.col("received_at").cast("date"), RUN_DAY))
-    in_turn = Window.partitionBy(*KEY).orderBy("known_from")
-    return (
-        always.unionByName(received, allowMissingColumns=True)
-        .groupBy(*KEY, "known_from")
+    always = sales.selectExpr(*KEY, SALES, f"{_ALWAYS} AS known_from")
+    received = (
+        keyed_updates(updates)
+        .groupBy(*KEY, F.next_day(F.col("received_at").cast("date"), RUN_DAY).alias("known_from"))
         .agg(F.max(F.struct(*PRECEDENCE, SALES))[SALES].alias(SALES))
-        .repartition(*SERIES)
-        .withColumn("known_until", F.lead("known_from").over(in_turn))
+    )
+    in_turn = F.sort_array(F.collect_set(F.struct(DATE, "known_from", SALES))).alias("versions")
+    until = f"IF(next.{DATE} <=> v.{DATE}, next.known_from, NULL) AS known_until"
+    ended = f"(v, next) -> struct(v.{DATE} AS {DATE}, v.{SALES} AS {SALES}, v.known_from AS known_from, {until})"
+    return (
+        always.unionByName(received)
+        .groupBy(*SERIES)
+        .agg(in_turn)
+        .withColumn("versions", F.expr(f"zip_with(versions, slice(versions, 2, size(versions)), {ended})"))
     )
