@@ -1,9 +1,11 @@
 """One ridge model per store. The models are rows of a table, so there may be any number of them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,19 +26,29 @@ _MODEL_SCHEMA = (
 
 
 def fit_store_models(
-    training: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, alpha: float = ALPHA, one_task_rows: int = 50_000
+    training: DataFrame,
+    inputs: Sequence[str] = MODEL_INPUTS,
+    alpha: float = ALPHA,
+    one_task_rows: int = 50_000,
+    unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """A stored table with one model per store, each with medians and scaling from that store's rows.
 
     A store of up to ``one_task_rows`` rows is fitted in one task. The rows of a larger one stay spread
     over the cluster; only their medians and moments meet. ``weights`` apply to centered inputs.
+
+    ``training`` may be in a form that is cheaper to shuffle, if ``unpack`` turns that into rows and keeps their order.
     """
     columns = [*inputs, SALES]
-    large = materialize(training.groupBy("store").count().where(F.col("count") > one_task_rows))
-    if large.isEmpty():
-        return materialize(_fit_small_stores(training, columns, alpha))
-    models = _fit_small_stores(training.join(large, "store", "left_anti"), columns, alpha)
-    return materialize(models.union(_fit_large_stores(training.join(large, "store", "left_semi"), columns, alpha)))
+    large = materialize(unpack(training).groupBy("store").count().where(F.col("count") > one_task_rows))
+    has_large = not large.isEmpty()
+    small = training.join(large, "store", "left_anti") if has_large else training
+    # Shuffling by a stand-in for the store leaves the join on the store free to split a hot one.
+    by_store = small.repartition(F.bitwise_not("store")).sortWithinPartitions("store")
+    models = _fit_small_stores(unpack(by_store), columns, alpha)
+    if has_large:
+        models = models.union(_fit_large_stores(unpack(training.join(large, "store", "left_semi")), columns, alpha))
+    return materialize(models)
 
 
 def predict_by_store(rows: DataFrame, models: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
@@ -52,15 +64,25 @@ def predict_by_store(rows: DataFrame, models: DataFrame, inputs: Sequence[str] =
 
 
 def _fit_small_stores(rows: DataFrame, columns: Sequence[str], alpha: float) -> DataFrame:
+    """The rows of a store must follow one another in one partition."""
+
     def fit(store: pa.Table) -> pa.Table:
         cells = read_cells(store["cells"].combine_chunks())
         present = [values[~np.isnan(values)] for values in cells]
         medians = [np.median(values) if len(values) else DEFAULT_FILL for values in present]
         return _model_row(store["store"][0].as_py(), Moments.of(cells), medians, alpha)
 
-    # Grouping by a stand-in for the store leaves an earlier join on the store free to split a hot one.
-    stores = rows.select("store", as_array(columns)).groupBy(F.bitwise_not("store"))
-    return stores.applyInArrow(fit, _MODEL_SCHEMA)
+    def fit_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, pieces in groupby(_split_by_store(batches), lambda piece: piece["store"][0].as_py()):
+            yield from fit(pa.Table.from_batches(pieces)).to_batches()
+
+    return rows.select("store", as_array(columns)).mapInArrow(fit_each, _MODEL_SCHEMA)
+
+
+def _split_by_store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = pc.run_end_encode(batch["store"]).run_ends.to_pylist()
+        yield from (batch[start:end] for start, end in pairwise([0, *ends]))
 
 
 def _fit_large_stores(rows: DataFrame, columns: Sequence[str], alpha: float) -> DataFrame:

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.columns import KEY, PREDICTION, SALES
 from panelcast.models.cross_validation import predict_folds
-from panelcast.models.matrices import holdout_matrix, stored_features, stored_matrix, walk_forward_matrix
+from panelcast.models.matrices import (
+    holdout_series,
+    stored_features,
+    stored_matrix,
+    unfilled_matrix,
+    walk_forward_matrix,
+)
 from panelcast.models.persistence import load_model, save_model
 from panelcast.models.preparation import Standardizer
 from panelcast.models.ridge import Ridge
@@ -70,9 +76,10 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train one linear model per store on the earlier dates, and predict that store's latest weeks."""
-    matrix, is_training = holdout_matrix(read_inputs(spark, data_dir))
-    models = fit_store_models(matrix.where(is_training))
-    return predict_by_store(matrix.where(~is_training), models).select(*KEY, "n_train", SALES, PREDICTION)
+    series, is_training = holdout_series(read_inputs(spark, data_dir))
+    models = fit_store_models(series, unpack=lambda packed: unfilled_matrix(packed).where(is_training))
+    holdout = unfilled_matrix(series).where(~is_training)
+    return predict_by_store(holdout, models).select(*KEY, "n_train", SALES, PREDICTION)
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str, weeks: int = QUARTER_WEEKS) -> DataFrame:
