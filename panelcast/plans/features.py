@@ -18,7 +18,7 @@ from panelcast.operators.features import (
 )
 from panelcast.operators.forecast import next_week_inputs
 from panelcast.sources.folders import job_folder
-from panelcast.sources.sinks import materialize
+from panelcast.sources.sinks import COMPACT, materialize
 from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import read_holidays, read_inputs, read_sales, read_table
 
@@ -37,13 +37,15 @@ def build_feature_table(
     data, rather than of A, B and C.
     """
     features = feature_table(read_inputs(spark, data_dir), keep_date=keep_date, learn_types=learn_types)
-    return StoredTable(spark, f"{job_folder(spark, output_dir, 'features')}/features").replace(features)
+    folder = job_folder(spark, output_dir, "features")
+    return StoredTable(spark, f"{folder}/features", options=COMPACT).replace(features)
 
 
 def build_dateless_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the feature table for tools that take only numbers: no date, and every store type as 0 or 1."""
     features = flags_as_numbers(feature_table(read_inputs(spark, data_dir), keep_date=False, learn_types=True))
-    return StoredTable(spark, f"{job_folder(spark, output_dir, 'features')}/features").replace(features)
+    folder = job_folder(spark, output_dir, "features")
+    return StoredTable(spark, f"{folder}/features", options=COMPACT).replace(features)
 
 
 def build_training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

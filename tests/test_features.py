@@ -70,6 +70,14 @@ def test_the_feature_files_are_in_key_order(spark, awkward_dir, tmp_path):
     assert keys.equals(keys.sort_by([(name, "ascending") for name in KEY]))
 
 
+@pytest.mark.parametrize(
+    "job", [features.build_feature_table, features.build_dateless_features, features.build_training_matrix]
+)
+def test_the_wide_tables_are_stored_compactly(spark, awkward_dir, job):
+    files = [pq.read_metadata(file) for file in job(spark, awkward_dir).inputFiles()]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
 def test_the_exported_files_are_in_position_order(spark, awkward_dir, tmp_path):
     with settings(spark, MANY_FILES):
         series.export_sorted_panel(spark, awkward_dir, str(tmp_path))
