@@ -19,6 +19,7 @@ from panelcast.session import in_parallel
 from panelcast.sources.csv_layouts import CSV_LAYOUTS, CsvLayout
 from panelcast.sources.deliveries import delivered_lines, load_csv, load_csv_inputs, load_inputs
 from panelcast.sources.folders import job_folder
+from panelcast.sources.sinks import COMPACT
 from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import SalesInputs, has_table, read_inputs, read_table
 
@@ -103,7 +104,7 @@ def approx_input_medians(spark: SparkSession, data_dir: str, output_dir: str | N
     matrix = stored_matrix(read_inputs(spark, data_dir))
     fills = StoredTable(spark, f"{folder}/fill_values").replace(estimate_fill_values(matrix, MODEL_INPUTS))
     values = dict(fills.where("n_filled > 0").select("feature", "fill_value").collect())
-    StoredTable(spark, f"{folder}/matrix").replace(fill_missing(matrix, values))
+    StoredTable(spark, f"{folder}/matrix", options=COMPACT).replace(fill_missing(matrix, values))
     return fills
 
 
@@ -120,7 +121,7 @@ def _profile(rows: DataFrame, layout: CsvLayout, folder: str) -> DataFrame:
 def _report_features(inputs: SalesInputs, folder: str) -> DataFrame:
     inputs = with_stored_sales(inputs)
     features = feature_table(inputs)
-    # Spark moves a filter on the series ahead of the windows, so the sample is built from few rows.
+    # Spark moves a filter on the series ahead of the features, so the sample is built from few rows.
     keys = inputs.sales.orderBy(KEY).take(3)
     nearby = F.col("store").isin([key.store for key in keys]) & F.col("dept").isin([key.dept for key in keys])
     _report_sample(features.where(nearby).orderBy(KEY).limit(3), folder, "features")
