@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import DATE, KEY, SALES, SALES_COLUMNS, SERIES
 from panelcast.operators.context import matching
 from panelcast.operators.series import REACH, by_date, lag_fields, rolling_fields
+from panelcast.operators.weeks import distinct_weeks
 from panelcast.sources.stored_table import Batch, StoredTable
 
 # Among the updates of one key, the greatest in these columns wins.
@@ -33,7 +34,7 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 def as_history(sales: DataFrame) -> DataFrame:
     """Distinct sales rows in the shape that :func:`merge_updates` keeps: not yet touched by any update."""
     untouched = {"received_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("bigint")}
-    return sales.select(SALES_COLUMNS).dropDuplicates(KEY).withColumns(untouched)
+    return distinct_weeks(sales, SERIES, [SALES, "is_holiday"]).withColumns(untouched)
 
 
 def open_history(sales: DataFrame, folder: str) -> StoredTable:

@@ -109,6 +109,26 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def weekly_deliveries(spark: SparkSession) -> DataFrame:
+    """Ten weeks of a hundred made-up series, with one partition per week."""
+    day = "date_add(DATE '2010-01-01', int(id DIV 100) * 7) AS week_date"
+    columns = "id % 10 AS store", "id DIV 10 % 10 AS dept", day, "double(id) AS weekly_sales", "id < 100 AS is_holiday"
+    return spark.range(0, 1000, numPartitions=10).selectExpr(*columns)
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows all shuffles write while these rows are computed."""
+
+    def below(step) -> int:
+        own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(below(step.children().apply(index)) for index in range(step.children().size()))
+
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = rows.select("*")
+        fresh.collect()
+    return below(fresh._jdf.queryExecution().executedPlan())
+
+
 def _columns(table: pa.Table) -> list[tuple[str, object]]:
     return [
         (field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema
