@@ -1,7 +1,6 @@
 """The feature table and the training matrix made from it."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from panelcast.functions.calendar import CALENDAR_COLUMNS, HOLIDAY_COLUMNS, cale
 from panelcast.functions.promotions import MARKDOWN_SUMMARY, markdown_fields
 from panelcast.operators.context import join_holidays, merge_context
 from panelcast.operators.encoding import learn_store_types, store_type_column, store_type_flags
-from panelcast.operators.histories import pack_series, unpack_series, with_series_stats
+from panelcast.operators.histories import StatsBefore, pack_series, unpack_series
 from panelcast.operators.ordering import in_ranges
 from panelcast.operators.quantiles import exact_medians
 from panelcast.operators.series import labelled
@@ -85,15 +84,12 @@ def with_stored_sales(inputs: SalesInputs) -> SalesInputs:
     return inputs if inputs.sales_are_distinct else inputs.with_distinct_sales(materialize(inputs.distinct_sales()))
 
 
-def stored_series(inputs: SalesInputs, stats_before: Mapping[tuple[str, str], date | None] | None = None) -> DataFrame:
+def stored_series(inputs: SalesInputs, stats_before: StatsBefore | None = None) -> DataFrame:
     """A stored row per series with all that its features are made from; see :mod:`panelcast.operators.histories`.
 
     ``stats_before`` adds or replaces columns for a mean and a deviation, which cover the sales before a date.
     """
-    series = pack_series(inputs)
-    for names, day in {tuple(SERIES_STATS): None, **(stats_before or {})}.items():
-        series = with_series_stats(series, names, day)
-    return materialize(series, _SERIES_FILES)
+    return materialize(pack_series(inputs, {tuple(SERIES_STATS): None, **(stats_before or {})}), _SERIES_FILES)
 
 
 def unfilled_features(series: DataFrame, store_types: Sequence[str] = STORE_TYPES) -> DataFrame:

@@ -4,29 +4,37 @@ In this form a sales row takes a few bytes to shuffle or store, whereas its lags
 eighty. Those are cheaper to look up in the arrays on every scan than to write once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import COVARIATES, DATE, LAGS, ROLLING_WINDOWS, SALES, SERIES, lag_name, rolling_names
+from panelcast.operators.weeks import pack_weeks
 from panelcast.sources.tables import SalesInputs
 
 # The columns from which :func:`with_history_features` works: an array of sales, and how many of them precede the row.
 AMOUNTS = "amounts"
 N_EARLIER = "n_earlier"
 
+# By the names of a mean and a deviation, the date before which they cover the sales, or None for all sales.
+StatsBefore = Mapping[tuple[str, str], date | None]
 
-def pack_series(inputs: SalesInputs) -> DataFrame:
-    """One row per series: its store's type and size, and its dates with their sales, covariates and holidays.
+
+def pack_series(inputs: SalesInputs, stats_before: StatsBefore) -> DataFrame:
+    """One row per series: its statistics, its store's type and size, and its dates' sales, covariates and holidays.
 
     The calendar bounds the arrays and the holidays. Adaptive execution splits the series of a very large store.
     """
-    series = _pack(inputs.sales, SERIES, [SALES, "is_holiday"])
-    covariates = _pack(inputs.covariates, ["store"], COVARIATES).withColumnRenamed(DATE, "days")
+    series = with_series_stats(pack_weeks(inputs.sales, SERIES, [SALES, "is_holiday"]), stats_before)
+    covariates = pack_weeks(inputs.covariates, ["store"], COVARIATES).withColumnRenamed(DATE, "days")
     context = inputs.stores.join(covariates, "store", "full")
-    calendar = _pack(inputs.holidays, [], ["holiday"]).withColumnRenamed(DATE, "holidays")
+    holidays = inputs.holidays.agg(F.sort_array(F.collect_set(F.struct(DATE, "holiday"))).alias("weeks"))
+    calendar = holidays.selectExpr(f"weeks.{DATE} AS holidays", "weeks.holiday AS holiday")
     places = f"transform({DATE}, day -> int(array_position(days, day)) - 1)"
     return (
         series.join(context, "store", "left")
@@ -42,18 +50,10 @@ def pack_series(inputs: SalesInputs) -> DataFrame:
     )
 
 
-def with_series_stats(series: DataFrame, names: Sequence[str], before: date | None = None) -> DataFrame:
-    """Add the mean and the sample deviation of each packed series' sales: all, or those before a date."""
-    mean, std = names
-    sales = SALES if before is None else f"filter({SALES}, (x, i) -> {DATE}[i] < DATE '{before}')"
-    squares = f"aggregate(seen, 0D, (total, x) -> total + (x - {mean}) * (x - {mean}))"
-    spread = f"IF(array_max(seen) - array_min(seen) = 0, 0D, sqrt({squares} / (size(seen) - 1)))"
-    return (
-        series.withColumn("seen", F.expr(f"array_compact({sales})"))
-        .withColumn(mean, F.expr("try_divide(aggregate(seen, 0D, (total, x) -> total + x), size(seen))"))
-        .withColumn(std, F.expr(f"IF(size(seen) > 1, {spread}, NULL)"))
-        .drop("seen")
-    )
+def with_series_stats(series: DataFrame, stats_before: StatsBefore) -> DataFrame:
+    """Add means and sample deviations of each packed series' sales: all, or those before a date."""
+    schema = ", ".join([series.schema.toDDL(), *(f"{name} double" for names in stats_before for name in names)])
+    return series.mapInArrow(lambda batches: (_summarized(batch, stats_before) for batch in batches), schema)
 
 
 def unpack_series(series: DataFrame) -> DataFrame:
@@ -95,9 +95,19 @@ def _rolling(size: int, newest_first: bool) -> tuple[str, str]:
     )
 
 
-def _pack(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per key, an array of its distinct dates and one for each value. Copies go before the shuffle."""
-    weeks = F.sort_array(F.collect_set(F.struct(DATE, *values))).alias("weeks")
-    once = f"filter(weeks, (week, i) -> i = 0 OR NOT week.{DATE} <=> weeks[i - 1].{DATE}) AS weeks"
-    arrays = (f"weeks.{name} AS {name}" for name in (DATE, *values))
-    return rows.groupBy(*key).agg(weeks).selectExpr(*key, once).selectExpr(*key, *arrays)
+def _summarized(series: pa.RecordBatch, stats_before: StatsBefore) -> pa.RecordBatch:
+    sales, dates, n_series = series[SALES].flatten(), series[DATE].flatten(), len(series)
+    weeks = pa.record_batch({"owner": series[SALES].value_parent_indices(), SALES: sales})
+    for (mean_name, std_name), before in stats_before.items():
+        seen = sales.is_valid() if before is None else pc.and_(sales.is_valid(), pc.less(dates, before))
+        owners, amounts = (column.to_numpy() for column in weeks.filter(seen).columns)
+        count = np.bincount(owners, minlength=n_series)
+        with np.errstate(all="ignore"):
+            mean = np.bincount(owners, amounts, n_series) / count
+            spread = np.sqrt(np.bincount(owners, np.square(amounts - mean[owners]), n_series) / (count - 1))
+            changes = (np.diff(amounts) != 0) & (np.diff(owners) == 0)
+        # Equal amounts have no spread at all, even if their mean is off by rounding.
+        spread[np.bincount(owners[1:][changes], minlength=n_series) == 0] = 0
+        series = series.append_column(mean_name, pa.array(mean, mask=count < 1))
+        series = series.append_column(std_name, pa.array(spread, mask=count < 2))
+    return series
