@@ -28,6 +28,7 @@ from panelcast.operators.histories import StatsBefore, pack_series, unpack_serie
 from panelcast.operators.ordering import in_ranges
 from panelcast.operators.quantiles import exact_medians
 from panelcast.operators.series import labelled
+from panelcast.operators.weeks import distinct_weeks
 from panelcast.sources.sinks import COMPACT, materialize
 from panelcast.sources.tables import SalesInputs
 
@@ -81,7 +82,10 @@ def feature_table(inputs: SalesInputs, *, keep_date: bool = True, learn_types: b
 
 def with_stored_sales(inputs: SalesInputs) -> SalesInputs:
     """The inputs with one sales row per key, stored so that all later passes share that shuffle."""
-    return inputs if inputs.sales_are_distinct else inputs.with_distinct_sales(materialize(inputs.distinct_sales()))
+    if inputs.sales_are_distinct:
+        return inputs
+    values = [name for name in inputs.sales.columns if name not in KEY]
+    return inputs.with_distinct_sales(materialize(distinct_weeks(inputs.sales, SERIES, values), COMPACT))
 
 
 def stored_series(inputs: SalesInputs, stats_before: StatsBefore | None = None) -> DataFrame:
