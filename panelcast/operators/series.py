@@ -22,6 +22,8 @@ from panelcast.columns import (
     rolling_names,
 )
 from panelcast.functions.recent_sales import RECENT
+from panelcast.operators.histories import with_series_stats
+from panelcast.operators.weeks import pack_weeks
 
 # How many rows back the default lag and rolling features look.
 REACH = max(*LAGS, *ROLLING_WINDOWS)
@@ -82,9 +84,21 @@ def apply_series_stats(rows: DataFrame, summary: DataFrame) -> DataFrame:
 
 def series_tails(sales: DataFrame, length: int = REACH) -> DataFrame:
     """:func:`summarize_series` plus an array of each series' last ``length`` sales, newest first."""
-    age = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc(DATE)))
-    latest = F.sort_array(F.collect_list(F.when(F.col("age") <= length, F.struct("age", SALES))))
-    return sales.withColumn("age", age).groupBy(*SERIES).agg(*_summary(), latest[SALES].alias(RECENT))
+    return packed_tails(pack_weeks(sales, SERIES, [SALES]), length)
+
+
+def packed_tails(series: DataFrame, length: int = REACH) -> DataFrame:
+    """The :func:`series_tails` of series that are one row each already."""
+    newest_first = series.select(*SERIES, *(F.reverse(name).alias(name) for name in (DATE, SALES)))
+    return with_series_stats(newest_first, {tuple(SERIES_STATS): None}).selectExpr(
+        *SERIES,
+        f"bigint(size({DATE})) AS n_rows",
+        f"bigint(size(array_compact({SALES}))) AS n_values",
+        f"array_min({DATE}) AS first_date",
+        f"array_max({DATE}) AS last_date",
+        *SERIES_STATS,
+        f"slice({SALES}, 1, {length}) AS {RECENT}",
+    )
 
 
 def find_gaps(sales: DataFrame) -> DataFrame:
