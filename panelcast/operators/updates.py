@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from panelcast.columns import DATE, KEY, SALES, SALES_COLUMNS, SERIES
 from panelcast.operators.context import matching
 from panelcast.operators.series import REACH, by_date, lag_fields, rolling_fields
-from panelcast.operators.weeks import distinct_weeks
+from panelcast.operators.weeks import distinct_weeks, pack_weeks
 from panelcast.sources.stored_table import Batch, StoredTable
 
 # Among the updates of one key, the greatest in these columns wins.
 PRECEDENCE = ["received_at", "update_id"]
+# Up to this many touched series are picked out before the shuffle, so that a small batch does not shuffle the history.
+_BROADCAST_SERIES = 20_000
 
 
 def keyed_updates(updates: DataFrame) -> DataFrame:
@@ -69,14 +71,17 @@ def describe_changes(sales: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def touched_series(sales: DataFrame, winners: DataFrame) -> DataFrame:
-    """The merged rows of every series that has a winner, with ``is_winner``. ``sales`` may hold copies."""
-    merged = (
-        sales.select(*KEY, SALES, F.lit(False).alias("is_winner"))
-        .union(winners.select(*KEY, SALES, F.lit(True)))
-        .groupBy(*KEY)
-        .agg(F.max_by(SALES, "is_winner").alias(SALES), F.max("is_winner").alias("is_winner"))
-    )
-    return matching(merged, winners, SERIES)
+    """Every series that has a winner, merged and packed into one row. ``sales`` may hold copies.
+
+    ``is_kept`` tells the weeks that no winner replaced or added.
+    """
+    n_winners, n_series = winners.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*SERIES))).first()
+    n_rows, are_few = sales.count() + n_winners, n_series <= _BROADCAST_SERIES
+    if are_few:
+        sales = sales.join(F.broadcast(winners.select(SERIES).distinct()), SERIES, "left_semi")
+    rows = sales.select(*KEY, SALES, F.lit(True).alias("is_kept")).union(winners.select(*KEY, SALES, F.lit(False)))
+    merged = pack_weeks(rows, SERIES, ["is_kept", SALES], n_rows)
+    return merged if are_few else matching(merged, winners, SERIES)
 
 
 def history_features(sales: DataFrame) -> DataFrame:
@@ -87,10 +92,11 @@ def history_features(sales: DataFrame) -> DataFrame:
 def refreshed_history_features(sales: DataFrame, winners: DataFrame) -> DataFrame:
     """The rows of :func:`history_features` that the winners can change: their own and the next 52."""
     fields = lag_fields() | rolling_fields() | {"is_reached": _reached_by_winner()}
-    return touched_series(sales, winners).withColumns(fields).where("is_reached").drop("is_winner", "is_reached")
+    weeks = touched_series(sales, winners).select(*SERIES, F.inline(F.arrays_zip(DATE, SALES, "is_kept")))
+    return weeks.withColumns(fields).where("is_reached").drop("is_kept", "is_reached")
 
 
 def _reached_by_winner() -> Column:
     so_far = by_date().rowsBetween(Window.unboundedPreceding, 0)
-    last_change = F.max(F.when(F.col("is_winner"), F.col(DATE))).over(so_far)
+    last_change = F.max(F.when(~F.col("is_kept"), F.col(DATE))).over(so_far)
     return last_change >= F.coalesce(F.lag(DATE, REACH).over(by_date()), last_change)

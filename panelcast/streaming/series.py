@@ -11,7 +11,7 @@ from panelcast.columns import DATE, KEY, LAG_COLUMNS, PREDICTION, ROLLING_COLUMN
 from panelcast.functions.recent_sales import next_row_history
 from panelcast.operators.context import covariates_for, matching
 from panelcast.operators.forecast import upcoming_inputs
-from panelcast.operators.series import series_tails
+from panelcast.operators.series import packed_tails
 from panelcast.operators.updates import keyed_updates, merge_updates, touched_series
 from panelcast.sources.stored_table import Batch
 from panelcast.sources.tables import SalesInputs
@@ -37,7 +37,7 @@ class SeriesJob(StreamingJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         merge_updates(self.winners, rows, batch)
         winners = matching(self.winners.read(), rows, SERIES)
-        self.series.write(self.describe(series_tails(touched_series(self.sales, winners)), rows), batch)
+        self.series.write(self.describe(packed_tails(touched_series(self.sales, winners)), rows), batch)
 
     def result(self) -> DataFrame:
         return self.series.read()
