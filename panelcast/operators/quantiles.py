@@ -70,7 +70,8 @@ def exact_quantiles(
     if counted is None:
         coarse = _count(cells(range(len(columns))), [*group, *path], expanding)
     else:
-        coarse = _nested(counted.withColumn("value", F.col("low")).withColumn("bucket", _bucket(bits)), expanding)
+        parts = counted.withColumn("value", F.col("low")).withColumn("bucket", _bucket(bits))
+        coarse = _nested(_added(parts, [*group, *path]), expanding)
     buckets = _in_order(coarse, group, "bucket")
     located = _locate(_wanted_ranks(buckets, group, shares))
     while bits < _ALL_BITS:
@@ -152,6 +153,11 @@ def _count(cells: DataFrame, key: list[str], expanding: Expanding | None) -> Dat
     return _nested(counts, expanding)
 
 
+def _added(counts: DataFrame, key: list[str]) -> DataFrame:
+    """One row for all the partial counts of a bucket."""
+    return counts.groupBy(*key).agg(*map(F.expr, ("sum(n) AS n", "min(low) AS low", "max(high) AS high")))
+
+
 def _nested(counts: DataFrame, expanding: Expanding | None) -> DataFrame:
     """Nested groups copy counts, not rows."""
     if not expanding:
@@ -162,12 +168,8 @@ def _nested(counts: DataFrame, expanding: Expanding | None) -> DataFrame:
 def _in_order(counts: DataFrame, parent: list[str], bucket: str) -> DataFrame:
     """One row per bucket, with the number of its parent's values that lie ``below`` it."""
     so_far = Window.partitionBy(*parent).orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        counts.repartition(*parent)
-        .groupBy(*parent, bucket)
-        .agg(*map(F.expr, ("sum(n) AS n", "min(low) AS low", "max(high) AS high")))
-        .withColumn("below", F.sum("n").over(so_far) - F.col("n"))
-    )
+    buckets = _added(counts.repartition(*parent), [*parent, bucket])
+    return buckets.withColumn("below", F.sum("n").over(so_far) - F.col("n"))
 
 
 def _locate(ranks: DataFrame) -> DataFrame:
