@@ -72,10 +72,9 @@ def with_history_features(rows: DataFrame, newest_first: bool = False) -> DataFr
     """
     steps = sorted({*LAGS, *range(1, max(ROLLING_WINDOWS) + 1)})
     kept = [f"`{name}`" for name in rows.columns if name not in (AMOUNTS, N_EARLIER)]
-    reach = f"slice({AMOUNTS}, greatest({N_EARLIER} - {steps[-1] - 1}, 1), least({N_EARLIER}, {steps[-1]})) AS reach"
-    earlier = (f"try_element_at(reach, -{step}) AS {lag_name(step)}" for step in steps)
+    earlier = (f"get({AMOUNTS}, {N_EARLIER} - {step}) AS {lag_name(step)}" for step in steps)
     rolling = (figure for size in ROLLING_WINDOWS for figure in _rolling(size, newest_first))
-    return rows.selectExpr(*kept, reach).selectExpr(*kept, *earlier).selectExpr(*kept, *map(lag_name, LAGS), *rolling)
+    return rows.selectExpr(*kept, *earlier).selectExpr(*kept, *map(lag_name, LAGS), *rolling)
 
 
 def _rolling(size: int, newest_first: bool) -> tuple[str, str]:

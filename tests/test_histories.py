@@ -1,10 +1,12 @@
 """Features that are derived from packed series as those are read."""
 
-from panelcast.columns import KEY, LAG_COLUMNS, ROLLING_COLUMNS, SERIES
+from panelcast.columns import KEY, LAG_COLUMNS, LAGS, ROLLING_COLUMNS, SERIES
 from panelcast.models.matrices import stored_features
+from panelcast.operators.histories import AMOUNTS, N_EARLIER, with_history_features
 from panelcast.operators.series import lag_fields, rolling_fields
 from panelcast.sources.tables import SCHEMAS, read_inputs, small_table
 from tests.support import assert_same_rows, friday
+from tests.test_scaling import plan_of
 
 
 def test_models_store_one_row_per_series_and_no_history_feature(spark, awkward_dir):
@@ -27,3 +29,10 @@ def test_packed_series_give_what_windows_give(spark, awkward_dir):
     fields = lag_fields() | rolling_fields()
     expected = sales.withColumns(fields).select(*KEY, *fields).toArrow()
     assert_same_rows(features.select(*KEY, *fields), expected, near_zero=0)
+
+
+def test_lags_are_looked_up_without_copying_the_earlier_sales(spark):
+    rows = spark.range(60).selectExpr(f"sequence(id * 0, 59) AS {AMOUNTS}", f"int(id) AS {N_EARLIER}")
+    lags = with_history_features(rows).select(LAG_COLUMNS)
+    assert "slice(" not in plan_of(lags)
+    assert lags.collect() == [tuple(row - lag if row >= lag else None for lag in LAGS) for row in range(60)]
