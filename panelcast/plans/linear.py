@@ -20,7 +20,7 @@ from panelcast.operators.features import INPUT_GROUPS, MODEL_INPUTS
 from panelcast.operators.folds import N_SPLITS, before_holdout
 from panelcast.operators.forecast import forecast_ahead, next_week_inputs
 from panelcast.sources.folders import job_folder, new_edition
-from panelcast.sources.sinks import write_table
+from panelcast.sources.sinks import COMPACT, write_table
 from panelcast.sources.tables import read_inputs
 
 QUARTER_WEEKS = 13
@@ -54,7 +54,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str |
     with new_edition(spark, job_folder(spark, output_dir, "scoring")) as folder:
         save_model(spark, Ridge().fit(features), f"{folder}/model")
         scored = load_model(spark, f"{folder}/model").transform(features)
-        return write_table(scored.select(*KEY, SALES, PREDICTION), f"{folder}/predictions")
+        return write_table(scored.select(*KEY, SALES, PREDICTION), f"{folder}/predictions", COMPACT)
 
 
 def ridge_walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
