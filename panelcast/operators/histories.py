@@ -4,8 +4,9 @@ In this form a sales row takes a few bytes to shuffle or store, whereas its lags
 eighty. Those are cheaper to look up in the arrays on every scan than to write once.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,41 +14,47 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.columns import COVARIATES, DATE, LAGS, ROLLING_WINDOWS, SALES, SERIES, lag_name, rolling_names
-from panelcast.operators.weeks import pack_weeks
+from panelcast.columns import COVARIATES, DATE, KEY, LAGS, ROLLING_WINDOWS, SALES, SERIES, lag_name, rolling_names
+from panelcast.operators.weeks import SeriesLots, key_bounds
 from panelcast.sources.tables import SalesInputs
 
 # The columns from which :func:`with_history_features` works: an array of sales, and how many of them precede the row.
 AMOUNTS = "amounts"
 N_EARLIER = "n_earlier"
+# A lot leaves its task in batches of this many series.
+_BATCH_SERIES = 256
 
 # By the names of a mean and a deviation, the date before which they cover the sales, or None for all sales.
 StatsBefore = Mapping[tuple[str, str], date | None]
 
 
-def pack_series(inputs: SalesInputs, stats_before: StatsBefore) -> DataFrame:
+def series_lots(inputs: SalesInputs, reuse: bool = False) -> SeriesLots:
+    """The sales, covariates and stores that make the same series, brought together."""
+    return SeriesLots(
+        inputs.sales.select(*KEY, SALES, "is_holiday"),
+        inputs.covariates.select("store", DATE, *COVARIATES),
+        inputs.stores.select("store", "store_type", "store_size"),
+        reuse,
+    )
+
+
+def pack_series(inputs: SalesInputs, stats_before: StatsBefore, lots: SeriesLots | None = None) -> DataFrame:
     """One row per series: its statistics, its store's type and size, and its dates' sales, covariates and holidays.
 
-    The calendar bounds the arrays and the holidays. Adaptive execution splits the series of a very large store.
+    The series are in key order. The calendar bounds the arrays and the holidays. A caller that already has the
+    inputs' :func:`series_lots` passes them as ``lots``.
     """
-    series = with_series_stats(pack_weeks(inputs.sales, SERIES, [SALES, "is_holiday"]), stats_before)
-    covariates = pack_weeks(inputs.covariates, ["store"], COVARIATES).withColumnRenamed(DATE, "days")
-    context = inputs.stores.join(covariates, "store", "full")
-    holidays = inputs.holidays.agg(F.sort_array(F.collect_set(F.struct(DATE, "holiday"))).alias("weeks"))
-    calendar = holidays.selectExpr(f"weeks.{DATE} AS holidays", "weeks.holiday AS holiday")
-    places = f"transform({DATE}, day -> int(array_position(days, day)) - 1)"
-    return (
-        series.join(context, "store", "left")
-        .crossJoin(F.broadcast(calendar))
-        .withColumn("places", F.expr(places))
-        .selectExpr(
-            *series.columns,
-            "store_type",
-            "store_size",
-            *(f"transform(places, place -> get({name}, place)) AS {name}" for name in COVARIATES),
-            f"transform({DATE}, day -> get(holiday, int(array_position(holidays, day)) - 1)) AS holiday",
-        )
-    )
+    holidays = inputs.holidays.select(DATE, "holiday").distinct().toArrow()
+    holidays = holidays.sort_by("holiday", null_placement="at_start")
+    types = dict([*inputs.holidays.dtypes, *inputs.stores.dtypes, *inputs.covariates.dtypes, *inputs.sales.dtypes])
+    schema = [
+        *(f"{name} {types[name]}" for name in SERIES),
+        *(f"{name} array<{types[name]}>" for name in (DATE, SALES, "is_holiday")),
+        *(f"{name} double" for names in stats_before for name in names),
+        *(f"{name} {types[name]}" for name in ("store_type", "store_size")),
+        *(f"{name} array<{types[name]}>" for name in (*COVARIATES, "holiday")),
+    ]
+    return (lots or series_lots(inputs)).map(partial(_packed, stats_before, holidays), ", ".join(schema))
 
 
 def with_series_stats(series: DataFrame, stats_before: StatsBefore) -> DataFrame:
@@ -94,6 +101,46 @@ def _rolling(size: int, newest_first: bool) -> tuple[str, str]:
     )
 
 
+def _packed(
+    stats_before: StatsBefore,
+    holidays: pa.Table,
+    sales: pa.RecordBatch,
+    covariates: pa.RecordBatch,
+    stores: pa.RecordBatch,
+) -> Iterator[pa.RecordBatch]:
+    """The series of one lot."""
+    starts, places = key_bounds(sales, SERIES), _covariate_places(sales, covariates)
+    days, names = (column.combine_chunks() for column in holidays.columns)
+    for first in range(0, len(starts) - 1, _BATCH_SERIES):
+        own = starts[first : first + _BATCH_SERIES + 1]
+        weeks, context = sales[own[0] : own[-1]], covariates.take(places[own[0] : own[-1]])
+        as_lists = partial(pa.ListArray.from_arrays, own - own[0])
+        keys = {name: sales[name].take(own[:-1]) for name in SERIES}
+        series = pa.record_batch(keys | {name: as_lists(weeks[name]) for name in (DATE, SALES, "is_holiday")})
+        weekly = {name: context[name] for name in COVARIATES}
+        weekly["holiday"] = names.take(pc.index_in(weeks[DATE], days, skip_nulls=True))
+
+        numbered = pa.table({"store": keys["store"].cast(stores["store"].type), "number": np.arange(len(series))})
+        joined = numbered.join(pa.table(stores), "store", use_threads=False).sort_by("number")
+        packed = pa.table(_summarized(series, stats_before)).take(joined["number"])
+        for name in ("store_type", "store_size"):
+            packed = packed.append_column(name, joined[name])
+        for name, values in weekly.items():
+            packed = packed.append_column(name, as_lists(values).take(joined["number"]))
+        yield from packed.to_batches()
+
+
+def _covariate_places(sales: pa.RecordBatch, covariates: pa.RecordBatch) -> pa.Array:
+    """For each sales row, the place of its store and date among distinct covariates, or null. Nulls match nothing."""
+    stores, days = covariates["store"].unique(), covariates[DATE].unique()
+
+    def numbered(rows: pa.RecordBatch) -> pa.Array:
+        store = pc.index_in(rows["store"], stores, skip_nulls=True).cast(pa.int64())
+        return pc.add(pc.multiply(store, len(days)), pc.index_in(rows[DATE], days, skip_nulls=True))
+
+    return pc.index_in(numbered(sales), numbered(covariates), skip_nulls=True)
+
+
 def _summarized(series: pa.RecordBatch, stats_before: StatsBefore) -> pa.RecordBatch:
     sales, dates, n_series = series[SALES].flatten(), series[DATE].flatten(), len(series)
     weeks = pa.record_batch({"owner": series[SALES].value_parent_indices(), SALES: sales})

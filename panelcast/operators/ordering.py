@@ -10,15 +10,15 @@ from panelcast.sources.sinks import materialize
 from panelcast.sources.tables import small_table
 
 # Spark numbers part files with five digits; with more files, name order would not be row order.
-_MAX_RANGES = 100_000
+MAX_RANGES = 100_000
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
 
 def in_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Partition the rows into ascending ranges of about equal size; a large store spans many of them."""
-    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_RANGES:
-        return rows.repartitionByRange(_MAX_RANGES, *columns)
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_RANGES:
+        return rows.repartitionByRange(MAX_RANGES, *columns)
     return rows.repartitionByRange(*columns)
 
 

@@ -6,22 +6,29 @@ instead, and a task sends each lot its rows as compressed Arrow columns.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from panelcast.columns import DATE
+from panelcast.columns import DATE, KEY, SERIES, STORE_WEEK
+from panelcast.operators.ordering import MAX_RANGES
 
 # About how many rows a task holds at a time, before and after the shuffle.
 _BUFFERED_ROWS = 500_000
 _LOT_ROWS = 500_000
 # Lots are made smaller to give every core some, but not smaller than this.
 _MIN_LOT_ROWS = 20_000
+# The bounds of ordered lots come from a sample of keys. It decides only how even the lots are.
+_SAMPLED_PER_LOT = 200
+_MOST_SAMPLED = 1_000_000
 
 
 def pack_weeks(rows: DataFrame, key: Sequence[str], values: Sequence[str], n_rows: int | None = None) -> DataFrame:
@@ -39,13 +46,13 @@ def pack_weeks(rows: DataFrame, key: Sequence[str], values: Sequence[str], n_row
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _tables(batches, buffered):
             distinct = _first_rows(table, ["lot", *key, DATE])
-            bounds, content = _bounds(distinct, ["lot"]), distinct.drop_columns(["lot"])
+            bounds, content = key_bounds(distinct, ["lot"]), distinct.drop_columns(["lot"])
             parcels = [_compressed(content[start:end]) for start, end in pairwise(bounds)]
             yield pa.record_batch({"lot": distinct["lot"].take(bounds[:-1]), "parcel": parcels})
 
     def gather(lot: pa.Table) -> pa.Table:
         distinct = _first_rows(pa.concat_tables(map(_inflated, lot["parcel"])), [*key, DATE])
-        bounds = _bounds(distinct, key)
+        bounds = key_bounds(distinct, key)
         arrays = {name: pa.ListArray.from_arrays(bounds, distinct[name]) for name in weekly}
         return pa.table({name: distinct[name].take(bounds[:-1]) for name in key} | arrays)
 
@@ -64,6 +71,81 @@ def distinct_weeks(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -
     return pack_weeks(rows, key, values).select(*key, F.inline(F.arrays_zip(DATE, *values)))
 
 
+class SeriesLots:
+    """Sales in ascending ranges of series, each with the covariates and the rows of its stores, after one shuffle.
+
+    A large store spans many lots, which all get its context. With ``reuse``, that shuffle runs at once, and all
+    later jobs read its files.
+    """
+
+    def __init__(self, sales: DataFrame, covariates: DataFrame, stores: DataFrame, reuse: bool = False):
+        tables, keys = (sales, covariates, stores), (KEY, STORE_WEEK, None)
+        starts = _lot_starts(tables)
+        sent = (
+            rows.mapInArrow(partial(_send_to_ranges, starts, key, _BUFFERED_ROWS), "lot bigint, parcel binary")
+            for rows, key in zip(tables, keys, strict=True)
+        )
+        parcels = reduce(DataFrame.union, (rows.withColumn("table", F.lit(index)) for index, rows in enumerate(sent)))
+        n_tasks = min(len(starts) + 1, MAX_RANGES)
+        task = F.expr(f"int(lot * {n_tasks} DIV {len(starts) + 1})")
+        parcels = parcels.repartitionById(n_tasks, task).sortWithinPartitions("lot")
+        self._parcels = sales.sparkSession.createDataFrame(parcels.rdd, parcels.schema) if reuse else parcels
+        self._layouts = [(to_arrow_schema(rows.schema), key) for rows, key in zip(tables, keys, strict=True)]
+
+    def map(self, combine: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        """What ``combine`` makes of each lot's sorted sales, covariates and stores, in the order of the lots.
+
+        Of the sales or covariates for one date, only one row stays, as in :func:`pack_weeks`.
+        """
+        layouts = self._layouts
+
+        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parcels = (parcel for batch in batches for parcel in zip(*batch.columns, strict=True))
+            for _, own in groupby(parcels, itemgetter(0)):
+                parts = [[layout.empty_table()] for layout, _ in layouts]
+                for _, parcel, table in own:
+                    parts[table.as_py()].append(_inflated(parcel))
+                tables = (pa.concat_tables(each, promote_options="permissive") for each in parts)
+                yield from combine(*(_first_rows(rows, key) for rows, (_, key) in zip(tables, layouts, strict=True)))
+
+        return self._parcels.mapInArrow(gather, schema)
+
+
+def _lot_starts(tables: Sequence[DataFrame]) -> np.ndarray:
+    """The series at which each lot but the first starts, so that the lots hold about equally many rows."""
+    keys = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables).select(SERIES)
+    n_rows, cores = keys.count(), keys.sparkSession.sparkContext.defaultParallelism
+    n_lots = min(cores * math.ceil(n_rows / (cores * _LOT_ROWS)), n_rows // _MIN_LOT_ROWS)
+    if n_lots < 2:
+        return _sortable(to_arrow_schema(keys.schema).empty_table(), SERIES)
+    share = min(n_lots * _SAMPLED_PER_LOT, _MOST_SAMPLED, n_rows) / n_rows
+    sample = np.sort(_sortable(keys.sample(share, seed=0).toArrow(), SERIES))
+    return np.unique(sample[np.arange(1, n_lots) * len(sample) // n_lots])
+
+
+def _sortable(rows: pa.Table | pa.RecordBatch, key: Sequence[str]) -> np.ndarray:
+    """Integer keys as records that NumPy orders with nulls first."""
+    fields = {}
+    for name in key:
+        fields |= {f"has_{name}": np.asarray(rows[name].is_valid(), bool)}
+        fields |= {name: np.asarray(rows[name].fill_null(0), np.int64)}
+    return np.rec.fromarrays(fields.values(), names=list(fields))
+
+
+def _send_to_ranges(
+    starts: np.ndarray, key: Sequence[str] | None, buffered: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A parcel per lot. Rows without a department go to every lot that their store reaches into."""
+    for table in _tables(batches, buffered):
+        rows, shared = _first_rows(table, key), [name for name in SERIES if name in table.column_names]
+        keys = _sortable(rows, shared)
+        bounds = starts[list(keys.dtype.names)].astype(keys.dtype)
+        firsts = np.append(0, keys.searchsorted(bounds))
+        ends = np.append(keys.searchsorted(bounds, "left" if shared == SERIES else "right"), len(rows))
+        lots = np.flatnonzero(firsts < ends)
+        yield pa.record_batch({"lot": lots, "parcel": [_compressed(rows[firsts[lot] : ends[lot]]) for lot in lots]})
+
+
 def _tables(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     waiting, n_rows = [], 0
     for batch in batches:
@@ -76,14 +158,14 @@ def _tables(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _first_rows(table: pa.Table, key: Sequence[str]) -> pa.RecordBatch:
-    """The first row of each key, in the order of all columns. The key's columns must come first."""
-    (rows,) = table.combine_chunks().to_batches()
+def _first_rows(table: pa.Table, key: Sequence[str] | None) -> pa.RecordBatch:
+    """The first row of each key, or without a key all rows, in the order of all columns. The key's must come first."""
+    rows = pa.record_batch([column.combine_chunks() for column in table.columns], schema=table.schema)
     rows = rows.sort_by([(name, "ascending") for name in rows.column_names], null_placement="at_start")
-    return rows.take(_bounds(rows, key)[:-1])
+    return rows.take(key_bounds(rows, key)[:-1]) if key else rows
 
 
-def _bounds(rows: pa.RecordBatch, key: Sequence[str]) -> np.ndarray:
+def key_bounds(rows: pa.RecordBatch, key: Sequence[str]) -> np.ndarray:
     """Where each run of equal keys starts, and where the last ends. Nulls count as equal."""
     starts = np.zeros(len(rows) + 1, bool)
     starts[[0, -1]] = True
