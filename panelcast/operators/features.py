@@ -24,8 +24,7 @@ from panelcast.functions.calendar import CALENDAR_COLUMNS, HOLIDAY_COLUMNS, cale
 from panelcast.functions.promotions import MARKDOWN_SUMMARY, markdown_fields
 from panelcast.operators.context import join_holidays, merge_context
 from panelcast.operators.encoding import learn_store_types, store_type_column, store_type_flags
-from panelcast.operators.histories import StatsBefore, pack_series, unpack_series
-from panelcast.operators.ordering import in_ranges
+from panelcast.operators.histories import StatsBefore, pack_series, series_lots, unpack_series, weighted_covariates
 from panelcast.operators.quantiles import exact_medians
 from panelcast.operators.series import labelled
 from panelcast.operators.weeks import distinct_weeks
@@ -73,10 +72,11 @@ def feature_table(inputs: SalesInputs, *, keep_date: bool = True, learn_types: b
 
     With ``learn_types``, the store type columns are those found in the data rather than A, B and C.
     """
-    series = stored_series(inputs)
+    lots = series_lots(inputs, reuse=True)
+    medians = exact_medians(materialize(weighted_covariates(lots, ECONOMIC), COMPACT), ECONOMIC, weight="n_sales")
+    series = pack_series(inputs, {tuple(SERIES_STATS): None}, lots)
     store_types = learn_store_types(series, inputs.stores) if learn_types else STORE_TYPES
-    ordered = in_ranges(series, SERIES).sortWithinPartitions(*SERIES)
-    features = fill_missing(unfilled_features(ordered, store_types), series_medians(series))
+    features = fill_missing(unfilled_features(series, store_types), medians)
     return features if keep_date else features.drop(DATE)
 
 

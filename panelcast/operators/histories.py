@@ -4,7 +4,7 @@ In this form a sales row takes a few bytes to shuffle or store, whereas its lags
 eighty. Those are cheaper to look up in the arrays on every scan than to write once.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -57,6 +57,19 @@ def pack_series(inputs: SalesInputs, stats_before: StatsBefore, lots: SeriesLots
     return (lots or series_lots(inputs)).map(partial(_packed, stats_before, holidays), ", ".join(schema))
 
 
+def weighted_covariates(lots: SeriesLots, columns: Sequence[str]) -> DataFrame:
+    """These covariates of the stores' weeks, with the number ``n_sales`` of rows that carry them once unpacked."""
+
+    def weigh(sales: pa.RecordBatch, covariates: pa.RecordBatch, stores: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        counts = pc.value_counts(_covariate_places(sales, covariates).drop_null())
+        weeks = pa.table(covariates.take(counts.field("values"))).append_column("n_sales", counts.field("counts"))
+        # A store that is listed twice has its series twice.
+        listed = pa.table({"store": stores["store"].cast(weeks["store"].type)})
+        yield from weeks.join(listed, "store", use_threads=False).select([*columns, "n_sales"]).to_batches()
+
+    return lots.map(weigh, ", ".join([*(f"{name} double" for name in columns), "n_sales bigint"]))
+
+
 def with_series_stats(series: DataFrame, stats_before: StatsBefore) -> DataFrame:
     """Add means and sample deviations of each packed series' sales: all, or those before a date."""
     schema = ", ".join([series.schema.toDDL(), *(f"{name} double" for names in stats_before for name in names)])
