@@ -116,6 +116,9 @@ def _lot_starts(tables: Sequence[DataFrame]) -> np.ndarray:
     keys = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables).select(SERIES)
     n_rows, cores = keys.count(), keys.sparkSession.sparkContext.defaultParallelism
     n_lots = min(cores * math.ceil(n_rows / (cores * _LOT_ROWS)), n_rows // _MIN_LOT_ROWS)
+    # A session that turns the merging of small partitions off gets as many as it asks for.
+    if keys.sparkSession.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "false":
+        n_lots = max(n_lots, min(int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_rows))
     if n_lots < 2:
         return _sortable(to_arrow_schema(keys.schema).empty_table(), SERIES)
     share = min(n_lots * _SAMPLED_PER_LOT, _MOST_SAMPLED, n_rows) / n_rows

@@ -23,3 +23,17 @@ def test_the_series_are_neither_stored_nor_shuffled_again(spark, monkeypatch):
     assert stored == [[*ECONOMIC, "n_sales"]]
     assert "Exchange" not in plan_of(table)
     assert_same_rows(table, expected.toArrow())
+
+
+def test_store_types_are_learned_without_packing_the_series(spark, monkeypatch):
+    learn, plans = features.learn_store_types, []
+
+    def watched(sales, stores):
+        plans.append(plan_of(sales))
+        return learn(sales, stores)
+
+    monkeypatch.setattr(features, "learn_store_types", watched)
+    inputs = uneven_chain(spark)
+    table = features.feature_table(inputs._replace(sales=inputs.sales.where("store > 0")), learn_types=True)
+    assert ["Arrow" in plan for plan in plans] == [False]
+    assert [name for name in table.columns if name.startswith("store_type")] == ["store_type_b", "store_type_c"]
