@@ -44,9 +44,24 @@ def stored_features(inputs: SalesInputs) -> tuple[DataFrame, dict[str, float]]:
 
     Only the series are stored. Every scan derives the features that it needs from them, without a shuffle.
     """
+    packed = packed_features(inputs)
+    return feature_rows(packed), dict(packed.fill)
+
+
+def packed_features(inputs: SalesInputs) -> PackedRows:
+    """The stored series, with the economic medians that fill them."""
     series = stored_series(inputs)
-    medians = series_medians(series)
-    return fill_missing(numeric_features(unfilled_features(series)), medians), medians
+    return PackedRows(series, series_medians(series))
+
+
+def feature_rows(packed: PackedRows) -> DataFrame:
+    """The numeric features of all the series' rows, labelled or not."""
+    return fill_missing(numeric_features(unfilled_features(packed.series)), packed.fill)
+
+
+def whole_matrix(packed: PackedRows) -> FoldedMatrix:
+    """The training matrix without folds."""
+    return FoldedMatrix(labelled(feature_rows(packed)), packed=packed)
 
 
 def stored_matrix(inputs: SalesInputs) -> DataFrame:

@@ -29,8 +29,12 @@ class FoldEstimator(Estimator, HasInputCols):
     def fit_folds(self, matrix: FoldedMatrix, folds: Sequence[int]) -> dict[int, Model]:
         """One model per fold, each learned from that fold's training rows alone."""
 
+    def fit_all(self, matrix: FoldedMatrix) -> Model:
+        """The model of all the matrix's rows."""
+        return self.fit_folds(matrix, [REFIT])[REFIT]
+
     def _fit(self, dataset: DataFrame) -> Model:
-        return self.fit_folds(FoldedMatrix(labelled(dataset)), [REFIT])[REFIT]
+        return self.fit_all(FoldedMatrix(labelled(dataset)))
 
 
 class FillsInputs(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):

@@ -21,7 +21,7 @@ from panelcast.operators.features import (
     numeric_features,
 )
 from panelcast.operators.ordering import splittable
-from panelcast.operators.series import series_tails
+from panelcast.operators.series import packed_tails, series_tails
 from panelcast.sources.tables import SalesInputs
 
 # The inputs that depend on nothing but the store and the week.
@@ -34,8 +34,7 @@ def latest_date(sales: DataFrame) -> date | None:
 
 def upcoming_inputs(tails: DataFrame, inputs: SalesInputs, medians: Mapping[str, float]) -> DataFrame:
     """The model inputs of one more row per series, for the ``week_date`` that each tail carries."""
-    rows = _with_week_inputs(tails.withColumns(next_row_history()).drop(RECENT), inputs, medians)
-    return rows.select(*KEY, *(name for name in MODEL_INPUTS if name not in SERIES))
+    return _model_inputs(_with_history(tails), inputs, medians)
 
 
 def next_week_inputs(inputs: SalesInputs, medians: Mapping[str, float]) -> DataFrame:
@@ -44,6 +43,14 @@ def next_week_inputs(inputs: SalesInputs, medians: Mapping[str, float]) -> DataF
     return upcoming_inputs(series_tails(inputs.distinct_sales()).withColumn(DATE, next_week), inputs, medians)
 
 
+def packed_next_week_inputs(series: DataFrame, inputs: SalesInputs, medians: Mapping[str, float]) -> DataFrame:
+    """The :func:`next_week_inputs` of stored series, whose weeks need no second shuffle."""
+    next_week = F.date_add(F.lit(latest_date(series.select(F.array_max(DATE).alias(DATE)))), 7)
+    # A store that is listed twice has its series twice.
+    histories = _with_history(packed_tails(series)).select(*SERIES, *SERIES_STATS, *LAG_COLUMNS, *ROLLING_COLUMNS)
+    return _model_inputs(histories.distinct().withColumn(DATE, next_week), inputs, medians)
+
+
 def forecast_ahead(model: Transformer, inputs: SalesInputs, medians: Mapping[str, float], weeks: int) -> DataFrame:
     """Forecast every series ``weeks`` ahead, feeding each prediction into the next week's lags and windows.
 
@@ -72,6 +79,15 @@ def forecast_ahead(model: Transformer, inputs: SalesInputs, medians: Mapping[str
     return steps.select(*SERIES, horizon.alias("horizon"), F.date_add(last_date, horizon * 7).alias(DATE), PREDICTION)
 
 
+def _with_history(tails: DataFrame) -> DataFrame:
+    return tails.withColumns(next_row_history()).drop(RECENT)
+
+
+def _model_inputs(histories: DataFrame, inputs: SalesInputs, medians: Mapping[str, float]) -> DataFrame:
+    rows = _with_week_inputs(histories, inputs, medians)
+    return rows.select(*KEY, *(name for name in MODEL_INPUTS if name not in SERIES))
+
+
 def _with_week_inputs(rows: DataFrame, inputs: SalesInputs, medians: Mapping[str, float]) -> DataFrame:
     """No store has flagged a future week yet, so the calendar decides whether it is a holiday."""
     context = join_week_context(rows, inputs).withColumn("is_holiday", F.col("holiday").isNotNull())

@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.columns import KEY, PREDICTION, SALES
 from panelcast.models.cross_validation import predict_folds
 from panelcast.models.matrices import (
+    feature_rows,
     holdout_series,
-    stored_features,
+    packed_features,
     stored_matrix,
     unfilled_matrix,
     walk_forward_matrix,
+    whole_matrix,
 )
 from panelcast.models.persistence import load_model, save_model
 from panelcast.models.preparation import Standardizer
@@ -18,7 +20,7 @@ from panelcast.models.ridge_studies import ablate_groups, search_alpha
 from panelcast.models.store_ridge import fit_store_models, predict_by_store
 from panelcast.operators.features import INPUT_GROUPS, MODEL_INPUTS
 from panelcast.operators.folds import N_SPLITS, before_holdout
-from panelcast.operators.forecast import forecast_ahead, next_week_inputs
+from panelcast.operators.forecast import forecast_ahead, packed_next_week_inputs
 from panelcast.sources.folders import job_folder, new_edition
 from panelcast.sources.sinks import COMPACT, write_table
 from panelcast.sources.tables import read_inputs
@@ -42,7 +44,7 @@ def standardize_inputs(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the linear model on all rows, and list its coefficients with the preparation they belong to."""
-    return Ridge().fit(stored_matrix(read_inputs(spark, data_dir))).describe(spark)
+    return Ridge().fit_all(whole_matrix(packed_features(read_inputs(spark, data_dir)))).describe(spark)
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,10 +52,10 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str |
 
     Every call writes a new edition in ``output_dir``.
     """
-    features, _ = stored_features(read_inputs(spark, data_dir))
+    packed = packed_features(read_inputs(spark, data_dir))
     with new_edition(spark, job_folder(spark, output_dir, "scoring")) as folder:
-        save_model(spark, Ridge().fit(features), f"{folder}/model")
-        scored = load_model(spark, f"{folder}/model").transform(features)
+        save_model(spark, Ridge().fit_all(whole_matrix(packed)), f"{folder}/model")
+        scored = load_model(spark, f"{folder}/model").transform(feature_rows(packed))
         return write_table(scored.select(*KEY, SALES, PREDICTION), f"{folder}/predictions", COMPACT)
 
 
@@ -85,13 +87,14 @@ def ridge_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def recursive_forecast(spark: SparkSession, data_dir: str, weeks: int = QUARTER_WEEKS) -> DataFrame:
     """Forecast every series a quarter ahead with the linear model, one week feeding the next."""
     inputs = read_inputs(spark, data_dir)
-    features, medians = stored_features(inputs)
-    return forecast_ahead(Ridge().fit(features), inputs.with_distinct_sales(features), medians, weeks)
+    packed = packed_features(inputs)
+    model = Ridge().fit_all(whole_matrix(packed))
+    return forecast_ahead(model, inputs.with_distinct_sales(feature_rows(packed)), packed.fill, weeks)
 
 
 def explain_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show why each series' forecast for the coming week is high or low: what each group of inputs adds to the mean."""
     inputs = read_inputs(spark, data_dir)
-    features, medians = stored_features(inputs)
-    upcoming = next_week_inputs(inputs.with_distinct_sales(features), medians)
-    return Ridge().fit(features).explain(upcoming, INPUT_GROUPS, KEY)
+    packed = packed_features(inputs)
+    upcoming = packed_next_week_inputs(packed.series, inputs, packed.fill)
+    return Ridge().fit_all(whole_matrix(packed)).explain(upcoming, INPUT_GROUPS, KEY)
