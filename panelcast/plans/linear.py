@@ -61,7 +61,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str |
 
 def ridge_walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict five folds of dates one step ahead, each with a model that knows only earlier dates."""
-    matrix = walk_forward_matrix(read_inputs(spark, data_dir))
+    matrix = walk_forward_matrix(read_inputs(spark, data_dir), as_bytes=())
     models = Ridge().fit_folds(matrix, matrix.folds.numbers)
     return predict_folds(models, matrix, [*KEY, SALES]).select(*KEY, "fold", SALES, PREDICTION)
 

@@ -1,10 +1,19 @@
-"""How often the backtest reads its series."""
+"""How the backtest reads its series."""
 
+from panelcast.models import moments
 from panelcast.plans.linear import ridge_walk_forward_backtest
 from tests.test_scaling import plan_of
 
 
-def test_all_folds_are_predicted_in_one_scan_that_unpacks_no_series(spark, awkward_dir):
-    plan = plan_of(ridge_walk_forward_backtest(spark, awkward_dir))
+def test_all_folds_are_fitted_in_one_scan_that_unpacks_no_series(spark, awkward_dir, monkeypatch):
+    store, plans = moments.materialize, []
+
+    def watched(rows, *rest):
+        plans.append(plan_of(rows))
+        return store(rows, *rest)
+
+    monkeypatch.setattr(moments, "materialize", watched)
+    ridge_walk_forward_backtest(spark, awkward_dir)
+    (plan,) = plans
     assert plan.count("FileScan") == 1
     assert "Generate" not in plan and "Exchange" not in plan
